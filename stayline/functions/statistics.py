@@ -25,13 +25,6 @@ def variance_from_sums(n: Column, total: Column, squares: Column) -> Column:
     return F.when(n > 1, F.greatest(n * squares - total * total, F.lit(0.0)) / (n * (n - 1)))
 
 
-def standardised(value: Column, mean: float | None, deviation: float | None) -> Column:
-    """A value in deviations from the mean; 0 where it is missing or there is no spread."""
-    if not deviation:
-        return F.lit(0.0)
-    return F.coalesce((value - mean) / deviation, F.lit(0.0))
-
-
 def logistic(log_odds: Column) -> Column:
     """The probability with the given log odds."""
     return 1 / (1 + F.exp(-log_odds))

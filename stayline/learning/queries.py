@@ -1,0 +1,132 @@
+"""Ready-made models over a folder of input tables.
+
+A job that stores a model works in a new scratch warehouse unless it is given one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayline.functions.times import wall_clock
+from stayline.learning.anomalies import score_final_windows
+from stayline.learning.evaluation import calibration
+from stayline.learning.features import parameter_frame
+from stayline.learning.hazards import fit_hazard_ratios
+from stayline.learning.logistic import TERMS_SCHEMA
+from stayline.learning.odds import backtest, fit_odds_model
+from stayline.learning.profiles import find_profiles
+from stayline.learning.risk import RiskModel, train_risk_model
+from stayline.learning.topics import learn_topics
+from stayline.plans.codes import with_code_set
+from stayline.plans.cohort import anchor, read_stays
+from stayline.plans.mart import build_mart, describe_stays
+from stayline.plans.vitals import summarise_final_vitals
+from stayline.rules import DEFAULT_RULES, EXTRACT_TIME
+from stayline.sources.inputs import read_input, read_sources
+from stayline.sources.scratch import materialise
+from stayline.sources.tables import Warehouse
+
+# A month lies between the two, so that every training outcome is settled before scoring starts.
+TRAIN_BEFORE = datetime(2025, 6, 1)
+SCORE_FROM = datetime(2025, 7, 1)
+
+
+def readmission_odds_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Fit and save a logistic model of readmission, and report its features' odds ratios."""
+    model = fit_odds_model(materialise(build_mart(read_sources(spark, data_dir))))
+    if model is None:
+        terms = parameter_frame(spark, [], TERMS_SCHEMA)
+    else:
+        terms = (warehouse or Warehouse.scratch(spark)).store("odds_model", model.to_terms(spark))
+    return terms.select("term", F.exp("coefficient").alias("odds_ratio"))
+
+
+def odds_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    quarter_starts: Sequence[date] = tuple(date(2025, month, 1) for month in (1, 4, 7, 10)),
+) -> DataFrame:
+    """Validate the logistic model forward in time, quarter by quarter."""
+    return backtest(build_mart(read_sources(spark, data_dir)), quarter_starts)
+
+
+def time_to_readmission_model(
+    spark: SparkSession, data_dir: str, observed_until: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """How each mart feature changes the hazard of readmission, allowing for short follow-up."""
+    ratios = fit_hazard_ratios(build_mart(read_sources(spark, data_dir)), observed_until)
+    return parameter_frame(spark, list(ratios.items()), "feature string, hazard_ratio double")
+
+
+def _score_recent_stays(
+    data_dir: str, warehouse: Warehouse, train_before: datetime, score_from: datetime
+) -> DataFrame:
+    spark = warehouse.spark
+    sources = read_sources(spark, data_dir)
+    stays = materialise(with_code_set(describe_stays(sources), sources.diagnoses))
+    model = train_risk_model(stays.where(anchor() < wall_clock(train_before)))
+    if model is None:
+        return stays.where(F.lit(False)).withColumn("probability", F.lit(None).cast("double"))
+    model.save(warehouse.folder("risk_model"))
+    saved = RiskModel.load(spark, warehouse.folder("risk_model"))
+    return saved.score(stays.where(anchor() >= wall_clock(score_from)))
+
+
+def return_probability_scores(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    train_before: datetime = TRAIN_BEFORE,
+    score_from: datetime = SCORE_FROM,
+) -> DataFrame:
+    """Train and save a readmission predictor on past stays, and store a score for recent ones."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    scored = _score_recent_stays(data_dir, warehouse, train_before, score_from)
+    return warehouse.store("risk_scores", scored.select("encounter_id", "probability"))
+
+
+def return_probability_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = TRAIN_BEFORE,
+    score_from: datetime = SCORE_FROM,
+    observed_until: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Predicted against observed readmission per score decile, on stays with full follow-up."""
+    scored = _score_recent_stays(data_dir, Warehouse.scratch(spark), train_before, score_from)
+    return calibration(scored.where(anchor() <= wall_clock(observed_until - DEFAULT_RULES.horizon)))
+
+
+def final_vitals_clusters(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Group stays into five profiles by their final vitals, and store the profiles' means."""
+    stays, vitals = read_stays(spark, data_dir), read_input(spark, data_dir, "vitals")
+    profiles = find_profiles(summarise_final_vitals(stays, vitals))
+    (warehouse or Warehouse.scratch(spark)).store("vitals_profiles", profiles.means)
+    return profiles.members.select("encounter_id", "cluster")
+
+
+def comorbidity_topics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Give each encounter its mix of diagnosis themes, and store the themes' leading codes."""
+    topics = learn_topics(read_input(spark, data_dir, "diagnoses"))
+    (warehouse or Warehouse.scratch(spark)).store("diagnosis_themes", topics.themes)
+    return topics.mixes
+
+
+def vitals_anomaly_scores(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Score each stay's last 24 hours for deterioration and sensor faults; store what is usual."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    found = score_final_windows(read_stays(spark, data_dir), read_input(spark, data_dir, "vitals"))
+    warehouse.store("usual_vitals", found.course.join(found.variances, "measure"))
+    return found.scores
