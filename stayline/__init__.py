@@ -1 +1,32 @@
+"""Hospital readmission analytics on Spark.
 
+The names below cover the everyday job: read or load the sources, publish the mart and check it.
+"""
+
+from stayline.ingest.loader import load_sources, loaded_sources
+from stayline.plans.mart import build_mart
+from stayline.publishing.delivery import process_delivery
+from stayline.publishing.refresh import publish_mart
+from stayline.quality.checks import scan_table
+from stayline.quality.mart_checks import key_tests, quality_checks
+from stayline.rules import Rules
+from stayline.session import session_builder
+from stayline.sources.inputs import Sources, read_sources
+from stayline.sources.tables import Table, Warehouse
+
+__all__ = [
+    "Rules",
+    "Sources",
+    "Table",
+    "Warehouse",
+    "build_mart",
+    "key_tests",
+    "load_sources",
+    "loaded_sources",
+    "process_delivery",
+    "publish_mart",
+    "quality_checks",
+    "read_sources",
+    "scan_table",
+    "session_builder",
+]

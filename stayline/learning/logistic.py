@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.statistics import logistic
-from stayline.learning.features import Scale, fit_scales, parameter_frame, standardise
+from stayline.learning.features import Scale, fit_scales, standardise
 from stayline.learning.newton import linear_score, minimise, pairwise_products, symmetric
+from stayline.sources.frames import small_frame
 
 TERMS_SCHEMA = "term string, coefficient double, mean double, deviation double"
 
@@ -33,7 +34,7 @@ class LogisticModel:
     def to_terms(self, spark: SparkSession) -> DataFrame:
         """The whole model as one row per term, fit for storing."""
         rows = [(name, weight, *self.scales[name]) for name, weight in self.coefficients.items()]
-        return parameter_frame(spark, [*rows, ("intercept", self.intercept)], TERMS_SCHEMA)
+        return small_frame(spark, [*rows, ("intercept", self.intercept)], TERMS_SCHEMA)
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> LogisticModel:

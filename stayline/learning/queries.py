@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from stayline.functions.times import wall_clock
 from stayline.learning.anomalies import score_final_windows
 from stayline.learning.evaluation import calibration
-from stayline.learning.features import parameter_frame
 from stayline.learning.hazards import fit_hazard_ratios
 from stayline.learning.logistic import TERMS_SCHEMA
 from stayline.learning.odds import backtest, fit_odds_model
@@ -26,6 +25,7 @@ from stayline.plans.cohort import anchor, read_stays
 from stayline.plans.mart import build_mart, describe_stays
 from stayline.plans.vitals import summarise_final_vitals
 from stayline.rules import DEFAULT_RULES, EXTRACT_TIME
+from stayline.sources.frames import small_frame
 from stayline.sources.inputs import read_input, read_sources
 from stayline.sources.scratch import materialise
 from stayline.sources.tables import Warehouse
@@ -41,7 +41,7 @@ def readmission_odds_model(
     """Fit and save a logistic model of readmission, and report its features' odds ratios."""
     model = fit_odds_model(materialise(build_mart(read_sources(spark, data_dir))))
     if model is None:
-        terms = parameter_frame(spark, [], TERMS_SCHEMA)
+        terms = small_frame(spark, [], TERMS_SCHEMA)
     else:
         terms = (warehouse or Warehouse.scratch(spark)).store("odds_model", model.to_terms(spark))
     return terms.select("term", F.exp("coefficient").alias("odds_ratio"))
@@ -61,7 +61,7 @@ def time_to_readmission_model(
 ) -> DataFrame:
     """How each mart feature changes the hazard of readmission, allowing for short follow-up."""
     ratios = fit_hazard_ratios(build_mart(read_sources(spark, data_dir)), observed_until)
-    return parameter_frame(spark, list(ratios.items()), "feature string, hazard_ratio double")
+    return small_frame(spark, list(ratios.items()), "feature string, hazard_ratio double")
 
 
 def _score_recent_stays(

@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.learning.features import parameter_frame
 from stayline.plans.codes import code_sets
+from stayline.sources.frames import small_frame
 from stayline.sources.scratch import materialise, materialise_counting
 
 # Bounds the model's size, and has room for a whole clinical code system.
@@ -42,7 +42,7 @@ def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 40, seed:
     coded = code_sets(diagnoses).repartition(spark.sparkContext.defaultParallelism, "encounter_id")
     coded, encounters = materialise_counting(coded)
     if not encounters:
-        return Topics(*(parameter_frame(spark, [], ddl) for ddl in (MIX_SCHEMA, THEME_SCHEMA)))
+        return Topics(*(small_frame(spark, [], ddl) for ddl in (MIX_SCHEMA, THEME_SCHEMA)))
 
     counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=MAX_VOCABULARY)
     vectorizer = counter.fit(coded)
@@ -80,4 +80,4 @@ def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 40, seed:
             "topic_mix",
         )
     )
-    return Topics(mixes, parameter_frame(spark, themes, THEME_SCHEMA))
+    return Topics(mixes, small_frame(spark, themes, THEME_SCHEMA))

@@ -1,21 +1,28 @@
 """The plain SQL statements of what the queries return.
 
-Each package keeps them in its ``sql`` folder, named after the query. They are written for DuckDB
-over tables named like the inputs, favour obviousness over speed, and serve as documentation and
-as an independent check in the tests. ``${name}`` stands for another statement as a subquery.
+Each package keeps them in its ``sql`` folder, named after what they compute. They are written for
+DuckDB over tables named like the inputs, favour obviousness over speed, and serve as documentation
+and as an independent check in the tests. ``${name}`` stands for another statement as a subquery.
 """
 
 from __future__ import annotations
 
 import re
-from importlib.resources import files
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _files()
 
 
 def plain_sql(name: str) -> str:
     """The self-contained statement of the given name."""
-    for package in files("stayline").iterdir():
-        statement = package / "sql" / f"{name}.sql"
-        if statement.is_file():
-            text = statement.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{plain_sql(used[1])})", text)
-    raise KeyError(name)
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{plain_sql(used[1])})", text)

@@ -105,8 +105,10 @@ class Table:
         return current.select(*schema.names)
 
     def create(self, schema: StructType) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
+        """Create the table without rows. If it exists, only its catalog view is renewed."""
+        if self.exists():
+            self._refresh_view()
+        else:
             self._publish(None, schema, folders=[])
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -156,7 +158,8 @@ class Table:
 
     def _extendable_by(self, rows: DataFrame) -> dict[str, Any]:
         """The current version, created if missing, after checking that the rows fit it."""
-        self.create(rows.schema)
+        if not self.exists():
+            self.create(rows.schema)
         version = self._versions.current()
         stored = StructType.fromJson(version["schema"]).simpleString()
         if stored != rows.schema.simpleString():
@@ -199,9 +202,9 @@ class Table:
             key=key,
             batches=batches,
         )
-        self.refresh_view()
+        self._refresh_view()
 
-    def refresh_view(self) -> None:
+    def _refresh_view(self) -> None:
         """Point the table's catalog view, if it has one, at the current version."""
         if self._view is None:
             return

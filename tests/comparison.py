@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from stayline.plain_sql import plain_sql
 from stayline.sources.schemas import INPUTS
 
+STAMPED_WITH_THE_CLOCK = {"mart_incremental_update", "stream_mart_upsert"}
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over a folder of input tables."""
@@ -57,6 +59,13 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert all(map(_same, row, wanted)), f"{row} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The result is what the named plain SQL statement gives over the folder."""
-    assert_same_rows(result, run_sql(plain_sql(name), data_dir))
+def statement_for(query: str) -> str:
+    """The name of the statement that says what a query returns."""
+    return "updated_mart_rows" if query in STAMPED_WITH_THE_CLOCK else query
+
+
+def assert_query_matches_sql(result: DataFrame, query: str, data_dir: str | Path) -> None:
+    """A query's result is what its plain SQL statement gives over the folder."""
+    if query in STAMPED_WITH_THE_CLOCK:
+        result = result.where("_loaded_at IS NOT NULL").drop("_loaded_at")
+    assert_same_rows(result, run_sql(plain_sql(statement_for(query)), data_dir))
