@@ -12,7 +12,9 @@ WITH spans AS (
 episodes AS (
     SELECT patient_key, min(since) AS episode_start, max(till) AS episode_end, count(*) AS stays
     FROM (
-        SELECT *, count(*) FILTER (since > reach) OVER (PARTITION BY patient_key ORDER BY since) AS n
+        SELECT *, count(*) FILTER (since > reach) OVER (
+            PARTITION BY patient_key ORDER BY since
+        ) AS n
         FROM spans
     )
     GROUP BY patient_key, n

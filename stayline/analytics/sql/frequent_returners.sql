@@ -9,8 +9,9 @@ WITH totals AS (
 )
 SELECT
     admission_year,
-    row_number() OVER (PARTITION BY admission_year ORDER BY readmitted DESC, stays DESC, patient_key)
-        AS place,
+    row_number() OVER (
+        PARTITION BY admission_year ORDER BY readmitted DESC, stays DESC, patient_key
+    ) AS place,
     patient_key, stays, readmitted, hospital_days
 FROM totals
 WHERE readmitted > 0

@@ -10,7 +10,8 @@ by_code AS (
         readmitted / stays AS rate,
         1.96 * 1.96 / stays AS pull,
         1.96 * sqrt((rate * (1 - rate) + pull / 4) / stays) AS margin
-    FROM outcomes JOIN (SELECT DISTINCT encounter_id, diagnosis_code FROM diagnoses) USING (encounter_id)
+    FROM outcomes
+    JOIN (SELECT DISTINCT encounter_id, diagnosis_code FROM diagnoses) USING (encounter_id)
     GROUP BY diagnosis_code
 )
 SELECT

@@ -10,7 +10,8 @@ load number names is a stray and is never loaded.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ from stayline.operators.joins import broadcast_if_small
 from stayline.session import run_concurrently
 from stayline.sources.files import Folder
 from stayline.sources.schemas import CSV_LINES, SOURCES
-from stayline.sources.scratch import materialise, materialise_counting, new_scratch_folder
+from stayline.sources.scratch import (
+    materialise,
+    materialise_counting,
+    new_scratch_folder,
+    shared_folder,
+)
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file_name string, source_table string, load_no bigint, stored_as string"
@@ -45,31 +51,33 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame, manifest: DataFrame) -> DataFrame:
+@contextmanager
+def numbered_lines(text: DataFrame, manifest: DataFrame) -> Iterator[DataFrame]:
     """Give the unshuffled rows of ``with_origin`` their line number and their manifest entry.
 
     Rows get consecutive ids within a split, so one offset per split turns ids into line numbers
-    and the lines themselves are never sorted. They are first written out once, which fixes the
-    ids and lets many tasks share the parsing of a gzip file that only one could unpack.
+    and the lines themselves are never sorted. They are staged in the shared folder while the
+    context lasts, which fixes the ids and lets many tasks parse a gzip file that one had to unpack.
     """
     spark = text.sparkSession
-    staged = new_scratch_folder(spark)
-    text = text.withColumn("row_id", F.monotonically_increasing_id())
-    text.write.parquet(staged)
-    text = spark.read.schema(text.schema).parquet(staged)
-
-    through_split = F.sum("lines").over(Window.partitionBy("stored_as").orderBy("split_start"))
-    splits = (
-        text.groupBy("stored_as", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .withColumn("offset", through_split - F.col("last_id"))
-        .join(manifest, "stored_as")
-    )
-    return (
-        text.join(broadcast_if_small(*materialise_counting(splits)), ["stored_as", "split_start"])
-        .withColumn("line_no", F.expr("row_id + offset"))
-        .select(*CSV_LINES.names)
-    )
+    shared = Folder(spark, shared_folder(spark))
+    with shared.temporary_subfolder() as staged:
+        text = text.withColumn("row_id", F.monotonically_increasing_id())
+        text.write.parquet(f"{shared.path}/{staged}/lines")
+        text = spark.read.schema(text.schema).parquet(f"{shared.path}/{staged}/lines")
+
+        through_split = F.sum("lines").over(Window.partitionBy("stored_as").orderBy("split_start"))
+        splits, count = materialise_counting(
+            text.groupBy("stored_as", "split_start")
+            .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+            .withColumn("offset", through_split - F.col("last_id"))
+            .join(manifest, "stored_as")
+        )
+        yield (
+            text.join(broadcast_if_small(splits, count), ["stored_as", "split_start"])
+            .withColumn("line_no", F.expr("row_id + offset"))
+            .select(*CSV_LINES.names)
+        )
 
 
 def _literal_path(landing: str, name: str) -> str:
@@ -78,11 +86,11 @@ def _literal_path(landing: str, name: str) -> str:
     return f"{landing}/" + "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in name)
 
 
-def read_lines(landing: str, manifest: DataFrame) -> DataFrame:
-    """The lines of the files that the given entries name, and of no others."""
+def open_lines(landing: str, manifest: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The ``numbered_lines`` of the files that the given entries name, and of no others."""
     names = manifest.select("stored_as").distinct().collect()
     paths = [_literal_path(landing, name) for (name,) in names]
-    return number_lines(with_origin(manifest.sparkSession.read.text(paths)), manifest)
+    return numbered_lines(with_origin(manifest.sparkSession.read.text(paths)), manifest)
 
 
 def restore_landing(lines: DataFrame, lines_per_file: int | None = LINES_PER_FILE) -> str:
@@ -108,19 +116,19 @@ def restore_landing(lines: DataFrame, lines_per_file: int | None = LINES_PER_FIL
     folder = Folder(spark, landing)
 
     def write(codec: str) -> None:
-        unpacked = f"_restore-{uuid.uuid4().hex}"
-        (
+        writer = (
             contents.where(F.col("stored_as").endswith(".gz") == (codec == "gzip"))
             .repartition("stored_as")
             .sortWithinPartitions("stored_as", "line_no")
             .select("stored_as", "line_text")
             .write.partitionBy("stored_as")
             .option("maxRecordsPerFile", 0)
-            .text(f"{landing}/{unpacked}", compression=codec)
         )
-        for child in folder.names(unpacked):
-            (part,) = folder.names(f"{unpacked}/{child}")
-            folder.move(f"{unpacked}/{child}/{part}", child.partition("=")[2])
+        with folder.temporary_subfolder() as written:
+            writer.text(f"{landing}/{written}/files", compression=codec)
+            for child in folder.names(f"{written}/files"):
+                (part,) = folder.names(f"{written}/files/{child}")
+                folder.move(f"{written}/files/{child}/{part}", child.partition("=")[2])
 
     run_concurrently(spark, write, ["none", "gzip"])
     files.where("load_no IS NOT NULL").drop("line_text").write.json(f"{landing}/{MANIFEST}")

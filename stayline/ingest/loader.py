@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.ingest.landing import read_lines, read_manifest
+from stayline.ingest.landing import open_lines, read_manifest
 from stayline.ingest.records import count_records, judge_records, parse_records
 from stayline.session import run_concurrently
 from stayline.sources.inputs import Sources
@@ -48,9 +48,9 @@ def load_sources(
     delivered = read_manifest(warehouse.spark, landing).where(wanted)
     pending, files = materialise_counting(delivered.join(_settled(log.read()), LOAD, "left_anti"))
     if files:
-        lines = read_lines(landing, pending)
-        outcomes = materialise(_validate(pending, lines, tables))
-        _publish_accepted(lines, outcomes, warehouse)
+        with open_lines(landing, pending) as lines:
+            outcomes = materialise(_validate(pending, lines, tables))
+            _publish_accepted(lines, outcomes, warehouse)
         log.upsert(outcomes, LOAD)
 
     loads_so_far = Window.partitionBy("source_table").orderBy("load_no")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
@@ -20,28 +20,32 @@ from stayline.operators.unions import union_all
 from stayline.sources.schemas import SOURCES
 
 # The quantifiers are possessive, so matching never backtracks, however long a field is.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+BARE = r'[^",]*+'
+IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = f'(?:"{IN_QUOTES}"|{BARE})'
+FIELD_CONTENT = f'"?+((?<="){IN_QUOTES}|{BARE})"?+,'
 TIME = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?\z"
 NUMBER = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def _fields(count: int) -> str:
-    """SQL: a line's fields as they are written, or null if it does not have the right shape."""
+    """SQL: a line's fields without their outer quotes, or null if it has the wrong shape."""
     bare = "split(line_text, ',')"
     return rf"""CASE
         WHEN NOT contains(line_text, '"') THEN if(size({bare}) = {count}, {bare}, NULL)
         WHEN line_text RLIKE r'^{FIELD}(?:,{FIELD}){{{count - 1}}}\z'
-            THEN regexp_extract_all(line_text || ',', r'({FIELD}),', 1)
-        END"""
+        THEN regexp_extract_all(line_text || ',', r'{FIELD_CONTENT}', 1) END"""
 
 
 def _text(position: int) -> str:
-    """SQL: one field without its quoting, or null."""
-    field = f"fields[{position}]"
-    return f"""CASE
-        WHEN {field} IN ('', 'NULL', '""', '"NULL"') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, len({field}) - 2), '""', '"')
-        ELSE {field} END"""
+    """SQL: the text of one field, or null."""
+    field = f"get(fields, {position})"
+    return f"""if({field} IN ('', 'NULL'), NULL, replace({field}, '""', '"'))"""
+
+
+def _computed_once(expression: str) -> Column:
+    """Wrap a costly expression in a generator, so that Spark copies it into no later filter."""
+    return F.expr(f"explode(array({expression}))")
 
 
 def _value(column: StructField) -> str:
@@ -73,11 +77,9 @@ def _fault(columns: Iterable[StructField]) -> str:
 def parse_records(lines: DataFrame, table: str) -> DataFrame:
     """Add the typed columns and ``fault`` to the lines of one table, leaving out the headers."""
     schema = SOURCES[table]
-    # Behind a generator, the split is done once instead of being copied into later filters.
-    fields = F.expr(f"explode(array({_fields(len(schema))}))")
     return (
         lines.where(f"source_table = '{table}' AND line_no > 1")
-        .withColumn("fields", fields)
+        .withColumn("fields", _computed_once(_fields(len(schema))))
         .selectExpr("*", *(f"{_text(i)} AS {name}_text" for i, name in enumerate(schema.names)))
         .selectExpr("*", *(f"{_value(column)} AS {column.name}" for column in schema))
         .selectExpr(*lines.columns, *schema.names, f"{_fault(schema)} AS fault")
@@ -86,8 +88,8 @@ def parse_records(lines: DataFrame, table: str) -> DataFrame:
 
 def judge_records(lines: DataFrame, tables: Iterable[str] = tuple(SOURCES)) -> DataFrame:
     """The record lines of several tables with their ``fault``, which is null for a good one."""
-    judged = (parse_records(lines, table).select(*lines.columns, "fault") for table in tables)
-    return union_all(judged)
+    fault = _computed_once("fault").alias("fault")
+    return union_all(parse_records(lines, table).select(*lines.columns, fault) for table in tables)
 
 
 def bad_records(lines: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ fields AS (
         if(written LIKE '"%', replace(written[2:-2], '""', '"'), written) AS unquoted,
         if(unquoted IN ('', 'NULL'), NULL, unquoted) AS as_text,
         if(
-            regexp_full_match(as_text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?')
-                AND as_text NOT LIKE '0000%',
+            regexp_full_match(as_text, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?')
+                AND as_text[:4] > '0000' AND as_text[12:13] < '24',
             try_cast(as_text AS timestamp), NULL
         ) AS as_time,
         if(

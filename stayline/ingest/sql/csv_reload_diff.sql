@@ -14,7 +14,11 @@ typed AS (
 )
 SELECT
     source_table, record_id,
-    CASE WHEN max(age) = 1 THEN 'added' WHEN min(age) = 2 THEN 'removed' ELSE 'changed' END AS change,
+    CASE
+        WHEN max(age) = 1 THEN 'added'
+        WHEN min(age) = 2 THEN 'removed'
+        ELSE 'changed'
+    END AS change,
     count(*) FILTER (age = 2) AS old_rows,
     count(*) FILTER (age = 1) AS new_rows
 FROM typed

@@ -106,7 +106,7 @@ def score_final_windows(
     ``heart_rate_shift`` and ``spo2_shift`` compare the window with what the usual course and the
     stay's own earlier readings predict. ``deterioration_score`` is high when the rate rose while
     saturation fell, ``stuck_score`` when a measure hardly moved and ``erratic_score`` when it
-    jumped about. ``anomaly_score`` is the greatest; ``finding`` names it if it reaches ``alarm_at``.
+    jumped about. ``anomaly_score`` is the greatest; ``finding`` names it from ``alarm_at`` up.
     """
     phases = materialise(_phase_summaries(stays, vitals, lookback))
     course = materialise(phases.groupBy("measure", "phase").agg(F.avg("mean").alias("usual")))

@@ -17,7 +17,7 @@ from stayline.learning.evaluation import calibration
 from stayline.learning.hazards import fit_hazard_ratios
 from stayline.learning.logistic import TERMS_SCHEMA
 from stayline.learning.odds import backtest, fit_odds_model
-from stayline.learning.profiles import find_profiles
+from stayline.learning.profiles import compare_outcomes, find_profiles
 from stayline.learning.risk import RiskModel, train_risk_model
 from stayline.learning.topics import learn_topics
 from stayline.plans.codes import with_code_set
@@ -113,6 +113,11 @@ def final_vitals_clusters(
     return profiles.members.select("encounter_id", "cluster")
 
 
+def vitals_profile_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each final-vitals profile with its mean vitals and its readmission rate, with 95% limits."""
+    return compare_outcomes(find_profiles(build_mart(read_sources(spark, data_dir))))
+
+
 def comorbidity_topics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

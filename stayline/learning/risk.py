@@ -89,9 +89,8 @@ class RiskModel:
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
         """The current model at ``path``."""
         version = Versions(spark, path).current()
-        terms, effects = (
-            spark.read.parquet(f"{path}/{version['folder']}/{part}") for part in ("terms", "effects")
-        )
+        folder = f"{path}/{version['folder']}"
+        terms, effects = (spark.read.parquet(f"{folder}/{part}") for part in ("terms", "effects"))
         return cls(LogisticModel.from_terms(terms), effects, version["known_traits"])
 
 

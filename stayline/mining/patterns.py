@@ -96,7 +96,8 @@ def frequent_paths(
     For each patient and frequent path only the earliest time of completing it is kept, so a
     patient's work depends on the number of frequent paths and not on their number of stays.
     """
-    threshold = max(min_patients, math.ceil(stays.select("patient_key").distinct().count() / one_in))
+    all_patients = stays.select("patient_key").distinct().count()
+    threshold = max(min_patients, math.ceil(all_patients / one_in))
 
     def frequent(rows: DataFrame, by: str) -> tuple[DataFrame, int]:
         counted = rows.groupBy(by).agg(F.count("*").alias("patients"))

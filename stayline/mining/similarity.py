@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import broadcast_if_small, salted_join
+from stayline.operators.joins import as_lookup, salted_join
 from stayline.plans.codes import code_sets
-from stayline.sources.scratch import materialise, materialise_counting
+from stayline.sources.scratch import materialise
 
 MIN_CODES = 3
 MAX_NARROW_CODES = 8
@@ -47,7 +47,7 @@ def _rare_pair_buckets(profiles: DataFrame) -> DataFrame:
     least_overlap = MAX_NARROW_CODES // 2 + 1
     stay = ["encounter_id", "patient_key", "size"]
     coded = profiles.where(F.col("size") >= least_overlap).withColumn("code", F.explode("codes"))
-    frequencies = broadcast_if_small(*materialise_counting(coded.groupBy("code").count()))
+    frequencies = as_lookup(coded.groupBy("code").count())
     # The two rarest shared codes come before all the other shared ones.
     prefix = f"int(size - greatest({least_overlap}, ceil(size / 2)) + 2)"
     return (
@@ -78,8 +78,11 @@ def _meet_delegates(buckets: DataFrame) -> DataFrame:
 def _meet_everyone(seekers: DataFrame, buckets: DataFrame) -> DataFrame:
     """Pair the seekers with all stays in their buckets that could match, where one is wide."""
     wide = f"size > {MAX_NARROW_CODES}"
-    seekers = seekers.withColumn("wide", F.expr(f"explode(if({wide}, array(true, false), array(true)))"))
-    others = buckets.selectExpr("bucket", f"{wide} AS wide", "(encounter_id, patient_key, size) other")
+    widths_sought = F.expr(f"if({wide}, array(true, false), array(true))")
+    seekers = seekers.withColumn("wide", F.explode(widths_sought))
+    others = buckets.selectExpr(
+        "bucket", f"{wide} AS wide", "struct(encounter_id, patient_key, size) AS other"
+    )
     return (
         salted_join(seekers, others, ["bucket", "wide"], max_rows=STAYS_PER_COMPARING_TASK)
         .where("other.patient_key <> patient_key AND other.size BETWEEN size / 2 AND 2 * size")
@@ -103,7 +106,7 @@ def _best_neighbours(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def find_neighbours(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """One neighbour, with the exact similarity, for each stay with three or more codes that has one."""
+    """One neighbour and the exact similarity, for each stay with enough codes that has one."""
     profiles = materialise(
         stays.join(code_sets(diagnoses), "encounter_id")
         .selectExpr("encounter_id", "patient_key", "codes", "size(codes) AS size")

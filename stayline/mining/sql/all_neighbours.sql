@@ -1,6 +1,8 @@
 -- Every pair of neighbouring stays; the search returns one of each stay's pairs.
 WITH coded AS (
-    SELECT encounter_id, s.patient_key, diagnosis_code, count(*) OVER (PARTITION BY encounter_id) AS n
+    SELECT
+        encounter_id, s.patient_key, diagnosis_code,
+        count(*) OVER (PARTITION BY encounter_id) AS n
     FROM ${index_cohort} s JOIN diagnoses USING (encounter_id)
     GROUP BY encounter_id, s.patient_key, diagnosis_code
     QUALIFY n >= 3

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.times import HOUR, hours_between, whole_periods
@@ -159,12 +159,17 @@ def hourly_grid(
         .groupBy(*stay, first_seen)
         .agg(*(F.expr(f"max_by({c}, nvl2({c}, recorded_at, NULL)) AS {c}") for c in columns))
         .groupBy(*stay)
-        .agg(*(F.expr(f"sort_array(collect_list(nvl2({c}, (hour, {c}), NULL))) {c}") for c in columns))
+        .agg(*(F.expr(f"collect_list(nvl2({c}, (hour, {c}), NULL)) AS {c}") for c in columns))
     )
+
+    def carried_forward(column: str) -> Column:
+        known_by_then = f"filter({column}, value -> value.hour >= hours_before_end)"
+        return F.expr(f"array_min({known_by_then}).{column} AS {column}")
+
     hours = F.expr(f"explode(sequence(0L, {lookback // HOUR}))")
     return hourly.withColumn("hours_before_end", hours).select(
         "encounter_id",
         "hours_before_end",
         (F.col("end_of_encounter") - F.lit(HOUR) * F.col("hours_before_end")).alias("grid_time"),
-        *(F.expr(f"get(filter({c}, v -> v.hour >= hours_before_end), 0).{c} {c}") for c in columns),
+        *map(carried_forward, columns),
     )

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from stayline.functions.statistics import variance_from_sums
 from stayline.functions.times import hours_between, period_of
 from stayline.operators.joins import salted_join
-from stayline.operators.scans import after, before, scan
+from stayline.operators.scans import after, before, partitioned_by, scan
 from stayline.operators.skew import hot_keys
 from stayline.plans.vitals import MEASURES
 from stayline.rules import DEFAULT_RULES, SPO2_RANGE
 
 
-def rolling_statistics(vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback) -> DataFrame:
+def rolling_statistics(
+    vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
+) -> DataFrame:
     """The vitals features over the trailing lookback, at every time at which there is a reading.
 
     A sliding frame would re-read its rows for every row, in one task per encounter. Here time is
@@ -43,7 +45,7 @@ def rolling_statistics(vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lo
         .withColumn("at", F.col("recorded_at") + F.lit(lookback) * expiring.cast("int"))
         .withColumn("block", period_of("at", lookback))
     )
-    block = Window.partitionBy("encounter_id", "block").rowsBetween(Window.unboundedPreceding, 0)
+    block = partitioned_by("encounter_id", "block").rowsBetween(Window.unboundedPreceding, 0)
     head = block.orderBy("at", "expiring")
     tail = block.orderBy(F.desc("at"), F.desc("expiring"))
 
@@ -62,7 +64,8 @@ def rolling_statistics(vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lo
         n, total, squares = (F.col(f"{part}_{measure}") for part in ("n", "sum", "squares"))
         constant = (n > 1) & F.expr(f"min_{measure} = max_{measure}")
         variance = F.when(constant, 0.0).otherwise(variance_from_sums(n, total, squares))
-        features += [F.try_divide(total, n).alias(f"avg_{measure}"), variance.alias(f"var_{measure}")]
+        features.append(F.try_divide(total, n).alias(f"avg_{measure}"))
+        features.append(variance.alias(f"var_{measure}"))
     return (
         points.withColumns(parts)
         .where(~expiring)

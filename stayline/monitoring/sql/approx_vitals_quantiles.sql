@@ -1,5 +1,8 @@
 WITH sorted AS (
-    SELECT measure, date_trunc('month', recorded_at)::date AS recorded_month, list_sort(list(value)) AS v
+    SELECT
+        measure,
+        date_trunc('month', recorded_at)::date AS recorded_month,
+        list_sort(list(value)) AS v
     FROM vitals UNPIVOT (value FOR measure IN (heart_rate, sp_02))
     GROUP BY measure, ROLLUP (recorded_month)
 )

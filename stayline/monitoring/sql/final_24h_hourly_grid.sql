@@ -1,5 +1,7 @@
 WITH points AS (
-    SELECT encounter_id, end_of_encounter, recorded_at, avg(heart_rate) AS pulse, avg(sp_02) AS oxygen
+    SELECT
+        encounter_id, end_of_encounter, recorded_at,
+        avg(heart_rate) AS pulse, avg(sp_02) AS oxygen
     FROM ${final_window_readings}
     GROUP BY ALL
 ),
@@ -9,7 +11,9 @@ gridded AS (
 )
 SELECT
     encounter_id, hours_before_end, grid_time,
-    arg_max(pulse, recorded_at) FILTER (recorded_at <= grid_time AND pulse IS NOT NULL) AS heart_rate,
-    arg_max(oxygen, recorded_at) FILTER (recorded_at <= grid_time AND oxygen IS NOT NULL) AS sp_02
+    arg_max(pulse, recorded_at) FILTER (recorded_at <= grid_time AND pulse IS NOT NULL)
+        AS heart_rate,
+    arg_max(oxygen, recorded_at) FILTER (recorded_at <= grid_time AND oxygen IS NOT NULL)
+        AS sp_02
 FROM gridded
 GROUP BY 1, 2, 3

@@ -3,8 +3,11 @@ WITH readings AS (
         encounter_id, heart_rate, sp_02,
         date_diff('microsecond', end_of_encounter, recorded_at) / 3.6e9 AS t,
         t BETWEEN -24 AND 0 AS in_final,
-        t <= 0 AND recorded_at BETWEEN admission_date AND admission_date + INTERVAL 24 HOUR AS in_first
-    FROM ${index_cohort} JOIN ${stay_ends} USING (encounter_id) LEFT JOIN vitals USING (encounter_id)
+        t <= 0 AND recorded_at BETWEEN admission_date AND admission_date + INTERVAL 24 HOUR
+            AS in_first
+    FROM ${index_cohort}
+    JOIN ${stay_ends} USING (encounter_id)
+    LEFT JOIN vitals USING (encounter_id)
 )
 SELECT
     encounter_id,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import day_number
 from stayline.operators.skew import hot_keys
+from stayline.sources.scratch import materialise_counting
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -18,6 +19,14 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialise and count the narrow side of a join, and broadcast it if it proves small.
+
+    Adaptive execution would find that out too, but only after shuffling the large side.
+    """
+    return broadcast_if_small(*materialise_counting(rows))
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayline.functions.times import HOUR, period_of
@@ -44,6 +44,14 @@ def after(merge: Merge, value: Column) -> Running:
     return Running(merge, value, looks_ahead=True, includes_row=False)
 
 
+def partitioned_by(*columns: str) -> WindowSpec:
+    """``Window.partitionBy`` led by a hash of the columns, which makes the sort much cheaper.
+
+    Spark sorts on the first eight bytes of the first column, and most ids are alike in those.
+    """
+    return Window.partitionBy(F.xxhash64(*columns), *columns)
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -78,7 +86,7 @@ def scan(
     )
 
     across_slices = Window.partitionBy(*keys)
-    within_slice = Window.partitionBy(*keys, "_slice")
+    within_slice = partitioned_by(*keys, "_slice")
     carried, results = {"_carry": F.lit(True)}, {}
     for name, running in aggregates.items():
         direction = F.desc if running.looks_ahead else F.asc

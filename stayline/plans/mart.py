@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -18,24 +18,34 @@ from stayline.sources.schemas import MART
 MART_TABLE = "readmission_mart"
 
 
-def describe_stays(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every stay with all its encounter columns, its first return and its features.
+def with_features(
+    stays: DataFrame, diagnoses: DataFrame, final_vitals: DataFrame, horizon: timedelta
+) -> DataFrame:
+    """Add each stay's first return, its number of diagnoses and its vitals features.
 
-    Diagnoses and readings are reduced to one row per encounter before they meet the stays, so no
-    join can multiply a stay.
+    Each of the three has one row per stay at most, so no join can multiply a stay.
     """
-    stays = select_stays(sources.encounters, rules.excluded_types)
-    final_vitals = summarise_final_vitals(stays, sources.vitals, rules.lookback)
     return (
-        stays.transform(with_first_return, sources.diagnoses, rules.horizon)
-        .transform(with_diagnosis_count, sources.diagnoses)
+        stays.transform(with_first_return, diagnoses, horizon)
+        .transform(with_diagnosis_count, diagnoses)
         .join(final_vitals, "encounter_id", "left")
     )
 
 
+def describe_stays(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every stay with all its encounter columns, its first return and its features."""
+    stays = select_stays(sources.encounters, rules.excluded_types)
+    final_vitals = summarise_final_vitals(stays, sources.vitals, rules.lookback)
+    return with_features(stays, sources.diagnoses, final_vitals, rules.horizon)
+
+
+def as_mart(described: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """The mart's columns of described stays, stamped with the build time (by default, now)."""
+    return described.withColumn("_loaded_at", instant(loaded_at or utc_now())).select(*MART.names)
+
+
 def build_mart(
     sources: Sources, loaded_at: datetime | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The analyst table: one row per stay, stamped with the build time (by default, now)."""
-    stamp = instant(loaded_at or utc_now())
-    return describe_stays(sources, rules).withColumn("_loaded_at", stamp).select(*MART.names)
+    """The analyst table: one row per stay with its readmission outcome and its features."""
+    return as_mart(describe_stays(sources, rules), loaded_at)

@@ -66,7 +66,7 @@ def export_by_month(mart: DataFrame, target: str) -> DataFrame:
     previous, name = versions.latest(), versions.new_folder()
     folder = f"{target}/{name}"
 
-    rows = materialise(mart.select(*MART.names, month_of("admission_date").alias("admission_month")))
+    rows = materialise(mart.withColumn("admission_month", month_of("admission_date")))
     writer = rows.hint("rebalance", "admission_month").write.partitionBy("admission_month")
     writer.options(**CSV_OPTIONS).csv(f"{folder}/months", compression="gzip")
 

@@ -14,10 +14,11 @@ from stayline.operators.skew import hot_keys
 from stayline.operators.unions import union_all
 from stayline.plans.mart import build_mart
 from stayline.rules import DEFAULT_RULES, Rules
+from stayline.session import run_concurrently
 from stayline.sources.inputs import Sources
 from stayline.sources.schemas import ENCOUNTERS
 from stayline.sources.scratch import materialise
-from stayline.sources.tables import Batch, Partitioning, Warehouse
+from stayline.sources.tables import Warehouse
 
 
 def encounter_versions(encounters: DataFrame, updates: DataFrame) -> DataFrame:
@@ -97,12 +98,12 @@ def backfill_snapshots(
 
     A snapshot appears when it is complete, and one that is already there is not built again.
     """
-    snapshots = warehouse.table("mart_snapshots", Partitioning("snapshot", "snapshot_date"))
-    days = sorted(set(days))
-    for day in days:
-        batch = Batch(f"snapshot {day}", 0)
-        if not snapshots.has_taken(batch):
+
+    def snapshot(day: date) -> DataFrame:
+        table = warehouse.table(f"mart_snapshot_{day:%Y_%m_%d}")
+        if not table.exists():
             mart = build_mart(sources_before(sources, datetime.combine(day, time())), rules=rules)
-            dated = mart.select(F.lit(day).alias("snapshot_date"), "*").drop("_loaded_at")
-            snapshots.append(dated, batch)
-    return snapshots.read([str(day) for day in days])
+            table.replace(mart.select(F.lit(day).alias("snapshot_date"), "*").drop("_loaded_at"))
+        return table.read()
+
+    return union_all(run_concurrently(warehouse.spark, snapshot, sorted(set(days))))

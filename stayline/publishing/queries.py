@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.ingest.landing import restore_landing
-from stayline.operators.changes import apply_changes, latest_changes, split_by_arrival
+from stayline.operators.changes import split_by_arrival
 from stayline.plans.cohort import read_stays, select_stays
 from stayline.plans.mart import MART_TABLE, build_mart
 from stayline.plans.returns import flag_readmissions
@@ -23,22 +23,9 @@ from stayline.publishing.merges import StoredEncounters, StoredVitals
 from stayline.publishing.refresh import publish_mart
 from stayline.publishing.upkeep import MartUpkeep
 from stayline.rules import EXTRACT_TIME, REFRESH_TIME
-from stayline.session import run_concurrently
 from stayline.sources.inputs import Sources, read_feeds, read_input, read_sources
-from stayline.sources.schemas import FEED_NAMES, RECORD_IDS, SOURCES
-from stayline.sources.scratch import materialise
 from stayline.sources.tables import Batch, Warehouse
-
-
-def _after_updates(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The named source tables once each has taken its whole feed."""
-
-    def updated(name: str) -> DataFrame:
-        changes = latest_changes(read_input(spark, data_dir, FEED_NAMES[name]), RECORD_IDS[name])
-        stored = read_input(spark, data_dir, name)
-        return apply_changes(stored, materialise(changes), RECORD_IDS[name])
-
-    return run_concurrently(spark, updated, names)
+from stayline.sources.updated import read_updated, read_updated_sources
 
 
 def readmission_mart(
@@ -63,8 +50,7 @@ def mart_refresh(
     mart = (warehouse or Warehouse.scratch(spark)).table(MART_TABLE)
     if not mart.exists():
         publish_mart(read_sources(spark, data_dir), mart, built_at)
-    current = Sources(*_after_updates(spark, data_dir, *SOURCES))
-    return publish_mart(current, mart, refreshed_at).rows
+    return publish_mart(read_updated_sources(spark, data_dir), mart, refreshed_at).rows
 
 
 def csv_to_checked_mart(
@@ -129,8 +115,16 @@ def mart_incremental_update(
 def readmission_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published readmission outcomes that a refresh would change."""
     old = flag_readmissions(read_stays(spark, data_dir), read_input(spark, data_dir, "diagnoses"))
-    encounters, diagnoses = _after_updates(spark, data_dir, "encounters", "diagnoses")
-    return outcome_changes(old, flag_readmissions(select_stays(encounters), diagnoses))
+    stays = select_stays(read_updated(spark, data_dir, "encounters"))
+    new = flag_readmissions(stays, read_updated(spark, data_dir, "diagnoses"))
+    return outcome_changes(old, new)
+
+
+def mart_as_published(
+    spark: SparkSession, data_dir: str, refreshed_at: datetime = datetime(2026, 1, 16)
+) -> DataFrame:
+    """Reproduce the mart of a past refresh from the messages that had arrived by then."""
+    return build_mart(read_updated_sources(spark, data_dir, refreshed_at), refreshed_at)
 
 
 def mart_snapshot_backfill(

@@ -7,8 +7,8 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stayline.plans.cohort import is_stay
 from stayline.plans.mart import build_mart
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.sources.inputs import Sources
@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 class PublishedMart(NamedTuple):
-    """The mart as read back, and how many repeated encounter rows the build dropped."""
+    """The mart as read back, and how many encounter rows the build dropped as repeats."""
 
     rows: DataFrame
     repeated_encounter_rows: int
@@ -36,8 +36,8 @@ def publish_mart(
     as often as it likes, and simply call it again after a failure.
     """
     target.replace(build_mart(sources, loaded_at, rules))
-    copies = sources.encounters.groupBy(*sources.encounters.columns).count()
-    repeated = copies.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    mart = target.read()
+    repeated = sources.encounters.where(is_stay(rules.excluded_types)).count() - mart.count()
     level = logging.WARNING if repeated else logging.INFO
     logger.log(level, "Published %s; dropped %d repeated encounter rows", target.path, repeated)
-    return PublishedMart(target.read(), repeated)
+    return PublishedMart(mart, repeated)

@@ -1,11 +1,13 @@
 WITH messages AS (
-    SELECT DISTINCT NULL::bigint AS update_id, NULL::timestamp AS received_at, false AS is_deleted, *
+    SELECT DISTINCT
+        NULL::bigint AS update_id, NULL::timestamp AS received_at, false AS is_deleted, *
     FROM encounters
     UNION ALL
     SELECT DISTINCT * FROM encounter_updates u
     WHERE NOT EXISTS (
         FROM encounter_updates
-        WHERE encounter_id = u.encounter_id AND update_id > u.update_id AND received_at < u.received_at
+        WHERE encounter_id = u.encounter_id
+            AND update_id > u.update_id AND received_at < u.received_at
     )
 ),
 changes AS (

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.operators.changes import apply_changes
-from stayline.operators.joins import broadcast_if_small
+from stayline.operators.joins import as_lookup, broadcast_if_small
 from stayline.operators.unions import union_all
-from stayline.plans.mart import MART_TABLE, build_mart
+from stayline.plans.cohort import select_stays
+from stayline.plans.mart import MART_TABLE, as_mart, build_mart, with_features
+from stayline.plans.vitals import summarise_final_vitals, with_stay_end
 from stayline.publishing.merges import Changes, Ledger
 from stayline.rules import DEFAULT_RULES, Rules
-from stayline.session import run_concurrently
+from stayline.session import run_concurrently, run_side_by_side
 from stayline.sources.inputs import Sources
 from stayline.sources.schemas import RECORD_IDS, SOURCES
 from stayline.sources.scratch import materialise, materialise_counting
 from stayline.sources.tables import Batch, Warehouse
 
+News = Mapping[str, Changes]
+
 
 class MartUpkeep:
     """A mart that follows the three update feeds.
 
     The sources themselves are never rewritten: their current state is the starting state overlaid
-    with a ledger of the changes taken since.
+    with a ledger of the changes taken since. A batch scans them, but shuffles and writes only what
+    belongs to its own patients.
     """
 
     def __init__(
@@ -51,43 +57,67 @@ class MartUpkeep:
 
         news = dict(zip(SOURCES, run_concurrently(self._spark, news_in, SOURCES)))
         if any(changes.count for changes in news.values()) and not self.mart.has_taken(batch):
-            affected = self._records_of(self._affected_patients(news), news)
-            self.mart.upsert(
-                build_mart(affected, loaded_at, self._rules),
-                key=["encounter_id"],
-                removing=news["encounters"].rows,
-                batch=batch,
-            )
+            rows = as_mart(self._recompute(news), loaded_at)
+            self.mart.upsert(rows, ["encounter_id"], removing=news["encounters"].rows, batch=batch)
         run_concurrently(self._spark, lambda name: self._ledgers[name].record(news[name]), SOURCES)
 
-    def _earlier_versions(self, name: str) -> DataFrame:
-        return union_all([self._start[name], self._ledgers[name].read()])
-
-    def _affected_patients(self, news: Mapping[str, Changes]) -> DataFrame:
-        """The patients that a changed record belongs to now or belonged to before."""
-        moved_from = [
-            self._earlier_versions(name).join(news[name].ids(record_id), record_id, "left_semi")
-            for name, record_id in RECORD_IDS.items()
-            if name != "encounters"
-        ]
-        changed = [*moved_from, *(changes.rows for changes in news.values())]
-        touched = union_all(rows.select("encounter_id") for rows in changed).distinct()
-        owners = union_all([self._earlier_versions("encounters"), news["encounters"].rows])
-        patients = owners.join(touched, "encounter_id", "left_semi").select("patient_key")
-        return broadcast_if_small(*materialise_counting(patients.distinct()))
-
-    def _records_of(self, patients: DataFrame, news: Mapping[str, Changes]) -> Sources:
-        """The patients' encounters after the batch, with those encounters' codes and readings."""
-
-        def current(name: str, keys: DataFrame) -> DataFrame:
-            rows = self._start[name].join(keys, keys.columns, "left_semi")
-            for changes in (self._ledgers[name].read(), news[name].rows):
-                rows = apply_changes(rows, changes, RECORD_IDS[name])
-            return rows.join(keys, keys.columns, "left_semi")
-
-        encounters, count = materialise_counting(current("encounters", patients))
-        ids = broadcast_if_small(encounters.select("encounter_id"), count)
-        diagnoses, vitals = run_concurrently(
-            self._spark, lambda name: materialise(current(name, ids)), ["diagnoses", "vitals"]
+    def _recompute(self, news: News) -> DataFrame:
+        """All stays of the affected patients. Those that no change touches keep their vitals."""
+        touched = as_lookup(self._touched(news))
+        encounters = self._current(
+            "encounters", news, lambda rows: rows.join(touched, "patient_key", "left_semi")
+        )
+        stays, count = materialise_counting(select_stays(encounters, self._rules.excluded_types))
+
+        def of_stays(rows: DataFrame) -> DataFrame:
+            return rows.join(broadcast_if_small(stays, count), "encounter_id", "left_semi")
+
+        remeasured, diagnoses = run_side_by_side(
+            self._spark,
+            lambda: self._final_vitals(stays.join(touched, "encounter_id", "left_semi"), news),
+            lambda: materialise(self._current("diagnoses", news, of_stays)),
+        )
+        kept = of_stays(self.mart.read()).join(touched, "encounter_id", "left_anti")
+        final_vitals = remeasured.unionByName(kept.select(*remeasured.columns))
+        return with_features(stays, diagnoses, final_vitals, self._rules.horizon)
+
+    def _touched(self, news: News) -> DataFrame:
+        """The encounters that a changed record belongs or belonged to, with all their patients."""
+
+        def earlier_versions(name: str) -> DataFrame:
+            return union_all([self._start[name], self._ledgers[name].read()])
+
+        changed = [changes.rows for changes in news.values()]
+        for name in ("diagnoses", "vitals"):
+            record_id = RECORD_IDS[name]
+            changed.append(earlier_versions(name).join(news[name].ids(record_id), record_id))
+        ids = union_all(rows.select("encounter_id") for rows in changed).distinct()
+        owners = union_all([earlier_versions("encounters"), news["encounters"].rows])
+        return (
+            owners.join(broadcast_if_small(*materialise_counting(ids)), "encounter_id")
+            .select("encounter_id", "patient_key")
+            .distinct()
+        )
+
+    def _final_vitals(self, stays: DataFrame, news: News) -> DataFrame:
+        """The stays' vitals features after the batch.
+
+        An open stay cannot end before the latest reading that the feed has brought for it. That
+        bound spares a long-running stay, such as a placeholder, nearly all of its readings.
+        """
+        sent = self._ledgers["vitals"].read().where("NOT is_deleted")
+        bounds = with_stay_end(stays, apply_changes(sent, news["vitals"].rows, "vital_id")).select(
+            F.col("encounter_id").alias("stay_id"),
+            (F.col("end_of_encounter") - self._rules.lookback).alias("since"),
         )
-        return Sources(encounters, diagnoses, vitals)
+        bounds = as_lookup(bounds)
+        may_count = F.expr("encounter_id = stay_id AND (since IS NULL OR recorded_at >= since)")
+        vitals = self._current("vitals", news, lambda rows: rows.join(bounds, may_count, "semi"))
+        return summarise_final_vitals(stays, materialise(vitals), self._rules.lookback)
+
+    def _current(self, name: str, news: News, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Some rows of a source table after the batch. They are picked before the overlay too."""
+        rows = pick(self._start[name])
+        for changes in (self._ledgers[name].read(), news[name].rows):
+            rows = apply_changes(rows, changes, RECORD_IDS[name])
+        return pick(rows)

@@ -52,6 +52,33 @@ def orphans(sources: Sources) -> DataFrame:
     return found.select(*children.columns)
 
 
+def id_repairs(sources: Sources) -> DataFrame:
+    """Each unknown encounter id, with the rows it strands and the known id that was probably meant.
+
+    ``candidates`` counts the known ids that differ from it only in case and outer spaces, and
+    ``repaired_id`` is that id if there is exactly one.
+    """
+    tidied = F.expr("upper(trim(encounter_id)) AS tidied")
+    known = sources.encounters.select("encounter_id").distinct()
+    matches = known.groupBy(tidied).agg(
+        F.count("*").alias("candidates"),
+        F.expr("if(count(*) = 1, min(encounter_id), NULL) AS repaired_id"),
+    )
+    return (
+        child_rows(sources)
+        .groupBy("encounter_id")
+        .agg(
+            F.expr("count_if(source_table = 'diagnoses') AS diagnoses"),
+            F.expr("count_if(source_table = 'vitals') AS readings"),
+        )
+        .join(known, "encounter_id", "left_anti")
+        .select("*", tidied)
+        .join(matches, "tidied", "left")
+        .fillna({"candidates": 0})
+        .drop("tidied")
+    )
+
+
 def misfiled_children(sources: Sources) -> DataFrame:
     """Per encounter, the other patient keys that its diagnoses or readings are filed under."""
     parent = ["source_table", "encounter_id"]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stayline.functions.times import HOUR, MICROSECOND, wall_clock, whole_periods
+from stayline.functions.times import HOUR, MICROSECOND, hours_between, wall_clock, whole_periods
 from stayline.rules import MAX_AGE
 
 
@@ -71,3 +71,25 @@ def hourly_freshness(
         F.coalesce("new_updates", F.lit(0)).alias("new_updates"),
         (newest > checked_at - max_age).eqNullSafe(True).alias("passed"),
     )
+
+
+def daily_arrivals(feed: DataFrame, happened_at: Column) -> DataFrame:
+    """Per day of arrival: a feed's messages, repeats and withdrawals, and how late they came.
+
+    ``happened_at`` is the latest time that a record describes. The counts show how far back a
+    published mart can still change.
+    """
+    hours_late = hours_between(happened_at, "received_at")
+    return (
+        feed.groupBy("update_id", "received_at", "is_deleted", hours_late.alias("hours_late"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(F.to_date("received_at").alias("received_day"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("sum(copies - 1) AS repeats"),
+            F.count_if("is_deleted").alias("withdrawals"),
+            F.expr("count_if(hours_late > 24) AS over_a_day_late"),
+            F.expr("count_if(hours_late > 720) AS over_30_days_late"),
+            F.max("hours_late").alias("max_hours_late"),
+        )
+    )

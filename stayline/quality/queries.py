@@ -11,39 +11,34 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.functions.times import wall_clock
-from stayline.operators.changes import apply_changes, latest_changes
 from stayline.operators.unions import union_labelled
-from stayline.plans.cohort import read_stays
+from stayline.plans.cohort import anchor, read_stays
 from stayline.plans.mart import MART_TABLE, build_mart
 from stayline.quality.checks import scan_table
 from stayline.quality.drift import feature_drift
-from stayline.quality.keys import duplicate_keys, misfiled_children, orphans, unaccepted_types
+from stayline.quality.keys import (
+    duplicate_keys,
+    id_repairs,
+    misfiled_children,
+    orphans,
+    unaccepted_types,
+)
 from stayline.quality.mart_checks import key_tests, quality_checks, quarantine_implausible
 from stayline.quality.plausibility import audit_raw_readings, timeline_faults
-from stayline.quality.profiles import hourly_freshness, profile_columns
+from stayline.quality.profiles import daily_arrivals, hourly_freshness, profile_columns
 from stayline.rules import EXTRACT_TIME
 from stayline.session import run_concurrently
 from stayline.sources.inputs import read_input, read_sources
 from stayline.sources.schemas import FEED_NAMES, RECORD_IDS
 from stayline.sources.tables import Warehouse
-
-
-def _updated_encounters(
-    spark: SparkSession, data_dir: str, received_by: datetime | None = None
-) -> DataFrame:
-    updates = read_input(spark, data_dir, "encounter_updates")
-    if received_by is not None:
-        updates = updates.where(F.col("received_at") <= wall_clock(received_by))
-    changes = latest_changes(updates, "encounter_id")
-    return apply_changes(read_input(spark, data_dir, "encounters"), changes, "encounter_id")
+from stayline.sources.updated import read_updated
 
 
 def mart_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the stored mart's keys against a source that has since taken its updates."""
     keys = Warehouse.scratch(spark).table("mart_keys")
     keys.replace(read_stays(spark, data_dir).select("encounter_id", "patient_key"))
-    result = scan_table(keys, key_tests(_updated_encounters(spark, data_dir)))
+    result = scan_table(keys, key_tests(read_updated(spark, data_dir, "encounters")))
     return result.report.toDF("test_name", "failures", "passed")
 
 
@@ -60,7 +55,7 @@ def mart_quality_scan(
 
     def scan_after(hours: int) -> DataFrame:
         now = built_at + timedelta(hours=hours)
-        checks = quality_checks(_updated_encounters(spark, data_dir, received_by=now))
+        checks = quality_checks(read_updated(spark, data_dir, "encounters", received_by=now))
         return scan_table(mart, checks, now).report
 
     reports = dict(zip(scan_hours, run_concurrently(spark, scan_after, scan_hours)))
@@ -107,6 +102,11 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(read_sources(spark, data_dir))
 
 
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown encounter ids, with the known id that each was probably meant to be."""
+    return id_repairs(read_sources(spark, data_dir))
+
+
 def unaccepted_encounter_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounter types other than the two declared ones."""
     return unaccepted_types(read_input(spark, data_dir, "encounters"))
@@ -142,6 +142,20 @@ def source_freshness_by_hour(
     return union_labelled("feed", checks)
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how many messages came, how many again, and how long after the event."""
+    happened_at = {
+        "encounter_updates": anchor(),
+        "diagnosis_updates": F.col("diagnosis_date"),
+        "vital_updates": F.col("recorded_at"),
+    }
+    arrivals = {
+        feed: daily_arrivals(read_input(spark, data_dir, feed), time)
+        for feed, time in happened_at.items()
+    }
+    return union_labelled("feed", arrivals)
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, cardinality, skew and length of every source column."""
     tables = read_sources(spark, data_dir)._asdict()

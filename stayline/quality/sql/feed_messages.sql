@@ -1,5 +1,11 @@
-SELECT DISTINCT 'encounter_updates' AS feed, update_id, received_at FROM encounter_updates
+-- The messages of all three feeds, each with the latest time that its record describes.
+SELECT
+    'encounter_updates' AS feed, update_id, received_at, is_deleted,
+    coalesce(discharge_date, admission_date) AS happened_at
+FROM encounter_updates
 UNION ALL
-SELECT DISTINCT 'diagnosis_updates', update_id, received_at FROM diagnosis_updates
+SELECT 'diagnosis_updates', update_id, received_at, is_deleted, diagnosis_date
+FROM diagnosis_updates
 UNION ALL
-SELECT DISTINCT 'vital_updates', update_id, received_at FROM vital_updates
+SELECT 'vital_updates', update_id, received_at, is_deleted, recorded_at
+FROM vital_updates

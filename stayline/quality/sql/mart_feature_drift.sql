@@ -8,7 +8,9 @@ WITH binned AS (
 ),
 months AS (
     SELECT
-        feature, admission_month, count(*) AS stays, count(*) FILTER (value IS NULL) / count(*) AS null_share
+        feature, admission_month,
+        count(*) AS stays,
+        count(*) FILTER (value IS NULL) / count(*) AS null_share
     FROM binned
     WHERE admission_month >= '2025-01-01'
     GROUP BY ALL
@@ -22,7 +24,9 @@ shares AS (
     FROM months m JOIN binned b USING (feature)
     GROUP BY m.feature, m.admission_month, stays, null_share, bin
 )
-SELECT feature, admission_month, stays, null_share, sum((a - b) * ln(a / b)) FILTER (baseline > 0) AS psi
+SELECT
+    feature, admission_month, stays, null_share,
+    sum((a - b) * ln(a / b)) FILTER (baseline > 0) AS psi
 FROM (
     SELECT *, greatest(in_month / stays, 0.0001) AS a, greatest(in_baseline / baseline, 0.0001) AS b
     FROM shares

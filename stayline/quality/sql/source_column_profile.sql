@@ -13,7 +13,10 @@ source_columns AS (
     SELECT 'vitals', * FROM (DESCRIBE vitals)
 ),
 frequencies AS (
-    SELECT source_table, column_name, column_type, record ->> column_name AS value, count(record) AS n
+    SELECT
+        source_table, column_name, column_type,
+        record ->> column_name AS value,
+        count(record) AS n
     FROM source_columns LEFT JOIN records USING (source_table)
     GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 SELECT
     feeds.feed, checked_at,
     max(received_at) AS newest_received_at,
-    count(*) FILTER (received_at > checked_at - INTERVAL 1 HOUR) AS new_updates,
+    count(DISTINCT update_id) FILTER (received_at > checked_at - INTERVAL 1 HOUR) AS new_updates,
     coalesce(checked_at - max(received_at) < INTERVAL 24 HOUR, false) AS passed
 FROM unnest(['encounter_updates', 'diagnosis_updates', 'vital_updates']) feeds (feed)
 CROSS JOIN generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-02-03', INTERVAL 1 HOUR)

@@ -43,3 +43,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for a few different jobs."""
+    return run_concurrently(spark, lambda job: job(), jobs)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -46,6 +47,16 @@ class Folder:
             stream.write(bytearray(text.encode()))
         self.move(draft, name)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new name, yield that name, and remove the subfolder again."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._child(name))
+        try:
+            yield name
+        finally:
+            self._file_system.delete(self._child(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file within the folder, refusing to replace an existing one."""
         target = self._child(new_name)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,8 +35,6 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def materialise_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """``materialise``, and count the rows (or those that meet a condition) in the same pass."""
-    observation = Observation()
-    counted = F.count("*") if where is None else F.count_if(where)
-    stored = materialise(rows.observe(observation, counted.alias("rows")))
-    return stored, observation.get["rows"]
+    """``materialise``, and count the rows, or those of them that meet a condition."""
+    stored = materialise(rows)
+    return stored, (stored if where is None else stored.where(where)).count()

@@ -145,8 +145,11 @@ class Table:
         if self.partitioning:
             raise ValueError(f"{self.path} is partitioned; append to it, replacing partitions")
         previous = self._extendable_by(rows)
+        if not previous["folders"]:
+            self.replace(rows, batch)
+            return
         if len(previous["patches"]) >= MAX_PATCHES or previous["key"] not in ([], list(key)):
-            self.replace(self.read())
+            self.compact()
             previous = self._versions.current()
         patch = rows.withColumn("_removed", F.lit(False))
         if removing is not None:
@@ -156,6 +159,17 @@ class Table:
         patches = previous["patches"] + self._write(patch)
         self._publish(previous, rows.schema, previous["folders"], patches, key, batch)
 
+    def compact(self) -> None:
+        """Rewrite the rows as one folder, folding in all patches and appended batches."""
+        self.replace(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """The folders of older versions and unfinished writes, for a retention job to remove."""
+        version = self._versions.current()
+        used = {name.partition("/")[0] for name in version["folders"] + version["patches"]}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name not in used]
+
     def _extendable_by(self, rows: DataFrame) -> dict[str, Any]:
         """The current version, created if missing, after checking that the rows fit it."""
         if not self.exists():

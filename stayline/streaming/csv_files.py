@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.ingest.landing import number_lines, read_manifest, with_origin
+from stayline.ingest.landing import numbered_lines, read_manifest, with_origin
 from stayline.ingest.records import count_records, judge_records, parse_records
 from stayline.operators.joins import broadcast_if_small
 from stayline.operators.unions import union_all
@@ -20,7 +20,8 @@ from stayline.streaming.runner import file_stream, run_stream
 
 FILE = ["file_name", "source_table", "load_no"]
 FILE_LOG_SCHEMA = """
-    file_name string, source_table string, load_no bigint, record_count bigint, bad_records bigint"""
+    file_name string, source_table string, load_no bigint,
+    record_count bigint, bad_records bigint"""
 
 
 def ingest_files(
@@ -38,8 +39,7 @@ def ingest_files(
     for name, history in histories.items():
         history.create(StructType([*SOURCES[name]]).add("file_name", "string"))
 
-    def take_batch(text: DataFrame, batch: Batch) -> None:
-        lines = number_lines(text, read_manifest(spark, landing))
+    def take_files(lines: DataFrame, batch: Batch) -> None:
         outcomes, files = materialise_counting(
             lines.where("line_no = 1")
             .select(*FILE)
@@ -56,6 +56,10 @@ def ingest_files(
         run_concurrently(spark, append, histories)
         log.append(outcomes, batch)
 
+    def take_batch(text: DataFrame, batch: Batch) -> None:
+        with numbered_lines(text, read_manifest(spark, landing)) as lines:
+            take_files(lines, batch)
+
     text = with_origin(file_stream(spark, files_per_batch).text(landing))
     run_stream(text, warehouse, "csv_ingest", take_batch, every)
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.times import DAY, HOUR, floor_to, month_of
+from stayline.operators.joins import as_lookup, broadcast_if_small
 from stayline.quality.plausibility import implausible_reading
 from stayline.sources.schemas import VITALS
-from stayline.sources.scratch import materialise
+from stayline.sources.scratch import materialise, materialise_counting
 from stayline.sources.tables import Batch, Table, Warehouse
 from stayline.streaming.runner import run_stream
 
@@ -28,17 +29,28 @@ HOURLY_REPORT_SCHEMA = """
 MAX_RANGES = 100
 
 
-def _unseen(rows: DataFrame, seen: Table, identity: Sequence[str], time: str) -> DataFrame:
-    """The distinct rows whose identity is not in the table. Copies have the same ``time``."""
-    rows = materialise(rows.distinct())
-    months = rows.groupBy(month_of(time)).agg(F.min(time).cast("string"), F.max(time).cast("string"))
+def _times_covered(rows: DataFrame, time: str) -> str:
+    """SQL: a filter, fit for pushing down to Parquet, that keeps at least the times in the rows."""
+    months = rows.groupBy(month_of(time)).agg(F.expr(f"(string(min({time})), string(max({time})))"))
     ranges = [
         f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        for _, first, last in months.take(MAX_RANGES + 1)
+        for _, (first, last) in months.take(MAX_RANGES + 1)
     ]
-    nearby = seen.read().where(" OR ".join(ranges) if 0 < len(ranges) <= MAX_RANGES else "true")
+    return " OR ".join(["false", *ranges]) if len(ranges) <= MAX_RANGES else "true"
+
+
+def _unseen(rows: DataFrame, seen: Table, identity: Sequence[str], time: str) -> DataFrame:
+    """The distinct rows whose identity is not in the table. Copies have the same ``time``.
+
+    Stored rows are sifted by time and by the batch's fingerprints before they are shuffled.
+    """
+    rows, count = materialise_counting(rows.distinct())
+    fingerprints = broadcast_if_small(rows.select(F.xxhash64(*identity).alias("print")), count)
+    stored = seen.read().where(_times_covered(rows, time))
+    suspects = stored.join(fingerprints, F.xxhash64(*identity) == F.col("print"), "left_semi")
+    copies = as_lookup(suspects)
     same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
-    return rows.alias("new").join(nearby.alias("old"), same, "left_anti")
+    return rows.alias("new").join(copies.alias("old"), same, "left_anti")
 
 
 def deduplicate_readings(

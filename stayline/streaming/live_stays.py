@@ -1,4 +1,4 @@
-"""Alerts, the follow-up list and the mart itself, following the streams of encounters and updates."""
+"""Alerts, the follow-up list and the mart, kept current as encounters and updates arrive."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import wall_clock
 from stayline.operators.changes import apply_changes
-from stayline.operators.joins import broadcast_if_small
+from stayline.operators.joins import as_lookup, broadcast_if_small
 from stayline.operators.unions import union_all, union_labelled
 from stayline.plans.cohort import anchor, select_stays
 from stayline.plans.returns import trace_returns, with_next_admission
@@ -34,7 +34,7 @@ def raise_alerts(
 
     A batch looks again only at its own patients, and only within a horizon of its own times.
     """
-    known = warehouse.table("alerted_stays")
+    known = warehouse.table("arrived_stays")
     known.create(ENCOUNTERS)
     alerts = warehouse.table("readmission_alerts")
     if not alerts.exists():
@@ -42,16 +42,16 @@ def raise_alerts(
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         arrived = materialise(select_stays(rows, rules.excluded_types))
-        known.upsert(arrived, ["encounter_id"], batch=batch)
+        known.append(arrived, batch)
         periods = arrived.groupBy("patient_key").agg(
             F.min(F.least("admission_date", anchor())).alias("since"),
             F.max(F.greatest("admission_date", anchor() + rules.horizon)).alias("until"),
         )
-        periods = broadcast_if_small(*materialise_counting(periods))
+        periods = as_lookup(periods)
         may_change = F.expr("admission_date BETWEEN since AND until")
         may_precede = anchor().between(F.col("since") - rules.horizon, F.col("until"))
         nearby, count = materialise_counting(
-            known.read().join(periods, "patient_key").where(may_change | may_precede)
+            known.read().join(periods, "patient_key").where(may_change | may_precede).distinct()
         )
         codes = diagnoses.join(broadcast_if_small(nearby, count), "encounter_id", "left_semi")
         traced = trace_returns(nearby, codes, rules.horizon)
@@ -65,9 +65,8 @@ def raise_alerts(
 def watchlist(encounters: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stays discharged less than a horizon before ``now`` that have had no return by then."""
     since, until = wall_clock(now - rules.horizon), wall_clock(now)
-    admitted, discharged = (
-        (F.col(time) > since) & (F.col(time) <= until) for time in ("admission_date", "discharge_date")
-    )
+    admitted = (F.col("admission_date") > since) & (F.col("admission_date") <= until)
+    discharged = (F.col("discharge_date") > since) & (F.col("discharge_date") <= until)
     recent = select_stays(encounters.where(admitted | discharged), rules.excluded_types)
     returned = (F.col("next_admission") <= until).eqNullSafe(True)
     return (
@@ -102,7 +101,7 @@ def maintain_watchlist(
             return
         replaced = current().join(changes.ids("encounter_id"), "encounter_id", "left_semi")
         patients = union_all([replaced, changes.rows]).select("patient_key").distinct()
-        patients = broadcast_if_small(*materialise_counting(patients))
+        patients = as_lookup(patients)
         updated = apply_changes(current(), changes.rows, "encounter_id")
         table.upsert(
             watchlist(updated.join(patients, "patient_key", "left_semi"), now, rules),

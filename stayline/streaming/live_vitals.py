@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.times import period_of
-from stayline.operators.joins import broadcast_if_small
+from stayline.operators.joins import as_lookup, broadcast_if_small
 from stayline.plans.vitals import final_readings, vitals_statistics
 from stayline.rules import DEFAULT_RULES
 from stayline.sources.scratch import materialise, materialise_counting
@@ -95,7 +95,7 @@ def maintain_final_statistics(
     stays = materialise(stays.select("encounter_id", "discharge_date"))
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        touched = broadcast_if_small(*materialise_counting(rows.select("encounter_id").distinct()))
+        touched = as_lookup(rows.select("encounter_id").distinct())
 
         def of_touched(table: DataFrame) -> DataFrame:
             return table.join(touched, "encounter_id", "left_semi")
@@ -155,7 +155,8 @@ def maintain_sessions(
             .drop("period")
         )
         stored = table.read().join(broadcast_if_small(pieces, count), "encounter_id", "left_semi")
-        table.upsert(_merge_sessions(pieces.unionByName(stored), gap), ["encounter_id"], batch=batch)
+        merged = _merge_sessions(pieces.unionByName(stored), gap)
+        table.upsert(merged, ["encounter_id"], batch=batch)
 
     run_stream(readings.select(*READING), warehouse, "monitoring_sessions", take_batch, every)
     return table

@@ -1,5 +1,6 @@
 WITH spaced AS (
-    SELECT *, recorded_at - lag(recorded_at) OVER (PARTITION BY encounter_id ORDER BY recorded_at) AS gap
+    SELECT *, recorded_at - lag(recorded_at) OVER (PARTITION BY encounter_id ORDER BY recorded_at)
+        AS gap
     FROM vitals
 ),
 numbered AS (

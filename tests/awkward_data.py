@@ -27,7 +27,8 @@ BUSY_PERIODS = [
 ]
 ODD_TEXT = ["", " padded ", 'a "quoted", text', "back\\slash", "NULL", "Ünï", "😀", "￮"]
 CODES = ["A10", "A10.1", "A10.2", "B20", "C30.5", "D40", "E50", "F60", "a10", "Z", *ODD_TEXT]
-ADMISSION_TYPES = ["Emergency"] * 8 + ["Urgent"] * 4 + ["Elective"] * 3 + ["elective", *ODD_TEXT[:4]]
+ODD_TYPES = ["elective", *ODD_TEXT[:4]]
+ADMISSION_TYPES = ["Emergency"] * 8 + ["Urgent"] * 4 + ["Elective"] * 3 + ODD_TYPES
 ENCOUNTER_TYPES = ["Inpatient"] * 6 + ["Outpatient"] * 3 + ["inpatient", "Tagesklinik "]
 HEART_RATES = [None, None, 0, 29, 30, 250, 251, 999, *range(60, 120, 2), *[80] * 10]
 SATURATIONS = [None, None, 49, 50, 101, *range(84, 101), *range(88, 101)]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 import pytest
 
 from stayline import key_tests, quality_checks, scan_table
-from stayline.functions.times import DAY, instant
+from stayline.functions.times import DAY, MICROSECOND, instant
 from stayline.plain_sql import plain_sql
 from stayline.quality.checks import Fresh, NotNull, run_checks
 from stayline.quality.queries import mart_range_quarantine
@@ -65,7 +63,7 @@ def test_each_key_test_gives_its_failing_rows(faulty_mart, parents):
 
 @pytest.mark.parametrize(
     ("age", "rows", "outcome"),
-    [(DAY - timedelta(microseconds=1), 5, (23, True)), (DAY, 5, (24, False)), (DAY, 0, (None, False))],
+    [(DAY - MICROSECOND, 5, (23, True)), (DAY, 5, (24, False)), (DAY, 0, (None, False))],
 )
 def test_freshness_is_strict(faulty_mart, age, rows, outcome):
     result = run_checks(faulty_mart.limit(rows), [Fresh("fresh", "_loaded_at")], now=NOON + age)

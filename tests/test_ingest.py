@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from stayline import Warehouse, load_sources
-from stayline.ingest.landing import read_lines, read_manifest, restore_landing
+from stayline.ingest.landing import open_lines, read_manifest, restore_landing
 from stayline.ingest.records import parse_records
 from stayline.sources.frames import small_frame
 from stayline.sources.inputs import read_input
@@ -106,9 +106,9 @@ def test_lines_are_numbered_across_splits_whatever_the_file_is_called(spark, lan
         landing.deliver(name, "vitals", 1, [f"line {n}" for n in range(2, 501)], ending="\r\n")
     settings("spark.sql.files.maxPartitionBytes", "1500")
     settings("spark.sql.files.openCostInBytes", "1")
-    lines = read_lines(landing.path, read_manifest(spark, landing.path)).where("line_no > 1")
-    expected = {(name, n, f"line {n}") for name in names for n in range(2, 501)}
-    assert set(tuples(lines.select("file_name", "line_no", "line_text"))) == expected
+    with open_lines(landing.path, read_manifest(spark, landing.path)) as lines:
+        numbered = tuples(lines.where("line_no > 1").select("file_name", "line_no", "line_text"))
+    assert set(numbered) == {(name, n, f"line {n}") for name in names for n in range(2, 501)}
 
 
 def test_a_missing_file_fails_the_run_instead_of_emptying_the_table(landing, warehouse):
@@ -130,7 +130,8 @@ def test_restored_files_hold_exactly_the_archived_lines(spark, awkward_dir):
     archived = read_input(spark, awkward_dir, "csv_lines")
     folder = restore_landing(archived, lines_per_file=None)
     named = archived.where("load_no IS NOT NULL AND source_table <> 'notes'")
-    assert tuples(read_lines(folder, read_manifest(spark, folder))) == tuples(named)
+    with open_lines(folder, read_manifest(spark, folder)) as lines:
+        assert tuples(lines) == tuples(named)
     assert len([gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.gz")]) == 15
 
 

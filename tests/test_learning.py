@@ -86,7 +86,8 @@ def test_backtest(spark, request, data):
             training = mart[mart.anchor < quarter.start_time - 30 * DAY]
             scores = chance(design(test, training), fit_logistic(training))
             labels = test.is_readmitted
-            quality = (scores.mean(), ((scores - labels) ** 2).mean(), auc(scores.round(12), labels))
+            brier = ((scores - labels) ** 2).mean()
+            quality = (scores.mean(), brier, auc(scores.round(12), labels))
             row = (len(training), len(test), labels.mean(), *quality)
             expected[quarter.start_time.date()] = pytest.approx(row, rel=1e-7)
     assert date(2025, 1, 1) in expected
@@ -167,6 +168,16 @@ def test_profiles_are_compact_ordered_and_stored(spark, sample_dir, warehouse):
     assert scatter(clusters) < scatter(bands)
 
 
+def test_profile_outcomes_account_for_every_plausible_stay(spark, awkward_dir):
+    mart = mart_in(awkward_dir)
+    mart = mart[mart[DIMENSIONS[0]].between(30, 250) & mart[DIMENSIONS[2]].between(50, 100)]
+    report = queries.vitals_profile_outcomes(spark, awkward_dir).toArrow().to_pandas()
+    assert sorted(report.cluster) == [1, 2, 3, 4, 5]
+    assert (report.stays.sum(), report.readmitted.sum()) == (len(mart), mart.is_readmitted.sum())
+    assert report.stays @ report[DIMENSIONS[0]] == pytest.approx(mart[DIMENSIONS[0]].sum())
+    assert report.rate.between(report.rate_low, report.rate_high).all()
+
+
 def test_equal_stays_share_a_profile(spark):
     made = sources(
         spark,

@@ -20,7 +20,7 @@ from tests.rows import NOON, by_first_column, diagnosis, encounter, reading, sou
 SECOND = timedelta(seconds=1)
 NO_RETURN = (False, None)
 
-# name: (the stay's admission, discharge and codes; other visits' admission, codes and type; outcome)
+# name: (the stay's admission, discharge and codes; other visits' start, codes and type; outcome)
 RETURN_CASES = {
     "at the discharge": ((NOON - DAY, NOON, ""), [(NOON, "", "Urgent")], NO_RETURN),
     "a second later": ((NOON - DAY, NOON, ""), [(NOON + SECOND, "", "Urgent")], (True, 0)),

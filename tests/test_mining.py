@@ -33,7 +33,8 @@ def wide_stays_dir(tmp_path):
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "wide_stays_dir"])
 def test_every_stay_with_a_neighbour_gets_a_true_one(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    pairs = {tuple(row.values()) for row in run_sql(plain_sql("all_neighbours"), data_dir).to_pylist()}
+    neighbours = run_sql(plain_sql("all_neighbours"), data_dir)
+    pairs = {tuple(row.values()) for row in neighbours.to_pylist()}
     found = tuples(similar_stays_by_codes(spark, data_dir))
     assert pairs and set(found) <= pairs
     assert sorted(stay for stay, _, _ in found) == sorted({stay for stay, _, _ in pairs})

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from stayline import build_mart, read_sources
 from stayline.analytics.queries import frequent_returners
-from stayline.operators import joins
-from stayline.operators.joins import broadcast_if_small, interval_join, salted_join
+from stayline.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    interval_join,
+    salted_join,
+)
 from stayline.operators.scans import scan, up_to
 from stayline.operators.skew import hot_keys
 
@@ -59,7 +63,7 @@ def test_top_patients_are_cut_down_before_a_year_is_gathered(spark, sample_dir,
 
 def test_a_side_that_is_too_large_is_not_broadcast(spark, plan_of):
     rows = spark.range(10)
-    for count, broadcast in [(joins.MAX_BROADCAST_ROWS, True), (joins.MAX_BROADCAST_ROWS + 1, False)]:
+    for count, broadcast in [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)]:
         joined = rows.join(broadcast_if_small(rows, count), "id")
         assert ("Broadcast" in plan_of(joined)) == broadcast
 

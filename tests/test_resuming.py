@@ -28,11 +28,11 @@ STOP = "stopped on purpose"
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, awkward_dir):
-    """Each selected job, stopped once just before the second version of every table it writes."""
+    """Each selected job, stopped before every snapshot and every table's first change."""
     publish, attempts = Versions.publish, Counter()
 
     def publish_or_stop(versions, previous, **description):
-        if previous and previous["number"] == 1:
+        if "snapshot" in versions.path or (previous and previous["number"] == 1):
             attempts[versions.path] += 1
             if attempts[versions.path] == 1:
                 raise RuntimeError(STOP)

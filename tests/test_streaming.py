@@ -69,7 +69,8 @@ def test_a_late_reading_corrects_its_sliding_windows(arrive, warehouse):
 
 def test_a_newer_reading_moves_an_open_stays_window(spark, arrive, warehouse):
     stays = sources(spark, encounters=[encounter("E", "P", NOON)]).encounters
-    for hours, rate, end, mean in [(0, 60, 0, 60), (20, 80, 20, 70), (30, None, 30, 80), (5, 1, 30, 80)]:
+    steps = [(0, 60, 0, 60), (20, 80, 20, 70), (30, None, 30, 80), (5, 1, 30, 80)]
+    for hours, rate, end, mean in steps:
         stream = arrive("vitals", reading("E", NOON + hours * HOUR, rate))
         row = live_vitals.maintain_final_statistics(stream, stays, warehouse).read().first()
         assert (row.end_of_encounter, row.avg_heart_rate_final_24h) == (NOON + end * HOUR, mean)

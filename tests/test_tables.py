@@ -39,6 +39,16 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(warehouse, rows)
     assert (tuples(earlier), tuples(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_compacting_keeps_rows_and_batches_and_frees_the_old_folders(warehouse, rows):
+    table = warehouse.table("t")
+    for number in range(3):
+        table.append(rows(("a", number)), Batch("x", number))
+    assert table.unused_folders() == []
+    table.compact()
+    assert len(table.unused_folders()) == table.read().count() == 3
+    assert table.has_taken(Batch("x", 2))
+
+
 def test_create_keeps_existing_rows_and_reading_a_missing_table_fails(warehouse, rows):
     table = warehouse.table("t")
     with pytest.raises(FileNotFoundError):
