@@ -7,16 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import broadcast_if_small, salted_join
+from stayline.operators.joins import ROWS_PER_PAIRING_TASK, broadcast_if_small, salted_join
 from stayline.operators.scans import after, as_of
 from stayline.operators.unions import union_all
 from stayline.plans.codes import category_of, code_sets, distinct_codes, lead_codes
 from stayline.plans.returns import hot_patients
 from stayline.sources.scratch import materialise, materialise_counting
 
-# A key whose rows multiply in a join is split long before its own rows would fill a task.
-ROWS_PER_PAIRING_TASK = 100
-
 
 def code_pairs(diagnoses: DataFrame) -> DataFrame:
     """Every two codes that share an encounter, and how much more often they do than by chance.

@@ -15,13 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import as_lookup, salted_join
+from stayline.operators.joins import ROWS_PER_PAIRING_TASK, as_lookup, salted_join
 from stayline.plans.codes import code_sets
 from stayline.sources.scratch import materialise
 
 MIN_CODES = 3
 MAX_NARROW_CODES = 8
-STAYS_PER_COMPARING_TASK = 1000
 
 
 def _subset_buckets(profiles: DataFrame) -> DataFrame:
@@ -46,7 +45,11 @@ def _rare_pair_buckets(profiles: DataFrame) -> DataFrame:
     """Stays that are wide or could neighbour a wide one, once per pair of their rarest codes."""
     least_overlap = MAX_NARROW_CODES // 2 + 1
     stay = ["encounter_id", "patient_key", "size"]
-    coded = profiles.where(F.col("size") >= least_overlap).withColumn("code", F.explode("codes"))
+    # A placeholder with over twice the codes of any other stay has no neighbour, but many pairs.
+    two_widest = profiles.select("size").orderBy(F.desc("size")).take(2)
+    size_limit = 2 * min((size for (size,) in two_widest), default=0)
+    taking_part = profiles.where(F.col("size").between(least_overlap, size_limit))
+    coded = taking_part.withColumn("code", F.explode("codes"))
     frequencies = as_lookup(coded.groupBy("code").count())
     # The two rarest shared codes come before all the other shared ones.
     prefix = f"int(size - greatest({least_overlap}, ceil(size / 2)) + 2)"
@@ -84,7 +87,7 @@ def _meet_everyone(seekers: DataFrame, buckets: DataFrame) -> DataFrame:
         "bucket", f"{wide} AS wide", "struct(encounter_id, patient_key, size) AS other"
     )
     return (
-        salted_join(seekers, others, ["bucket", "wide"], max_rows=STAYS_PER_COMPARING_TASK)
+        salted_join(seekers, others, ["bucket", "wide"], max_rows=ROWS_PER_PAIRING_TASK)
         .where("other.patient_key <> patient_key AND other.size BETWEEN size / 2 AND 2 * size")
         .selectExpr("encounter_id", "other.encounter_id AS neighbour")
     )

@@ -13,6 +13,9 @@ from stayline.sources.scratch import materialise_counting
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A key whose rows multiply in a join is split long before its own rows would fill a task.
+ROWS_PER_PAIRING_TASK = 200
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if there are few enough; otherwise the join shuffles."""

@@ -15,22 +15,19 @@ MAX_HOT_KEYS = 10_000
 MAX_PARTS = 10_000
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows above which a key is hot in the DataFrame's session."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
     """The hot keys, each with the number of ``_parts`` it needs, marked for broadcast.
 
     The list holds at most ``MAX_HOT_KEYS`` keys, the largest, which bounds the broadcast. It only
     steers how work is spread, never a result: a key beyond the list holds less than a ten
-    thousandth of the rows and is processed in one piece.
+    thousandth of the rows and is processed in one piece. ``max_rows`` lowers the setting.
     """
-    max_rows = min(max_rows or hot_key_rows(rows), hot_key_rows(rows))
+    per_part = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if max_rows is not None:
+        per_part = min(per_part, max_rows)
     return F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {max_rows}) AS _parts"))
+        .agg(F.expr(f"ceil(count(*) / {per_part}) AS _parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"), *keys)
         .limit(MAX_HOT_KEYS)

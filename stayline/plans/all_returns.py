@@ -1,4 +1,9 @@
-"""Listing and counting all returns of a stay, where ``returns`` finds only the first."""
+"""Listing and counting all returns of a stay, where ``returns`` finds only the first.
+
+Each patient's stays are numbered in admission order, so the admissions in a stay's follow-up are a
+range of numbers. Sets of admissions are kept as bitmaps, one row per 64-bit ``word``. No stay is
+ever compared with an admission that lies more than a word away from one of its returns.
+"""
 
 from __future__ import annotations
 
@@ -7,122 +12,103 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.times import midnights_between, period_of
-from stayline.operators.joins import salted_join
+from stayline.functions.times import midnights_between
+from stayline.operators.joins import ROWS_PER_PAIRING_TASK, salted_join
 from stayline.operators.scans import before, scan
-from stayline.plans.codes import distinct_codes, with_code_set
+from stayline.plans.codes import with_code_set
 from stayline.plans.cohort import anchor
 from stayline.plans.returns import hot_patients
 from stayline.rules import DEFAULT_RULES
 from stayline.sources.scratch import materialise
 
-# Pairs multiply, so a patient's period is split long before its own rows would fill a task.
-STAYS_PER_PAIRING_TASK = 200
-
-
-def return_pairs(
-    stays: DataFrame, diagnoses: DataFrame, horizon: timedelta = DEFAULT_RULES.horizon
-) -> DataFrame:
-    """One row per stay and return, with the days between them and the codes they share.
 
-    A stay meets only the admissions of the two horizon-long periods that its follow-up touches,
-    and crowded periods are salted. The result itself grows with the square of a patient's stays
-    per horizon, so nothing else in this library is built on it.
-    """
-    coded = materialise(with_code_set(stays, diagnoses).withColumn("anchor", anchor()))
-    first_period = period_of("anchor", horizon)
-    followed_up = coded.select(
-        "patient_key",
-        F.explode(F.array(first_period, first_period + 1)).alias("period"),
-        F.col("encounter_id").alias("index_encounter_id"),
-        F.expr("if(discharge_date IS NULL, 'open', 'discharged') AS path"),
-        "anchor",
-        "codes",
-    ).where("path = 'discharged' OR size(codes) > 0")
-    admitted = coded.select(
-        "patient_key",
-        period_of("admission_date", horizon).alias("period"),
-        F.col("encounter_id").alias("return_encounter_id"),
-        "admission_date",
-        F.col("codes").alias("return_codes"),
-    )
-    nearby = salted_join(
-        followed_up, admitted, ["patient_key", "period"], max_rows=STAYS_PER_PAIRING_TASK
-    )
-    return (
-        nearby.where(F.col("admission_date") <= F.col("anchor") + horizon)
-        .where(
-            """admission_date > anchor
-            AND return_encounter_id <> index_encounter_id
-            AND (path = 'discharged' OR arrays_overlap(codes, return_codes))"""
-        )
-        .select(
-            "index_encounter_id",
-            "return_encounter_id",
-            "path",
-            midnights_between("anchor", "admission_date").alias("days_to_return"),
-            F.expr("bigint(size(array_intersect(codes, return_codes))) AS shared_codes"),
-        )
-    )
-
-
-def _number_admissions(stays: DataFrame, horizon: timedelta) -> DataFrame:
-    """Number each patient's stays from 0 in admission order.
-
-    A stay has the number ``own``, and the stays admitted during its follow-up have the numbers
-    from ``first`` up to but not including ``beyond``.
-    """
-    times = {"anchor": anchor(), "deadline": anchor() + horizon}
-    timeline = stays.withColumns(times).selectExpr(
+def _number_stays(stays: DataFrame, diagnoses: DataFrame, horizon: timedelta) -> DataFrame:
+    """Add ``codes``, the stay's ``own`` number, and its follow-up as ``first`` until ``beyond``."""
+    timeline = stays.withColumns({"anchor": anchor(), "deadline": anchor() + horizon}).selectExpr(
         "patient_key",
         "encounter_id",
-        "discharge_date IS NULL AS is_open",
         "stack(3, admission_date, 0, anchor, 1, deadline, 2) AS (at, kind)",
     )
-    numbered = scan(
+    counted = scan(
         timeline,
         ["patient_key"],
         ["at", "kind", "encounter_id"],
         hot=hot_patients(stays),
         admitted=before(F.sum, F.expr("int(kind = 0)")),
     )
-    return numbered.groupBy("encounter_id", "patient_key", "is_open").agg(
+    numbers = counted.groupBy("encounter_id").agg(
         *(
-            F.expr(f"coalesce(max(admitted) FILTER (WHERE kind = {kind}), 0)").alias(name)
+            F.expr(f"coalesce(max(admitted) FILTER (WHERE kind = {kind}), 0) AS {name}")
             for kind, name in enumerate(["own", "first", "beyond"])
         )
     )
+    return materialise(with_code_set(stays.join(numbers, "encounter_id"), diagnoses))
+
+
+def _admissions_in_follow_up(numbered: DataFrame) -> DataFrame:
+    """Each stay once per ``word`` of its follow-up, with the ``bits`` that lie inside it."""
+    words = "explode(sequence(first div 64, (beyond - 1) div 64))"
+    bits = """
+        shiftleft(-1L, int(greatest(first - 64 * word, 0)))
+        & shiftrightunsigned(-1L, int(greatest(64 * (word + 1) - beyond, 0)))"""
+    followed_up = numbered.where("first < beyond").withColumn("word", F.expr(words))
+    return followed_up.withColumn("bits", F.expr(bits))
+
+
+def _returns_of_open_stays(numbered: DataFrame) -> DataFrame:
+    """The bitmap of each undischarged stay's returns: its follow-up, cut down to its codes."""
+    by_code = numbered.withColumn("code", F.explode("codes")).drop("codes")
+    with_code = by_code.groupBy("patient_key", "code", F.expr("own div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(own % 64))) AS with_code")
+    )
+    return (
+        _admissions_in_follow_up(by_code.where("discharge_date IS NULL"))
+        .join(with_code, ["patient_key", "code", "word"])
+        .where("bits & with_code <> 0")
+        .groupBy("encounter_id", "word")
+        .agg(F.expr("bit_or(bits & with_code) AS bits"))
+    )
 
 
 def count_returns(
     stays: DataFrame, diagnoses: DataFrame, horizon: timedelta = DEFAULT_RULES.horizon
 ) -> DataFrame:
-    """``return_count`` for each stay that has a return, without listing the returns.
-
-    For a discharged stay it is a difference of two admission numbers. For an undischarged one,
-    each of the patient's codes gets a bitmap of the admissions that have it, in 64-bit words; the
-    stay ORs the words of its own codes and counts the bits that lie in its follow-up.
-    """
-    numbered = materialise(_number_admissions(stays, horizon))
-    of_discharged = numbered.where("NOT is_open").selectExpr(
+    """``return_count`` for each stay that has a return, without listing the returns."""
+    numbered = _number_stays(stays, diagnoses, horizon)
+    of_discharged = numbered.where("discharge_date IS NOT NULL").selectExpr(
         "encounter_id", "beyond - first - int(first <= own AND own < beyond) AS return_count"
     )
-
-    coded = numbered.join(distinct_codes(diagnoses), "encounter_id")
-    bitmaps = coded.groupBy("patient_key", "diagnosis_code", F.expr("own div 64 AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(own % 64))) AS bits")
-    )
-    wanted = coded.where("is_open AND first < beyond").withColumn(
-        "word", F.expr("explode(sequence(first div 64, (beyond - 1) div 64))")
-    )
-    in_follow_up = """
-        shiftleft(-1L, int(greatest(first - 64 * word, 0)))
-        & shiftrightunsigned(-1L, int(greatest(64 * (word + 1) - beyond, 0)))"""
     of_open = (
-        wanted.join(bitmaps, ["patient_key", "diagnosis_code", "word"])
-        .groupBy("encounter_id", "word")
-        .agg(F.expr(f"bit_count(bit_or(bits & {in_follow_up})) AS returns"))
+        _returns_of_open_stays(numbered)
         .groupBy("encounter_id")
-        .agg(F.sum("returns").alias("return_count"))
+        .agg(F.sum(F.bit_count("bits")).alias("return_count"))
     )
     return of_discharged.unionByName(of_open).where("return_count > 0")
+
+
+def return_pairs(
+    stays: DataFrame, diagnoses: DataFrame, horizon: timedelta = DEFAULT_RULES.horizon
+) -> DataFrame:
+    """One row per stay and return, with the days between them and the codes they share.
+
+    The result itself grows with the square of a patient's stays per horizon, which is why nothing
+    else in this library is built on it.
+    """
+    numbered = _number_stays(stays, diagnoses, horizon)
+    bitmaps = _admissions_in_follow_up(numbered.where("discharge_date IS NOT NULL")).unionByName(
+        numbered.join(_returns_of_open_stays(numbered), "encounter_id")
+    )
+    admissions = numbered.selectExpr(
+        "patient_key", "own div 64 AS word", "struct(encounter_id, admission_date, codes, own) back"
+    )
+    return (
+        salted_join(bitmaps, admissions, ["patient_key", "word"], max_rows=ROWS_PER_PAIRING_TASK)
+        .where("bit_get(bits, int(back.own % 64)) = 1 AND back.own <> own")
+        .select(
+            F.col("encounter_id").alias("index_encounter_id"),
+            F.col("back.encounter_id").alias("return_encounter_id"),
+            F.expr("if(discharge_date IS NULL, 'open', 'discharged') AS path"),
+            midnights_between(anchor(), "back.admission_date").alias("days_to_return"),
+            F.expr("bigint(size(array_intersect(codes, back.codes))) AS shared_codes"),
+        )
+    )

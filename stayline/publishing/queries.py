@@ -22,7 +22,7 @@ from stayline.publishing.history import backfill_snapshots, encounter_versions,
 from stayline.publishing.merges import StoredEncounters, StoredVitals
 from stayline.publishing.refresh import publish_mart
 from stayline.publishing.upkeep import MartUpkeep
-from stayline.rules import EXTRACT_TIME, REFRESH_TIME
+from stayline.rules import DEFAULT_RULES, EXTRACT_TIME, REFRESH_TIME, Rules
 from stayline.sources.inputs import Sources, read_feeds, read_input, read_sources
 from stayline.sources.tables import Batch, Warehouse
 from stayline.sources.updated import read_updated, read_updated_sources
@@ -33,10 +33,11 @@ def readmission_mart(
     data_dir: str,
     warehouse: Warehouse | None = None,
     built_at: datetime = EXTRACT_TIME,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build and publish the analyst table: one row per stay with its outcome and features."""
     mart = (warehouse or Warehouse.scratch(spark)).table(MART_TABLE)
-    return publish_mart(read_sources(spark, data_dir), mart, built_at).rows
+    return publish_mart(read_sources(spark, data_dir), mart, built_at, rules).rows
 
 
 def mart_refresh(
