@@ -5,7 +5,8 @@
     {"file_name": "vitals_03.csv.gz", "source_table": "vitals", "load_no": 3}
 
 An entry may add ``stored_as`` when the file lies under another name. A file that no entry with a
-load number names is a stray and is never loaded.
+load number names is a stray and is never loaded. Add the entries of one load together: once it is
+accepted, it is not looked at again.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import midnights_between, wall_clock
 from stayline.learning.features import RIDGE_PENALTY, fit_scales, mart_inputs, standardise
-from stayline.learning.newton import Loss, linear_score, minimise, pairwise_products, symmetric
+from stayline.learning.newton import Loss, minimise, pairwise_products, symmetric, with_score
 from stayline.rules import DEFAULT_RULES
 from stayline.sources.schemas import FEATURES
 from stayline.sources.scratch import materialise_counting
@@ -36,7 +36,7 @@ def _partial_likelihood(subjects: DataFrame) -> Loss:
     products = [f"risk * {product}" for product in pairwise_products(terms)]
 
     def loss(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        weighted = subjects.withColumn("risk", F.expr(f"exp({linear_score(beta, FEATURES)})"))
+        weighted = with_score(subjects, beta, FEATURES).withColumn("risk", F.exp("score"))
         # Adding up from the latest day gives the moments of those at risk on each day.
         at_risk = symmetric(_daily_sums(weighted, products).cumsum(axis=0), len(terms))
         risk = at_risk[:, 0, 0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.statistics import logistic
 from stayline.learning.features import Scale, fit_scales, standardise
-from stayline.learning.newton import linear_score, minimise, pairwise_products, symmetric
+from stayline.learning.newton import minimise, pairwise_products, symmetric, with_score
 from stayline.sources.frames import small_frame
 
 TERMS_SCHEMA = "term string, coefficient double, mean double, deviation double"
@@ -56,13 +56,13 @@ def fit_logistic(rows: DataFrame, inputs: Mapping[str, Column], penalty: float)
     scales = fit_scales(rows, inputs)
     scaled = rows.withColumns(standardise(inputs, scales))
     terms = ["1", *inputs]
-    log_loss = "greatest(z, 0) + log1p(exp(-abs(z))) - if(is_readmitted, z, 0)"
+    log_loss = "greatest(score, 0) + log1p(exp(-abs(score))) - if(is_readmitted, score, 0)"
     slopes = [f"(p - int(is_readmitted)) * {term}" for term in terms]
     curvatures = [f"p * (1 - p) * {product}" for product in pairwise_products(terms)]
     sums = ", ".join(f"sum({term})" for term in ["1D", log_loss, *slopes, *curvatures])
 
     def loss(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        scored = scaled.selectExpr("*", f"{linear_score(beta, terms)} AS z", "1 / (1 + exp(-z)) p")
+        scored = with_score(scaled, beta, terms).withColumn("p", logistic(F.col("score")))
         count, *totals = scored.agg(F.expr(f"array({sums})")).first()[0]
         value, gradient, hessian = np.split(np.array(totals) / count, [1, 1 + len(terms)])
         return value[0], gradient, symmetric(hessian, len(terms))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 MAX_STEPS = 100
 
@@ -19,9 +20,15 @@ LAST_STEP = 1e-5
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
 
-def linear_score(coefficients: np.ndarray, terms: Sequence[str]) -> str:
-    """SQL: the weighted sum of the terms."""
-    return " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(coefficients, terms))
+def with_score(rows: DataFrame, coefficients: np.ndarray, terms: Sequence[str]) -> DataFrame:
+    """Add ``score``, the weighted sum of the terms, which are SQL expressions.
+
+    The weights enter as a column, not as constants, so that all steps share their compiled code.
+    """
+    weights = ", ".join(f"{weight!r}D" for weight in coefficients.tolist())
+    score = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(terms))
+    weighted = rows.selectExpr("*", f"explode(array(array({weights}))) AS weights")
+    return weighted.selectExpr("*", f"{score} AS score")
 
 
 def pairwise_products(terms: Sequence[str]) -> list[str]:

@@ -23,8 +23,8 @@ from stayline.publishing.merges import StoredEncounters, StoredVitals
 from stayline.publishing.refresh import publish_mart
 from stayline.publishing.upkeep import MartUpkeep
 from stayline.rules import DEFAULT_RULES, EXTRACT_TIME, REFRESH_TIME, Rules
-from stayline.sources.inputs import Sources, read_feeds, read_input, read_sources
-from stayline.sources.tables import Batch, Warehouse
+from stayline.sources.inputs import read_feeds, read_input, read_sources
+from stayline.sources.tables import Warehouse
 from stayline.sources.updated import read_updated, read_updated_sources
 
 
@@ -107,9 +107,7 @@ def mart_incremental_update(
 ) -> DataFrame:
     """Publish the mart, then take the feeds in batches, recomputing only affected patients."""
     upkeep = MartUpkeep(warehouse or Warehouse.scratch(spark), read_sources(spark, data_dir))
-    batches = zip(*(split_by_arrival(feed, batch_cuts) for feed in read_feeds(spark, data_dir)))
-    for number, updates in enumerate(batches):
-        upkeep.apply(Sources(*updates), Batch("scheduled", number))
+    upkeep.catch_up(read_feeds(spark, data_dir), batch_cuts)
     return upkeep.mart.read()
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.changes import apply_changes
+from stayline.operators.changes import apply_changes, split_by_arrival
 from stayline.operators.joins import as_lookup, broadcast_if_small
 from stayline.operators.unions import union_all
 from stayline.plans.cohort import select_stays
@@ -20,7 +20,8 @@ from stayline.session import run_concurrently, run_side_by_side
 from stayline.sources.inputs import Sources
 from stayline.sources.schemas import RECORD_IDS, SOURCES
 from stayline.sources.scratch import materialise, materialise_counting
-from stayline.sources.tables import Batch, Warehouse
+from stayline.sources.tables import Warehouse
+from stayline.sources.versions import Versions
 
 News = Mapping[str, Changes]
 
@@ -46,19 +47,36 @@ class MartUpkeep:
         self._start = starting_state._asdict()
         self._rules = rules
         self._ledgers = {name: Ledger(warehouse, "mart", name) for name in SOURCES}
+        self._progress = Versions(warehouse.spark, warehouse.folder("mart_batches"))
         if not self.mart.exists():
             self.mart.replace(build_mart(starting_state, loaded_at, rules))
 
-    def apply(self, updates: Sources, batch: Batch, loaded_at: datetime | None = None) -> None:
-        """Take one batch of all three feeds. Readers of the mart see all of it or none of it."""
+    def catch_up(self, feeds: Sources, cuts: Sequence[datetime]) -> None:
+        """Take the messages received before each cut as one batch, and then the rest.
+
+        Each batch that a cut closes is recorded when it is finished, and a rerun starts after it.
+        """
+        *closed, rest = zip(*(split_by_arrival(feed, cuts) for feed in feeds))
+        for cut, updates in zip(sorted(cuts), closed):
+            finished = self._progress.latest()
+            if finished is None or datetime.fromisoformat(finished["received_before"]) < cut:
+                self.apply(Sources(*updates))
+                self._progress.publish(finished, received_before=cut.isoformat())
+        self.apply(Sources(*rest))
+
+    def apply(self, updates: Sources, loaded_at: datetime | None = None) -> None:
+        """Take one batch of all three feeds. Readers of the mart see all of it or none of it.
+
+        Messages that were taken before are no news, so repeating a batch changes nothing.
+        """
 
         def news_in(name: str) -> Changes:
             return self._ledgers[name].news_in(getattr(updates, name))
 
         news = dict(zip(SOURCES, run_concurrently(self._spark, news_in, SOURCES)))
-        if any(changes.count for changes in news.values()) and not self.mart.has_taken(batch):
+        if any(changes.count for changes in news.values()):
             rows = as_mart(self._recompute(news), loaded_at)
-            self.mart.upsert(rows, ["encounter_id"], removing=news["encounters"].rows, batch=batch)
+            self.mart.upsert(rows, ["encounter_id"], removing=news["encounters"].rows)
         run_concurrently(self._spark, lambda name: self._ledgers[name].record(news[name]), SOURCES)
 
     def _recompute(self, news: News) -> DataFrame:

@@ -26,6 +26,8 @@ def session_builder(app_name: str = "stayline") -> SparkSession.Builder:
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

@@ -45,10 +45,15 @@ def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _partitioning_of(version: dict[str, Any] | None) -> Partitioning | None:
+    return Partitioning(*version["partitioning"]) if version and version["partitioning"] else None
+
+
 class Table:
     """A list of Parquet folders, switched atomically through ``Versions``.
 
-    A write that is given a ``batch`` does nothing if the table has already taken that batch.
+    The table remembers its schema and its partitioning. A write that is given a ``batch`` does
+    nothing if the table has already taken that batch.
     """
 
     def __init__(
@@ -60,27 +65,18 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partitioning = partitioning
         self._view = view
         self._versions = Versions(spark, path)
+        self.partitioning = partitioning or _partitioning_of(self._versions.latest())
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._versions.latest() is not None
 
-    def last_batch(self, writer: str) -> int | None:
-        """The number of the newest batch taken from a writer."""
-        version = self._versions.latest()
-        return version and version["batches"].get(writer)
-
     def has_taken(self, batch: Batch) -> bool:
         """Whether the batch, or a later one of its writer, is already in the table."""
-        last = self.last_batch(batch.writer)
-        return last is not None and last >= batch.number
-
-    def partitions(self) -> set[str]:
-        """The partition values that hold rows."""
-        return {_partition_of(folder) for folder in self._versions.current()["folders"]}
+        taken = (self._versions.latest() or {}).get("batches", {})
+        return batch.writer in taken and taken[batch.writer] >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
@@ -178,6 +174,8 @@ class Table:
         stored = StructType.fromJson(version["schema"]).simpleString()
         if stored != rows.schema.simpleString():
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
+        if _partitioning_of(version) != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned differently; replace its rows first")
         return version
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -211,6 +209,7 @@ class Table:
         self._versions.publish(
             previous,
             schema=schema.jsonValue(),
+            partitioning=self.partitioning,
             folders=folders,
             patches=patches,
             key=key,

@@ -129,13 +129,13 @@ def maintain_mart(
     upkeep = MartUpkeep(warehouse, starting_state, rules=rules)
     streams = feeds._asdict()
 
-    def take_batch(rows: DataFrame, batch: Batch) -> None:
+    def take_batch(rows: DataFrame, _: Batch) -> None:
         rows = materialise(rows)
         updates = (
             rows.where(F.col("source_table") == name).select(*stream.columns)
             for name, stream in streams.items()
         )
-        upkeep.apply(Sources(*updates), batch)
+        upkeep.apply(Sources(*updates))
 
     run_stream(union_labelled("source_table", streams), warehouse, "mart", take_batch, every)
     return upkeep.mart

@@ -32,15 +32,15 @@ def replay_input(
     """
     spark = warehouse.spark
     rows = read_input(spark, data_dir, name)
-    folder = input_path(data_dir, name)
-    if len(rows.inputFiles()) < batches:
-        copies = Versions(spark, warehouse.folder(f"{name}_replay"))
-        if copies.latest() is None:
-            copy = copies.new_folder()
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(f"{copies.path}/{copy}")
-            copies.publish(None, folder=copy)
-        folder = f"{copies.path}/{copies.current()['folder']}"
+    replay = Versions(spark, warehouse.folder(f"{name}_replay"))
+    if replay.latest() is None:
+        folder = input_path(data_dir, name)
+        if len(rows.inputFiles()) < batches:
+            folder = f"{replay.path}/{replay.new_folder()}"
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        replay.publish(None, folder=folder)
+    folder = replay.current()["folder"]
     files = len(spark.read.schema(INPUTS[name]).parquet(folder).inputFiles())
     return file_stream(spark, max(files // batches, 1)).schema(INPUTS[name]).parquet(folder)
 

@@ -17,7 +17,6 @@ from stayline.publishing.upkeep import MartUpkeep
 from stayline.sources.frames import small_frame
 from stayline.sources.schemas import FEED_NAMES, INPUTS
 from stayline.sources.scratch import materialise
-from stayline.sources.tables import Batch
 from tests.landing import Landing
 from tests.rows import NOON, by_first_column, diagnosis, encounter, reading, sources, tuples
 
@@ -76,8 +75,8 @@ def test_upkeep_recomputes_both_sides_of_a_move_and_nobody_else(spark, warehouse
     )
     upkeep = MartUpkeep(warehouse, start, loaded_at=NOON)
     moved = feeds(spark, diagnoses=[(1, False, (shared_code[0], "receiver", *shared_code[2:]))])
-    upkeep.apply(moved, Batch("test", 0), loaded_at=NOON + HOUR)
-    upkeep.apply(moved, Batch("test", 0), loaded_at=NOON + DAY)
+    upkeep.apply(moved, loaded_at=NOON + HOUR)
+    upkeep.apply(moved, loaded_at=NOON + DAY)
     recomputed = F.col("_loaded_at") == instant(NOON + HOUR)
     mart = upkeep.mart.read().select("encounter_id", "is_readmitted", "dx_count", recomputed)
     assert by_first_column(mart) == {
@@ -88,6 +87,16 @@ def test_upkeep_recomputes_both_sides_of_a_move_and_nobody_else(spark, warehouse
     }
 
 
+def test_withdrawing_the_latest_reading_moves_an_open_window_back(spark, warehouse):
+    old, new = reading("E", NOON, 60), reading("E", NOON + 9 * DAY, 90)
+    start = sources(spark, encounters=[encounter("E", "P", NOON)], vitals=[old])
+    upkeep = MartUpkeep(warehouse, start)
+    messages = [(1, False, new), (2, True, new)]
+    for arrived, mean in [(1, 90), (2, 60)]:
+        upkeep.catch_up(feeds(spark, vitals=messages[:arrived]), cuts=[NOON])
+        assert upkeep.mart.read().first().avg_heart_rate_final_24h == mean
+
+
 def test_backfill_builds_only_missing_snapshots(spark, warehouse):
     made = sources(spark, encounters=[encounter("E", "P", NOON, NOON + 3 * DAY)])
     during, later = date(2023, 3, 2), date(2023, 3, 9)

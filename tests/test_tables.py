@@ -105,6 +105,14 @@ def test_replacing_partitions_rewrites_no_others(warehouse, rows):
     }
 
 
+def test_a_table_keeps_its_partitioning_whoever_opens_it(warehouse, rows):
+    warehouse.table("t", Partitioning("tens", "value div 10")).replace(rows(("a", 1), ("b", 12)))
+    warehouse.table("t").compact()
+    assert tuples(warehouse.table("t").read(["1"])) == [("b", 12)]
+    with pytest.raises(ValueError, match="partitioned differently"):
+        warehouse.table("t", Partitioning("parity", "value % 2")).append(rows(("c", 3)))
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     versions.publish(None, writer="fast")
