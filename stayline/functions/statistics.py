@@ -19,8 +19,29 @@ def whole_number_variance(column: str) -> Column:
     return F.expr(f"if({n} * {squares} < {2**53}, {exact}, var_samp({value}))")
 
 
+def whole_number_slope(y: str, x: str, where: str = "true") -> Column:
+    """Aggregate: the least-squares slope of ``y`` on ``x``, null without two different ``x``.
+
+    Both are whole-number columns. ``regr_slope`` loses digits when the ``x`` lie close together,
+    so it only takes over if the exact decimal sums overflow.
+    """
+    used = f"FILTER (WHERE {where} AND `{x}` IS NOT NULL AND `{y}` IS NOT NULL)"
+    exact_x, exact_y = (f"CAST(`{name}` AS decimal(19, 0))" for name in (x, y))
+
+    def centred(a: str, b: str) -> str:
+        products = f"try_multiply(count(*) {used}, try_sum({a} * {b}) {used})"
+        return f"double(try_subtract({products}, try_multiply(sum({a}) {used}, sum({b}) {used})))"
+
+    exact = f"try_divide({centred(exact_x, exact_y)}, {centred(exact_x, exact_x)})"
+    slope = f"coalesce({exact}, regr_slope(`{y}`, `{x}`) {used})"
+    return F.expr(f"if(min(`{x}`) {used} < max(`{x}`) {used}, {slope}, NULL)")
+
+
 def variance_from_sums(n: Column, total: Column, squares: Column) -> Column:
-    """The sample variance of ``n`` values with the given sum and sum of squares."""
+    """The sample variance of ``n`` values with the given sum and sum of squares.
+
+    Its relative error is about 1e-16 times the squared mean over the variance, which suits vitals.
+    """
     n = n.cast("double")
     return F.when(n > 1, F.greatest(n * squares - total * total, F.lit(0.0)) / (n * (n - 1)))
 

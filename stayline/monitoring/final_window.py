@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.times import HOUR, hours_between, whole_periods
+from stayline.functions.statistics import whole_number_slope
+from stayline.functions.times import HOUR, MICROSECOND, whole_periods
 from stayline.operators.joins import interval_join, salted_join
 from stayline.plans.vitals import MEASURES, final_readings, vitals_statistics, with_stay_end
 from stayline.rules import DEFAULT_RULES, HEART_RATE_RANGE, SPO2_RANGE
@@ -123,14 +124,13 @@ def trends(
     readings = interval_join(vitals, windows, ["encounter_id"], "recorded_at", "start", "end")
 
     def slope(column: str) -> Column:
-        hour = f"if(is_final AND {column} IS NOT NULL, hour, NULL)"
-        return F.expr(f"if(min({hour}) < max({hour}), regr_slope({column}, {hour}), NULL)")
+        return whole_number_slope(column, "micros", where="is_final") * (HOUR / MICROSECOND)
 
     def change(column: str) -> Column:
         return F.expr(f"avg(if(is_final, {column}, NULL)) - avg(if(is_final, NULL, {column}))")
 
     fitted = (
-        readings.withColumn("hour", hours_between("end", "recorded_at"))
+        readings.withColumn("micros", whole_periods("end", "recorded_at", MICROSECOND))
         .groupBy("encounter_id")
         .agg(
             *(slope(column).alias(f"{measure}_slope") for measure, column in MEASURES.items()),

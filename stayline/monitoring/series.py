@@ -4,18 +4,39 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.statistics import variance_from_sums
 from stayline.functions.times import hours_between, period_of
 from stayline.operators.joins import salted_join
-from stayline.operators.scans import after, before, partitioned_by, scan
+from stayline.operators.scans import Merge, after, before, scan, up_to
 from stayline.operators.skew import hot_keys
 from stayline.plans.vitals import MEASURES
 from stayline.rules import DEFAULT_RULES, SPO2_RANGE
 
 
+def _mergeable_totals() -> dict[str, tuple[Merge, str]]:
+    """The totals that the vitals features derive from: how each merges, and its SQL aggregate."""
+    totals = {"readings": (F.sum, "count(*)")}
+    for measure, column in MEASURES.items():
+        totals |= {
+            f"n_{measure}": (F.sum, f"count({column})"),
+            f"sum_{measure}": (F.sum, f"sum(double({column}))"),
+            f"squares_{measure}": (F.sum, f"sum(double({column}) * {column})"),
+            f"min_{measure}": (F.min, f"min({column})"),
+            f"max_{measure}": (F.max, f"max({column})"),
+        }
+    return totals
+
+
+def _mean_and_variance(measure: str) -> list[Column]:
+    n, total, squares = (F.col(f"{part}_{measure}") for part in ("n", "sum", "squares"))
+    constant = (n > 1) & F.expr(f"min_{measure} = max_{measure}")
+    variance = F.when(constant, 0.0).otherwise(variance_from_sums(n, total, squares))
+    return [F.try_divide(total, n).alias(f"avg_{measure}"), variance.alias(f"var_{measure}")]
+
+
 def rolling_statistics(
     vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
 ) -> DataFrame:
@@ -23,53 +44,40 @@ def rolling_statistics(
 
     A sliding frame would re-read its rows for every row, in one task per encounter. Here time is
     cut into blocks as long as the lookback, so that every window is the tail of one block plus the
-    head of the next. Both are running totals, and each block is a partition of its own.
+    head of the next. Both are running totals within a block.
     """
-    totals = {"readings": (F.sum, F.count("*"))}
-    for measure, column in MEASURES.items():
-        value = F.col(column).cast("double")
-        totals |= {
-            f"n_{measure}": (F.sum, F.count(column)),
-            f"sum_{measure}": (F.sum, F.sum(value)),
-            f"squares_{measure}": (F.sum, F.sum(value * value)),
-            f"min_{measure}": (F.min, F.min(column)),
-            f"max_{measure}": (F.max, F.max(column)),
-        }
+    totals = _mergeable_totals()
 
     # Each point appears again in the next block, at the moment when it expires from the window.
-    expiring = F.col("expiring")
     points = (
         vitals.groupBy("encounter_id", "recorded_at")
-        .agg(*(total.alias(name) for name, (_, total) in totals.items()))
+        .agg(*(F.expr(f"{total} AS {name}") for name, (_, total) in totals.items()))
         .withColumn("expiring", F.explode(F.lit([False, True])))
-        .withColumn("at", F.col("recorded_at") + F.lit(lookback) * expiring.cast("int"))
+        .withColumn("at", F.col("recorded_at") + F.lit(lookback) * F.expr("int(expiring)"))
         .withColumn("block", period_of("at", lookback))
     )
-    block = partitioned_by("encounter_id", "block").rowsBetween(Window.unboundedPreceding, 0)
-    head = block.orderBy("at", "expiring")
-    tail = block.orderBy(F.desc("at"), F.desc("expiring"))
-
-    def add(a: Column, b: Column) -> Column:
-        return F.coalesce(a + b, a, b)
+    blocks = vitals.withColumn("block", period_of("recorded_at", lookback)).selectExpr(
+        "encounter_id", "explode(array(block, block + 1)) AS block"
+    )
 
-    combine = {F.sum: add, F.min: F.least, F.max: F.greatest}
-    parts, windowed = {}, {}
+    parts, whole = {}, {}
     for name, (merge, _) in totals.items():
-        parts[f"head_{name}"] = merge(F.expr(f"if(expiring, NULL, {name})")).over(head)
-        parts[f"tail_{name}"] = merge(F.expr(f"if(expiring, {name}, NULL)")).over(tail)
-        windowed[name] = combine[merge](F.col(f"head_{name}"), F.col(f"tail_{name}"))
-
-    features = []
-    for measure in MEASURES:
-        n, total, squares = (F.col(f"{part}_{measure}") for part in ("n", "sum", "squares"))
-        constant = (n > 1) & F.expr(f"min_{measure} = max_{measure}")
-        variance = F.when(constant, 0.0).otherwise(variance_from_sums(n, total, squares))
-        features.append(F.try_divide(total, n).alias(f"avg_{measure}"))
-        features.append(variance.alias(f"var_{measure}"))
+        head, tail = f"head_{name}", f"tail_{name}"
+        parts[head] = up_to(merge, F.expr(f"if(expiring, NULL, {name})"))
+        parts[tail] = after(merge, F.expr(f"if(expiring, {name}, NULL)"))
+        together = {
+            F.sum: f"coalesce({head} + {tail}, {head}, {tail})",
+            F.min: f"least({head}, {tail})",
+            F.max: f"greatest({head}, {tail})",
+        }
+        whole[name] = F.expr(together[merge])
+
+    hot = hot_keys(blocks, blocks.columns)
+    features = [feature for measure in MEASURES for feature in _mean_and_variance(measure)]
     return (
-        points.withColumns(parts)
-        .where(~expiring)
-        .withColumns(windowed)
+        scan(points, blocks.columns, ["at", "expiring"], hot=hot, **parts)
+        .where("NOT expiring")
+        .withColumns(whole)
         .select("encounter_id", "recorded_at", "readings", *features, "min_spo2")
     )
 

@@ -1,21 +1,35 @@
+-- Slopes come from exact integer sums over t, the microseconds before the stay's end.
 WITH readings AS (
     SELECT
-        encounter_id, heart_rate, sp_02,
-        date_diff('microsecond', end_of_encounter, recorded_at) / 3.6e9 AS t,
-        t BETWEEN -24 AND 0 AS in_final,
-        t <= 0 AND recorded_at BETWEEN admission_date AND admission_date + INTERVAL 24 HOUR
-            AS in_first
-    FROM ${index_cohort}
+        encounter_id, measure, value,
+        date_diff('microsecond', end_of_encounter, recorded_at)::hugeint AS t,
+        recorded_at BETWEEN admission_date AND admission_date + INTERVAL 24 HOUR AS in_first,
+        recorded_at >= end_of_encounter - INTERVAL 24 HOUR AS in_final
+    FROM vitals UNPIVOT (value FOR measure IN (heart_rate, sp_02))
+    JOIN ${index_cohort} USING (encounter_id)
     JOIN ${stay_ends} USING (encounter_id)
-    LEFT JOIN vitals USING (encounter_id)
+    WHERE t <= 0
+),
+first_windows AS (
+    SELECT encounter_id, measure, avg(value) AS first_mean FROM readings WHERE in_first GROUP BY ALL
+),
+final_windows AS (
+    SELECT
+        encounter_id, measure,
+        avg(value) AS final_mean,
+        (count(*) * sum(t * value) - sum(t) * sum(value))
+            / nullif(count(*) * sum(t * t) - sum(t) * sum(t), 0) * 3.6e9 AS slope
+    FROM readings
+    WHERE in_final
+    GROUP BY ALL
 )
 SELECT
     encounter_id,
-    CASE WHEN count(DISTINCT t) FILTER (in_final AND heart_rate IS NOT NULL) > 1
-        THEN regr_slope(heart_rate, t) FILTER (in_final) END AS heart_rate_slope,
-    CASE WHEN count(DISTINCT t) FILTER (in_final AND sp_02 IS NOT NULL) > 1
-        THEN regr_slope(sp_02, t) FILTER (in_final) END AS spo2_slope,
-    avg(heart_rate) FILTER (in_final) - avg(heart_rate) FILTER (in_first) AS heart_rate_change,
-    avg(sp_02) FILTER (in_final) - avg(sp_02) FILTER (in_first) AS spo2_change
-FROM readings
+    max(slope) FILTER (measure = 'heart_rate') AS heart_rate_slope,
+    max(slope) FILTER (measure = 'sp_02') AS spo2_slope,
+    max(final_mean - first_mean) FILTER (measure = 'heart_rate') AS heart_rate_change,
+    max(final_mean - first_mean) FILTER (measure = 'sp_02') AS spo2_change
+FROM ${index_cohort}
+LEFT JOIN final_windows USING (encounter_id)
+LEFT JOIN first_windows USING (encounter_id, measure)
 GROUP BY encounter_id

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.times import day_number
-from stayline.operators.skew import hot_keys
+from stayline.operators.skew import hot_keys, with_parts
 from stayline.sources.scratch import materialise_counting
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -45,8 +45,8 @@ def salted_join(
     """
     hot = hot_keys(many, keys, max_rows)
     salt = F.coalesce(F.pmod(F.xxhash64(*many.columns), "_parts"), F.lit(0))
-    dealt = many.join(hot, list(keys), "left").withColumn("_salt", salt)
-    repeated = few.join(hot, list(keys), "left").withColumn(
+    dealt = with_parts(many, hot).withColumn("_salt", salt)
+    repeated = with_parts(few, hot).withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
     )
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt", "_parts")

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayline.functions.times import HOUR, period_of
+from stayline.operators.skew import with_parts
 
 Merge = Callable[[Column | str], Column]
 
@@ -44,14 +46,6 @@ def after(merge: Merge, value: Column) -> Running:
     return Running(merge, value, looks_ahead=True, includes_row=False)
 
 
-def partitioned_by(*columns: str) -> WindowSpec:
-    """``Window.partitionBy`` led by a hash of the columns, which makes the sort much cheaper.
-
-    Spark sorts on the first eight bytes of the first column, and most ids are alike in those.
-    """
-    return Window.partitionBy(F.xxhash64(*columns), *columns)
-
-
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -74,7 +68,7 @@ def scan(
     """
     slice_by = period_of(order[0], HOUR) if slice_by is None else slice_by
     if hot is not None:
-        rows = rows.join(hot, [key for key in keys if key in hot.columns], "left")
+        rows = with_parts(rows, hot)
         slice_by = F.when(F.expr("_parts IS NOT NULL"), slice_by)
     sliced = rows.withColumns(
         {"_slice": slice_by, **{name: running.value for name, running in aggregates.items()}}
@@ -85,20 +79,23 @@ def scan(
         .agg(*(running.merge(name).alias(name) for name, running in aggregates.items()))
     )
 
-    across_slices = Window.partitionBy(*keys)
-    within_slice = partitioned_by(*keys, "_slice")
+    # Spark sorts on the first eight bytes of the first column, in which most ids are alike, so a
+    # leading hash makes the large sort much cheaper.
+    within_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice")
+
+    @cache
+    def frames(looks_ahead: bool, includes_row: bool) -> tuple[WindowSpec, WindowSpec]:
+        direction = F.desc if looks_ahead else F.asc
+        across = Window.partitionBy(*keys).orderBy(direction("_slice"))
+        within = within_slice.orderBy(F.desc("_carry"), *map(direction, order))
+        start = Window.unboundedPreceding
+        return across.rowsBetween(start, -1), within.rowsBetween(start, 0 if includes_row else -1)
+
     carried, results = {"_carry": F.lit(True)}, {}
     for name, running in aggregates.items():
-        direction = F.desc if running.looks_ahead else F.asc
+        across, within = frames(running.looks_ahead, running.includes_row)
         merged = running.merge(name)
-        carried[name] = merged.over(
-            across_slices.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        results[name] = merged.over(
-            within_slice.orderBy(F.desc("_carry"), *map(direction, order)).rowsBetween(
-                Window.unboundedPreceding, 0 if running.includes_row else -1
-            )
-        )
+        carried[name], results[name] = merged.over(across), merged.over(within)
 
     # What the other slices contribute enters each slice as one extra row that sorts first.
     carries = totals.withColumns(carried).dropna("all", subset=list(aggregates))

@@ -33,3 +33,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None)
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"least(_parts, {MAX_PARTS}) AS _parts")
     )
+
+
+def with_parts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``_parts`` from a list of ``hot_keys``; it is null for the rows of all other keys."""
+    keys = [name for name in hot.columns if name != "_parts"]
+    # A plain equality would let Spark infer not-null filters in some branches of a plan and not
+    # in others, which keeps them from sharing their shuffles.
+    listed = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
+    return rows.join(listed, same_key, "left").drop(*(f"_hot_{key}" for key in keys))

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import broadcast_if_small, salted_join
+from stayline.operators.joins import as_lookup, salted_join
 from stayline.quality.checks import AcceptedValues
 from stayline.rules import ENCOUNTER_TYPES
 from stayline.sources.inputs import Sources
-from stayline.sources.scratch import materialise_counting
+from stayline.sources.scratch import materialise
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -47,9 +47,8 @@ def orphans(sources: Sources) -> DataFrame:
     children = child_rows(sources)
     used = children.select("encounter_id").distinct()
     known = sources.encounters.select("encounter_id").distinct()
-    unknown, count = materialise_counting(used.join(known, "encounter_id", "left_anti"))
-    found = children.join(broadcast_if_small(unknown, count), "encounter_id", "left_semi")
-    return found.select(*children.columns)
+    unknown = as_lookup(used.join(known, "encounter_id", "left_anti"))
+    return children.join(unknown, "encounter_id", "left_semi").select(*children.columns)
 
 
 def id_repairs(sources: Sources) -> DataFrame:
@@ -82,7 +81,7 @@ def id_repairs(sources: Sources) -> DataFrame:
 def misfiled_children(sources: Sources) -> DataFrame:
     """Per encounter, the other patient keys that its diagnoses or readings are filed under."""
     parent = ["source_table", "encounter_id"]
-    filed = (
+    filed = materialise(
         child_rows(sources)
         .groupBy(*parent, F.col("patient_key").alias("child_patient_key"))
         .agg(F.count("*").alias("row_count"))

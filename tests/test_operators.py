@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayline.functions import times
+from stayline.functions.statistics import whole_number_slope
 from stayline.functions.times import DAY, HOUR
 from stayline.operators import skew
 from stayline.operators.graphs import connected_components, follow_links
@@ -113,6 +114,19 @@ def test_percentiles_are_exact(events):
     assert ranked.agg(*map(interpolated_percentile, fractions)).first() == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("points", "slope"),
+    [
+        ([(10**11, 1), (10**11, 2), (10**11 + 1, 9), (0, None)], 7.5),
+        ([(5, 1), (5, 2), (6, None)], None),
+        ([(0, 0), *[(2**62, -(2**62))] * 9], pytest.approx(-1, rel=1e-14)),
+    ],
+)
+def test_slope_is_exact_for_close_points_and_survives_huge_ones(spark, points, slope):
+    rows = small_frame(spark, points, "x bigint, y bigint")
+    assert rows.agg(whole_number_slope("y", "x")).first()[0] == slope
+
+
 def test_follow_links_handles_long_chains_merges_and_loops(spark):
     make = random.Random(2)
     nodes = make.sample(range(1000), 1000)
