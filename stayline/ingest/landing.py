@@ -18,19 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline.operators.joins import broadcast_if_small
-from stayline.session import run_concurrently
 from stayline.sources.files import Folder
 from stayline.sources.schemas import CSV_LINES, SOURCES
-from stayline.sources.scratch import (
-    materialise,
-    materialise_counting,
-    new_scratch_folder,
-    shared_folder,
-)
+from stayline.sources.scratch import materialise_counting, shared_folder
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file_name string, source_table string, load_no bigint, stored_as string"
-LINES_PER_FILE = 2_000_000
 
 
 def read_manifest(spark: SparkSession, landing: str) -> DataFrame:
@@ -92,45 +85,3 @@ def open_lines(landing: str, manifest: DataFrame) -> AbstractContextManager[Data
     names = manifest.select("stored_as").distinct().collect()
     paths = [_literal_path(landing, name) for (name,) in names]
     return numbered_lines(with_origin(manifest.sparkSession.read.text(paths)), manifest)
-
-
-def restore_landing(lines: DataFrame, lines_per_file: int | None = LINES_PER_FILE) -> str:
-    """Lay archived lines out as files with a manifest, and return this new landing folder.
-
-    A name ending in .gz gives a gzip file. One task writes a file, so longer files are cut into
-    volumes of ``lines_per_file``, each with a header; None keeps them whole. The files are stored
-    under names that are safe on any file system, whatever the archive calls them.
-    """
-    spark = lines.sparkSession
-    landing = new_scratch_folder(spark)
-    volume = f"(line_no - 1) div {lines_per_file}" if lines_per_file else "0"
-    stored_as = f"""concat(
-        regexp_extract(file_name, '[A-Za-z0-9][A-Za-z0-9_-]{{0,79}}', 0), '-',
-        md5(to_json(struct(file_name, source_table, load_no, {volume}))),
-        if(endswith(file_name, '.gz'), '.csv.gz', '.csv'))"""
-    placed = lines.withColumn("stored_as", F.expr(stored_as))
-    files = placed.groupBy("file_name", "source_table", "load_no", "stored_as").agg(
-        F.expr("coalesce(max(if(line_no = 1, line_text, NULL)), 'header') AS line_text")
-    )
-    files = materialise(files)
-    contents = placed.where("line_no > 1").unionByName(files.withColumn("line_no", F.lit(1)))
-    folder = Folder(spark, landing)
-
-    def write(codec: str) -> None:
-        writer = (
-            contents.where(F.col("stored_as").endswith(".gz") == (codec == "gzip"))
-            .repartition("stored_as")
-            .sortWithinPartitions("stored_as", "line_no")
-            .select("stored_as", "line_text")
-            .write.partitionBy("stored_as")
-            .option("maxRecordsPerFile", 0)
-        )
-        with folder.temporary_subfolder() as written:
-            writer.text(f"{landing}/{written}/files", compression=codec)
-            for child in folder.names(f"{written}/files"):
-                (part,) = folder.names(f"{written}/files/{child}")
-                folder.move(f"{written}/files/{child}/{part}", child.partition("=")[2])
-
-    run_concurrently(spark, write, ["none", "gzip"])
-    files.where("load_no IS NOT NULL").drop("line_text").write.json(f"{landing}/{MANIFEST}")
-    return landing

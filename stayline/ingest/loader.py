@@ -70,6 +70,10 @@ def _settled(log: DataFrame) -> DataFrame:
 
 
 def _validate(manifest: DataFrame, lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """One row per load. A file without even a header was lost in transit, and fails the run."""
+    lost = manifest.join(lines.where("line_no = 1"), "file_name", "left_anti").first()
+    if lost:
+        raise OSError(f"{lost.file_name} of load {lost.load_no} is empty or not a file")
     files = manifest.groupBy(*LOAD).agg(F.count_distinct("file_name").alias("file_count"))
     return (
         files.join(count_records(judge_records(lines, tables), *LOAD), LOAD, "left")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.ingest.landing import restore_landing
+from stayline.ingest.archive import restore_landing
 from stayline.ingest.loader import load_sources
 from stayline.ingest.records import bad_records
 from stayline.ingest.reload_diff import reload_diff

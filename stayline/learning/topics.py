@@ -18,6 +18,10 @@ from stayline.sources.scratch import materialise, materialise_counting
 MAX_VOCABULARY = 1 << 17
 CODES_PER_THEME = 10
 
+# Encounters have few codes. Under MLlib's sparser default, a code sticks to the first topic that
+# it lands in, and held-out pairs of codes are predicted worse.
+CODE_SMOOTHING = 0.4
+
 MIX_SCHEMA = """
     encounter_id string, main_topic bigint, main_topic_share double,
     main_topic_codes array<string>, topic_mix array<double>"""
@@ -31,7 +35,7 @@ class Topics(NamedTuple):
     themes: DataFrame
 
 
-def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 40, seed: int = 0) -> Topics:
+def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 25, seed: int = 0) -> Topics:
     """Learn which codes go together, and describe every encounter as a mix of those themes.
 
     Topics are numbered from 1. ``topic_mix`` holds an encounter's share of each and sums to 1;
@@ -55,6 +59,7 @@ def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 40, seed:
         maxIter=steps,
         subsamplingRate=batch_share,
         learningOffset=1.0,
+        topicConcentration=CODE_SMOOTHING,
         optimizeDocConcentration=False,
     ).fit(documents)
 

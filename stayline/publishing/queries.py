@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.ingest.landing import restore_landing
+from stayline.ingest.archive import restore_landing
 from stayline.operators.changes import split_by_arrival
 from stayline.plans.cohort import read_stays, select_stays
 from stayline.plans.mart import MART_TABLE, build_mart

@@ -22,6 +22,10 @@ class Folder:
     def _child(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which holds from any working directory."""
+        return self._file_system.makeQualified(self._new_path(self.path)).toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or a subfolder, without hidden and marker files."""
         folder = self._child(subfolder)

@@ -225,10 +225,11 @@ class Table:
         schema = StructType.fromJson(version["schema"])
         columns = ", ".join(f"`{name}`" for name in schema.names)
         key = ", ".join(f"`{name}`" for name in version["key"])
-        selects = [f"SELECT {columns} FROM parquet.`{self.path}/{f}`" for f in version["folders"]]
+        root = Folder(self.spark, self.path).uri()
+        selects = [f"SELECT {columns} FROM parquet.`{root}/{name}`" for name in version["folders"]]
         query = " UNION ALL ".join(selects) or _select_nothing(schema)
         for folder in version["patches"]:
-            patch = f"parquet.`{self.path}/{folder}`"
+            patch = f"parquet.`{root}/{folder}`"
             query = f"""
                 SELECT {columns} FROM ({query}) ANTI JOIN {patch} USING ({key})
                 UNION ALL SELECT {columns} FROM {patch} WHERE NOT _removed"""

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.ingest.landing import restore_landing
+from stayline.ingest.archive import restore_landing
 from stayline.plans.cohort import read_stays
 from stayline.rules import REFRESH_TIME
 from stayline.session import run_concurrently

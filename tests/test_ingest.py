@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from stayline import Warehouse, load_sources
-from stayline.ingest.landing import open_lines, read_manifest, restore_landing
+from stayline.ingest.archive import restore_landing
+from stayline.ingest.landing import open_lines, read_manifest
 from stayline.ingest.records import parse_records
 from stayline.sources.frames import small_frame
 from stayline.sources.inputs import read_input
@@ -111,10 +112,13 @@ def test_lines_are_numbered_across_splits_whatever_the_file_is_called(spark, lan
     assert set(numbered) == {(name, n, f"line {n}") for name in names for n in range(2, 501)}
 
 
-def test_a_missing_file_fails_the_run_instead_of_emptying_the_table(landing, warehouse):
+@pytest.mark.parametrize("truncated", [False, True])
+def test_a_lost_file_fails_the_run_instead_of_emptying_the_table(landing, warehouse, truncated):
     landing.deliver("one.csv", "vitals", 1, readings("a"))
     load_sources(landing.path, warehouse)
     landing.announce("lost.csv", "vitals", 2)
+    if truncated:
+        Path(landing.path, "lost.csv").touch()
     with pytest.raises(Exception, match="lost.csv"):
         load_sources(landing.path, warehouse)
     assert loaded_ids(warehouse) == ["a"]

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stayline.functions.times import DAY, HOUR
 from stayline.sources.frames import small_frame
@@ -41,6 +45,18 @@ def test_a_replay_brings_every_row_once_in_several_batches(
     assert sorted((row for batch in batches for row in batch), key=repr) == tuples(vitals)
 
 
+def test_a_polling_stream_takes_later_arrivals_until_it_is_stopped(arrive, warehouse):
+    def take_batch(rows, batch):
+        if batch.number == 0:
+            arrive("vitals", reading("later", NOON))
+        else:
+            raise RuntimeError(f"stopped after seeing {rows.first().encounter_id}")
+
+    stream = arrive("vitals", reading("first", NOON))
+    with pytest.raises(StreamingQueryException, match="stopped after seeing later"):
+        run_stream(stream, warehouse, "test", take_batch, every=timedelta(seconds=0.2))
+
+
 def test_a_copy_is_dropped_however_late_it_comes(arrive, warehouse):
     original, years_later = reading("E", NOON, None, 95), reading("E", NOON + 900 * DAY)
     corrected = (*original[:4], 70, 95)
@@ -65,6 +81,8 @@ def test_a_late_reading_corrects_its_sliding_windows(arrive, warehouse):
     table = live_vitals.maintain_sliding_statistics(late, warehouse)
     means = by_first_column(table.read().select("window_start", "avg_heart_rate"))
     assert [means[NOON - hours * HOUR][0] for hours in (24, 18, 12, 6, 0)] == [80, 70, 70, 70, 60]
+    assert "RocksDB" in Path(warehouse.folder("sliding_vitals_checkpoint/offsets/0")).read_text()
+    assert warehouse.spark.conf.get(live_vitals.STATE_STORE_SETTING, None) is None
 
 
 def test_a_newer_reading_moves_an_open_stays_window(spark, arrive, warehouse):
