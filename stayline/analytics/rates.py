@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.statistics import wilson_interval
-from stayline.functions.times import DAY, day_number, midnights_between, month_of, wall_clock
+from stayline.functions.times import DAY, midnights_between, month_of, wall_clock
 from stayline.plans.codes import with_code_set, with_diagnosis_count
 from stayline.plans.cohort import anchor
 from stayline.plans.returns import with_first_return
@@ -41,25 +41,23 @@ def rate_cube(outcomes: DataFrame) -> DataFrame:
 
 def rolling_rate(outcomes: DataFrame, days: int = 90) -> DataFrame:
     """For every calendar day, the stays anchored on it and the rate over the trailing days."""
-    daily = outcomes.groupBy(day_number(anchor()).alias("busy_day")).agg(*stay_counts())
-
-    # From here on there is one row per calendar day, so the windows need no partitions.
-    busy_day = F.col("busy_day")
-    last_quiet_day = F.coalesce(F.lead(busy_day).over(Window.orderBy(busy_day)) - 1, busy_day)
-    calendar = (
-        daily.withColumn("covered", F.sequence(busy_day, last_quiet_day))
-        .withColumn("day", F.explode("covered"))
-        .withColumns({n: F.expr(f"if(day = busy_day, {n}, 0)") for n in ("stays", "readmitted")})
+    daily = materialise(outcomes.groupBy(F.to_date(anchor()).alias("day")).agg(*stay_counts()))
+    calendar = daily.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(
+        F.explode("days").alias("anchor_day")
     )
-    trailing = Window.orderBy("day").rowsBetween(1 - days, 0)
-    stays, readmitted = F.sum("stays").over(trailing), F.sum("readmitted").over(trailing)
-    return calendar.select(
-        F.date_from_unix_date("day").alias("anchor_day"),
-        "stays",
-        "readmitted",
-        stays.alias(f"stays_{days}d"),
-        readmitted.alias(f"readmitted_{days}d"),
-        F.try_divide(readmitted, stays).alias(f"rate_{days}d"),
+    # A day's counts are repeated for each day whose trailing period holds it.
+    trailing = daily.withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))")).withColumn(
+        "anchor_day", F.date_add("day", "age")
+    )
+    counts = ("stays", "readmitted")
+    return (
+        calendar.join(trailing, "anchor_day", "left")
+        .groupBy("anchor_day")
+        .agg(
+            *(F.expr(f"sum(if(age = 0, {name}, 0)) AS {name}") for name in counts),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}_{days}d") for name in counts),
+        )
+        .withColumn(f"rate_{days}d", F.try_divide(f"readmitted_{days}d", f"stays_{days}d"))
     )
 
 

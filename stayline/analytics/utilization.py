@@ -115,9 +115,10 @@ def census(ended_encounters: DataFrame) -> DataFrame:
         .groupBy("at")
         .agg(F.sum("came").alias("came"), F.sum("went").alias("went"))
     )
+    day = F.to_date("at")
     return (
-        scan(moments, [], ["at"], present=up_to(F.sum, F.expr("came - went")))
-        .groupBy(F.to_date("at").alias("census_day"))
+        scan(moments, [], ["at"], slice_by=day, present=up_to(F.sum, F.expr("came - went")))
+        .groupBy(day.alias("census_day"))
         .agg(
             F.sum("came").alias("admissions"),
             F.sum("went").alias("ends"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stayline.functions.times import HOUR, MICROSECOND, hours_between, wall_clock, whole_periods
+from stayline.operators.unions import union_labelled
 from stayline.rules import MAX_AGE
 
 
@@ -45,27 +47,33 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def hourly_freshness(
-    feed: DataFrame, first_check: datetime, last_check: datetime, max_age: timedelta = MAX_AGE
+    feeds: Mapping[str, DataFrame],
+    first_check: datetime,
+    last_check: datetime,
+    max_age: timedelta = MAX_AGE,
 ) -> DataFrame:
-    """How a feed would have fared in a freshness check at every hour of a period."""
-    start = wall_clock(first_check)
-    checks = feed.sparkSession.range((last_check - first_check) // HOUR + 1).toDF("check_no")
+    """How each named feed would have fared in a freshness check at every hour of a period."""
+    messages = union_labelled("feed", feeds)
+    checks = messages.sparkSession.range((last_check - first_check) // HOUR + 1).select(
+        F.explode(F.lit(list(feeds))).alias("feed"), F.col("id").alias("check_no")
+    )
 
     # A message is first seen by the check at or after its arrival; all older ones by check 0.
+    start = wall_clock(first_check)
     seen_by = whole_periods(start - (HOUR - MICROSECOND), "received_at", HOUR)
     is_new = F.col("received_at") > start - HOUR
     arrivals = (
-        feed.where(F.col("received_at") <= wall_clock(last_check))
-        .groupBy(F.greatest(seen_by, F.lit(0)).alias("check_no"))
+        messages.where(F.col("received_at") <= wall_clock(last_check))
+        .groupBy("feed", F.greatest(seen_by, F.lit(0)).alias("check_no"))
         .agg(
             F.max("received_at").alias("newest"),
             F.count_distinct(F.when(is_new, F.col("update_id"))).alias("new_updates"),
         )
     )
-    # This window holds one row per check.
-    newest = F.max("newest").over(Window.orderBy("check_no"))
+    newest = F.max("newest").over(Window.partitionBy("feed").orderBy("check_no"))
     checked_at = start + F.lit(HOUR) * F.col("check_no")
-    return checks.join(arrivals, "check_no", "left").select(
+    return checks.join(arrivals, ["feed", "check_no"], "left").select(
+        "feed",
         checked_at.alias("checked_at"),
         newest.alias("newest_received_at"),
         F.coalesce("new_updates", F.lit(0)).alias("new_updates"),

@@ -135,11 +135,8 @@ def source_freshness_by_hour(
     last_check: datetime = datetime(2026, 2, 3),
 ) -> DataFrame:
     """The freshness rule applied to each feed at every hour; a fresh mart can hide stale feeds."""
-    checks = {
-        feed: hourly_freshness(read_input(spark, data_dir, feed), first_check, last_check)
-        for feed in FEED_NAMES.values()
-    }
-    return union_labelled("feed", checks)
+    feeds = {feed: read_input(spark, data_dir, feed) for feed in FEED_NAMES.values()}
+    return hourly_freshness(feeds, first_check, last_check)
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
