@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stayline.functions.times import month_of
 from stayline.operators.unions import union_labelled
+from stayline.session import run_side_by_side
 from stayline.sources.schemas import MART
 from stayline.sources.scratch import materialise
 from stayline.sources.versions import Versions
@@ -73,11 +74,14 @@ def export_by_month(mart: DataFrame, target: str) -> DataFrame:
     exported = read_export(spark, folder)
     signed = union_labelled("sign", {1: rows, -1: exported}, "int")
     balance = signed.groupBy(*rows.columns).agg(F.sum("sign").alias("surplus"))
-    differing = balance.where("surplus <> 0").count()
+    manifest = _control_totals(exported)
+    differing, _ = run_side_by_side(
+        spark,
+        balance.where("surplus <> 0").count,
+        lambda: manifest.write.csv(f"{folder}/manifest", header=True),
+    )
     if differing:
         raise ExportMismatch(f"{differing} rows differ between the mart and {folder}")
 
-    manifest = _control_totals(exported)
-    manifest.write.csv(f"{folder}/manifest", header=True)
     versions.publish(previous, folder=name)
     return spark.read.csv(f"{folder}/manifest", manifest.schema, header=True)

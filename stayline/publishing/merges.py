@@ -20,11 +20,11 @@ class Changes(NamedTuple):
     """One deciding message per record id, materialised, and their number."""
 
     rows: DataFrame
-    count: int
+    size: int
 
     def ids(self, record_id: str) -> DataFrame:
         """The changed record ids, ready to be joined to a large table."""
-        return broadcast_if_small(self.rows.select(record_id), self.count)
+        return broadcast_if_small(self.rows.select(record_id), self.size)
 
 
 class Ledger:
@@ -52,7 +52,7 @@ class Ledger:
 
     def record(self, changes: Changes) -> None:
         """Mark the changes as taken."""
-        if changes.count:
+        if changes.size:
             self._table.upsert(changes.rows, [self.record_id])
 
 
@@ -70,7 +70,7 @@ class StoredEncounters:
     def merge(self, updates: DataFrame) -> None:
         """Take a batch of messages, writing only the rows that change."""
         changes = self._ledger.news_in(updates)
-        if changes.count:
+        if changes.size:
             live = changes.rows.where("NOT is_deleted")
             self.table.upsert(
                 live.selectExpr(*ENCOUNTERS.names, "update_id AS last_update_id"),
@@ -97,7 +97,7 @@ class StoredVitals:
         readings gets another file.
         """
         changes = self._ledger.news_in(updates)
-        if changes.count:
+        if changes.size:
             outdated = self.table.read().join(changes.ids("vital_id"), "vital_id", "left_semi")
             months = BY_RECORDED_MONTH.values_in(outdated)
             merged = apply_changes(self.table.read(months), changes.rows, "vital_id")

@@ -74,7 +74,7 @@ class MartUpkeep:
             return self._ledgers[name].news_in(getattr(updates, name))
 
         news = dict(zip(SOURCES, run_concurrently(self._spark, news_in, SOURCES)))
-        if any(changes.count for changes in news.values()):
+        if any(changes.size for changes in news.values()):
             rows = as_mart(self._recompute(news), loaded_at)
             self.mart.upsert(rows, ["encounter_id"], removing=news["encounters"].rows)
         run_concurrently(self._spark, lambda name: self._ledgers[name].record(news[name]), SOURCES)

@@ -34,9 +34,11 @@ from stayline.sources.tables import Warehouse
 from stayline.sources.updated import read_updated
 
 
-def mart_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_key_tests(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Test the stored mart's keys against a source that has since taken its updates."""
-    keys = Warehouse.scratch(spark).table("mart_keys")
+    keys = (warehouse or Warehouse.scratch(spark)).table("mart_keys")
     keys.replace(read_stays(spark, data_dir).select("encounter_id", "patient_key"))
     result = scan_table(keys, key_tests(read_updated(spark, data_dir, "encounters")))
     return result.report.toDF("test_name", "failures", "passed")

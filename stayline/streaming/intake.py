@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.times import DAY, HOUR, floor_to, month_of
-from stayline.operators.joins import as_lookup, broadcast_if_small
+from stayline.operators.joins import broadcast_if_small
 from stayline.quality.plausibility import implausible_reading
 from stayline.sources.schemas import VITALS
-from stayline.sources.scratch import materialise, materialise_counting
+from stayline.sources.scratch import materialise
 from stayline.sources.tables import Batch, Table, Warehouse
 from stayline.streaming.runner import run_stream
 
@@ -29,14 +29,16 @@ HOURLY_REPORT_SCHEMA = """
 MAX_RANGES = 100
 
 
-def _times_covered(rows: DataFrame, time: str) -> str:
-    """SQL: a filter, fit for pushing down to Parquet, that keeps at least the times in the rows."""
-    months = rows.groupBy(month_of(time)).agg(F.expr(f"(string(min({time})), string(max({time})))"))
+def _extent(rows: DataFrame, time: str) -> tuple[int, str]:
+    """The number of rows, and a SQL filter that keeps their times and pushes down to Parquet."""
+    span = F.expr(f"(count(*) AS rows, string(min({time})) AS low, string(max({time})) AS high)")
+    months = [month for _, month in rows.groupBy(month_of(time)).agg(span).collect()]
     ranges = [
-        f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        for _, (first, last) in months.take(MAX_RANGES + 1)
+        f"{time} BETWEEN TIMESTAMP_NTZ '{month.low}' AND TIMESTAMP_NTZ '{month.high}'"
+        for month in months
     ]
-    return " OR ".join(["false", *ranges]) if len(ranges) <= MAX_RANGES else "true"
+    keeps_times = " OR ".join(["false", *ranges]) if len(ranges) <= MAX_RANGES else "true"
+    return sum(month.rows for month in months), keeps_times
 
 
 def _unseen(rows: DataFrame, seen: Table, identity: Sequence[str], time: str) -> DataFrame:
@@ -44,13 +46,14 @@ def _unseen(rows: DataFrame, seen: Table, identity: Sequence[str], time: str) ->
 
     Stored rows are sifted by time and by the batch's fingerprints before they are shuffled.
     """
-    rows, count = materialise_counting(rows.distinct())
-    fingerprints = broadcast_if_small(rows.select(F.xxhash64(*identity).alias("print")), count)
-    stored = seen.read().where(_times_covered(rows, time))
-    suspects = stored.join(fingerprints, F.xxhash64(*identity) == F.col("print"), "left_semi")
-    copies = as_lookup(suspects)
+    rows = materialise(rows.distinct())
+    count, at_these_times = _extent(rows, time)
+    fingerprint = F.xxhash64(*identity)
+    arrived = broadcast_if_small(rows.select(fingerprint.alias("arrived")), count)
+    stored = seen.read().where(at_these_times)
+    suspects = stored.join(arrived, fingerprint == F.col("arrived"), "left_semi")
     same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
-    return rows.alias("new").join(copies.alias("old"), same, "left_anti")
+    return rows.alias("new").join(suspects.alias("old"), same, "left_anti")
 
 
 def deduplicate_readings(

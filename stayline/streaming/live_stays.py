@@ -43,11 +43,10 @@ def raise_alerts(
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         arrived = materialise(select_stays(rows, rules.excluded_types))
         known.append(arrived, batch)
-        periods = arrived.groupBy("patient_key").agg(
-            F.min(F.least("admission_date", anchor())).alias("since"),
-            F.max(F.greatest("admission_date", anchor() + rules.horizon)).alias("until"),
-        )
-        periods = as_lookup(periods)
+        # An alert can change only for a new stay, or for one admitted in a new stay's follow-up.
+        since = F.min(F.least("admission_date", anchor())).alias("since")
+        until = F.max(F.greatest("admission_date", anchor() + rules.horizon)).alias("until")
+        periods = as_lookup(arrived.groupBy("patient_key").agg(since, until))
         may_change = F.expr("admission_date BETWEEN since AND until")
         may_precede = anchor().between(F.col("since") - rules.horizon, F.col("until"))
         nearby, count = materialise_counting(
@@ -97,11 +96,10 @@ def maintain_watchlist(
 
     def take_batch(rows: DataFrame, _: Batch) -> None:
         changes = ledger.news_in(rows)
-        if not changes.count:
+        if not changes.size:
             return
         replaced = current().join(changes.ids("encounter_id"), "encounter_id", "left_semi")
-        patients = union_all([replaced, changes.rows]).select("patient_key").distinct()
-        patients = as_lookup(patients)
+        patients = as_lookup(union_all([replaced, changes.rows]).select("patient_key").distinct())
         updated = apply_changes(current(), changes.rows, "encounter_id")
         table.upsert(
             watchlist(updated.join(patients, "patient_key", "left_semi"), now, rules),

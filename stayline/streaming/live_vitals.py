@@ -101,9 +101,10 @@ def maintain_final_statistics(
             return table.join(touched, "encounter_id", "left_semi")
 
         candidates = rows.unionByName(of_touched(remembered.read()).select(*READING))
-        in_window = final_readings(of_touched(stays), candidates, lookback)
+        in_window = materialise(final_readings(of_touched(stays), candidates, lookback))
+        features.upsert(summarise(in_window), ["encounter_id"], batch=batch)
+        # Last, so that a batch that is repeated after a stop finds the same readings remembered.
         remembered.upsert(in_window.drop("end_is_discharge"), ["encounter_id"], batch=batch)
-        features.upsert(summarise(of_touched(remembered.read())), ["encounter_id"], batch=batch)
 
     run_stream(readings.select(*READING), warehouse, "final_vitals", take_batch, every)
     return features
