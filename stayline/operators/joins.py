@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stayline.functions.times import day_number
 from stayline.operators.skew import hot_keys, with_parts
-from stayline.sources.scratch import materialise_counting
+from stayline.sources.scratch import materialise
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 # A key whose rows multiply in a join is split long before its own rows would fill a task.
 ROWS_PER_PAIRING_TASK = 200
@@ -22,12 +24,44 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in a row: a slot of eight bytes, and any contents."""
+    slot = F.lit(8).cast("long")
+    if isinstance(data_type, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        contents = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        contents = F.aggregate(value, slot, lambda n, one: n + _bytes_of(one, data_type.elementType))
+    else:
+        return slot
+    return F.coalesce(slot + contents, slot)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows, best materialised, are within both the row and the byte limit."""
+    sizes = (_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    row_count, size = rows.agg(F.count("*"), F.sum(sum(sizes))).first()
+    return row_count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Materialise and count the narrow side of a join, and broadcast it if it proves small.
+    """Materialise and measure the smaller side of a join, and broadcast it if it proves small.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
-    return broadcast_if_small(*materialise_counting(rows))
+    stored = materialise(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def lookup_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A broadcast join if ``few`` proves small, and otherwise a ``salted_join``."""
+    few = materialise(few)
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, how)
 
 
 def salted_join(

@@ -39,10 +39,14 @@ class Folder:
         matches = self._file_system.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The contents of a small file."""
         with closing(self._file_system.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +39,18 @@ def materialise_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     """``materialise``, and count the rows, or those of them that meet a condition."""
     stored = materialise(rows)
     return stored, (stored if where is None else stored.where(where)).count()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """``materialise`` for wide rows or a heavy job: as Parquet, freeing the job's shuffle files.
+
+    Spark would otherwise keep those on the executors' disks until it next collects garbage.
+    """
+    spark = rows.sparkSession
+    folder, cleans_up = new_scratch_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleans_up)
+    return spark.read.schema(rows.schema).parquet(folder)

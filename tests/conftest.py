@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from stayline import Warehouse, session_builder
+from stayline.operators import joins
 from stayline.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward_data import awkward_tables, write_tables
 
@@ -44,6 +45,13 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def no_broadcasts(monkeypatch, settings):
+    """Makes every join take the way that it takes on large tables."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -60,10 +68,18 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_sample_dir(samples):
+    return str(samples / "sf0.1")
