@@ -55,10 +55,14 @@ def period_of(time: Column | str, length: timedelta) -> Column:
     return whole_periods(wall_clock(_ORIGIN), time, length)
 
 
+def period_start(number: Column, length: timedelta) -> Column:
+    """The start of the period that has this number in ``period_of``."""
+    return wall_clock(_ORIGIN) + F.lit(MICROSECOND) * (number * (length // MICROSECOND))
+
+
 def floor_to(time: Column | str, length: timedelta) -> Column:
     """The start of the period that holds a time."""
-    micros = period_of(time, length) * (length // MICROSECOND)
-    return wall_clock(_ORIGIN) + F.lit(MICROSECOND) * micros
+    return period_start(period_of(time, length), length)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

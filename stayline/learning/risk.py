@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from stayline.functions.times import hours_between
 from stayline.learning.features import RIDGE_PENALTY, count_labels
 from stayline.learning.logistic import LogisticModel, fit_logistic
-from stayline.operators.joins import broadcast_if_small
+from stayline.operators.joins import broadcast_if_fits
 from stayline.plans.codes import category_of
-from stayline.sources.scratch import materialise, materialise_counting
+from stayline.sources.scratch import materialise
 from stayline.sources.versions import Versions
 
 # How large, in log odds, a trait's effect is expected to be before the data is seen.
@@ -68,11 +68,10 @@ class RiskModel:
 
     regression: LogisticModel
     effects: DataFrame
-    known_traits: int
 
     def score(self, stays: DataFrame) -> DataFrame:
         """Add ``probability``, which is never null."""
-        effects = _traits(stays).join(broadcast_if_small(self.effects, self.known_traits), "trait")
+        effects = _traits(stays).join(broadcast_if_fits(self.effects), "trait")
         probability = self.regression.probability(_inputs()).alias("probability")
         return _with_summed_effects(stays, effects).select(*stays.columns, probability)
 
@@ -83,7 +82,7 @@ class RiskModel:
         previous, folder = versions.latest(), versions.new_folder()
         self.regression.to_terms(spark).write.parquet(f"{path}/{folder}/terms")
         self.effects.write.parquet(f"{path}/{folder}/effects")
-        versions.publish(previous, folder=folder, known_traits=self.known_traits)
+        versions.publish(previous, folder=folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
@@ -91,7 +90,7 @@ class RiskModel:
         version = Versions(spark, path).current()
         folder = f"{path}/{version['folder']}"
         terms, effects = (spark.read.parquet(f"{folder}/{part}") for part in ("terms", "effects"))
-        return cls(LogisticModel.from_terms(terms), effects, version["known_traits"])
+        return cls(LogisticModel.from_terms(terms), effects)
 
 
 def train_risk_model(stays: DataFrame) -> RiskModel | None:
@@ -106,13 +105,13 @@ def train_risk_model(stays: DataFrame) -> RiskModel | None:
 
     traits = _traits(stays, "is_readmitted")
     own_surplus = F.col("is_readmitted").cast("int") - rate
-    totals, known = materialise_counting(
+    totals = materialise(
         traits.groupBy("trait").agg(F.sum(own_surplus).alias("surplus"), F.count("*").alias("n"))
     )
     # A training stay sees effects learned without it, or its traits would give its label away.
-    held_out = traits.join(broadcast_if_small(totals, known), "trait").select(
+    held_out = traits.join(broadcast_if_fits(totals), "trait").select(
         "encounter_id", effect(F.col("surplus") - own_surplus, F.col("n") - 1)
     )
     training = materialise(_with_summed_effects(stays.drop("codes"), held_out))
     effects = totals.select("trait", effect(F.col("surplus"), F.col("n")))
-    return RiskModel(fit_logistic(training, _inputs(), RIDGE_PENALTY), effects, known)
+    return RiskModel(fit_logistic(training, _inputs(), RIDGE_PENALTY), effects)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import ROWS_PER_PAIRING_TASK, broadcast_if_small, salted_join
+from stayline.operators.joins import ROWS_PER_PAIRING_TASK, as_lookup, broadcast_if_small, salted_join
 from stayline.operators.scans import after, as_of
 from stayline.operators.unions import union_all
 from stayline.plans.codes import category_of, code_sets, distinct_codes, lead_codes
@@ -22,7 +22,7 @@ def code_pairs(diagnoses: DataFrame) -> DataFrame:
     holds. Encounters with very many codes are salted.
     """
     coded = materialise(distinct_codes(diagnoses))
-    totals, codes = materialise_counting(coded.groupBy("diagnosis_code").count())
+    totals = as_lookup(coded.groupBy("diagnosis_code").count())
     encounters = coded.agg(F.count_distinct("encounter_id")).scalar()
     first, second = coded.toDF("encounter_id", "code_a"), coded.toDF("encounter_id", "code_b")
     return (
@@ -30,8 +30,8 @@ def code_pairs(diagnoses: DataFrame) -> DataFrame:
         .where("code_a < code_b")
         .groupBy("code_a", "code_b")
         .agg(F.count("*").alias("together"))
-        .join(broadcast_if_small(totals.toDF("code_a", "with_a"), codes), "code_a")
-        .join(broadcast_if_small(totals.toDF("code_b", "with_b"), codes), "code_b")
+        .join(totals.toDF("code_a", "with_a"), "code_a")
+        .join(totals.toDF("code_b", "with_b"), "code_b")
         .withColumn("lift", F.expr("together / with_a / with_b") * encounters)
         .select("code_a", "code_b", "together", "with_a", "with_b", "lift")
     )

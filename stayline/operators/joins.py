@@ -45,13 +45,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return row_count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for stored rows of unknown number or width."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialise and measure the smaller side of a join, and broadcast it if it proves small.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
-    stored = materialise(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return broadcast_if_fits(materialise(rows))
 
 
 def lookup_join(
