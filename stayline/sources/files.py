@@ -18,6 +18,7 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._new_path(self.path).getFileSystem(settings)
+        self._own_names: set[str] = set()
 
     def _child(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
@@ -34,6 +35,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of this name."""
+        return self._file_system.exists(self._child(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does."""
         matches = self._file_system.globStatus(self._child(pattern))
@@ -54,16 +59,31 @@ class Folder:
         with closing(self._file_system.create(self._child(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
         self.move(draft, name)
+        self._own_names.add(name)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing in the folder has, for a subfolder that ``discard`` may remove."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove a file or subfolder if this very object made it, and say whether it did."""
+        if name not in self._own_names:
+            return False
+        self._file_system.delete(self._child(name), True)
+        self._own_names.remove(name)
+        return True
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a new name, yield that name, and remove the subfolder again."""
-        name = f"temporary-{uuid.uuid4().hex}"
+        name = self.new_name("temporary")
         self._file_system.mkdirs(self._child(name))
         try:
             yield name
         finally:
-            self._file_system.delete(self._child(name), True)
+            self.discard(name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file within the folder, refusing to replace an existing one."""

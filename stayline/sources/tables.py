@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayline.functions.sql import parquet_relation
+from stayline.operators.joins import lookup_join
 from stayline.sources.files import Folder
 from stayline.sources.scratch import new_scratch_folder
 from stayline.sources.versions import Versions
 
 # After this many upserts, the next one folds them all into the table.
 MAX_PATCHES = 16
+# This many folders of one tier and partition are merged into one of the next tier, so appended rows
+# are rewritten once each time that their partition grows by this factor.
+MERGE_FACTOR = 16
+MAX_ROWS_PER_FILE = 5_000_000
+
+_FOLDER = re.compile(r"(data|tier\d+|rows\d+)-[0-9a-f]{32}")
 
 
 class Batch(NamedTuple):
@@ -24,6 +34,13 @@ class Batch(NamedTuple):
     number: int
 
 
+class Draft(NamedTuple):
+    """Rows that are written and can be read, but are not the table's until ``publish`` is called."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
+
 class Partitioning(NamedTuple):
     """Lays a table out in ``name=value`` folders; ``value`` is a SQL expression over its rows."""
 
@@ -41,10 +58,27 @@ def by_month(name: str, column: str) -> Partitioning:
     return Partitioning(name, f"trunc({column}, 'month')")
 
 
+def by_day(name: str, column: str) -> Partitioning:
+    """One folder per day of a time column."""
+    return Partitioning(name, f"date({column})")
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _kind_of(folder: str) -> str:
+    """How a folder came about: ``data`` if written, ``tier<n>`` if merged, ``rows<n>`` if compacted."""
+    return folder.partition("-")[0]
+
+
+def _by_partition(folders: Sequence[str]) -> list[list[str]]:
+    grouped = defaultdict(list)
+    for folder in folders:
+        grouped[_partition_of(folder)].append(folder)
+    return list(grouped.values())
+
+
 def _partitioning_of(version: dict[str, Any] | None) -> Partitioning | None:
     return Partitioning(*version["partitioning"]) if version and version["partitioning"] else None
 
@@ -66,6 +100,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._view = view
+        self._folder = Folder(spark, path)
         self._versions = Versions(spark, path)
         self.partitioning = partitioning or _partitioning_of(self._versions.latest())
 
@@ -73,13 +108,25 @@ class Table:
         """Whether the table has been created."""
         return self._versions.latest() is not None
 
+    def next_batch(self, writer: str) -> Batch:
+        """The batch after the last that the table has taken from a writer."""
+        taken = (self._versions.latest() or {}).get("batches", {})
+        return Batch(writer, taken.get(writer, -1) + 1)
+
     def has_taken(self, batch: Batch) -> bool:
         """Whether the batch, or a later one of its writer, is already in the table."""
         taken = (self._versions.latest() or {}).get("batches", {})
         return batch.writer in taken and taken[batch.writer] >= batch.number
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not affect the result.
+
+        ``narrow`` filters rows, and does so before any patches are joined to them.
+        """
         version = self._versions.current()
         schema = StructType.fromJson(version["schema"])
         folders = version["folders"]
@@ -87,7 +134,7 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         rows = self._scan(folders, schema)
         if not version["patches"]:
-            return rows
+            return narrow(rows)
 
         patch_schema = StructType([*schema]).add("_patch", "integer").add("_removed", "boolean")
         patches = self._scan(version["patches"], patch_schema)
@@ -97,7 +144,7 @@ class Table:
         same_key = " AND ".join(f"older.`{name}` = newer.`{name}`" for name in version["key"])
         superseded = F.expr(f"{same_key} AND older._patch < newer._patch")
         newer = patches.groupBy(*version["key"]).agg(F.max("_patch").alias("_patch"))
-        current = written.alias("older").join(newer.alias("newer"), superseded, "left_anti")
+        current = narrow(written).alias("older").join(newer.alias("newer"), superseded, "left_anti")
         return current.select(*schema.names)
 
     def create(self, schema: StructType) -> None:
@@ -113,6 +160,12 @@ class Table:
             previous = self._versions.latest()
             self._publish(previous, rows.schema, self._write(rows), batch=batch)
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """The first half of ``replace``, for rows that are to be checked before readers get them."""
+        previous, folders = self._versions.latest(), self._write(rows)
+        written = self._scan(folders, rows.schema)
+        return Draft(written, lambda: self._publish(previous, rows.schema, folders))
+
     def append(
         self, rows: DataFrame, batch: Batch | None = None, replacing: Collection[str] = ()
     ) -> None:
@@ -123,7 +176,8 @@ class Table:
         if previous["patches"]:
             raise ValueError(f"{self.path} is kept by key; upsert or replace its rows")
         kept = [name for name in previous["folders"] if _partition_of(name) not in replacing]
-        self._publish(previous, rows.schema, kept + self._write(rows), batch=batch)
+        folders = self._merge_tiers(kept + self._write(rows), rows.schema)
+        self._publish(previous, rows.schema, folders, batch=batch)
 
     def upsert(
         self,
@@ -145,7 +199,7 @@ class Table:
             self.replace(rows, batch)
             return
         if len(previous["patches"]) >= MAX_PATCHES or previous["key"] not in ([], list(key)):
-            self.compact()
+            self.replace(self.read())
             previous = self._versions.current()
         patch = rows.withColumn("_removed", F.lit(False))
         if removing is not None:
@@ -155,16 +209,53 @@ class Table:
         patches = previous["patches"] + self._write(patch)
         self._publish(previous, rows.schema, previous["folders"], patches, key, batch)
 
-    def compact(self) -> None:
-        """Rewrite the rows as one folder, folding in all patches and appended batches."""
-        self.replace(self.read())
+    def compact(self, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+        """Fold in all patches, and gather each partition into few files of at most so many rows.
 
-    def unused_folders(self) -> list[str]:
-        """The folders of older versions and unfinished writes, for a retention job to remove."""
-        version = self._versions.current()
-        used = {name.partition("/")[0] for name in version["folders"] + version["patches"]}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        A partition gets at most twice the fewest possible. One that is already compacted is left
+        alone. A table that was opened with another partitioning than it had takes that one on.
+        """
+        version, kind = self._versions.current(), f"rows{max_rows_per_file}"
+        schema, kept = StructType.fromJson(version["schema"]), []
+        if version["patches"] or _partitioning_of(version) != self.partitioning:
+            rows = self.read()
+        else:
+            partitions = _by_partition(version["folders"])
+            kept = [first for first, *others in partitions if not others and _kind_of(first) == kind]
+            if len(kept) == len(version["folders"]):
+                return
+            rows = self._scan([name for name in version["folders"] if name not in kept], schema)
+
+        name, value = self.partitioning or Partitioning("_whole", "true")
+        rows = rows.withColumn(name, F.expr(value))
+        files = rows.groupBy(name).agg(F.ceil(F.count("*") / max_rows_per_file).alias("_files"))
+        dealt = (
+            lookup_join(rows, files, [name], "left")
+            .repartition(name, F.pmod(F.xxhash64(*schema.names), "_files"))
+            .drop("_files", "_whole")
+        )
+        self._publish(version, schema, kept + self._save(dealt, kind, max_rows_per_file))
+
+    def retain(self, states: int = 1) -> list[str]:
+        """Free what none of the newest ``states`` versions needs. Like a write, it must run alone.
+
+        Only what this object wrote itself is removed. The paths of all else that is superseded or
+        was left by an unfinished write are returned, for the storage's own tools to remove.
+        """
+        if states < 1:
+            raise ValueError("At least the current state must be kept")
+        kept, left = self._versions.retain(states)
+        used = {name.partition("/")[0] for state in kept for name in state["folders"] + state["patches"]}
+        unused = [name for name in self._folder.names() if _FOLDER.fullmatch(name) and name not in used]
+        return left + [f"{self.path}/{name}" for name in unused if not self._folder.discard(name)]
+
+    def _merge_tiers(self, folders: list[str], schema: StructType, tier: int = 0) -> list[str]:
+        of_tier = [name for name in folders if _kind_of(name) == (f"tier{tier}" if tier else "data")]
+        due = [name for same in _by_partition(of_tier) if len(same) >= MERGE_FACTOR for name in same]
+        if not due:
+            return folders
+        merged = self._write(self._scan(due, schema), f"tier{tier + 1}")
+        return self._merge_tiers([name for name in folders if name not in due] + merged, schema, tier + 1)
 
     def _extendable_by(self, rows: DataFrame) -> dict[str, Any]:
         """The current version, created if missing, after checking that the rows fit it."""
@@ -183,16 +274,21 @@ class Table:
             return self.spark.sql(_select_nothing(schema))
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._versions.new_folder()
+    def _write(self, rows: DataFrame, kind: str = "data") -> list[str]:
+        if self.partitioning:
+            # Rebalancing gathers each partition into few files, yet splits one that is large.
+            name, value = self.partitioning
+            rows = rows.withColumn(name, F.expr(value)).hint("rebalance", name)
+        return self._save(rows, kind)
+
+    def _save(self, rows: DataFrame, kind: str, max_rows_per_file: int = 0) -> list[str]:
+        folder = self._folder.new_name(kind)
+        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
         if self.partitioning is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            writer.parquet(f"{self.path}/{folder}")
             return [folder]
-        # Rebalancing gathers each partition into few files, yet splits one that is large.
-        name, value = self.partitioning
-        laid_out = rows.withColumn(name, F.expr(value)).hint("rebalance", name)
-        laid_out.write.partitionBy(name).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{child}" for child in Folder(self.spark, self.path).names(folder)]
+        writer.partitionBy(self.partitioning.name).parquet(f"{self.path}/{folder}")
+        return [f"{folder}/{child}" for child in self._folder.names(folder)]
 
     def _publish(
         self,
@@ -225,11 +321,12 @@ class Table:
         schema = StructType.fromJson(version["schema"])
         columns = ", ".join(f"`{name}`" for name in schema.names)
         key = ", ".join(f"`{name}`" for name in version["key"])
-        root = Folder(self.spark, self.path).uri()
-        selects = [f"SELECT {columns} FROM parquet.`{root}/{name}`" for name in version["folders"]]
+        root = self._folder.uri()
+        relations = (parquet_relation(f"{root}/{name}") for name in version["folders"])
+        selects = [f"SELECT {columns} FROM {relation}" for relation in relations]
         query = " UNION ALL ".join(selects) or _select_nothing(schema)
         for folder in version["patches"]:
-            patch = f"parquet.`{root}/{folder}`"
+            patch = parquet_relation(f"{root}/{folder}")
             query = f"""
                 SELECT {columns} FROM ({query}) ANTI JOIN {patch} USING ({key})
                 UNION ALL SELECT {columns} FROM {patch} WHERE NOT _removed"""
@@ -251,12 +348,13 @@ class Warehouse:
         if namespace is not None:
             if not namespace.isidentifier():
                 raise ValueError(f"Not a valid namespace: {namespace!r}")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+            location = Folder(spark, self.folder("_catalog")).uri()
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION :path", {"path": location})
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_scratch_folder(spark))
+        return cls(spark, new_scratch_folder(spark), namespace)
 
     def folder(self, name: str) -> str:
         """Where a table, export, model or stream checkpoint of this name lives."""

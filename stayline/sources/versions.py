@@ -2,8 +2,8 @@
 
 Overwriting a folder destroys the old contents before the new ones exist. Instead, every write goes
 to a new folder, and only when it has finished does a small numbered JSON file name it as current.
-Readers follow the newest such file, so they see all of a write or none of it. Nothing is ever
-deleted, which lets a running reader finish on the version that it started with.
+Readers follow the newest such file, so they see all of a write or none of it. No write deletes
+anything, which lets a running reader finish on the version that it started with.
 """
 
 from __future__ import annotations
@@ -17,17 +17,43 @@ from pyspark.sql import SparkSession
 from stayline.sources.files import Folder
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Versions:
     """The published versions of one table, export or model. Meant for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._log = Folder(spark, f"{self.path}/_versions")
+        self._newest_seen: dict[str, Any] | None = None
+
+    def _read(self, name: str) -> dict[str, Any]:
+        return json.loads(self._log.read_text(name))
 
     def latest(self) -> dict[str, Any] | None:
-        """The newest version's description, with its ``number``; None before the first."""
-        name = self._log.last_name("[0-9]*.json")
-        return None if name is None else json.loads(self._log.read_text(name))
+        """The newest version's description, with its ``number``; None before the first.
+
+        The log is listed once. After that it is enough to look for the next number.
+        """
+        version = self._newest_seen
+        if version is None or not self._log.exists(_file_name(version["number"])):
+            name = self._log.last_name("[0-9]*.json")
+            version = None if name is None else self._read(name)
+        while version and self._log.exists(successor := _file_name(version["number"] + 1)):
+            version = self._read(successor)
+        self._newest_seen = version
+        return version
+
+    def retain(self, count: int) -> tuple[list[dict[str, Any]], list[str]]:
+        """Drop the older versions that this object published.
+
+        Returns the newest ``count`` versions, and the paths of the older ones that are still there.
+        """
+        names = self._log.names()
+        left = [f"{self._log.path}/{name}" for name in names[:-count] if not self._log.discard(name)]
+        return [self._read(name) for name in names[-count:]], left
 
     def current(self) -> dict[str, Any]:
         """Like ``latest``, for callers that cannot do without a version."""
@@ -44,4 +70,4 @@ class Versions:
     def publish(self, previous: dict[str, Any] | None, **description: Any) -> None:
         """Publish the successor of ``previous``; fails if another writer has already done so."""
         number = 1 if previous is None else previous["number"] + 1
-        self._log.write_text(f"{number:012d}.json", json.dumps({**description, "number": number}))
+        self._log.write_text(_file_name(number), json.dumps({**description, "number": number}))

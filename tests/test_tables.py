@@ -22,6 +22,10 @@ def rows(spark):
     return lambda *values: small_frame(spark, values, "key string, value bigint")
 
 
+def data_folders(table):
+    return sorted(Path(table.path).glob("[!._]*-*"))
+
+
 def test_a_failed_write_leaves_the_old_rows(warehouse, rows):
     table = warehouse.table("t")
     table.replace(rows(("a", 1)))
@@ -43,10 +47,48 @@ def test_compacting_keeps_rows_and_batches_and_frees_the_old_folders(warehouse,
     table = warehouse.table("t")
     for number in range(3):
         table.append(rows(("a", number)), Batch("x", number))
-    assert table.unused_folders() == []
+    assert table.retain() == [] and len(data_folders(table)) == 3
     table.compact()
-    assert len(table.unused_folders()) == table.read().count() == 3
-    assert table.has_taken(Batch("x", 2))
+    assert table.retain(states=2) == [] and len(data_folders(table)) == 4
+    assert table.retain() == [] and len(data_folders(table)) == 1
+    assert table.read().count() == 3 and table.has_taken(Batch("x", 2))
+
+
+def test_retention_only_lists_what_an_earlier_run_wrote(warehouse, rows):
+    warehouse.table("t").replace(rows(("a", 1)))
+    table = warehouse.table("t")
+    [earlier] = data_folders(table)
+    Path(table.path, "notes.txt").touch()
+    table.replace(rows(("a", 2)))
+    assert table.retain() == [f"{table.path}/_versions/000000000001.json", str(earlier)]
+    assert earlier.exists() and Path(table.path, "notes.txt").exists()
+
+
+def test_compacting_bounds_the_files_and_rewrites_only_what_has_grown(warehouse, rows):
+    warehouse.table("t").replace(rows(*((str(n), n % 10) for n in range(50)), ("b", 12), ("b", 12)))
+    table = warehouse.table("t", Partitioning("tens", "value div 10"))
+    before = tuples(table.read())
+    table.compact(max_rows_per_file=20)
+    files = table.read(["0"]).groupBy(F.input_file_name()).count().collect()
+    assert 3 <= len(files) <= 6 and max(count for _, count in files) <= 20
+    assert tuples(table.read()) == before
+
+    compacted, untouched = data_folders(table), table.read(["0"]).inputFiles()
+    table.compact(max_rows_per_file=20)
+    assert data_folders(table) == compacted
+    table.append(rows(("c", 13)))
+    table.compact(max_rows_per_file=20)
+    assert table.read(["0"]).inputFiles() == untouched and len(table.read(["1"]).inputFiles()) == 1
+
+
+def test_appends_are_merged_tier_by_tier(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    table, folders = warehouse.table("t", Partitioning("tens", "value div 10")), []
+    for value in range(5):
+        table.append(rows(("a", value)))
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 1, 2, 1, 2]
+    assert tuples(table.read()) == [("a", value) for value in range(5)]
 
 
 def test_create_keeps_existing_rows_and_reading_a_missing_table_fails(warehouse, rows):
