@@ -14,8 +14,8 @@ from stayline.plans.codes import code_sets
 from stayline.sources.frames import small_frame
 from stayline.sources.scratch import materialise, materialise_counting
 
-# Bounds the model's size, and has room for a whole clinical code system.
-MAX_VOCABULARY = 1 << 17
+# Codes are hashed into this many features, which bounds the model however dirty the codes are.
+FEATURES = 1 << 17
 CODES_PER_THEME = 10
 
 # Encounters have few codes. Under MLlib's sparser default, a code sticks to the first topic that
@@ -40,33 +40,43 @@ def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 25, seed:
 
     Topics are numbered from 1. ``topic_mix`` holds an encounter's share of each and sums to 1;
     ``main_topic_codes`` names its largest topic by that topic's three leading codes.
+
+    Every step of the fit covers all encounters, and every code has a feature. Where codes share
+    one, the commonest names it.
     """
     spark = diagnoses.sparkSession
+    feature = F.pmod(F.xxhash64("diagnosis_code"), F.lit(FEATURES)).cast("string")
+    hashed = code_sets(diagnoses.withColumn("diagnosis_code", feature))
     # Inference costs far more per row than its size suggests, so every core gets a share.
-    coded = code_sets(diagnoses).repartition(spark.sparkContext.defaultParallelism, "encounter_id")
+    coded = hashed.repartition(spark.sparkContext.defaultParallelism, "encounter_id")
     coded, encounters = materialise_counting(coded)
     if not encounters:
         return Topics(*(small_frame(spark, [], ddl) for ddl in (MIX_SCHEMA, THEME_SCHEMA)))
 
-    counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=MAX_VOCABULARY)
+    counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=FEATURES)
     vectorizer = counter.fit(coded)
     documents = materialise(vectorizer.transform(coded).drop("codes"))
-    # The steps' mini-batches add up to two passes over a large table, and more over a small one.
-    batch_share = min(1.0, max(2 / steps, 4000 / encounters))
     model = LDA(
         k=topics,
         seed=seed,
         maxIter=steps,
-        subsamplingRate=batch_share,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         topicConcentration=CODE_SMOOTHING,
         optimizeDocConcentration=False,
     ).fit(documents)
 
+    leading = sorted(model.describeTopics(CODES_PER_THEME).collect())
     vocabulary = vectorizer.vocabulary
+    commonest_code = dict(
+        diagnoses.where(feature.isin({vocabulary[i] for _, indices, _ in leading for i in indices}))
+        .groupBy(feature)
+        .agg(F.mode("diagnosis_code", deterministic=True))
+        .collect()
+    )
     themes = [
-        (topic + 1, place, vocabulary[index], weight)
-        for topic, indices, weights in sorted(model.describeTopics(CODES_PER_THEME).collect())
+        (topic + 1, place, commonest_code[vocabulary[index]], weight)
+        for topic, indices, weights in leading
         for place, (index, weight) in enumerate(zip(indices, weights), start=1)
     ]
     names = [

@@ -12,7 +12,6 @@ import pytest
 from stayline import build_mart, read_sources
 from stayline.functions.times import DAY, HOUR
 from stayline.learning import queries
-from stayline.learning.anomalies import score_final_windows
 from stayline.learning.logistic import LogisticModel
 from stayline.learning.odds import score_mart
 from stayline.learning.profiles import DIMENSIONS, find_profiles
@@ -204,7 +203,39 @@ def test_topics_separate_planted_themes(spark):
     assert np.mean(named_right) > 0.95
 
 
-def test_anomalies_inside_the_valid_ranges_are_found_and_named(spark):
+def test_the_topic_query_recovers_themes_and_a_rare_one_among_thousands(spark, tmp_path):
+    make = random.Random(8)
+    diagnoses = [
+        diagnosis(f"{theme}{n}", f"{theme}{code}")
+        for theme, encounters in {"A": 2500, "B": 2500, "C": 60}.items()
+        for n in range(encounters)
+        for code in make.sample(range(10), 5)
+    ]
+    mixes = queries.comorbidity_topics(spark, write_tables(tmp_path, diagnoses=diagnoses)).collect()
+    assert len(mixes) == 5060
+    assert all({code[0] for code in row.main_topic_codes} == {row.encounter_id[0]} for row in mixes)
+
+
+def test_the_outcomes_of_scored_stays_do_not_move_their_scores(spark, tmp_path):
+    def stays(prefix, start, comes_back):
+        for n in range(80):
+            yield encounter(f"{prefix}{n}", f"{prefix}{n}", start, start + n % 5 * DAY)
+            if comes_back(n):
+                yield encounter(f"back {prefix}{n}", f"{prefix}{n}", start + 9 * DAY)
+
+    def scores(name, comes_back):
+        recent = stays("recent", queries.SCORE_FROM + DAY, comes_back)
+        encounters = [*stays("past", NOON, lambda n: n % 5 > 2), *recent]
+        data_dir = write_tables(tmp_path / name, encounters=encounters)
+        scored = queries.return_probability_scores(spark, data_dir)
+        return dict(tuples(scored.where("encounter_id LIKE 'recent%'")))
+
+    without_returns = scores("none", lambda n: False)
+    assert len(without_returns) == 80 and len(set(without_returns.values())) > 1
+    assert scores("short", lambda n: n % 5 < 2) == pytest.approx(without_returns)
+
+
+def test_anomalies_inside_the_valid_ranges_are_found_and_named(spark, tmp_path):
     make = random.Random(7)
     endings = {
         "deterioration": lambda hour, rate, spo2: (rate + 20, spo2 - 5),
@@ -222,9 +253,9 @@ def test_anomalies_inside_the_valid_ranges_are_found_and_named(spark):
                 values = endings[name](hour, *values)
             vitals.append(reading(name, NOON + hour * HOUR, *values))
     stays = [encounter(name, name, NOON, NOON + 3 * DAY) for name in [*names, "unmonitored"]]
-    made = sources(spark, encounters=stays, vitals=vitals)
+    data_dir = write_tables(tmp_path, encounters=stays, vitals=vitals)
 
-    scores = score_final_windows(made.encounters, made.vitals).scores
+    scores = queries.vitals_anomaly_scores(spark, data_dir)
     findings = dict(tuples(scores.select("encounter_id", "finding")))
     assert set(findings) == set(names)
     assert [findings[name] for name in [*endings, "always fast"]] == [*endings, "usual"]
