@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_number_variance(column: str) -> Column:
-    """Aggregate: the sample variance of a whole-number column, null for fewer than two values.
+def whole_number_variance(column: str) -> str:
+    """SQL aggregate: the sample variance of a whole-number column, null for under two values.
 
     ``var_samp`` rounds differently from one partitioning to the next, so that a rebuilt table
     would differ in its last digits and equal values might not give exactly 0. Sums of whole
@@ -16,7 +16,7 @@ def whole_number_variance(column: str) -> Column:
     value = f"double(`{column}`)"
     n, total, squares = f"double(count({value}))", f"sum({value})", f"sum({value} * {value})"
     exact = f"try_divide({n} * {squares} - {total} * {total}, {n} * ({n} - 1))"
-    return F.expr(f"if({n} * {squares} < {2**53}, {exact}, var_samp({value}))")
+    return f"if({n} * {squares} < {2**53}, {exact}, var_samp({value}))"
 
 
 def whole_number_slope(y: str, x: str, where: str = "true") -> Column:
@@ -40,9 +40,9 @@ def whole_number_slope(y: str, x: str, where: str = "true") -> Column:
 def variance_from_sums(n: Column, total: Column, squares: Column) -> Column:
     """The sample variance of ``n`` values with the given sum and sum of squares.
 
-    Its relative error is about 1e-16 times the squared mean over the variance, which suits vitals.
+    Its relative error is about 1e-16 times the squared mean over the variance.
     """
-    n = n.cast("double")
+    n, total, squares = (value.cast("double") for value in (n, total, squares))
     return F.when(n > 1, F.greatest(n * squares - total * total, F.lit(0.0)) / (n * (n - 1)))
 
 

@@ -4,39 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.statistics import variance_from_sums
 from stayline.functions.times import hours_between, period_of
 from stayline.operators.joins import salted_join
-from stayline.operators.scans import Merge, after, before, scan, up_to
+from stayline.operators.scans import after, before, scan, up_to
 from stayline.operators.skew import hot_keys
-from stayline.plans.vitals import MEASURES
+from stayline.plans.totals import features_from_totals, mergeable_totals, totals_of_readings
+from stayline.plans.vitals import VITALS_STATISTICS
 from stayline.rules import DEFAULT_RULES, SPO2_RANGE
 
 
-def _mergeable_totals() -> dict[str, tuple[Merge, str]]:
-    """The totals that the vitals features derive from: how each merges, and its SQL aggregate."""
-    totals = {"readings": (F.sum, "count(*)")}
-    for measure, column in MEASURES.items():
-        totals |= {
-            f"n_{measure}": (F.sum, f"count({column})"),
-            f"sum_{measure}": (F.sum, f"sum(double({column}))"),
-            f"squares_{measure}": (F.sum, f"sum(double({column}) * {column})"),
-            f"min_{measure}": (F.min, f"min({column})"),
-            f"max_{measure}": (F.max, f"max({column})"),
-        }
-    return totals
-
-
-def _mean_and_variance(measure: str) -> list[Column]:
-    n, total, squares = (F.col(f"{part}_{measure}") for part in ("n", "sum", "squares"))
-    constant = (n > 1) & F.expr(f"min_{measure} = max_{measure}")
-    variance = F.when(constant, 0.0).otherwise(variance_from_sums(n, total, squares))
-    return [F.try_divide(total, n).alias(f"avg_{measure}"), variance.alias(f"var_{measure}")]
-
-
 def rolling_statistics(
     vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
 ) -> DataFrame:
@@ -46,12 +25,12 @@ def rolling_statistics(
     cut into blocks as long as the lookback, so that every window is the tail of one block plus the
     head of the next. Both are running totals within a block.
     """
-    totals = _mergeable_totals()
+    totals = mergeable_totals()
 
     # Each point appears again in the next block, at the moment when it expires from the window.
     points = (
         vitals.groupBy("encounter_id", "recorded_at")
-        .agg(*(F.expr(f"{total} AS {name}") for name, (_, total) in totals.items()))
+        .agg(*totals_of_readings())
         .withColumn("expiring", F.explode(F.lit([False, True])))
         .withColumn("at", F.col("recorded_at") + F.lit(lookback) * F.expr("int(expiring)"))
         .withColumn("block", period_of("at", lookback))
@@ -73,12 +52,12 @@ def rolling_statistics(
         whole[name] = F.expr(together[merge])
 
     hot = hot_keys(blocks, blocks.columns)
-    features = [feature for measure in MEASURES for feature in _mean_and_variance(measure)]
     return (
         scan(points, blocks.columns, ["at", "expiring"], hot=hot, **parts)
         .where("NOT expiring")
         .withColumns(whole)
-        .select("encounter_id", "recorded_at", "readings", *features, "min_spo2")
+        .withColumns(features_from_totals())
+        .select("encounter_id", "recorded_at", "readings", *VITALS_STATISTICS)
     )
 
 

@@ -14,16 +14,26 @@ from stayline.rules import DEFAULT_RULES
 # Each measure's name in derived columns, and its column in the vitals table.
 MEASURES = {"heart_rate": "heart_rate", "spo2": "sp_02"}
 
+# The vitals features and their SQL aggregates.
+VITALS_STATISTICS = {
+    "avg_heart_rate": "avg(heart_rate)",
+    "var_heart_rate": whole_number_variance("heart_rate"),
+    "avg_spo2": "avg(sp_02)",
+    "var_spo2": whole_number_variance("sp_02"),
+    "min_spo2": "min(sp_02)",
+}
+
 
 def vitals_statistics(suffix: str = "") -> list[Column]:
     """Aggregates: mean and sample variance of both measures, and the lowest oxygen saturation."""
-    return [
-        F.avg("heart_rate").alias(f"avg_heart_rate{suffix}"),
-        whole_number_variance("heart_rate").alias(f"var_heart_rate{suffix}"),
-        F.avg("sp_02").alias(f"avg_spo2{suffix}"),
-        whole_number_variance("sp_02").alias(f"var_spo2{suffix}"),
-        F.min("sp_02").alias(f"min_spo2{suffix}"),
-    ]
+    return [F.expr(sql).alias(name + suffix) for name, sql in VITALS_STATISTICS.items()]
+
+
+def reading_extents(vitals: DataFrame) -> DataFrame:
+    """The times of each encounter's ``first_reading`` and ``last_reading``."""
+    return vitals.groupBy("encounter_id").agg(
+        F.min("recorded_at").alias("first_reading"), F.max("recorded_at").alias("last_reading")
+    )
 
 
 def with_stay_end(stays: DataFrame, vitals: DataFrame) -> DataFrame:
