@@ -1,26 +1,34 @@
 """Finding, for each stay, another patient's stay with much the same diagnosis codes.
 
 Two stays are neighbours when at least half of the codes on either are on both. One neighbour per
-stay is enough, which is what keeps the search away from comparing all pairs. No stay is missed.
+stay is enough, which is what keeps the search away from comparing all pairs.
 
 * Narrow stays, nearly all of them, list every subset that could be their overlap with a
   neighbour. Stays that list the same subset are neighbours if they are small enough, so each one
-  only has to meet a few delegates of that subset.
-* If one of two neighbours is wide, they share two of their rarest codes. Such buckets also try
-  delegates first. Only the stays that are still alone are compared with the whole bucket.
+  only has to meet a few delegates of that subset. None of their neighbours is missed.
+* Pairs with a wide stay meet in MinHash bands, again only through delegates. The more stays there
+  are, the longer the bands, so that strangers stay rare in a bucket. There are enough bands for the
+  least similar neighbours to share none in only one case in a thousand.
+
+Every candidate is verified exactly.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import ROWS_PER_PAIRING_TASK, as_lookup, salted_join
+from stayline.operators.joins import salted_join
 from stayline.plans.codes import code_sets
 from stayline.sources.scratch import materialise
 
 MIN_CODES = 3
 MAX_NARROW_CODES = 8
+MISS_CHANCE = 0.001
+# Stays that are typically more alike than this have neighbours enough among any delegates.
+MAX_TYPICAL_SIMILARITY = 0.125
 
 
 def _subset_buckets(profiles: DataFrame) -> DataFrame:
@@ -28,7 +36,6 @@ def _subset_buckets(profiles: DataFrame) -> DataFrame:
     chosen = (f"if(bit_get(subset, {i}) = 1, hashes[{i}], 0)" for i in range(MAX_NARROW_CODES))
     return (
         profiles.where(F.col("size") <= MAX_NARROW_CODES)
-        .withColumn("hashes", F.expr("transform(codes, code -> xxhash64(code))"))
         .withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
         .where("2 * bit_count(subset) >= size")
         .selectExpr(
@@ -41,26 +48,39 @@ def _subset_buckets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _rare_pair_buckets(profiles: DataFrame) -> DataFrame:
-    """Stays that are wide or could neighbour a wide one, once per pair of their rarest codes."""
-    least_overlap = MAX_NARROW_CODES // 2 + 1
-    stay = ["encounter_id", "patient_key", "size"]
-    # A placeholder with over twice the codes of any other stay has no neighbour, but many pairs.
-    two_widest = profiles.select("size").orderBy(F.desc("size")).take(2)
-    size_limit = 2 * min((size for (size,) in two_widest), default=0)
-    taking_part = profiles.where(F.col("size").between(least_overlap, size_limit))
-    coded = taking_part.withColumn("code", F.explode("codes"))
-    frequencies = as_lookup(coded.groupBy("code").count())
-    # The two rarest shared codes come before all the other shared ones.
-    prefix = f"int(size - greatest({least_overlap}, ceil(size / 2)) + 2)"
-    return (
-        coded.join(frequencies, "code")
-        .groupBy(*stay)
-        .agg(F.expr("sort_array(collect_list((count, xxhash64(code) AS code))).code AS codes"))
-        .withColumn("rarest", F.expr(f"slice(codes, 1, {prefix})"))
-        .selectExpr(*stay, "rarest", "posexplode(rarest) AS (position, first)")
-        .withColumn("second", F.expr("explode(slice(rarest, position + 2, size))"))
-        .selectExpr(*stay, "xxhash64(first, second) AS bucket", "2 * size AS largest_neighbour")
+def _band_length(profiles: DataFrame) -> int:
+    """How many MinHashes leave a stay about one stranger in its bucket.
+
+    Two stays agree in a MinHash as often as they are similar, which counting shows without pairs.
+    """
+    trials = 16
+    first = "array_min(transform(hashes, code -> xxhash64(code, trial))) AS first"
+    entries, agreeing = (
+        profiles.withColumn("trial", F.expr(f"explode(sequence(1, {trials}))"))
+        .groupBy("trial", F.expr(first))
+        .count()
+        .agg(F.sum("count"), F.expr("sum(double(count) * (count - 1))"))
+        .first()
+    )
+    if not agreeing:
+        return 1
+    stays = entries / trials
+    typical = min(MAX_TYPICAL_SIMILARITY, agreeing / (entries * (stays - 1)))
+    return math.ceil(math.log(stays) / -math.log(typical))
+
+
+def _band_buckets(profiles: DataFrame) -> DataFrame:
+    """Stays that are wide or could neighbour a wide one, once per band of MinHashes."""
+    taking_part = profiles.where(2 * F.col("size") > MAX_NARROW_CODES)
+    length = _band_length(taking_part)
+    bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - 0.5**length))
+    minima = (f"array_min(transform(hashes, h -> xxhash64(h, band, {i})))" for i in range(length))
+    return taking_part.withColumn("band", F.expr(f"explode(sequence(1, {bands}))")).selectExpr(
+        "encounter_id",
+        "patient_key",
+        "size",
+        f"xxhash64({', '.join(minima)}) AS bucket",
+        "2 * size AS largest_neighbour",
     )
 
 
@@ -73,22 +93,8 @@ def _meet_delegates(buckets: DataFrame) -> DataFrame:
     return (
         salted_join(buckets, delegates, ["bucket"])
         .withColumn("other", F.expr("if(low.patient_key = patient_key, high, low)"))
-        .where("other.patient_key <> patient_key AND other_size <= largest_neighbour")
-        .selectExpr("encounter_id", "other.encounter_id AS neighbour")
-    )
-
-
-def _meet_everyone(seekers: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Pair the seekers with all stays in their buckets that could match, where one is wide."""
-    wide = f"size > {MAX_NARROW_CODES}"
-    widths_sought = F.expr(f"if({wide}, array(true, false), array(true))")
-    seekers = seekers.withColumn("wide", F.explode(widths_sought))
-    others = buckets.selectExpr(
-        "bucket", f"{wide} AS wide", "struct(encounter_id, patient_key, size) AS other"
-    )
-    return (
-        salted_join(seekers, others, ["bucket", "wide"], max_rows=ROWS_PER_PAIRING_TASK)
-        .where("other.patient_key <> patient_key AND other.size BETWEEN size / 2 AND 2 * size")
+        .where("other.patient_key <> patient_key")
+        .where("other_size BETWEEN size / 2 AND largest_neighbour")
         .selectExpr("encounter_id", "other.encounter_id AS neighbour")
     )
 
@@ -114,9 +120,7 @@ def find_neighbours(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
         stays.join(code_sets(diagnoses), "encounter_id")
         .selectExpr("encounter_id", "patient_key", "codes", "size(codes) AS size")
         .where(F.col("size") >= MIN_CODES)
+        .withColumn("hashes", F.expr("transform(codes, code -> xxhash64(code))"))
     )
-    rare_pairs = materialise(_rare_pair_buckets(profiles))
-    buckets = _subset_buckets(profiles).unionByName(rare_pairs)
-    matched = materialise(_best_neighbours(_meet_delegates(buckets), profiles))
-    alone = rare_pairs.join(matched, "encounter_id", "left_anti")
-    return matched.unionByName(_best_neighbours(_meet_everyone(alone, rare_pairs), profiles))
+    buckets = _subset_buckets(profiles).unionByName(materialise(_band_buckets(profiles)))
+    return _best_neighbours(_meet_delegates(buckets), profiles)

@@ -3,6 +3,11 @@
 Each patient's stays are numbered in admission order, so the admissions in a stay's follow-up are a
 range of numbers. Sets of admissions are kept as bitmaps, one row per 64-bit ``word``. No stay is
 ever compared with an admission that lies more than a word away from one of its returns.
+
+Bitmaps would still take quadratic time to count the returns of a placeholder's undischarged stays.
+But admissions that share *any* code follow, by inclusion and exclusion, from those that have *all*
+of each subset of the codes, and those are differences of running counts. That serves wherever both
+sides have few codes, and so few subsets.
 """
 
 from __future__ import annotations
@@ -14,35 +19,49 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import midnights_between
 from stayline.operators.joins import ROWS_PER_PAIRING_TASK, salted_join
+from stayline.operators.pruning import sieve
 from stayline.operators.scans import before, scan
+from stayline.operators.unions import union_all
 from stayline.plans.codes import with_code_set
 from stayline.plans.cohort import anchor
 from stayline.plans.returns import hot_patients
 from stayline.rules import DEFAULT_RULES
 from stayline.sources.scratch import materialise
 
+# A stay with more codes than this is wide: it has too many subsets to list.
+MAX_NARROW_CODES = 8
+# A follow-up with more admissions than this is cheaper to count by subsets than by bitmaps.
+MAX_BITMAP_ADMISSIONS = 256
+ADMISSIONS_PER_SLICE = 4096
+
+NUMBERS = ("own", "first", "beyond")
+
+
+def _number_stays(stays: DataFrame, horizon: timedelta, counted: str = "true") -> DataFrame:
+    """Add the stay's ``own`` number, and its follow-up as ``first`` until ``beyond``.
 
-def _number_stays(stays: DataFrame, diagnoses: DataFrame, horizon: timedelta) -> DataFrame:
-    """Add ``codes``, the stay's ``own`` number, and its follow-up as ``first`` until ``beyond``."""
+    Only the admissions that meet the condition ``counted`` take up a number.
+    """
     timeline = stays.withColumns({"anchor": anchor(), "deadline": anchor() + horizon}).selectExpr(
         "patient_key",
         "encounter_id",
+        f"{counted} AS counted",
         "stack(3, admission_date, 0, anchor, 1, deadline, 2) AS (at, kind)",
     )
-    counted = scan(
+    scanned = scan(
         timeline,
         ["patient_key"],
         ["at", "kind", "encounter_id"],
         hot=hot_patients(stays),
-        admitted=before(F.sum, F.expr("int(kind = 0)")),
+        admitted=before(F.sum, F.expr("int(kind = 0 AND counted)")),
     )
-    numbers = counted.groupBy("encounter_id").agg(
+    numbers = scanned.groupBy("encounter_id").agg(
         *(
             F.expr(f"coalesce(max(admitted) FILTER (WHERE kind = {kind}), 0) AS {name}")
-            for kind, name in enumerate(["own", "first", "beyond"])
+            for kind, name in enumerate(NUMBERS)
         )
     )
-    return materialise(with_code_set(stays.join(numbers, "encounter_id"), diagnoses))
+    return stays.join(numbers, "encounter_id")
 
 
 def _admissions_in_follow_up(numbered: DataFrame) -> DataFrame:
@@ -55,14 +74,14 @@ def _admissions_in_follow_up(numbered: DataFrame) -> DataFrame:
     return followed_up.withColumn("bits", F.expr(bits))
 
 
-def _returns_of_open_stays(numbered: DataFrame) -> DataFrame:
-    """The bitmap of each undischarged stay's returns: its follow-up, cut down to its codes."""
-    by_code = numbered.withColumn("code", F.explode("codes")).drop("codes")
+def _returns_of_open_stays(seekers: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The bitmap of each seeker's returns: its follow-up, cut down to admissions with its codes."""
+    by_code = admissions.withColumn("code", F.explode("codes"))
     with_code = by_code.groupBy("patient_key", "code", F.expr("own div 64 AS word")).agg(
         F.expr("bit_or(shiftleft(1L, int(own % 64))) AS with_code")
     )
     return (
-        _admissions_in_follow_up(by_code.where("discharge_date IS NULL"))
+        _admissions_in_follow_up(seekers.withColumn("code", F.explode("codes")).drop("codes"))
         .join(with_code, ["patient_key", "code", "word"])
         .where("bits & with_code <> 0")
         .groupBy("encounter_id", "word")
@@ -70,20 +89,56 @@ def _returns_of_open_stays(numbered: DataFrame) -> DataFrame:
     )
 
 
+def _terms_by_bitmaps(seekers: DataFrame, admissions: DataFrame) -> DataFrame:
+    bitmaps = _returns_of_open_stays(seekers, admissions)
+    return bitmaps.selectExpr("encounter_id", "bigint(bit_count(bits)) AS term")
+
+
+def _terms_by_subsets(seekers: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Signed running counts that add up to each seeker's returns among the admissions."""
+
+    def by_subset(stays: DataFrame, *columns: str) -> DataFrame:
+        choices = F.expr("explode(sequence(1, shiftleft(1, size(codes)) - 1))")
+        subset = "filter(codes, (code, place) -> bit_get(choice, place) = 1) AS subset"
+        chosen = stays.where("size(codes) > 0").withColumn("choice", choices)
+        return chosen.selectExpr("patient_key", subset, *columns)
+
+    probes = by_subset(seekers, "encounter_id", "stack(2, first, -1, beyond, 1) AS (number, sign)")
+    events = by_subset(admissions, "own AS number", "1 AS admission")
+    scanned = scan(
+        probes.unionByName(events, allowMissingColumns=True),
+        ["patient_key", "subset"],
+        ["number", "admission"],
+        slice_by=F.expr(f"number div {ADMISSIONS_PER_SLICE}"),
+        earlier=before(F.sum, F.col("admission")),
+    )
+    term = "sign * if(size(subset) % 2 = 1, earlier, -earlier) AS term"
+    return scanned.selectExpr("encounter_id", term).where("term IS NOT NULL")
+
+
 def count_returns(
     stays: DataFrame, diagnoses: DataFrame, horizon: timedelta = DEFAULT_RULES.horizon
 ) -> DataFrame:
     """``return_count`` for each stay that has a return, without listing the returns."""
-    numbered = _number_stays(stays, diagnoses, horizon)
-    of_discharged = numbered.where("discharge_date IS NOT NULL").selectExpr(
-        "encounter_id", "beyond - first - int(first <= own AND own < beyond) AS return_count"
-    )
-    of_open = (
-        _returns_of_open_stays(numbered)
-        .groupBy("encounter_id")
-        .agg(F.sum(F.bit_count("bits")).alias("return_count"))
-    )
-    return of_discharged.unionByName(of_open).where("return_count > 0")
+    numbered = materialise(with_code_set(_number_stays(stays, horizon), diagnoses))
+    wide = f"size(codes) > {MAX_NARROW_CODES}"
+    by_subsets = F.expr(f"beyond - first > {MAX_BITMAP_ADMISSIONS} AND NOT {wide}")
+    undischarged = numbered.where("discharge_date IS NULL")
+    terms = [
+        numbered.where("discharge_date IS NOT NULL").selectExpr(
+            "encounter_id", "beyond - first - int(first <= own AND own < beyond) AS term"
+        ),
+        _terms_by_bitmaps(undischarged.where(~by_subsets), numbered),
+    ]
+    crowded = undischarged.where(by_subsets)
+    if not crowded.isEmpty():
+        theirs = sieve(crowded, "patient_key")(numbered)
+        among_wide = materialise(_number_stays(theirs.drop(*NUMBERS), horizon, counted=wide))
+        renumbered = among_wide.join(crowded, "encounter_id", "left_semi")
+        terms.append(_terms_by_subsets(crowded, theirs.where(f"NOT {wide}")))
+        terms.append(_terms_by_bitmaps(renumbered, among_wide.where(wide)))
+    counts = union_all(terms).groupBy("encounter_id").agg(F.sum("term").alias("return_count"))
+    return counts.where("return_count > 0")
 
 
 def return_pairs(
@@ -94,9 +149,10 @@ def return_pairs(
     The result itself grows with the square of a patient's stays per horizon, which is why nothing
     else in this library is built on it.
     """
-    numbered = _number_stays(stays, diagnoses, horizon)
+    numbered = materialise(with_code_set(_number_stays(stays, horizon), diagnoses))
+    of_open = _returns_of_open_stays(numbered.where("discharge_date IS NULL"), numbered)
     bitmaps = _admissions_in_follow_up(numbered.where("discharge_date IS NOT NULL")).unionByName(
-        numbered.join(_returns_of_open_stays(numbered), "encounter_id")
+        numbered.join(of_open, "encounter_id")
     )
     admissions = numbered.selectExpr(
         "patient_key", "own div 64 AS word", "struct(encounter_id, admission_date, codes, own) back"
