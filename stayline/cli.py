@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from stayline.catalog import all_queries
 from stayline.functions.times import DAY, HOUR
 from stayline.ingest.loader import load_sources, loaded_sources
+from stayline.ingest.records import DEFAULT_FORMAT, CsvFormat
 from stayline.plans.mart import MART_TABLE
+from stayline.plans.views import deploy_views
 from stayline.publishing.delivery import process_delivery
-from stayline.publishing.refresh import publish_mart
-from stayline.quality.checks import scan_table
-from stayline.quality.mart_checks import quality_checks
+from stayline.publishing.refresh import refresh_mart
+from stayline.quality.checks import audit_table, scan_table
+from stayline.quality.mart_checks import FAILING_ROWS, audit_checks, quality_checks
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.session import session_builder
 from stayline.sources.inputs import Sources, read_sources
-from stayline.sources.tables import Warehouse
+from stayline.sources.tables import MAX_ROWS_PER_FILE, Warehouse, by_month
 
 SHOWN_ROWS = 50
 
@@ -32,6 +34,10 @@ def _rules(options: argparse.Namespace) -> Rules:
     return Rules(tuple(options.exclude), horizon, lookback)
 
 
+def _format(options: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(options.delimiter, options.quote, options.header_lines, tuple(options.nulls))
+
+
 def _sources(options: argparse.Namespace, warehouse: Warehouse) -> Sources:
     if options.data is None:
         return loaded_sources(warehouse)
@@ -45,38 +51,67 @@ def _show_loads(report: DataFrame) -> bool:
     return newest.where("NOT accepted").isEmpty()
 
 
-def load(spark: SparkSession, options: argparse.Namespace) -> bool:
+def deploy(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Create the source tables if they are missing, and the model's views in the namespace."""
+    deploy_views(warehouse, _rules(options), options.data)
+    return True
+
+
+def load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load a landing folder of CSV files into the typed source tables."""
-    warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    return _show_loads(load_sources(options.landing, warehouse))
+    return _show_loads(load_sources(options.landing, warehouse, csv_format=_format(options)))
 
 
-def refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
+def refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Rebuild and publish the mart. Safe to schedule, and to repeat after a failure."""
-    warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    mart = warehouse.table(MART_TABLE)
-    publish_mart(_sources(options, warehouse), mart, options.at, _rules(options))
-    return True
+    refresh_mart(_sources(options, warehouse), warehouse, options.at, _rules(options))
+    return warehouse.namespace is None or deploy(warehouse, options)
 
 
-def check(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Scan the published mart for freshness, missing keys, implausible values and lost stays."""
-    warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    checks = quality_checks(_sources(options, warehouse).encounters)
-    result = scan_table(warehouse.table(MART_TABLE), checks, options.at)
+def audit(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Test a stored mart's keys, grain and valid ranges, and store the rows that fail."""
+    checks = audit_checks(_sources(options, warehouse).encounters)
+    failures = warehouse.table(FAILING_ROWS)
+    result = audit_table(warehouse.table(options.mart), checks, failures)
     result.report.show(truncate=False)
+    if not result.passed:
+        print(f"The failing rows are stored in {failures.path}")
+        failures.read().show(SHOWN_ROWS)
     return result.passed
 
 
-def deliver(spark: SparkSession, options: argparse.Namespace) -> bool:
+def check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Scan a stored mart for freshness, missing keys and implausible values, and audit it."""
+    checks = quality_checks(_sources(options, warehouse).encounters)
+    result = scan_table(warehouse.table(options.mart), checks, options.at)
+    result.report.show(truncate=False)
+    return audit(warehouse, options) and result.passed
+
+
+def deliver(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load, refresh and check in one job."""
-    warehouse = Warehouse(spark, options.warehouse, options.namespace)
-    delivery = process_delivery(options.landing, warehouse, options.at, _rules(options))
+    delivery = process_delivery(
+        options.landing, warehouse, options.at, _rules(options), _format(options)
+    )
     loaded = _show_loads(delivery.load_report)
     delivery.check_report.show(truncate=False)
     return loaded and delivery.checks_passed
 
 
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Gather a stored table into few files, without changing a row."""
+    partitioning = options.by_month and by_month(f"{options.by_month}_month", options.by_month)
+    warehouse.table(options.table, partitioning).compact(options.max_rows)
+    return True
+
+
+def superseded(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Print the paths in a stored table that its newest states do not need, for removal."""
+    for path in warehouse.table(options.table).retain(options.keep):
+        print(path)
+    return True
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query, and show its result or write it as Parquet."""
     query = all_queries()[options.query]
@@ -94,25 +129,39 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayline", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)
     subparsers.add_parser("list", help="List the ready-made queries.")
+    warehouse_jobs = (deploy, load, refresh, audit, check, deliver, compact, superseded)
     commands = {}
-    for job in (load, refresh, check, deliver, run):
+    for job in (*warehouse_jobs, run):
         commands[job] = subparsers.add_parser(job.__name__, help=job.__doc__)
         commands[job].set_defaults(job=job)
 
+    for job in warehouse_jobs:
+        add = commands[job].add_argument
+        add("--warehouse", required=True, help="folder of stored tables")
+        add("--namespace", required=job is deploy, help="catalog database for views")
     for job in (load, deliver):
-        commands[job].add_argument("--landing", required=True, help="CSV files and their manifest")
-    for job in (load, refresh, check, deliver):
-        commands[job].add_argument("--warehouse", required=True, help="folder of stored tables")
-        commands[job].add_argument("--namespace", help="catalog database for views of the tables")
-    for job in (refresh, check):
+        add = commands[job].add_argument
+        add("--landing", required=True, help="CSV files and their manifest")
+        add("--delimiter", default=DEFAULT_FORMAT.delimiter)
+        add("--quote", default=DEFAULT_FORMAT.quote)
+        add("--header-lines", type=int, default=DEFAULT_FORMAT.header_lines)
+        add("--nulls", nargs="*", default=DEFAULT_FORMAT.null_tokens, help="texts that mean null")
+    for job in (deploy, refresh, audit, check):
         commands[job].add_argument("--data", help="input tables; default: the loaded sources")
+    for job in (audit, check):
+        commands[job].add_argument("--mart", default=MART_TABLE, help="a table of the warehouse")
     for job in (refresh, check, deliver):
         commands[job].add_argument("--at", type=datetime.fromisoformat, help="UTC; default: now")
-    for job in (refresh, deliver):
+    for job in (deploy, refresh, deliver):
         add = commands[job].add_argument
         add("--exclude", nargs="*", default=DEFAULT_RULES.excluded_types, help="admission types")
         add("--horizon-days", type=float, default=DEFAULT_RULES.horizon / DAY)
         add("--lookback-hours", type=float, default=DEFAULT_RULES.lookback / HOUR)
+    for job in (compact, superseded):
+        commands[job].add_argument("table", help="a table of the warehouse")
+    commands[compact].add_argument("--by-month", metavar="COLUMN", help="partition by its months")
+    commands[compact].add_argument("--max-rows", type=int, default=MAX_ROWS_PER_FILE)
+    commands[superseded].add_argument("--keep", type=int, default=2, help="states to keep")
 
     add = commands[run].add_argument
     add("query", choices=all_queries(), metavar="QUERY", help="a name from the list command")
@@ -132,4 +181,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stayline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    return 0 if options.job(spark, options) else 1
+    target = spark if options.job is run else Warehouse(spark, options.warehouse, options.namespace)
+    return 0 if options.job(target, options) else 1

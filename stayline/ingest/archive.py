@@ -33,12 +33,17 @@ def _write_files(lines: DataFrame, landing: Folder, codec: str) -> None:
     )
     with landing.temporary_subfolder() as written:
         writer.text(f"{landing.path}/{written}/files", compression=codec)
-        for child in landing.names(f"{written}/files"):
+
+        def move_up(child: str) -> None:
             (part,) = landing.names(f"{written}/files/{child}")
             landing.move(f"{written}/files/{child}/{part}", child.partition("=")[2])
 
+        run_concurrently(lines.sparkSession, move_up, landing.names(f"{written}/files"))
+
 
-def restore_landing(lines: DataFrame, lines_per_file: int | None = LINES_PER_FILE) -> str:
+def restore_landing(
+    lines: DataFrame, lines_per_file: int | None = LINES_PER_FILE, header_lines: int = 1
+) -> str:
     """Lay archived lines out as files with a manifest, and return this new landing folder.
 
     A name ending in .gz gives a gzip file. So that no task has to write a huge file, longer ones
@@ -48,11 +53,19 @@ def restore_landing(lines: DataFrame, lines_per_file: int | None = LINES_PER_FIL
     landing = Folder(spark, new_scratch_folder(spark))
     volume = F.expr(f"(line_no - 1) div {lines_per_file}") if lines_per_file else F.lit(0)
     lines = lines.withColumn("volume", volume)
-    header = F.expr("coalesce(max(line_text) FILTER (WHERE line_no = 1), 'header') AS line_text")
-    headers = materialise(lines.groupBy(*VOLUME).agg(header, F.lit(1).alias("line_no")))
+    volumes = materialise(
+        lines.groupBy(*VOLUME).agg(
+            F.expr(f"collect_list((line_no, line_text)) FILTER (WHERE line_no <= {header_lines}) own")
+        )
+    )
+    headers = (
+        volumes.withColumn("line_no", F.explode(F.lit([*range(1, header_lines + 1)])))
+        .withColumn("line_text", F.expr("coalesce(map_from_entries(own)[line_no], 'header')"))
+        .drop("own")
+    )
 
-    contents = lines.where("line_no > 1").unionByName(headers)
+    contents = lines.where(F.col("line_no") > header_lines).unionByName(headers)
     run_concurrently(spark, lambda codec: _write_files(contents, landing, codec), ["none", "gzip"])
-    entries = headers.where("load_no IS NOT NULL").selectExpr(*VOLUME, STORED_AS).drop("volume")
+    entries = volumes.where("load_no IS NOT NULL").selectExpr(*VOLUME, STORED_AS)
     entries.write.json(f"{landing.path}/{MANIFEST}")
     return landing.path

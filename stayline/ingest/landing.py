@@ -4,26 +4,44 @@
 
     {"file_name": "vitals_03.csv.gz", "source_table": "vitals", "load_no": 3}
 
-An entry may add ``stored_as`` when the file lies under another name. A file that no entry with a
-load number names is a stray and is never loaded. Add the entries of one load together: once it is
-accepted, it is not looked at again.
+An entry may add ``stored_as`` when the file lies under another name. A large file may be delivered
+in volumes, each with a header and an entry that gives its ``volume`` number and its ``stored_as``.
+A file that no entry with a load number names is a stray and is never loaded. Add the entries of one
+load together: once it is accepted, it is not looked at again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayline.ingest.records import DEFAULT_FORMAT, CsvFormat, parse_lines
 from stayline.operators.joins import broadcast_if_small
+from stayline.operators.unions import union_all
 from stayline.sources.files import Folder
-from stayline.sources.schemas import CSV_LINES, SOURCES
-from stayline.sources.scratch import materialise_counting, shared_folder
+from stayline.sources.schemas import SOURCES
+from stayline.sources.scratch import materialise, materialise_counting, shared_folder
 
 MANIFEST = "manifest"
-MANIFEST_SCHEMA = "file_name string, source_table string, load_no bigint, stored_as string"
+MANIFEST_SCHEMA = """
+    file_name string, source_table string, load_no bigint, stored_as string, volume bigint"""
+
+FILE = ["file_name", "source_table", "load_no"]
+SPLIT = ["source_table", "stored_as", "split_start"]
+
+# SQL: the name of the file that a row of a file source comes from.
+STORED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_as"
+
+
+class Delivered(NamedTuple):
+    """The rows of some files, and one row about each file."""
+
+    rows: DataFrame
+    files: DataFrame
 
 
 def read_manifest(spark: SparkSession, landing: str) -> DataFrame:
@@ -36,52 +54,98 @@ def read_manifest(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """The rows of a text source as ``line_text``, with the file and the split they come from."""
-    return text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_as",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+def _literal_path(landing: str, name: str) -> str:
+    if "/" in name or name.startswith((".", "_")):
+        raise ValueError(f"The manifest may name only visible files of its own folder: {name!r}")
+    return f"{landing}/" + "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in name)
+
+
+def _split_offsets(staged: DataFrame, manifest: DataFrame, header_lines: int) -> DataFrame:
+    """Per split, what turns a row's id into its line number in its volume and in its file.
+
+    An entry whose file has no line gets one row without any.
+    """
+    volume, order = ["volume", "stored_as"], ["volume", "stored_as", "split_start"]
+    in_volume = F.sum("lines").over(Window.partitionBy(*FILE, *volume).orderBy("split_start"))
+    in_file = F.sum("lines").over(Window.partitionBy(*FILE).orderBy(*order))
+    earlier_volumes = F.dense_rank().over(Window.partitionBy(*FILE).orderBy(*volume)) - 1
+    return (
+        staged.groupBy(*SPLIT)
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .join(manifest, ["source_table", "stored_as"], "right")
+        .withColumn("file_offset", in_file - earlier_volumes * header_lines - F.col("last_id"))
+        .withColumn("volume_offset", F.when(earlier_volumes > 0, in_volume - F.col("last_id")))
     )
 
 
 @contextmanager
-def numbered_lines(text: DataFrame, manifest: DataFrame) -> Iterator[DataFrame]:
-    """Give the unshuffled rows of ``with_origin`` their line number and their manifest entry.
-
-    Rows get consecutive ids within a split, so one offset per split turns ids into line numbers
-    and the lines themselves are never sorted. They are staged in the shared folder while the
-    context lasts, which fixes the ids and lets many tasks parse a gzip file that one had to unpack.
+def open_lines(
+    landing: str,
+    manifest: DataFrame,
+    header_lines: int = DEFAULT_FORMAT.header_lines,
+    prepare: Callable[[DataFrame, str], DataFrame] = lambda lines, table: lines,
+) -> Iterator[Delivered]:
+    """The numbered lines of the files that some entries name, and of no others.
+
+    ``files`` has their ``record_count`` and ``empty_volumes``. ``prepare`` may add columns to each
+    table's lines. The result is staged in the shared folder while the context lasts, so each file
+    is read once. Rows get consecutive ids within a split, and so are numbered without any sort.
     """
-    spark = text.sparkSession
+    spark, parts = manifest.sparkSession, []
+    for table, names in manifest.groupBy("source_table").agg(F.collect_set("stored_as")).collect():
+        text = spark.read.text([_literal_path(landing, name) for name in names]).selectExpr(
+            f"'{table}' AS source_table",
+            STORED_NAME,
+            "_metadata.file_block_start AS split_start",
+            "value AS line_text",
+        )
+        parts.append(prepare(text, table))
+    rows = union_all(parts)
+    contents = [name for name in rows.columns if name not in SPLIT]
+
     shared = Folder(spark, shared_folder(spark))
-    with shared.temporary_subfolder() as staged:
-        text = text.withColumn("row_id", F.monotonically_increasing_id())
-        text.write.parquet(f"{shared.path}/{staged}/lines")
-        text = spark.read.schema(text.schema).parquet(f"{shared.path}/{staged}/lines")
-
-        through_split = F.sum("lines").over(Window.partitionBy("stored_as").orderBy("split_start"))
-        splits, count = materialise_counting(
-            text.groupBy("stored_as", "split_start")
-            .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-            .withColumn("offset", through_split - F.col("last_id"))
-            .join(manifest, "stored_as")
+    with shared.temporary_subfolder() as folder:
+        rows = rows.withColumn("row_id", F.monotonically_increasing_id())
+        rows.write.parquet(f"{shared.path}/{folder}/lines")
+        staged = spark.read.schema(rows.schema).parquet(f"{shared.path}/{folder}/lines")
+        splits, count = materialise_counting(_split_offsets(staged, manifest, header_lines))
+        lines = (
+            staged.join(broadcast_if_small(splits, count), SPLIT)
+            .where(f"volume_offset IS NULL OR row_id + volume_offset > {header_lines}")
+            .selectExpr("file_name", "row_id + file_offset AS line_no", *FILE[1:], *contents)
         )
-        yield (
-            text.join(broadcast_if_small(splits, count), ["stored_as", "split_start"])
-            .withColumn("line_no", F.expr("row_id + offset"))
-            .select(*CSV_LINES.names)
+        files = splits.groupBy(*FILE).agg(
+            F.expr(f"greatest(max(last_id + file_offset) - {header_lines}, 0) AS record_count"),
+            F.expr(f"count_if(lines IS NULL AND {header_lines} > 0) AS empty_volumes"),
         )
+        yield Delivered(lines, files)
 
 
-def _literal_path(landing: str, name: str) -> str:
-    if "/" in name or name.startswith((".", "_")):
-        raise ValueError(f"The manifest may name only visible files of its own folder: {name!r}")
-    return f"{landing}/" + "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in name)
+@contextmanager
+def open_records(
+    landing: str, manifest: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT
+) -> Iterator[Delivered]:
+    """The typed records of the files that some entries name. Each line is parsed once.
 
+    ``files`` outlasts the context. It also has each file's ``bad_records`` and, for the first of
+    them, its place among the records, ``reason``, ``column_name`` and ``line_text``.
+    """
 
-def open_lines(landing: str, manifest: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The ``numbered_lines`` of the files that the given entries name, and of no others."""
-    names = manifest.select("stored_as").distinct().collect()
-    paths = [_literal_path(landing, name) for (name,) in names]
-    return numbered_lines(with_origin(manifest.sparkSession.read.text(paths)), manifest)
+    def parse(lines: DataFrame, table: str) -> DataFrame:
+        only_if_bad = F.expr("if(fault IS NULL, NULL, line_text)")
+        return parse_lines(lines, table, csv_format).withColumn("line_text", only_if_bad)
+
+    place = f"line_no - {csv_format.header_lines}"
+    with open_lines(landing, manifest, csv_format.header_lines, parse) as (lines, files):
+        records = lines.where(f"{place} > 0")
+        faults = (
+            records.where("fault.reason IS NOT NULL")
+            .groupBy(*FILE)
+            .agg(
+                F.count("*").alias("bad_records"),
+                F.expr(f"min(struct({place} AS first_bad_record, fault.*, line_text)) AS first"),
+            )
+            .select(*FILE, "bad_records", "first.*")
+        )
+        judged = files.join(faults, FILE, "left").fillna({"bad_records": 0})
+        yield Delivered(records, materialise(judged))

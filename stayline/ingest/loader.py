@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.ingest.landing import open_lines, read_manifest
-from stayline.ingest.records import count_records, judge_records, parse_records
-from stayline.session import run_concurrently
+from stayline.ingest.landing import open_records, read_manifest
+from stayline.ingest.records import DEFAULT_FORMAT, CsvFormat
+from stayline.session import run_side_by_side
+from stayline.sources.frames import small_frame
 from stayline.sources.inputs import Sources
 from stayline.sources.schemas import SOURCES
-from stayline.sources.scratch import materialise, materialise_counting
+from stayline.sources.scratch import materialise_counting
 from stayline.sources.tables import Batch, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,29 +30,48 @@ LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = """
     source_table string, load_no bigint, file_count bigint, record_count bigint,
     bad_records bigint, accepted boolean"""
+REJECTIONS = "load_rejections"
+REJECTIONS_SCHEMA = """
+    file_name string, source_table string, load_no bigint, record_count bigint, bad_records bigint,
+    first_bad_record bigint, reason string, column_name string, line_text string"""
 
 
 def load_sources(
-    landing: str, warehouse: Warehouse, tables: Sequence[str] = tuple(SOURCES)
+    landing: str,
+    warehouse: Warehouse,
+    tables: Sequence[str] = tuple(SOURCES),
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+    load_no: int | None = None,
 ) -> DataFrame:
     """Create the source tables if they are missing, run the delivered loads and report on each.
 
-    The tables end as if the loads had run one by one in the order of their numbers. All new loads
-    are validated in one pass, and an accepted load that a later one replaces at once is not
-    written. A rerun reads only new loads, and rejected ones that could still become current.
+    The tables end as if the loads had run one by one in the order of their numbers. All new loads,
+    or just those with the given number, are validated in one pass, and an accepted load that a
+    later one replaces at once is not written. A rerun reads only new loads, and rejected ones that
+    could still become current. The table ``load_rejections`` says, file by file, what is wrong.
     """
-    log = warehouse.table(LOAD_LOG)
+    log, rejections = warehouse.table(LOAD_LOG), warehouse.table(REJECTIONS)
     log.create(StructType.fromDDL(LOAD_LOG_SCHEMA))
+    rejections.create(StructType.fromDDL(REJECTIONS_SCHEMA))
     for name in tables:
         warehouse.table(name).create(SOURCES[name])
 
-    wanted = F.col("source_table").isin(*tables)
-    delivered = read_manifest(warehouse.spark, landing).where(wanted)
-    pending, files = materialise_counting(delivered.join(_settled(log.read()), LOAD, "left_anti"))
-    if files:
-        with open_lines(landing, pending) as lines:
-            outcomes = materialise(_validate(pending, lines, tables))
-            _publish_accepted(lines, outcomes, warehouse)
+    spark, wanted = warehouse.spark, F.col("source_table").isin(*tables)
+    delivered = read_manifest(spark, landing).where(wanted)
+    if load_no is not None:
+        delivered = delivered.where(F.col("load_no") == load_no)
+    pending, entries = materialise_counting(delivered.join(_settled(log.read()), LOAD, "left_anti"))
+    if entries:
+        with open_records(landing, pending, csv_format) as (records, files):
+            loads = _judge_loads(files)
+            outcomes = small_frame(spark, loads, LOAD_LOG_SCHEMA)
+            newest = {load.source_table: load for load in loads if load.accepted}
+            rejected = files.join(outcomes.where("NOT accepted"), LOAD, "left_semi")
+            run_side_by_side(
+                spark,
+                partial(rejections.upsert, rejected.select(*rejections.read().columns), LOAD, outcomes),
+                *(partial(_publish, records, load, warehouse) for load in newest.values()),
+            )
         log.upsert(outcomes, LOAD)
 
     loads_so_far = Window.partitionBy("source_table").orderBy("load_no")
@@ -69,36 +90,34 @@ def _settled(log: DataFrame) -> DataFrame:
     return log.withColumn("current", current).where("load_no <= current")
 
 
-def _validate(manifest: DataFrame, lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """One row per load. A file without even a header was lost in transit, and fails the run."""
-    lost = manifest.join(lines.where("line_no = 1"), "file_name", "left_anti").first()
-    if lost:
-        raise OSError(f"{lost.file_name} of load {lost.load_no} is empty or not a file")
-    files = manifest.groupBy(*LOAD).agg(F.count_distinct("file_name").alias("file_count"))
-    return (
-        files.join(count_records(judge_records(lines, tables), *LOAD), LOAD, "left")
-        .fillna({"record_count": 0, "bad_records": 0})
-        .withColumn("accepted", F.col("bad_records") == 0)
+def _judge_loads(files: DataFrame) -> list[Row]:
+    """One row per load, in order. A file without even a header was lost, and fails the run."""
+    first_fault = "struct(file_name, first_bad_record, reason, coalesce(column_name, 'record'))"
+    loads = files.groupBy(*LOAD).agg(
+        F.count("*").alias("file_count"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("bad_records").alias("bad_records"),
+        F.expr("bool_and(reason IS NULL) AS accepted"),
+        F.expr("min(file_name) FILTER (WHERE empty_volumes > 0) AS lost_file"),
+        F.expr(f"min({first_fault}) FILTER (WHERE reason IS NOT NULL) AS first_fault"),
     )
-
-
-def _publish_accepted(lines: DataFrame, outcomes: DataFrame, warehouse: Warehouse) -> None:
-    newest_accepted = {}
-    for load in sorted(outcomes.collect()):
-        if load.accepted:
-            newest_accepted[load.source_table] = load.load_no
-        else:
+    loads = sorted(loads.collect())
+    for load in loads:
+        if load.lost_file is not None:
+            raise OSError(f"{load.lost_file} of load {load.load_no} is empty or not a file")
+        if not load.accepted:
             logger.warning(
-                "Rejected load %d of %s: %d of its %d records are bad",
+                "Rejected load %d of %s: %d of its %d records are bad, first %s record %d (%s: %s)",
                 load.load_no,
                 load.source_table,
                 load.bad_records,
                 load.record_count,
+                *load.first_fault,
             )
+    return loads
 
-    def publish(name: str) -> None:
-        load_no = newest_accepted[name]
-        records = parse_records(lines.where(F.col("load_no") == load_no), name)
-        warehouse.table(name).replace(records.select(*SOURCES[name].names), Batch("csv", load_no))
 
-    run_concurrently(warehouse.spark, publish, newest_accepted)
+def _publish(records: DataFrame, load: Row, warehouse: Warehouse) -> None:
+    name = load.source_table
+    rows = records.where((F.col("source_table") == name) & (F.col("load_no") == load.load_no))
+    warehouse.table(name).replace(rows.select(*SOURCES[name].names), Batch("csv", load.load_no))

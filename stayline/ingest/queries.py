@@ -5,12 +5,17 @@ A job that stores tables works in a new scratch warehouse unless it is given one
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.ingest.archive import restore_landing
-from stayline.ingest.loader import load_sources
+from stayline.ingest.landing import read_manifest
+from stayline.ingest.loader import REJECTIONS, load_sources
 from stayline.ingest.records import bad_records
 from stayline.ingest.reload_diff import reload_diff
+from stayline.plans.views import deploy_views, view_sizes
+from stayline.sources.frames import small_frame
 from stayline.sources.inputs import read_input
 from stayline.sources.tables import Warehouse
 
@@ -53,6 +58,30 @@ def load_all_sources(
     return load_sources(landing, warehouse or Warehouse.scratch(spark))
 
 
+def load_rejection_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run every delivered load, and say for each file of a rejected one what is wrong with it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    load_all_sources(spark, data_dir, warehouse)
+    return warehouse.table(REJECTIONS).read()
+
+
+def catalog_views_across_loads(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """Deploy tables and views once, and size the views from another session after each load."""
+    warehouse = Warehouse.scratch(spark, namespace or f"stayline_{uuid.uuid4().hex}")
+    deploy_views(warehouse)
+    landing = restore_landing(read_input(spark, data_dir, "csv_lines"))
+    analyst, sizes = spark.newSession(), []
+    for (load_no,) in sorted(read_manifest(spark, landing).select("load_no").distinct().collect()):
+        load_sources(landing, warehouse, load_no=load_no)
+        sizes += [(load_no, *size) for size in view_sizes(analyst, warehouse.namespace).collect()]
+    columns = "load_no bigint, view_name string, row_count bigint, encounter_count bigint"
+    return small_frame(spark, sizes, columns)
+
+
 def csv_bad_records(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

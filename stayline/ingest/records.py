@@ -3,44 +3,73 @@
 Spark's CSV reader skips blank lines, tolerates stray quotes and checks only the columns that a
 query uses, so it cannot tell whether a delivery is whole. These column expressions can.
 
-A record has its table's fields in order, never trimmed, each either bare or in double quotes with
-inner quotes doubled. An empty field and ``NULL`` are null, quoted or not. A time is an ISO date
-with an optional time of day. A number may have decimals and is rounded half away from zero.
+A record has its table's fields in order, never trimmed, each either bare or in quotes with inner
+quotes doubled. A time is an ISO date with an optional time of day. A number may have decimals and
+is rounded half away from zero.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
+from stayline.functions.sql import text_literal
 from stayline.operators.unions import union_all
 from stayline.sources.schemas import SOURCES
 
-# The quantifiers are possessive, so matching never backtracks, however long a field is.
-BARE = r'[^",]*+'
-IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-FIELD = f'(?:"{IN_QUOTES}"|{BARE})'
-FIELD_CONTENT = f'"?+((?<="){IN_QUOTES}|{BARE})"?+,'
 TIME = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?\z"
 NUMBER = r"^[+-]?\d+(\.\d+)?\z"
 
 
-def _fields(count: int) -> str:
-    """SQL: a line's fields without their outer quotes, or null if it has the wrong shape."""
-    bare = "split(line_text, ',')"
-    return rf"""CASE
-        WHEN NOT contains(line_text, '"') THEN if(size({bare}) = {count}, {bare}, NULL)
-        WHEN line_text RLIKE r'^{FIELD}(?:,{FIELD}){{{count - 1}}}\z'
-        THEN regexp_extract_all(line_text || ',', r'{FIELD_CONTENT}', 1) END"""
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a sender writes its files. A null token is null whether it is quoted or not."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    header_lines: int = 1
+    null_tokens: tuple[str, ...] = ("", "NULL")
+
+    def __post_init__(self) -> None:
+        marks = {self.delimiter, self.quote}
+        if len(marks) != 2 or any(len(mark) != 1 or mark in "\r\n" for mark in marks):
+            raise ValueError("delimiter and quote must be two different characters within a line")
+        if self.header_lines < 0:
+            raise ValueError("header_lines must not be negative")
+
 
+DEFAULT_FORMAT = CsvFormat()
 
-def _text(position: int) -> str:
+
+def _fields(count: int, csv_format: CsvFormat) -> str:
+    """SQL: a line's fields without their outer quotes, or null if it has the wrong shape."""
+    delimiter, quote = re.escape(csv_format.delimiter), re.escape(csv_format.quote)
+    # The quantifiers are possessive, so matching never backtracks, however long a field is.
+    bare = f"[^{quote}{delimiter}]*+"
+    in_quotes = f"[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+"
+    field = f"(?:{quote}{in_quotes}{quote}|{bare})"
+    record = text_literal(rf"^{field}(?:{delimiter}{field}){{{count - 1}}}\z")
+    content = text_literal(f"{quote}?+((?<={quote}){in_quotes}|{bare}){quote}?+{delimiter}")
+    plain = f"split(line_text, {text_literal(delimiter)})"
+    return f"""CASE
+        WHEN NOT contains(line_text, {text_literal(csv_format.quote)})
+        THEN if(size({plain}) = {count}, {plain}, NULL)
+        WHEN line_text RLIKE {record}
+        THEN regexp_extract_all(line_text || {text_literal(csv_format.delimiter)}, {content}, 1)
+        END"""
+
+
+def _text(position: int, csv_format: CsvFormat) -> str:
     """SQL: the text of one field, or null."""
-    field = f"get(fields, {position})"
-    return f"""if({field} IN ('', 'NULL'), NULL, replace({field}, '""', '"'))"""
+    field, quote = f"get(fields, {position})", csv_format.quote
+    tokens = (text_literal(token.replace(quote, 2 * quote)) for token in csv_format.null_tokens)
+    unquoted = f"replace({field}, {text_literal(2 * quote)}, {text_literal(quote)})"
+    return f"if({field} IN ({', '.join(tokens) or 'NULL'}), NULL, {unquoted})"
 
 
 def _computed_once(expression: str) -> Column:
@@ -74,18 +103,23 @@ def _fault(columns: Iterable[StructField]) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def parse_records(lines: DataFrame, table: str) -> DataFrame:
-    """Add the typed columns and ``fault`` to the lines of one table, leaving out the headers."""
+def parse_lines(lines: DataFrame, table: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Add a table's typed columns and ``fault`` to every row with a ``line_text``."""
     schema = SOURCES[table]
+    texts = (f"{_text(i, csv_format)} AS {name}_text" for i, name in enumerate(schema.names))
     return (
-        lines.where(f"source_table = '{table}' AND line_no > 1")
-        .withColumn("fields", _computed_once(_fields(len(schema))))
-        .selectExpr("*", *(f"{_text(i)} AS {name}_text" for i, name in enumerate(schema.names)))
+        lines.withColumn("fields", _computed_once(_fields(len(schema), csv_format)))
+        .selectExpr("*", *texts)
         .selectExpr("*", *(f"{_value(column)} AS {column.name}" for column in schema))
         .selectExpr(*lines.columns, *schema.names, f"{_fault(schema)} AS fault")
     )
 
 
+def parse_records(lines: DataFrame, table: str) -> DataFrame:
+    """``parse_lines`` for one table's archived lines, leaving out the headers."""
+    return parse_lines(lines.where(f"source_table = '{table}' AND line_no > 1"), table)
+
+
 def judge_records(lines: DataFrame, tables: Iterable[str] = tuple(SOURCES)) -> DataFrame:
     """The record lines of several tables with their ``fault``, which is null for a good one."""
     fault = _computed_once("fault").alias("fault")
@@ -99,10 +133,3 @@ def bad_records(lines: DataFrame) -> DataFrame:
         .where("fault IS NOT NULL")
         .select("file_name", "line_no", "source_table", "load_no", "fault.*", "line_text")
     )
-
-
-def count_records(judged: DataFrame, *by: str) -> DataFrame:
-    """``record_count`` and ``bad_records`` of judged records, per load or per file."""
-    return judged.groupBy(*by).agg(
-        F.count("*").alias("record_count"), F.count("fault").alias("bad_records")
-    )

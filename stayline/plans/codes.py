@@ -55,6 +55,20 @@ def with_code_set(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     return coded.withColumn("codes", F.expr("coalesce(codes, array())"))
 
 
+def with_count_and_codes(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Add both ``dx_count`` and unsorted ``codes``, from one aggregate.
+
+    The codes are made to depend on the count, so that Spark prunes it from no branch of a plan and
+    all branches share one scan.
+    """
+    both = diagnoses.groupBy("encounter_id").agg(
+        F.count("*").alias("dx_count"), F.collect_set("diagnosis_code").alias("codes")
+    )
+    return stays.join(both, "encounter_id", "left").withColumns(
+        {"dx_count": F.zeroifnull("dx_count"), "codes": F.expr("if(dx_count > 0, codes, array())")}
+    )
+
+
 def lead_codes(diagnoses: DataFrame) -> DataFrame:
     """``lead_code`` per encounter: the code with the lowest sequence number, then the smallest."""
     first = F.min(F.struct("diagnosis_seq", "diagnosis_code"))

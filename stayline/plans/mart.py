@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from stayline.functions.times import instant, utc_now
-from stayline.plans.codes import with_diagnosis_count
+from stayline.plans.codes import with_count_and_codes
 from stayline.plans.cohort import select_stays
-from stayline.plans.returns import with_first_return
+from stayline.plans.returns import with_outcome
 from stayline.plans.vitals import summarise_final_vitals
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.sources.inputs import Sources
@@ -25,11 +25,9 @@ def with_features(
 
     Each of the three has one row per stay at most, so no join can multiply a stay.
     """
-    return (
-        stays.transform(with_first_return, diagnoses, horizon)
-        .transform(with_diagnosis_count, diagnoses)
-        .join(final_vitals, "encounter_id", "left")
-    )
+    coded = with_count_and_codes(stays, diagnoses)
+    outcomes = with_outcome(stays, coded, horizon, carried=["dx_count"])
+    return outcomes.join(final_vitals, "encounter_id", "left")
 
 
 def describe_stays(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,9 +8,10 @@ from stayline.plans.all_returns import return_pairs
 from stayline.plans.codes import summarise_diagnoses
 from stayline.plans.cohort import read_stays
 from stayline.plans.returns import flag_readmissions
-from stayline.plans.views import register_views, view_sizes
+from stayline.plans.views import deploy_views, view_sizes
 from stayline.plans.vitals import final_readings, summarise_final_vitals, with_stay_end
-from stayline.sources.inputs import read_input, read_sources
+from stayline.sources.inputs import read_input
+from stayline.sources.tables import Warehouse
 
 
 def index_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,9 @@ def qualifying_return_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_pairs(read_stays(spark, data_dir), read_input(spark, data_dir, "diagnoses"))
 
 
-def publish_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the seven model views in the session and report their sizes."""
-    return view_sizes(spark, register_views(read_sources(spark, data_dir)))
+def publish_model_views(
+    spark: SparkSession, data_dir: str, namespace: str = "readmission_model"
+) -> DataFrame:
+    """Define the seven model views in a catalog namespace and report their sizes."""
+    deploy_views(Warehouse.scratch(spark, namespace), data_dir=data_dir)
+    return view_sizes(spark, namespace)

@@ -36,10 +36,14 @@ def on_general_track(stays: DataFrame) -> DataFrame:
     return stays.withColumn("track", F.lit(None).cast("string"))
 
 
+def on_tracks_of_codes(coded: DataFrame) -> DataFrame:
+    """Every stay on the general track and on the track of each of its ``codes``."""
+    return coded.withColumn("track", F.expr("explode(array_append(codes, NULL))")).drop("codes")
+
+
 def on_all_tracks(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Every stay on the general track and on the track of each of its codes."""
-    every_track = F.expr("explode(array_append(codes, NULL))")
-    return with_code_set(stays, diagnoses).withColumn("track", every_track).drop("codes")
+    """``on_tracks_of_codes`` for stays whose codes are still to be looked up."""
+    return on_tracks_of_codes(with_code_set(stays, diagnoses))
 
 
 def followed_up_from() -> Column:
@@ -53,6 +57,7 @@ def next_other_stay(
     listed_at: Column,
     seeks_from: Column,
     by: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """For every seeking stay, the first other stay listed strictly later on one of its tracks.
 
@@ -62,6 +67,7 @@ def next_other_stay(
         listed_at: when a row can be found on its track; null if it cannot.
         seeks_from: when a row starts to look along its track; null if it does not.
         by: further columns that keep searches apart.
+        carried: columns of the stay to hand on. With any, every stay gets a row.
 
     Returns:
         ``by``, ``encounter_id`` and the struct ``found`` (at, encounter_id), for the stays that
@@ -73,6 +79,7 @@ def next_other_stay(
         tracks.withColumns({"listed_at": listed_at, "seeks_from": seeks_from})
         .selectExpr(
             *by,
+            *carried,
             "patient_key",
             "track",
             "encounter_id",
@@ -90,10 +97,14 @@ def next_other_stay(
         hot=hot,
         found=after(F.min, F.expr("if(is_search, NULL, struct(at, encounter_id))")),
     )
+    finds = "looks_on AND found.encounter_id <> encounter_id"
     return (
-        searched.where("looks_on AND found.encounter_id <> encounter_id")
+        searched.where(f"{finds} OR track IS NULL AND NOT is_search" if carried else finds)
         .groupBy(*by, "encounter_id")
-        .agg(F.min("found").alias("found"))
+        .agg(
+            F.expr(f"min(if({finds}, found, NULL)) AS found"),
+            *(F.max(name).alias(name) for name in carried),
+        )
     )
 
 
@@ -114,11 +125,19 @@ def with_first_return(
     ``is_readmitted`` is never null. ``days_to_readmission`` (midnights crossed from the anchor),
     ``return_encounter_id`` and ``return_admission_date`` describe the earliest return, if any.
     """
+    return with_outcome(stays, with_code_set(stays, diagnoses), horizon)
+
+
+def with_outcome(
+    stays: DataFrame, coded: DataFrame, horizon: timedelta, carried: Sequence[str] = ()
+) -> DataFrame:
+    """``with_first_return``, given the stays with their ``codes``; also adds the columns carried."""
     found = next_other_stay(
-        on_all_tracks(stays, diagnoses),
+        on_tracks_of_codes(coded),
         hot_patients(stays),
         listed_at=F.col("admission_date"),
         seeks_from=followed_up_from(),
+        carried=carried,
     )
     first = F.when(F.col("found.at") <= anchor() + horizon, F.col("found"))
     outcome = {
@@ -143,15 +162,14 @@ def flag_readmissions(
     return outcomes.select("encounter_id", "is_readmitted", "days_to_readmission")
 
 
-def trace_returns(
-    stays: DataFrame, diagnoses: DataFrame, horizon: timedelta = DEFAULT_RULES.horizon
-) -> DataFrame:
+def trace_returns(stays: DataFrame, horizon: timedelta = DEFAULT_RULES.horizon) -> DataFrame:
     """The stays that are returns, each with the latest-anchored stay that it is a return of.
 
     This is the search for first returns with the roles swapped and the clock running backwards.
+    The stays must have their ``codes``.
     """
     found = next_other_stay(
-        on_all_tracks(stays, diagnoses),
+        on_tracks_of_codes(stays),
         hot_patients(stays),
         listed_at=mirrored(followed_up_from()),
         seeks_from=mirrored("admission_date"),

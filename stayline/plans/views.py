@@ -1,50 +1,159 @@
-"""The steps that lead to the mart, as views that analysts can query by name."""
+"""The steps that lead to the mart, as catalog views that any session can query by name.
+
+A catalog keeps a view as SQL text, so the steps are stated in SQL here. They spread hot keys as the
+DataFrame versions do, and look their sources up anew with every query.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.functions.sql import interval_literal, parquet_relation, text_literal
 from stayline.operators.unions import union_all
-from stayline.plans.codes import summarise_diagnoses
-from stayline.plans.cohort import select_stays
-from stayline.plans.returns import flag_readmissions
-from stayline.plans.vitals import summarise_final_vitals
+from stayline.plans.vitals import VITALS_STATISTICS
 from stayline.rules import DEFAULT_RULES, Rules
-from stayline.sources.inputs import Sources
-from stayline.sources.schemas import SOURCES
+from stayline.sources.files import Folder
+from stayline.sources.inputs import input_path
+from stayline.sources.schemas import ENCOUNTERS, SOURCES
+from stayline.sources.tables import Warehouse
 
+# An id whose records differ is left out, as it is from the mart.
+INDEX_ENCOUNTERS = """
+    WITH versions AS (
+        SELECT encounter_id, min(struct({details})) AS lowest, max(struct({details})) AS highest
+        FROM {namespace}.stg_encounters
+        GROUP BY encounter_id)
+    SELECT encounter_id, lowest.* FROM versions
+    WHERE lowest = highest AND NOT array_contains(array({excluded}), lowest.admission_type)"""
 
-def register_views(sources: Sources, rules: Rules = DEFAULT_RULES) -> list[str]:
-    """Define, or redefine, the staging and intermediate views in the session; return their names.
+DIAGNOSIS_COUNTS = """
+    WITH copies AS (
+        SELECT encounter_id, diagnosis_code AS code, count(*) AS copies
+        FROM {namespace}.stg_diagnoses
+        GROUP BY encounter_id, diagnosis_code)
+    SELECT encounter_id, sum(copies) AS dx_count,
+        flatten(transform(
+            sort_array(collect_list(struct(code, copies))), c -> array_repeat(c.code, int(c.copies))
+        )) AS diagnosis_codes
+    FROM copies
+    GROUP BY encounter_id"""
 
-    The views are plans over the sources and hold no rows of their own.
-    """
-    staged = Sources(*(getattr(sources, name).select(*SOURCES[name].names) for name in SOURCES))
-    stays = select_stays(staged.encounters, rules.excluded_types)
-    views = {
-        "stg_encounters": staged.encounters,
-        "stg_diagnoses": staged.diagnoses,
-        "stg_vitals": staged.vitals,
-        "int_index_encounters": stays,
-        "int_dx_counts": summarise_diagnoses(staged.diagnoses),
-        "int_vitals_24h_agg": summarise_final_vitals(stays, staged.vitals, rules.lookback),
-        "int_readmission_flags": flag_readmissions(stays, staged.diagnoses, rules.horizon),
+FINAL_VITALS = """
+    WITH latest AS (
+        SELECT encounter_id, max(recorded_at) AS last_reading
+        FROM {namespace}.stg_vitals
+        GROUP BY encounter_id),
+    ends AS (
+        SELECT encounter_id AS stay_id, coalesce(discharge_date, last_reading) AS ends_at
+        FROM {namespace}.int_index_encounters LEFT JOIN latest USING (encounter_id)),
+    last_days AS (
+        SELECT *, explode(sequence(date(ends_at - {lookback}), date(ends_at))) AS day FROM ends)
+    SELECT encounter_id, {statistics}
+    FROM {namespace}.stg_vitals JOIN last_days ON encounter_id = stay_id AND date(recorded_at) = day
+    WHERE recorded_at BETWEEN ends_at - {lookback} AND ends_at
+    GROUP BY encounter_id"""
+
+# The search along tracks that ``plans.returns`` describes, with every track cut into days.
+READMISSION_FLAGS = """
+    WITH stays AS (
+        SELECT *, coalesce(discharge_date, admission_date) AS anchor
+        FROM {namespace}.int_index_encounters),
+    code_sets AS (
+        SELECT encounter_id, collect_set(diagnosis_code) AS codes
+        FROM {namespace}.stg_diagnoses
+        GROUP BY encounter_id),
+    tracks AS (
+        SELECT *, explode(array_append(coalesce(codes, array()), NULL)) AS track
+        FROM stays LEFT JOIN code_sets USING (encounter_id)),
+    events AS (
+        SELECT patient_key, track, encounter_id, stack(2, admission_date, false, anchor, true)
+                AS (moment, is_search),
+            (track IS NULL) = (discharge_date IS NOT NULL) AS seeks_here, anchor
+        FROM tracks),
+    timeline AS (
+        SELECT *, date(moment) AS day, if(is_search, NULL, struct(moment, encounter_id)) AS listing
+        FROM events
+        WHERE seeks_here OR NOT is_search),
+    days AS (
+        SELECT patient_key, track, day, min(min(listing)) OVER (
+            PARTITION BY patient_key, track ORDER BY day DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS on_later_day
+        FROM timeline
+        GROUP BY patient_key, track, day),
+    searched AS (
+        SELECT here.*, coalesce(min(listing) OVER (
+            PARTITION BY here.patient_key, here.track, here.day
+            ORDER BY moment DESC, is_search DESC, encounter_id DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), on_later_day) AS found
+        FROM timeline AS here JOIN days
+            ON here.patient_key = days.patient_key AND here.track <=> days.track
+                AND here.day = days.day),
+    first_returns AS (
+        SELECT encounter_id, min(bigint(datediff(found.moment, anchor))) AS days_to_readmission
+        FROM searched
+        WHERE seeks_here AND (is_search OR anchor < moment)
+            AND found.encounter_id <> encounter_id AND found.moment <= anchor + {horizon}
+        GROUP BY encounter_id)
+    SELECT encounter_id, days_to_readmission IS NOT NULL AS is_readmitted, days_to_readmission
+    FROM stays LEFT JOIN first_returns USING (encounter_id)"""
+
+MODEL_VIEWS = {
+    "int_index_encounters": INDEX_ENCOUNTERS,
+    "int_dx_counts": DIAGNOSIS_COUNTS,
+    "int_vitals_24h_agg": FINAL_VITALS,
+    "int_readmission_flags": READMISSION_FLAGS,
+}
+VIEW_NAMES = (*(f"stg_{name}" for name in SOURCES), *MODEL_VIEWS)
+
+
+def _definitions(namespace: str, relations: Mapping[str, str], rules: Rules) -> dict[str, str]:
+    parts = {
+        "namespace": f"`{namespace}`",
+        "details": ", ".join(ENCOUNTERS.names[1:]),
+        "excluded": ", ".join(map(text_literal, rules.excluded_types)),
+        "lookback": interval_literal(rules.lookback),
+        "horizon": interval_literal(rules.horizon),
+        "statistics": ", ".join(f"{sql} {name}_final_24h" for name, sql in VITALS_STATISTICS.items()),
     }
-    for name, plan in views.items():
-        plan.createOrReplaceTempView(name)
-    return list(views)
+    staging = {
+        f"stg_{name}": f"SELECT {', '.join(schema.names)} FROM {relations[name]}"
+        for name, schema in SOURCES.items()
+    }
+    return staging | {name: sql.format(**parts) for name, sql in MODEL_VIEWS.items()}
+
+
+def deploy_views(
+    warehouse: Warehouse, rules: Rules = DEFAULT_RULES, data_dir: str | None = None
+) -> None:
+    """Define, or redefine, the staging and intermediate views in the warehouse's namespace.
+
+    They read the warehouse's source tables, which are created empty if they are missing, and show
+    every later load. Given a ``data_dir``, they read its tables instead. They hold no rows.
+    """
+    spark, namespace = warehouse.spark, warehouse.namespace
+    if namespace is None:
+        raise ValueError("Views need a warehouse with a namespace")
+    relations = {}
+    for name, schema in SOURCES.items():
+        if data_dir is None:
+            warehouse.table(name).create(schema)
+            relations[name] = f"`{namespace}`.{name}"
+        else:
+            relations[name] = parquet_relation(Folder(spark, input_path(data_dir, name)).uri())
+    for name, query in _definitions(namespace, relations, rules).items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.{name} AS {query}")
 
 
-def view_sizes(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+def view_sizes(spark: SparkSession, namespace: str) -> DataFrame:
     """The rows and distinct encounters that querying each view gives."""
     return union_all(
-        spark.table(name).agg(
+        spark.table(f"`{namespace}`.{name}").agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("encounter_id").alias("encounter_count"),
         )
-        for name in names
+        for name in VIEW_NAMES
     )

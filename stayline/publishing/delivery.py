@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from stayline.functions.times import utc_now
 from stayline.ingest.loader import load_sources, loaded_sources
+from stayline.ingest.records import DEFAULT_FORMAT, CsvFormat
 from stayline.operators.unions import union_labelled
-from stayline.plans.mart import MART_TABLE, build_mart
+from stayline.plans.mart import MART_TABLE
+from stayline.plans.views import deploy_views
+from stayline.publishing.refresh import refresh_mart
 from stayline.quality.checks import scan_table
-from stayline.quality.keys import duplicate_keys
 from stayline.quality.mart_checks import key_tests, quality_checks
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.session import run_concurrently
@@ -37,25 +39,21 @@ def process_delivery(
     warehouse: Warehouse,
     loaded_at: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
 ) -> Delivery:
     """Load the sources, publish the mart, check it and store the reports.
 
     An encounter id with differing records cannot be trusted and is left out altogether. Rejected
     loads and failed checks are reported but do not stop publication. Every step replaces its
-    table in full, so a stopped job is simply run again.
+    table in full, so a stopped job is simply run again. A namespace also gets the model's views.
     """
     loaded_at = loaded_at or utc_now()
-    load_report = load_sources(landing, warehouse)
+    load_report = load_sources(landing, warehouse, csv_format=csv_format)
     sources = loaded_sources(warehouse)
-
-    repeated = duplicate_keys(sources.encounters, "encounter_id")
-    id_report = warehouse.store(
-        "encounter_id_report", repeated.withColumnRenamed("key_value", "encounter_id")
-    )
-    conflicting = id_report.where("distinct_rows > 1")
-    trusted = sources.encounters.join(conflicting, "encounter_id", "left_anti")
+    if warehouse.namespace:
+        deploy_views(warehouse, rules)
+    id_report = refresh_mart(sources, warehouse, loaded_at, rules).repeated_ids
     mart = warehouse.table(MART_TABLE)
-    mart.replace(build_mart(sources._replace(encounters=trusted), loaded_at, rules))
 
     suites = {"keys": key_tests(sources.encounters), "quality": quality_checks(sources.encounters)}
     results = run_concurrently(

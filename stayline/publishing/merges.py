@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.changes import apply_changes, latest_changes
-from stayline.operators.joins import broadcast_if_small
+from stayline.operators.pruning import Sieve, sieve
 from stayline.sources.schemas import ENCOUNTERS, FEED_NAMES, INPUTS, RECORD_IDS
 from stayline.sources.scratch import materialise_counting
 from stayline.sources.tables import Warehouse, by_month
@@ -22,10 +22,6 @@ class Changes(NamedTuple):
     rows: DataFrame
     size: int
 
-    def ids(self, record_id: str) -> DataFrame:
-        """The changed record ids, ready to be joined to a large table."""
-        return broadcast_if_small(self.rows.select(record_id), self.size)
-
 
 class Ledger:
     """The newest message that each record of a source table has taken, withdrawals included.
@@ -39,16 +35,17 @@ class Ledger:
         self._table = warehouse.table(f"{job}_{source_table}_ledger")
         self._table.create(INPUTS[FEED_NAMES[source_table]])
 
-    def read(self) -> DataFrame:
-        """The changes taken so far."""
-        return self._table.read()
+    def read(self, narrow: Sieve = lambda rows: rows) -> DataFrame:
+        """The changes taken so far, or some of them."""
+        return self._table.read(narrow=narrow)
 
     def news_in(self, updates: DataFrame) -> Changes:
         """The deciding messages of a batch that are newer than those already taken."""
-        taken = self.read().selectExpr(f"{self.record_id} AS taken_id", "update_id AS taken_update")
+        known = self.read(sieve(updates, self.record_id))
+        taken = known.selectExpr(f"{self.record_id} AS taken_id", "update_id AS taken_update")
         stale = F.expr(f"{self.record_id} = taken_id AND update_id <= taken_update")
         news = latest_changes(updates, self.record_id).join(taken, stale, "left_anti")
-        return Changes(*materialise_counting(news.select(*self.read().columns)))
+        return Changes(*materialise_counting(news.select(*known.columns)))
 
     def record(self, changes: Changes) -> None:
         """Mark the changes as taken."""
@@ -98,8 +95,23 @@ class StoredVitals:
         """
         changes = self._ledger.news_in(updates)
         if changes.size:
-            outdated = self.table.read().join(changes.ids("vital_id"), "vital_id", "left_semi")
-            months = BY_RECORDED_MONTH.values_in(outdated)
+            suspects = self.table.read(narrow=sieve(changes.rows, "vital_id"))
+            months = BY_RECORDED_MONTH.values_in(suspects.join(changes.rows, "vital_id", "semi"))
             merged = apply_changes(self.table.read(months), changes.rows, "vital_id")
             self.table.append(merged, replacing=months)
         self._ledger.record(changes)
+
+
+def monthly_totals(vitals: DataFrame) -> DataFrame:
+    """Control totals of a stored vitals table without patches, and its data files, per month."""
+    name, month = BY_RECORDED_MONTH
+    located = vitals.withColumn("file", F.input_file_name())
+    return located.groupBy(F.expr(month).alias(name)).agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("encounter_id").alias("encounters"),
+        F.count("heart_rate").alias("heart_rate_values"),
+        F.count("sp_02").alias("spo2_values"),
+        F.min("recorded_at").alias("first_recorded_at"),
+        F.max("recorded_at").alias("last_recorded_at"),
+        F.count_distinct("file").alias("files"),
+    )

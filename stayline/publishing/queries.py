@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.ingest.archive import restore_landing
+from stayline.ingest.loader import load_sources, loaded_sources
 from stayline.operators.changes import split_by_arrival
 from stayline.plans.cohort import read_stays, select_stays
 from stayline.plans.mart import MART_TABLE, build_mart
@@ -19,12 +21,17 @@ from stayline.plans.returns import flag_readmissions
 from stayline.publishing.delivery import process_delivery
 from stayline.publishing.export import export_by_month
 from stayline.publishing.history import backfill_snapshots, encounter_versions, outcome_changes
-from stayline.publishing.merges import StoredEncounters, StoredVitals
-from stayline.publishing.refresh import publish_mart
+from stayline.publishing.merges import (
+    BY_RECORDED_MONTH,
+    StoredEncounters,
+    StoredVitals,
+    monthly_totals,
+)
+from stayline.publishing.refresh import publish_mart, refresh_mart
 from stayline.publishing.upkeep import MartUpkeep
 from stayline.rules import DEFAULT_RULES, EXTRACT_TIME, REFRESH_TIME, Rules
 from stayline.sources.inputs import read_feeds, read_input, read_sources
-from stayline.sources.tables import Warehouse
+from stayline.sources.tables import MAX_ROWS_PER_FILE, Batch, Warehouse
 from stayline.sources.updated import read_updated, read_updated_sources
 
 
@@ -65,6 +72,17 @@ def csv_to_checked_mart(
     return process_delivery(landing, warehouse or Warehouse.scratch(spark), built_at).mart
 
 
+def mart_grain_guard(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the sources and refresh the mart; report the encounter ids merged or set aside."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    load_sources(restore_landing(read_input(spark, data_dir, "csv_lines")), warehouse)
+    mart = refresh_mart(loaded_sources(warehouse), warehouse)
+    published = mart.rows.groupBy("encounter_id").agg(F.count("*").alias("mart_rows"))
+    return mart.repeated_ids.join(published, "encounter_id", "left").fillna({"mart_rows": 0})
+
+
 def encounter_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -89,6 +107,24 @@ def vitals_upsert(
     return vitals.table.read()
 
 
+def vitals_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    appends: int = 3,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    states_kept: int = 1,
+) -> DataFrame:
+    """Store the vitals by appends, compact them by month, free the rest and give control totals."""
+    table = (warehouse or Warehouse.scratch(spark)).table("appended_vitals", BY_RECORDED_MONTH)
+    vitals, share = read_input(spark, data_dir, "vitals"), F.pmod(F.hash("vital_id"), F.lit(appends))
+    for number in range(appends):
+        table.append(vitals.where(share == number), Batch("appends", number))
+    table.compact(max_rows_per_file)
+    table.retain(states_kept)
+    return monthly_totals(table.read())
+
+
 def encounter_version_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building and refreshing the published mart in full."""
+"""Building and refreshing the published mart in full, without ever publishing a stay twice."""
 
 from __future__ import annotations
 
@@ -7,21 +7,40 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stayline.operators.joins import lookup_join
 from stayline.plans.cohort import is_stay
-from stayline.plans.mart import build_mart
+from stayline.plans.mart import MART_TABLE, build_mart
+from stayline.quality.keys import repeated_encounters
+from stayline.quality.mart_checks import UNIQUE_STAY
 from stayline.rules import DEFAULT_RULES, Rules
+from stayline.session import run_side_by_side
 from stayline.sources.inputs import Sources
-from stayline.sources.tables import Table
+from stayline.sources.scratch import materialise
+from stayline.sources.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
+ID_REPORT = "encounter_id_report"
+ENCOUNTER_QUARANTINE = "encounter_quarantine"
+
+
+class GrainViolation(Exception):
+    """A newly built mart held a stay twice, and was not published."""
+
 
 class PublishedMart(NamedTuple):
-    """The mart as read back, and how many encounter rows the build dropped as repeats."""
+    """The mart as read back, how many repeated rows of stays it dropped, and all repeated ids."""
 
     rows: DataFrame
     repeated_encounter_rows: int
+    repeated_ids: DataFrame
+
+
+def _excluded(encounters: DataFrame, repeated_ids: DataFrame, how: str) -> DataFrame:
+    conflicting = repeated_ids.where("action = 'excluded'").select("encounter_id")
+    return lookup_join(encounters, conflicting, ["encounter_id"], how)
 
 
 def publish_mart(
@@ -32,12 +51,46 @@ def publish_mart(
 ) -> PublishedMart:
     """Build the mart and replace the target with it. The first build and a refresh are the same.
 
-    Readers see the whole old mart until the whole new one is there, so a scheduler can call this
-    as often as it likes, and simply call it again after a failure.
+    Copies of an encounter count once. An id with differing records cannot be trusted, and is neither
+    a stay nor a return. Readers see the whole old mart until the whole new one is there and has
+    proved unique, so a scheduler can call this as often as it likes, and again after a failure.
     """
-    target.replace(build_mart(sources, loaded_at, rules))
-    mart = target.read()
-    repeated = sources.encounters.where(is_stay(rules.excluded_types)).count() - mart.count()
-    level = logging.WARNING if repeated else logging.INFO
-    logger.log(level, "Published %s; dropped %d repeated encounter rows", target.path, repeated)
-    return PublishedMart(mart, repeated)
+    repeats = materialise(repeated_encounters(sources.encounters))
+    merged_stay = (F.col("action") == "merged") & is_stay(rules.excluded_types)
+    dropped, excluded = repeats.agg(
+        F.zeroifnull(F.sum(F.when(merged_stay, F.col("records") - 1))),
+        F.count_if(F.col("action") == "excluded"),
+    ).first()
+    if excluded:
+        sources = sources._replace(encounters=_excluded(sources.encounters, repeats, "left_anti"))
+
+    draft = target.draft(build_mart(sources, loaded_at, rules))
+    doubled = UNIQUE_STAY.repeated_values(draft.rows).first()
+    if doubled:
+        raise GrainViolation(f"The new mart holds {doubled.encounter_id} more than once")
+    draft.publish()
+    logger.log(
+        logging.WARNING if dropped or excluded else logging.INFO,
+        "Published %s; dropped %d repeated encounter rows and excluded %d conflicting ids",
+        target.path,
+        dropped,
+        excluded,
+    )
+    return PublishedMart(draft.rows, dropped, repeats.drop("admission_type"))
+
+
+def refresh_mart(
+    sources: Sources,
+    warehouse: Warehouse,
+    loaded_at: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> PublishedMart:
+    """``publish_mart`` in a warehouse, which also keeps the repeated ids and excluded records."""
+    mart = publish_mart(sources, warehouse.table(MART_TABLE), loaded_at, rules)
+    set_aside = _excluded(sources.encounters, mart.repeated_ids, "left_semi")
+    report, _ = run_side_by_side(
+        warehouse.spark,
+        lambda: warehouse.store(ID_REPORT, mart.repeated_ids),
+        lambda: warehouse.store(ENCOUNTER_QUARANTINE, set_aside),
+    )
+    return mart._replace(repeated_ids=report)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.changes import apply_changes, split_by_arrival
-from stayline.operators.joins import as_lookup, broadcast_if_small
+from stayline.functions.times import day_number
+from stayline.operators.changes import split_by_arrival
+from stayline.operators.pruning import Sieve, covering_filter, sieve
 from stayline.operators.unions import union_all
 from stayline.plans.cohort import select_stays
 from stayline.plans.mart import MART_TABLE, as_mart, build_mart, with_features
-from stayline.plans.vitals import summarise_final_vitals, with_stay_end
+from stayline.plans.vitals import reading_extents, summarise_final_vitals, with_stay_end
 from stayline.publishing.merges import Changes, Ledger
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.session import run_concurrently, run_side_by_side
 from stayline.sources.inputs import Sources
 from stayline.sources.schemas import RECORD_IDS, SOURCES
-from stayline.sources.scratch import materialise, materialise_counting
+from stayline.sources.scratch import materialise
 from stayline.sources.tables import Warehouse
 from stayline.sources.versions import Versions
 
@@ -30,8 +31,10 @@ class MartUpkeep:
     """A mart that follows the three update feeds.
 
     The sources themselves are never rewritten: their current state is the starting state overlaid
-    with a ledger of the changes taken since. A batch scans them, but shuffles and writes only what
-    belongs to its own patients.
+    with a ledger of the changes taken since. A batch sifts both as it scans them, at any size, and
+    shuffles and writes only what belongs to its own patients. Readings are fetched only for the
+    days of the windows that may have changed, and no join has a patient or encounter as its whole
+    key unless both sides have one row for it.
     """
 
     def __init__(
@@ -48,6 +51,9 @@ class MartUpkeep:
         self._rules = rules
         self._ledgers = {name: Ledger(warehouse, "mart", name) for name in SOURCES}
         self._progress = Versions(warehouse.spark, warehouse.folder("mart_batches"))
+        self._extents = warehouse.table("mart_reading_extents")
+        if not self._extents.exists():
+            self._extents.replace(reading_extents(starting_state.vitals))
         if not self.mart.exists():
             self.mart.replace(build_mart(starting_state, loaded_at, rules))
 
@@ -80,62 +86,84 @@ class MartUpkeep:
         run_concurrently(self._spark, lambda name: self._ledgers[name].record(news[name]), SOURCES)
 
     def _recompute(self, news: News) -> DataFrame:
-        """All stays of the affected patients. Those that no change touches keep their vitals."""
-        touched = as_lookup(self._touched(news))
-        encounters = self._current(
-            "encounters", news, lambda rows: rows.join(touched, "patient_key", "left_semi")
+        """All stays of the affected patients. Those whose window cannot change keep their vitals."""
+        touched = materialise(self._touched(news))
+        of_touched = sieve(touched, "encounter_id")
+        owners = [*self._earlier_versions("encounters", of_touched), news["encounters"].rows]
+        of_patients = sieve(union_all(owners), "patient_key")
+        encounters = self._current("encounters", news, of_patients)
+        stays = materialise(
+            select_stays(encounters, self._rules.excluded_types).join(touched, "encounter_id", "left")
         )
-        stays, count = materialise_counting(select_stays(encounters, self._rules.excluded_types))
-
-        def of_stays(rows: DataFrame) -> DataFrame:
-            return rows.join(broadcast_if_small(stays, count), "encounter_id", "left_semi")
+        remeasure = F.col("remeasure").eqNullSafe(True)
 
         remeasured, diagnoses = run_side_by_side(
             self._spark,
-            lambda: self._final_vitals(stays.join(touched, "encounter_id", "left_semi"), news),
-            lambda: materialise(self._current("diagnoses", news, of_stays)),
+            lambda: self._final_vitals(stays.where(remeasure), news),
+            lambda: materialise(self._current("diagnoses", news, sieve(stays, "encounter_id"))),
         )
-        kept = of_stays(self.mart.read()).join(touched, "encounter_id", "left_anti")
-        final_vitals = remeasured.unionByName(kept.select(*remeasured.columns))
+        others = stays.where(~remeasure)
+        kept = self.mart.read(narrow=sieve(others, "encounter_id")).select(*remeasured.columns)
+        final_vitals = remeasured.unionByName(kept.join(others, "encounter_id", "left_semi"))
         return with_features(stays, diagnoses, final_vitals, self._rules.horizon)
 
     def _touched(self, news: News) -> DataFrame:
-        """The encounters that a changed record belongs or belonged to, with all their patients."""
-
-        def earlier_versions(name: str) -> DataFrame:
-            return union_all([self._start[name], self._ledgers[name].read()])
-
-        changed = [changes.rows for changes in news.values()]
-        for name in ("diagnoses", "vitals"):
-            record_id = RECORD_IDS[name]
-            changed.append(earlier_versions(name).join(news[name].ids(record_id), record_id))
-        ids = union_all(rows.select("encounter_id") for rows in changed).distinct()
-        owners = union_all([earlier_versions("encounters"), news["encounters"].rows])
-        return (
-            owners.join(broadcast_if_small(*materialise_counting(ids)), "encounter_id")
-            .select("encounter_id", "patient_key")
-            .distinct()
-        )
+        """The encounters that a changed record belongs or belonged to, and which to ``remeasure``.
+
+        Finding a changed record's former encounter is the one step that scans all of a table, in
+        two columns. A feed without news is spared it.
+        """
+        mentions = []
+        for name, changes in news.items():
+            if changes.size:
+                versions = [changes.rows]
+                if name != "encounters":
+                    versions += self._earlier_versions(name, sieve(changes.rows, RECORD_IDS[name]))
+                remeasure = F.lit(name != "diagnoses").alias("remeasure")
+                mentions += [rows.select("encounter_id", remeasure) for rows in versions]
+        return union_all(mentions).groupBy("encounter_id").agg(F.max("remeasure").alias("remeasure"))
 
     def _final_vitals(self, stays: DataFrame, news: News) -> DataFrame:
         """The stays' vitals features after the batch.
 
         An open stay cannot end before the latest reading that the feed has brought for it. That
-        bound spares a long-running stay, such as a placeholder, nearly all of its readings.
+        bound spares a long-running stay, such as a placeholder, nearly all of its readings. One
+        that the feed has brought none for needs the days of all its original readings.
         """
-        sent = self._ledgers["vitals"].read().where("NOT is_deleted")
-        bounds = with_stay_end(stays, apply_changes(sent, news["vitals"].rows, "vital_id")).select(
-            F.col("encounter_id").alias("stay_id"),
-            (F.col("end_of_encounter") - self._rules.lookback).alias("since"),
+        of_stays, end = sieve(stays, "encounter_id"), F.col("end_of_encounter")
+        spans = materialise(
+            with_stay_end(stays, self._sent("vitals", news, of_stays))
+            .join(self._extents.read(narrow=of_stays), "encounter_id", "left")
+            .select(
+                "encounter_id",
+                F.coalesce(end - self._rules.lookback, "first_reading").alias("since"),
+                F.coalesce("discharge_date", F.greatest(end, "last_reading")).alias("until"),
+            )
+            .where("since IS NOT NULL")
         )
-        bounds = as_lookup(bounds)
-        may_count = F.expr("encounter_id = stay_id AND (since IS NULL OR recorded_at >= since)")
-        vitals = self._current("vitals", news, lambda rows: rows.join(bounds, may_count, "semi"))
-        return summarise_final_vitals(stays, materialise(vitals), self._rules.lookback)
-
-    def _current(self, name: str, news: News, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Some rows of a source table after the batch. They are picked before the overlay too."""
-        rows = pick(self._start[name])
-        for changes in (self._ledgers[name].read(), news[name].rows):
-            rows = apply_changes(rows, changes, RECORD_IDS[name])
-        return pick(rows)
+        in_spans = covering_filter(spans, "since", "until", "recorded_at")
+        days = F.explode(F.sequence(day_number("since"), day_number("until")))
+        on_days = sieve(spans.withColumn("day", days), "encounter_id", "day")
+
+        def pick(readings: DataFrame) -> DataFrame:
+            dated = readings.where(in_spans).withColumn("day", day_number("recorded_at"))
+            return on_days(dated).drop("day")
+
+        vitals = materialise(self._current("vitals", news, pick))
+        return summarise_final_vitals(stays, vitals, self._rules.lookback)
+
+    def _earlier_versions(self, name: str, pick: Sieve) -> list[DataFrame]:
+        return [pick(self._start[name]), self._ledgers[name].read(pick)]
+
+    def _sent(self, name: str, news: News, pick: Sieve) -> DataFrame:
+        """Some of the rows that a table has from its feed after the batch."""
+        record_id, changes = RECORD_IDS[name], news[name].rows
+        earlier = self._ledgers[name].read(pick).join(changes, record_id, "left_anti")
+        return earlier.unionByName(pick(changes)).where("NOT is_deleted").select(*SOURCES[name].names)
+
+    def _current(self, name: str, news: News, pick: Sieve) -> DataFrame:
+        """Some rows of a source table after the batch."""
+        record_id, original = RECORD_IDS[name], materialise(pick(self._start[name]))
+        changed = self._ledgers[name].read(sieve(original, record_id)).unionByName(news[name].rows)
+        untouched = original.join(changed, record_id, "left_anti")
+        return self._sent(name, news, pick).unionByName(untouched)

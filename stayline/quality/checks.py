@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.times import HOUR, MICROSECOND, instant, utc_now
+from stayline.operators.joins import lookup_join
 from stayline.rules import MAX_AGE, ValidRange
+from stayline.sources.frames import small_frame
 from stayline.sources.scratch import materialise_counting
 from stayline.sources.tables import Table
 
@@ -56,6 +58,21 @@ class NotNull(RowCheck):
         return F.col(self.column).isNull()
 
 
+class Unique(RowCheck):
+    """No two rows have the same value in the column. Nulls pass."""
+
+    def repeated_values(self, rows: DataFrame) -> DataFrame:
+        """The values that several rows have, with the number of those rows."""
+        counts = rows.groupBy(self.column).agg(F.count(self.column).alias(f"_{self.name}"))
+        return counts.where(F.col(f"_{self.name}") > 1)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self.repeated_values(rows), [self.column], "left")
+
+    def fails(self) -> Column:
+        return F.col(f"_{self.name}").isNotNull()
+
+
 @dataclass(frozen=True)
 class InRange(RowCheck):
     """The column's values are plausible. Nulls pass."""
@@ -130,3 +147,18 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], now: datetime | None =
 def scan_table(table: Table, checks: Sequence[Check], now: datetime | None = None) -> ScanResult:
     """Check a stored table. It is only read, so a failure leaves it published."""
     return run_checks(table.read(), checks, now)
+
+
+def audit_table(table: Table, checks: Sequence[RowCheck], failures: Table) -> ScanResult:
+    """``scan_table`` that also replaces ``failures`` with each row once per check that it fails."""
+    rows = table.read()
+    columns = rows.columns
+    for check in checks:
+        rows = check.prepare(rows)
+    failed = F.array_compact(F.array(*(F.when(check.fails(), check.name) for check in checks)))
+    failures.replace(rows.select(F.explode(failed).alias("check_name"), *columns))
+
+    counts = dict(failures.read().groupBy("check_name").count().collect())
+    report = [(check.name, counts.get(check.name, 0), check.name not in counts) for check in checks]
+    schema = "check_name string, measured bigint, passed boolean"
+    return ScanResult(small_frame(table.spark, report, schema), passed=not counts)

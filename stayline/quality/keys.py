@@ -11,6 +11,7 @@ from stayline.operators.joins import as_lookup, salted_join
 from stayline.quality.checks import AcceptedValues
 from stayline.rules import ENCOUNTER_TYPES
 from stayline.sources.inputs import Sources
+from stayline.sources.schemas import ENCOUNTERS
 from stayline.sources.scratch import materialise
 
 
@@ -25,6 +26,30 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def repeated_encounters(encounters: DataFrame) -> DataFrame:
+    """The ids with several ``records``, their different ``versions`` and the ``differing_columns``.
+
+    Their ``action`` is ``merged`` if they are copies, of this ``admission_type``, else ``excluded``.
+    """
+    differing = (
+        f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        for name in ENCOUNTERS.names[1:]
+    )
+    return (
+        encounters.groupBy(*ENCOUNTERS.names)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("encounter_id")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.count("*").alias("versions"),
+            F.expr("if(count(*) = 1, 'merged', 'excluded') AS action"),
+            F.expr(f"array_compact(array({', '.join(differing)})) AS differing_columns"),
+            F.min("admission_type").alias("admission_type"),
+        )
+        .where("records > 1")
+    )
+
+
 def child_rows(sources: Sources) -> DataFrame:
     """The keys of all diagnoses and readings, with the table that each comes from."""
 

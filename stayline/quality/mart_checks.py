@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stayline.quality.checks import Check, ExistsIn, Fresh, InRange, NotNull, RowCheck
+from stayline.quality.checks import Check, ExistsIn, Fresh, InRange, NotNull, RowCheck, Unique
 from stayline.rules import HEART_RATE_RANGE, SPO2_RANGE
 from stayline.sources.scratch import materialise
 from stayline.sources.tables import Table
 
+FAILING_ROWS = "mart_failing_rows"
+
+UNIQUE_STAY = Unique("encounter_id_unique", "encounter_id")
 VALID_HEART_RATE = InRange("invalid_avg_heart_rate", "avg_heart_rate_final_24h", HEART_RATE_RANGE)
 VALID_SPO2 = InRange("invalid_min_spo2", "min_spo2_final_24h", SPO2_RANGE)
 
@@ -22,6 +25,11 @@ def key_tests(encounters: DataFrame) -> list[RowCheck]:
     ]
 
 
+def audit_checks(encounters: DataFrame) -> list[RowCheck]:
+    """All that a single row can fail: the grain, the key tests and the valid ranges."""
+    return [UNIQUE_STAY, *key_tests(encounters), VALID_HEART_RATE, VALID_SPO2]
+
+
 def quality_checks(encounters: DataFrame) -> list[Check]:
     """The mart is fresh, complete, plausible and in step with the source."""
     return [
@@ -37,9 +45,14 @@ def quality_checks(encounters: DataFrame) -> list[Check]:
 def quarantine_implausible(mart: DataFrame, published: Table, quarantine: Table) -> None:
     """Publish the mart rows that pass both range checks and set the others aside.
 
-    Quarantined rows keep all their columns and gain ``bad_heart_rate`` and ``bad_spo2``.
+    Quarantined rows keep all their columns and gain ``bad_heart_rate`` and ``bad_spo2``. Both
+    tables are written before either is switched.
     """
     flags = {"bad_heart_rate": VALID_HEART_RATE.fails(), "bad_spo2": VALID_SPO2.fails()}
     judged = materialise(mart.withColumns(flags))
-    quarantine.replace(judged.where("bad_heart_rate OR bad_spo2"))
-    published.replace(judged.where("NOT (bad_heart_rate OR bad_spo2)").drop(*flags))
+    drafts = [
+        quarantine.draft(judged.where("bad_heart_rate OR bad_spo2")),
+        published.draft(judged.where("NOT (bad_heart_rate OR bad_spo2)").drop(*flags)),
+    ]
+    for draft in drafts:
+        draft.publish()

@@ -26,6 +26,7 @@ from stayline.quality.keys import (
 from stayline.quality.mart_checks import key_tests, quality_checks, quarantine_implausible
 from stayline.quality.plausibility import audit_raw_readings, timeline_faults
 from stayline.quality.profiles import daily_arrivals, hourly_freshness, profile_columns
+from stayline.quality.scenarios import scenario_counts
 from stayline.rules import EXTRACT_TIME
 from stayline.session import run_concurrently
 from stayline.sources.inputs import read_input, read_sources
@@ -85,6 +86,11 @@ def mart_range_quarantine(
     )
 
 
+def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sources exercise all nine branches of the mart's logic, with an example each."""
+    return scenario_counts(read_sources(spark, data_dir))
+
+
 def mart_feature_drift(
     spark: SparkSession, data_dir: str, first_month: date = date(2025, 1, 1)
 ) -> DataFrame:

@@ -1,68 +1,119 @@
-"""Ingesting CSV files as they land, each exactly once and all or nothing."""
+"""Ingesting CSV files as they land, each exactly once and all or nothing.
+
+What is due is decided by the manifest and the log of files, not by what the stream has seen: a file
+is due once its entry and all its volumes are there, in whichever order they came.
+"""
 
 from __future__ import annotations
 
+import logging
+import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.ingest.landing import numbered_lines, read_manifest, with_origin
-from stayline.ingest.records import count_records, judge_records, parse_records
-from stayline.operators.joins import broadcast_if_small
+from stayline.ingest.landing import FILE, STORED_NAME, open_records, read_manifest
+from stayline.ingest.records import DEFAULT_FORMAT, CsvFormat
+from stayline.operators.joins import lookup_join
 from stayline.operators.unions import union_all
 from stayline.session import run_concurrently
+from stayline.sources.files import Folder
+from stayline.sources.frames import small_frame
 from stayline.sources.schemas import SOURCES
-from stayline.sources.scratch import materialise_counting
+from stayline.sources.scratch import materialise
 from stayline.sources.tables import Batch, Warehouse
 from stayline.streaming.runner import file_stream, run_stream
 
-FILE = ["file_name", "source_table", "load_no"]
+logger = logging.getLogger(__name__)
+
+JOB = "csv_ingest"
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FILE_LOG_SCHEMA = """
     file_name string, source_table string, load_no bigint,
-    record_count bigint, bad_records bigint"""
+    record_count bigint, bad_records bigint, empty_volumes bigint"""
+
+
+class FileIntake:
+    """The history of each source table, and the log of the files that were taken or rejected."""
+
+    def __init__(self, landing: str, warehouse: Warehouse, csv_format: CsvFormat) -> None:
+        self._landing, self._format, self._spark = landing, csv_format, warehouse.spark
+        self._claimed = warehouse.table("claimed_files")
+        self._log = warehouse.table("file_log")
+        self._log.create(StructType.fromDDL(FILE_LOG_SCHEMA))
+        self._histories = {name: warehouse.table(f"{name}_history") for name in SOURCES}
+        for name, history in self._histories.items():
+            history.create(StructType([*SOURCES[name]]).add("file_name", "string"))
+
+    def take_due(self, among: DataFrame | None = None) -> None:
+        """Take the files that are due, or those of them that have a volume ``among`` some names.
+
+        The files of a batch are claimed first, so that after a stop it is finished with the same.
+        """
+        if self._claimed.has_taken(self._log.next_batch(JOB)):
+            self._take_claimed()
+        due = materialise(self._due(among))
+        if not due.isEmpty():
+            self._claimed.replace(due, self._log.next_batch(JOB))
+            self._take_claimed()
+
+    def report(self) -> DataFrame:
+        """Every logged file, with its rows in the history as ``loaded_rows``."""
+        loaded = union_all(history.read().select("file_name") for history in self._histories.values())
+        counts = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+        files = self._log.read().drop("empty_volumes")
+        return files.join(counts, "file_name", "left").fillna({"loaded_rows": 0})
+
+    def _due(self, among: DataFrame | None) -> DataFrame:
+        names = [(name,) for name in Folder(self._spark, self._landing).names()]
+        present = small_frame(self._spark, names, "stored_as string")
+        waiting = read_manifest(self._spark, self._landing).join(self._log.read(), FILE, "left_anti")
+        due = waiting.join(waiting.join(present, "stored_as", "left_anti"), FILE, "left_anti")
+        if among is None:
+            return due
+        return due.join(waiting.join(among, "stored_as", "left_semi"), FILE, "left_semi")
+
+    def _take_claimed(self) -> None:
+        batch = self._log.next_batch(JOB)
+        with open_records(self._landing, self._claimed.read(), self._format) as (records, files):
+            sound = F.expr("bad_records = 0 AND empty_volumes = 0")
+            good = lookup_join(records, files.where(sound).select(*FILE), FILE, "left_semi")
+            tables, rejected = files.agg(F.collect_set("source_table"), F.count_if(~sound)).first()
+
+            def append(name: str) -> None:
+                rows = good.where(F.col("source_table") == name)
+                self._histories[name].append(rows.select(*SOURCES[name].names, "file_name"), batch)
+
+            run_concurrently(self._spark, append, tables)
+        self._log.append(files.select(*self._log.read().columns), batch)
+        if rejected:
+            logger.warning("Rejected %d faulty or empty files; see %s", rejected, self._log.path)
 
 
 def ingest_files(
-    landing: str, warehouse: Warehouse, files_per_batch: int = 1000, every: timedelta | None = None
+    landing: str,
+    warehouse: Warehouse,
+    files_per_batch: int = 1000,
+    every: timedelta | None = None,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Append each file without bad records to its table's history, and report on every file.
 
-    A file with a bad record adds nothing and does not stop the stream. A file's manifest entry
-    must be there when it lands; without one it is a stray and is passed over.
+    A file with a bad record, or without even a header, adds nothing and does not stop the stream.
+    With ``every``, this polls at that interval until it is stopped.
     """
-    spark = warehouse.spark
-    log = warehouse.table("file_log")
-    log.create(StructType.fromDDL(FILE_LOG_SCHEMA))
-    histories = {name: warehouse.table(f"{name}_history") for name in SOURCES}
-    for name, history in histories.items():
-        history.create(StructType([*SOURCES[name]]).add("file_name", "string"))
-
-    def take_files(lines: DataFrame, batch: Batch) -> None:
-        outcomes, files = materialise_counting(
-            lines.where("line_no = 1")
-            .select(*FILE)
-            .join(count_records(judge_records(lines), *FILE), FILE, "left")
-            .fillna({"record_count": 0, "bad_records": 0})
-        )
-        accepted = broadcast_if_small(outcomes.where("bad_records = 0"), files)
-        good_lines = lines.join(accepted, FILE, "left_semi")
-
-        def append(name: str) -> None:
-            records = parse_records(good_lines, name).select(*SOURCES[name].names, "file_name")
-            histories[name].append(records, batch)
-
-        run_concurrently(spark, append, histories)
-        log.append(outcomes, batch)
-
-    def take_batch(text: DataFrame, batch: Batch) -> None:
-        with numbered_lines(text, read_manifest(spark, landing)) as lines:
-            take_files(lines, batch)
-
-    text = with_origin(file_stream(spark, files_per_batch).text(landing))
-    run_stream(text, warehouse, "csv_ingest", take_batch, every)
-
-    loaded = union_all(history.read().select("file_name") for history in histories.values())
-    counts = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
-    return log.read().join(counts, "file_name", "left").fillna({"loaded_rows": 0})
+    intake = FileIntake(landing, warehouse, csv_format)
+    listing = file_stream(warehouse.spark, files_per_batch).load(landing, "binaryFile", LISTING_SCHEMA)
+
+    def take_batch(landed: DataFrame, _: Batch) -> None:
+        intake.take_due(landed)
+
+    while True:
+        run_stream(listing.selectExpr(STORED_NAME), warehouse, JOB, take_batch)
+        # The stream tells neither of an entry that follows its file, nor of an empty file.
+        intake.take_due()
+        if every is None:
+            return intake.report()
+        time.sleep(every.total_seconds())

@@ -1,7 +1,8 @@
 """Cleaning and checking readings on arrival.
 
 Copies can come years after the original. Instead of holding every row ever seen in a state store,
-these jobs look copies up in the stored table, where only the times that a batch covers are read.
+these jobs look copies up in the stored table, which is partitioned by time. They open only the
+partitions that a batch falls in, and read only the times in them that it covers.
 """
 
 from __future__ import annotations
@@ -13,54 +14,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.functions.times import DAY, HOUR, floor_to, month_of
-from stayline.operators.joins import broadcast_if_small
+from stayline.functions.times import DAY, HOUR, floor_to
+from stayline.operators.pruning import covering_filter, sieve
+from stayline.publishing.merges import BY_RECORDED_MONTH
 from stayline.quality.plausibility import implausible_reading
 from stayline.sources.schemas import VITALS
 from stayline.sources.scratch import materialise
-from stayline.sources.tables import Batch, Table, Warehouse
+from stayline.sources.tables import Batch, Partitioning, Table, Warehouse, by_month
 from stayline.streaming.runner import run_stream
 
 HOURLY_REPORT_SCHEMA = """
     received_hour timestamp_ntz, readings bigint, missing_heart_rate bigint, missing_spo2 bigint,
     out_of_range bigint, late bigint, passed boolean"""
 
-# A filter with more time ranges than this costs more to plan than it saves.
-MAX_RANGES = 100
-
-
-def _extent(rows: DataFrame, time: str) -> tuple[int, str]:
-    """The number of rows, and a SQL filter that keeps their times and pushes down to Parquet."""
-    span = F.expr(f"(count(*) AS rows, string(min({time})) AS low, string(max({time})) AS high)")
-    months = [month for _, month in rows.groupBy(month_of(time)).agg(span).collect()]
-    ranges = [
-        f"{time} BETWEEN TIMESTAMP_NTZ '{month.low}' AND TIMESTAMP_NTZ '{month.high}'"
-        for month in months
-    ]
-    keeps_times = " OR ".join(["false", *ranges]) if len(ranges) <= MAX_RANGES else "true"
-    return sum(month.rows for month in months), keeps_times
-
 
 def _unseen(rows: DataFrame, seen: Table, identity: Sequence[str], time: str) -> DataFrame:
     """The distinct rows whose identity is not in the table. Copies have the same ``time``.
 
-    Stored rows are sifted by time and by the batch's fingerprints before they are shuffled.
+    Stored rows are sifted by time and by the batch's identities before they are shuffled.
     """
     rows = materialise(rows.distinct())
-    count, at_these_times = _extent(rows, time)
-    fingerprint = F.xxhash64(*identity)
-    arrived = broadcast_if_small(rows.select(fingerprint.alias("arrived")), count)
-    stored = seen.read().where(at_these_times)
-    suspects = stored.join(arrived, fingerprint == F.col("arrived"), "left_semi")
+    stored = seen.read(seen.partitioning.values_in(rows))
+    suspects = sieve(rows, *identity)(stored.where(covering_filter(rows, time, time, time)))
     same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
     return rows.alias("new").join(suspects.alias("old"), same, "left_anti")
 
 
 def deduplicate_readings(
-    readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    readings: DataFrame,
+    warehouse: Warehouse,
+    every: timedelta | None = None,
+    partitioning: Partitioning = BY_RECORDED_MONTH,
 ) -> Table:
-    """Append each reading to a table once, however often and however late it is sent again."""
-    table = warehouse.table("distinct_vitals")
+    """Append each reading to a table once, however often and however late it is sent again.
+
+    Where a day's readings fill several files, partition them ``by_day``.
+    """
+    table = warehouse.table("distinct_vitals", partitioning)
     table.create(VITALS)
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
@@ -81,7 +71,7 @@ def check_readings(
     Each message counts once and withdrawals are ignored. Implausible readings are also written to
     ``vitals_quarantine``.
     """
-    seen = warehouse.table("checked_vital_updates")
+    seen = warehouse.table("checked_vital_updates", by_month("received_month", "received_at"))
     seen.create(messages.select("update_id", "received_at").schema)
     quarantine = warehouse.table("vitals_quarantine")
     quarantine.create(messages.schema)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from stayline.functions.times import wall_clock
+from stayline.functions.times import month_of, wall_clock
 from stayline.operators.changes import apply_changes
-from stayline.operators.joins import as_lookup, broadcast_if_small
+from stayline.operators.pruning import sieve
 from stayline.operators.unions import union_all, union_labelled
+from stayline.plans.codes import with_code_set
 from stayline.plans.cohort import anchor, select_stays
 from stayline.plans.returns import trace_returns, with_next_admission
 from stayline.publishing.merges import Ledger
@@ -18,11 +20,15 @@ from stayline.publishing.upkeep import MartUpkeep
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.sources.inputs import Sources
 from stayline.sources.schemas import ENCOUNTERS
-from stayline.sources.scratch import materialise, materialise_counting
-from stayline.sources.tables import Batch, Table, Warehouse
+from stayline.sources.scratch import materialise
+from stayline.sources.tables import Batch, Partitioning, Table, Warehouse
 from stayline.streaming.runner import run_stream
 
 
+def _months(start: Column, end: Column) -> Column:
+    return F.sequence(month_of(start), month_of(end), F.expr("INTERVAL 1 MONTH"))
+
+
 def raise_alerts(
     encounters: DataFrame,
     diagnoses: DataFrame,
@@ -32,30 +38,37 @@ def raise_alerts(
 ) -> Table:
     """Keep one alert for every stay that is a return, even if the earlier stay arrives after it.
 
-    A batch looks again only at its own patients, and only within a horizon of its own times.
+    Each stay is remembered with its codes, under the months of its admission and of its anchor. A
+    batch opens only the months within a horizon of its own times, and reads its patients from them.
     """
-    known = warehouse.table("arrived_stays")
-    known.create(ENCOUNTERS)
+    known = warehouse.table("arrived_stays", Partitioning("listed_in", "month"))
+    known.create(StructType([*ENCOUNTERS]).add("codes", ArrayType(StringType())).add("month", "date"))
     alerts = warehouse.table("readmission_alerts")
     if not alerts.exists():
-        alerts.create(trace_returns(known.read(), diagnoses).schema)
+        alerts.create(trace_returns(known.read()).schema)
+    admission = F.col("admission_date")
+    own_months = F.array_distinct(F.array(month_of(admission), month_of(anchor())))
+    near_months = F.array_union(
+        _months(admission - rules.horizon, admission), _months(anchor(), anchor() + rules.horizon)
+    )
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        arrived = materialise(select_stays(rows, rules.excluded_types))
-        known.append(arrived, batch)
-        # An alert can change only for a new stay, or for one admitted in a new stay's follow-up.
-        since = F.min(F.least("admission_date", anchor())).alias("since")
-        until = F.max(F.greatest("admission_date", anchor() + rules.horizon)).alias("until")
-        periods = as_lookup(arrived.groupBy("patient_key").agg(since, until))
-        may_change = F.expr("admission_date BETWEEN since AND until")
-        may_precede = anchor().between(F.col("since") - rules.horizon, F.col("until"))
-        nearby, count = materialise_counting(
-            known.read().join(periods, "patient_key").where(may_change | may_precede).distinct()
+        id_range = rows.agg(F.min("encounter_id"), F.max("encounter_id")).first()
+        in_range = diagnoses.where(F.col("encounter_id").between(*id_range))
+        own_diagnoses = sieve(rows, "encounter_id")(in_range)
+        arrived = materialise(with_code_set(select_stays(rows, rules.excluded_types), own_diagnoses))
+        known.append(arrived.withColumn("month", F.explode(own_months)), batch)
+
+        wanted = arrived.select("patient_key", F.explode(near_months).alias("month"))
+        nearby = known.read(known.partitioning.values_in(wanted), sieve(wanted, *wanted.columns))
+        traced = trace_returns(materialise(nearby.drop("month").distinct()), rules.horizon)
+        # Only an alert that names a new stay can have changed, and has had all its rivals read.
+        changed = (
+            traced.withColumn("named", F.explode(F.array("encounter_id", "index_encounter_id")))
+            .join(arrived.selectExpr("encounter_id AS named"), "named", "left_semi")
+            .drop("named")
         )
-        codes = diagnoses.join(broadcast_if_small(nearby, count), "encounter_id", "left_semi")
-        traced = trace_returns(nearby, codes, rules.horizon)
-        changed = traced.join(nearby.where(may_change), "encounter_id", "left_semi")
-        alerts.upsert(changed, ["encounter_id"], batch=batch)
+        alerts.upsert(changed.distinct(), ["encounter_id"], batch=batch)
 
     run_stream(encounters, warehouse, "readmission_alerts", take_batch, every)
     return alerts
@@ -85,30 +98,32 @@ def maintain_watchlist(
 ) -> Table:
     """Bring the stored ``watchlist`` to the time ``now`` and take the updates that have arrived.
 
-    Each run first moves the list to its own time, which drops the expired stays. A batch then
-    recomputes its patients, so a stay comes back when its return is withdrawn.
+    Each run first moves the list to its own time, which drops the expired stays, and sets aside
+    the encounters of the last horizon. A batch then recomputes its patients from those alone, so a
+    stay comes back when its return is withdrawn.
     """
     ledger = Ledger(warehouse, "watchlist", "encounters")
-    table = warehouse.table("follow_up_watchlist")
-
-    def current() -> DataFrame:
-        return apply_changes(encounters, ledger.read(), "encounter_id")
+    recent, table = warehouse.table("recent_encounters"), warehouse.table("follow_up_watchlist")
+    is_recent = F.greatest("admission_date", "discharge_date") > wall_clock(now - rules.horizon)
 
     def take_batch(rows: DataFrame, _: Batch) -> None:
         changes = ledger.news_in(rows)
         if not changes.size:
             return
-        replaced = current().join(changes.ids("encounter_id"), "encounter_id", "left_semi")
-        patients = as_lookup(union_all([replaced, changes.rows]).select("patient_key").distinct())
-        updated = apply_changes(current(), changes.rows, "encounter_id")
+        replaced = recent.read(narrow=sieve(changes.rows, "encounter_id"))
+        of_patients = sieve(union_all([replaced, changes.rows]), "patient_key")
+        live = changes.rows.where(is_recent & ~F.col("is_deleted")).select(*ENCOUNTERS.names)
+        recent.upsert(live, ["encounter_id"], removing=changes.rows)
         table.upsert(
-            watchlist(updated.join(patients, "patient_key", "left_semi"), now, rules),
+            watchlist(recent.read(narrow=of_patients), now, rules),
             key=["encounter_id"],
-            removing=table.read().join(patients, "patient_key", "left_semi"),
+            removing=table.read(narrow=of_patients),
         )
         ledger.record(changes)
 
-    table.replace(watchlist(current(), now, rules))
+    current = apply_changes(encounters.select(*ENCOUNTERS.names), ledger.read(), "encounter_id")
+    recent.replace(current.where(is_recent))
+    table.replace(watchlist(recent.read(), now, rules))
     run_stream(updates, warehouse, "watchlist", take_batch)
     return table
 

@@ -2,44 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.times import period_of
-from stayline.operators.joins import as_lookup, broadcast_if_small
+from stayline.operators.pruning import covering_filter, sieve
+from stayline.plans.totals import features_from_totals, mergeable_totals, totals_of_readings
 from stayline.plans.vitals import final_readings, vitals_statistics
 from stayline.rules import DEFAULT_RULES
-from stayline.sources.scratch import materialise, materialise_counting
+from stayline.sources.scratch import materialise
 from stayline.sources.tables import Batch, Table, Warehouse
 from stayline.streaming.runner import run_stream
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 READING = ["encounter_id", "recorded_at", "heart_rate", "sp_02"]
 SESSION_SCHEMA = """
     encounter_id string, session_start timestamp_ntz, session_end timestamp_ntz,
     readings bigint, max_heart_rate bigint, min_spo2 bigint"""
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB instead of the heap, unless the session chose a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
-
-
 def maintain_sliding_statistics(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -49,25 +32,28 @@ def maintain_sliding_statistics(
 ) -> Table:
     """Keep each encounter's statistics over sliding windows, corrected by late readings.
 
-    Spark's state store holds a few running sums per window, and a batch writes only the windows
-    that it changed.
+    The table holds each window's exact totals beside its features, and is the job's only state. A
+    batch adds its own totals to those of the windows that it falls in, and writes just these.
     """
     window = F.window("recorded_at", *(f"{d.total_seconds()} seconds" for d in (length, slide)))
-    statistics = (
-        readings.groupBy("encounter_id", window)
-        .agg(F.count("*").alias("readings"), *vitals_statistics())
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
+    key = ["encounter_id", "window_start"]
+    merges = [merge(name).alias(name) for name, (merge, _) in mergeable_totals().items()]
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        windowed = rows.select("*", window).withColumn("window_start", F.col("window.start"))
+        return windowed.groupBy(*key).agg(*totals_of_readings())
+
     table = warehouse.table("sliding_vitals")
-    table.create(statistics.schema)
+    table.create(totals_of(readings).withColumns(features_from_totals()).schema)
 
-    def take_batch(changed: DataFrame, _: Batch) -> None:
-        # A repeated batch must run again to rebuild its state, and then writes the same rows.
-        table.upsert(changed, ["encounter_id", "window_start"])
+    def take_batch(rows: DataFrame, batch: Batch) -> None:
+        added = materialise(totals_of(rows))
+        at_its_times = covering_filter(added, "window_start", "window_start", "window_start")
+        stored = table.read(narrow=sieve(added, *key)).where(at_its_times).select(*added.columns)
+        merged = added.unionByName(stored).groupBy(*key).agg(*merges)
+        table.upsert(merged.withColumns(features_from_totals()), key, batch=batch)
 
-    with _state_on_disk(warehouse.spark):
-        run_stream(statistics, warehouse, "sliding_vitals", take_batch, every, output_mode="update")
+    run_stream(readings.select(*READING), warehouse, "sliding_vitals", take_batch, every)
     return table
 
 
@@ -95,12 +81,8 @@ def maintain_final_statistics(
     stays = materialise(stays.select("encounter_id", "discharge_date"))
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        touched = as_lookup(rows.select("encounter_id").distinct())
-
-        def of_touched(table: DataFrame) -> DataFrame:
-            return table.join(touched, "encounter_id", "left_semi")
-
-        candidates = rows.unionByName(of_touched(remembered.read()).select(*READING))
+        of_touched = sieve(rows, "encounter_id")
+        candidates = rows.unionByName(remembered.read(narrow=of_touched).select(*READING))
         in_window = materialise(final_readings(of_touched(stays), candidates, lookback))
         features.upsert(summarise(in_window), ["encounter_id"], batch=batch)
         # Last, so that a batch that is repeated after a stop finds the same readings remembered.
@@ -144,7 +126,7 @@ def maintain_sessions(
     table.create(StructType.fromDDL(SESSION_SCHEMA))
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        pieces, count = materialise_counting(
+        pieces = materialise(
             rows.groupBy("encounter_id", period_of("recorded_at", gap).alias("period"))
             .agg(
                 F.min("recorded_at").alias("session_start"),
@@ -155,7 +137,7 @@ def maintain_sessions(
             )
             .drop("period")
         )
-        stored = table.read().join(broadcast_if_small(pieces, count), "encounter_id", "left_semi")
+        stored = table.read(narrow=sieve(pieces, "encounter_id"))
         merged = _merge_sessions(pieces.unionByName(stored), gap)
         table.upsert(merged, ["encounter_id"], batch=batch)
 

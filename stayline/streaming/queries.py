@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.ingest.archive import restore_landing
 from stayline.plans.cohort import read_stays
+from stayline.plans.vitals import VITALS_STATISTICS
 from stayline.rules import REFRESH_TIME
 from stayline.session import run_concurrently
 from stayline.sources.files import Folder
@@ -33,7 +34,7 @@ def stream_csv_ingest(
     restored = Versions(spark, warehouse.folder("csv_lines_replay"))
     if restored.latest() is None:
         lines = read_input(spark, data_dir, "csv_lines")
-        restored.publish(None, landing=restore_landing(lines, lines_per_file=None))
+        restored.publish(None, landing=restore_landing(lines))
     landing = restored.current()["landing"]
     files = len(Folder(spark, landing).names())
     return ingest_files(landing, warehouse, files_per_batch=math.ceil(files / REPLAY_BATCHES))
@@ -63,7 +64,8 @@ def stream_sliding_vitals(
     """Maintain each encounter's 24-hour vitals statistics, advancing every six hours."""
     warehouse = warehouse or Warehouse.scratch(spark)
     readings = replay_input(data_dir, "vitals", warehouse)
-    return live_vitals.maintain_sliding_statistics(readings, warehouse).read()
+    windows = live_vitals.maintain_sliding_statistics(readings, warehouse).read()
+    return windows.select("encounter_id", "window_start", "readings", *VITALS_STATISTICS)
 
 
 def stream_final_24h_vitals(

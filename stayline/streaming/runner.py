@@ -51,18 +51,14 @@ def run_stream(
     job: str,
     take_batch: Callable[[DataFrame, Batch], None],
     every: timedelta | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Hand each micro-batch to ``take_batch``, which may see the last one again after a stop.
 
     By default this returns once everything that has arrived is processed. With ``every``, it
     polls at that interval until it is stopped.
     """
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.folder(f"{job}_checkpoint"))
-        .foreachBatch(lambda rows, number: take_batch(rows, Batch(job, number)))
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, no: take_batch(rows, Batch(job, no)))
+    writer = writer.option("checkpointLocation", warehouse.folder(f"{job}_checkpoint"))
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:

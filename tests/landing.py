@@ -12,8 +12,8 @@ class Landing:
         folder.mkdir()
         self.path = str(folder)
 
-    def announce(self, name: str, table: str, load_no: int | None) -> None:
-        entry = {"file_name": name, "source_table": table, "load_no": load_no}
+    def announce(self, name: str, table: str, load_no: int | None, **more: object) -> None:
+        entry = {"file_name": name, "source_table": table, "load_no": load_no, **more}
         with open(Path(self.path, "manifest"), "a") as manifest:
             print(json.dumps(entry), file=manifest)
 

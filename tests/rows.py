@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline import Sources
 from stayline.sources.frames import small_frame
-from stayline.sources.schemas import SOURCES
+from stayline.sources.schemas import FEED_NAMES, INPUTS, SOURCES
 
 NOON = datetime(2023, 3, 1, 12)
 
@@ -33,6 +33,17 @@ def sources(spark: SparkSession, **tables: list[tuple]) -> Sources:
     return Sources(*(small_frame(spark, tables.get(name, []), SOURCES[name]) for name in SOURCES))
 
 
+def feed(spark: SparkSession, table: str, *messages: tuple) -> DataFrame:
+    """A table's update messages, given as (update_id, is_deleted, record)."""
+    rows = [(update_id, NOON, deleted, *record) for update_id, deleted, record in messages]
+    return small_frame(spark, rows, INPUTS[FEED_NAMES[table]])
+
+
+def feeds(spark: SparkSession, **messages: list[tuple]) -> Sources:
+    """All three feeds; those that are not given are empty."""
+    return Sources(*(feed(spark, table, *messages.get(table, [])) for table in Sources._fields))
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in a fixed order."""
     return sorted((tuple(row) for row in rows.collect()), key=repr)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stayline import key_tests, quality_checks, scan_table
+from stayline import audit_checks, audit_table, key_tests, quality_checks, scan_table
 from stayline.functions.times import DAY, MICROSECOND, instant
 from stayline.plain_sql import plain_sql
 from stayline.quality.checks import Fresh, NotNull, run_checks
@@ -50,6 +50,26 @@ def test_all_checks_run_and_the_table_stays_published(warehouse, faulty_mart, pa
     assert table.read().count() == 5
 
 
+def test_an_audit_stores_each_row_once_per_failed_check(warehouse, faulty_mart, parents):
+    table, failures = warehouse.table("mart"), warehouse.table("failures")
+    table.replace(faulty_mart.union(faulty_mart.where("encounter_id IS NULL")))
+    result = audit_table(table, audit_checks(parents), failures)
+    doubled = failures.read().where("check_name = 'encounter_id_unique'").drop("check_name")
+    assert tuples(doubled) == tuples(faulty_mart.where("encounter_id = 'E1'"))
+    assert not result.passed and by_first_column(result.report.drop("passed")) == {
+        "encounter_id_unique": (2,),
+        "encounter_id_not_null": (2,),
+        "patient_key_not_null": (1,),
+        "encounter_id_in_source": (1,),
+        "invalid_avg_heart_rate": (3,),
+        "invalid_min_spo2": (3,),
+    }
+    table.replace(faulty_mart.where("encounter_id = 'E2'"))
+    result = audit_table(table, audit_checks(parents), failures)
+    assert result.passed and result.report.where("measured = 0").count() == 6
+    assert failures.read().isEmpty()
+
+
 def test_a_clean_table_passes(faulty_mart, parents):
     clean = faulty_mart.where("encounter_id = 'E2'")
     assert run_checks(clean, quality_checks(parents), now=NOON).passed

@@ -29,6 +29,23 @@ def test_load_refresh_and_check_as_separate_steps(landing, warehouse):
     assert main(["check", *target, "--at", "2024-03-02"]) == 1
 
 
+def test_audit_compact_and_superseded(landing, warehouse, capsys):
+    target = ["--warehouse", warehouse.path]
+    assert main(["deliver", "--landing", landing.path, *target, "--namespace", "delivered"]) == 0
+    assert warehouse.spark.table("delivered.int_readmission_flags").count() == 2
+    mart = warehouse.table("readmission_mart")
+    mart.append(mart.read().where("encounter_id = 'A'"))
+    assert main(["audit", *target]) == 1
+    failing = warehouse.table("mart_failing_rows").read().select("check_name", "encounter_id")
+    assert tuples(failing) == [("encounter_id_unique", "A")] * 2
+
+    assert main(["compact", "readmission_mart", *target, "--by-month", "admission_date"]) == 0
+    assert len(mart.read().inputFiles()) == 2
+    capsys.readouterr()
+    assert main(["superseded", "readmission_mart", *target, "--keep", "1"]) == 0
+    assert capsys.readouterr().out.count(f"{mart.path}/data-") == 2
+
+
 def test_deliver_publishes_but_fails_when_the_newest_load_is_rejected(landing, warehouse):
     landing.deliver("broken.csv", "encounters", 2, ["made-up corrupt line"])
     assert main(["deliver", "--landing", landing.path, "--warehouse", warehouse.path]) == 1

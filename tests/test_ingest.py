@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from stayline import Warehouse, load_sources
+from stayline import CsvFormat, Warehouse, load_sources
 from stayline.ingest.archive import restore_landing
 from stayline.ingest.landing import open_lines, read_manifest
 from stayline.ingest.records import parse_records
@@ -107,7 +107,7 @@ def test_lines_are_numbered_across_splits_whatever_the_file_is_called(spark, lan
         landing.deliver(name, "vitals", 1, [f"line {n}" for n in range(2, 501)], ending="\r\n")
     settings("spark.sql.files.maxPartitionBytes", "1500")
     settings("spark.sql.files.openCostInBytes", "1")
-    with open_lines(landing.path, read_manifest(spark, landing.path)) as lines:
+    with open_lines(landing.path, read_manifest(spark, landing.path)) as (lines, _):
         numbered = tuples(lines.where("line_no > 1").select("file_name", "line_no", "line_text"))
     assert set(numbered) == {(name, n, f"line {n}") for name in names for n in range(2, 501)}
 
@@ -132,10 +132,11 @@ def test_the_manifest_cannot_point_outside_its_folder(landing, warehouse):
 
 def test_restored_files_hold_exactly_the_archived_lines(spark, awkward_dir):
     archived = read_input(spark, awkward_dir, "csv_lines")
-    folder = restore_landing(archived, lines_per_file=None)
     named = archived.where("load_no IS NOT NULL AND source_table <> 'notes'")
-    with open_lines(folder, read_manifest(spark, folder)) as lines:
-        assert tuples(lines) == tuples(named)
+    for lines_per_file in (50, None):
+        folder = restore_landing(archived, lines_per_file)
+        with open_lines(folder, read_manifest(spark, folder)) as (lines, _):
+            assert tuples(lines) == tuples(named)
     assert len([gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.gz")]) == 15
 
 
@@ -147,3 +148,33 @@ def test_cutting_files_into_volumes_changes_no_load(spark, awkward_dir):
         report = load_sources(restore_landing(archived, lines_per_file), warehouse, ["diagnoses"])
         results.append((tuples(report), tuples(warehouse.table("diagnoses").read())))
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize(
+    ("csv_format", "lines", "vital_id"),
+    [
+        (CsvFormat("|", "'", 2, ("-",)), ["h", "h", "'a|''b'|NULL||2024-02-29|-|'-'"], "a|'b"),
+        (CsvFormat("\t", "^", 0, (r"\N",)), ['^"^^^\tNULL\t\t2024-02-29\t\\N\t\\N'], '"^'),
+    ],
+)
+def test_a_declared_format_replaces_every_default(landing, warehouse, csv_format, lines, vital_id):
+    landing.announce("other.txt", "vitals", 1)
+    Path(landing.path, "other.txt").write_text("\n".join(lines))
+    load_sources(landing.path, warehouse, csv_format=csv_format)
+    assert tuples(warehouse.table("vitals").read()) == [(vital_id, "NULL", "", MIDNIGHT, None, None)]
+
+
+def test_a_rejected_load_is_explained_until_it_is_mended(landing, warehouse, caplog):
+    bad = "v,e,p,yesterday,1,1"
+    landing.deliver("bad.csv.gz", "vitals", 1, [*readings("a"), bad, ""])
+    landing.deliver("header.csv", "vitals", 1, [])
+    for _ in range(2):
+        load_sources(landing.path, warehouse)
+    assert tuples(warehouse.table("load_rejections").read()) == [
+        ("bad.csv.gz", "vitals", 1, 3, 2, 2, "unreadable", "recorded_at", bad),
+        ("header.csv", "vitals", 1, 0, 0, None, None, None, None),
+    ]
+    assert "first bad.csv.gz record 2 (unreadable: recorded_at)" in caplog.text
+    landing.deliver("bad.csv.gz", "vitals", 1, readings("a"))
+    load_sources(landing.path, warehouse)
+    assert warehouse.table("load_rejections").read().isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from stayline import Rules, build_mart, read_sources
 from stayline.functions.times import DAY, HOUR
+from stayline.monitoring.series import rolling_statistics
+from stayline.plans import all_returns
 from stayline.plans.all_returns import count_returns, return_pairs
 from stayline.plans.cohort import select_stays
 from stayline.plans.returns import flag_readmissions
-from stayline.plans.views import register_views
 from stayline.plans.vitals import summarise_final_vitals
 from stayline.sources.schemas import MART
 from tests.rows import NOON, by_first_column, diagnosis, encounter, reading, sources, tuples
@@ -162,8 +164,34 @@ def test_return_counts_span_many_bitmap_words(spark):
     assert tuples(count_returns(made.encounters, made.diagnoses)) == tuples(listed)
 
 
-def test_views_are_queryable_and_replaced_by_a_rerun(spark):
-    for patients in (1, 2):
-        stays = [encounter(f"E{n}", f"P{n}", NOON) for n in range(patients)]
-        assert len(register_views(sources(spark, encounters=stays))) == 7
-        assert spark.sql("SELECT count(*) FROM int_readmission_flags").first()[0] == patients
+def test_returns_counted_by_subsets_equal_those_listed(spark, monkeypatch):
+    monkeypatch.setattr(all_returns, "MAX_BITMAP_ADMISSIONS", 40)
+    make = random.Random(3)
+    made = sources(
+        spark,
+        encounters=[encounter(f"E{n}", "P", NOON + make.randrange(70) * DAY) for n in range(300)],
+        diagnoses=[
+            diagnosis(f"E{n}", f"C{code}")
+            for n in range(300)
+            for code in make.sample(range(40), make.choice([0, 1, 2, 3, 3, 8, 9, 15]))
+        ],
+    )
+    listed = return_pairs(made.encounters, made.diagnoses).groupBy("index_encounter_id").count()
+    assert tuples(count_returns(made.encounters, made.diagnoses)) == tuples(listed)
+
+
+def test_rolling_and_final_variances_agree_for_large_values(spark):
+    pairs = {"A": (10**8, 10**8 + 2), "B": (10**12 - 1, 10**12 + 1), "C": (-(2**62), 2**62)}
+    made = sources(
+        spark,
+        encounters=[encounter(name, "P", NOON) for name in pairs],
+        vitals=[
+            reading(name, NOON + 13 * n * HOUR, value, 2**63 - 1)
+            for name, values in pairs.items()
+            for n, value in enumerate(values)
+        ],
+    )
+    rolling = rolling_statistics(made.vitals).where("readings = 2").drop("recorded_at", "readings")
+    found = by_first_column(rolling)
+    assert [found[name][1] for name in pairs] == [2.0, 2.0, 2.0**125]
+    assert found == by_first_column(summarise_final_vitals(made.encounters, made.vitals))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from stayline import build_mart, read_sources
+from stayline import Warehouse, build_mart, read_sources
 from stayline.analytics.queries import frequent_returners
+from stayline.functions.times import DAY
+from stayline.mining.similarity import find_neighbours
 from stayline.operators.joins import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
@@ -16,7 +19,10 @@ from stayline.operators.joins import (
     salted_join,
 )
 from stayline.operators.scans import scan, up_to
-from stayline.operators.skew import hot_keys
+from stayline.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING, hot_keys
+from stayline.plans.all_returns import count_returns
+from stayline.publishing.upkeep import MartUpkeep
+from tests.rows import NOON, encounter, feeds, reading, sources
 
 
 @pytest.fixture
@@ -49,6 +55,21 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def rows_shuffled_by(spark, job):
+    """How many rows all stages of a job write to shuffles, by the session's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for one in jobs for stage in one.stageIds if tracker.getStageInfo(stage)}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_the_mart_runs_in_the_jvm_on_equi_joins_and_pruned_scans(spark, sample_dir, plan_of):
     plan = plan_of(build_mart(read_sources(spark, sample_dir)))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
@@ -57,6 +78,66 @@ def test_the_mart_runs_in_the_jvm_on_equi_joins_and_pruned_scans(spark, sample_d
     assert not re.search("vital_id|diagnosis_id|diagnosis_date", scanned)
 
 
+def test_the_mart_scans_diagnoses_once_and_shuffles_twelve_times(spark, sample_dir, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
+    mart = build_mart(read_sources(spark, sample_dir))
+    mart.collect()
+    plan = mart._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*diagnosis_code", plan)) == 1
+    assert len(re.findall(r"- Exchange ", plan)) <= 12
+
+
+def test_upkeep_shuffles_as_much_for_a_large_history_as_for_a_small_one(spark, no_broadcasts):
+    stays = [encounter("hot", "P", NOON), encounter("E", "Q", NOON, NOON + DAY)]
+    news = [reading("hot", NOON + 900 * DAY, 70), reading("E", NOON, 70)]
+    messages = feeds(spark, vitals=[(n, False, row) for n, row in enumerate(news)])
+
+    def shuffled(readings):
+        history = spark.range(readings).selectExpr(
+            "string(id) AS vital_id",
+            "if(id % 3 = 0, 'hot', string(id div 9)) AS encounter_id",
+            "'P' AS patient_key",
+            "TIMESTAMP_NTZ '2023-03-01' + id * INTERVAL 5 MINUTES AS recorded_at",
+            "80L AS heart_rate",
+            "97L AS sp_02",
+        )
+        start = sources(spark, encounters=stays)._replace(vitals=history)
+        upkeep = MartUpkeep(Warehouse.scratch(spark), start)
+        return rows_shuffled_by(spark, lambda: upkeep.apply(messages))
+
+    assert shuffled(60_000) == shuffled(600) < 300
+
+
+def crowd(spark, stays, codes_per_stay, patients):
+    """Undischarged stays of one fortnight, with random codes out of 300."""
+    ids = spark.range(stays).selectExpr("id", "string(id) AS encounter_id")
+    encounters = ids.selectExpr(
+        "encounter_id",
+        f"string(id % {patients}) AS patient_key",
+        f"TIMESTAMP_NTZ '2023-03-01' + INTERVAL 14 DAYS * (id / {stays}) AS admission_date",
+        "CAST(NULL AS timestamp_ntz) AS discharge_date",
+    )
+    numbered = ids.withColumn("n", F.expr(f"explode(sequence(1, {codes_per_stay}))"))
+    code = "string(pmod(xxhash64(id, n), 300)) AS diagnosis_code"
+    return encounters, numbered.selectExpr("encounter_id", code)
+
+
+def test_counting_a_placeholders_returns_takes_linear_work(spark, no_broadcasts):
+    def shuffled(stays):
+        return rows_shuffled_by(spark, lambda: count_returns(*crowd(spark, stays, 2, 1)).count())
+
+    assert shuffled(24_000) <= 5 * shuffled(6_000)
+
+
+def test_finding_wide_neighbours_takes_linear_work(spark, no_broadcasts):
+    def shuffled(stays):
+        wide = crowd(spark, stays, 12, stays)
+        return rows_shuffled_by(spark, lambda: find_neighbours(*wide).count())
+
+    assert shuffled(12_000) <= 5 * shuffled(3_000)
+
+
 def test_top_patients_are_cut_down_before_a_year_is_gathered(spark, sample_dir, plan_of):
     assert "row_number(), 100, Partial" in plan_of(frequent_returners(spark, sample_dir))
 

@@ -8,27 +8,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stayline import Sources, build_mart, process_delivery, publish_mart
+from stayline import build_mart, loaded_sources, process_delivery, publish_mart
 from stayline.functions.times import DAY, HOUR, instant
-from stayline.publishing import export
+from stayline.publishing import export, refresh
 from stayline.publishing.history import backfill_snapshots
 from stayline.publishing.merges import StoredEncounters, StoredVitals
 from stayline.publishing.upkeep import MartUpkeep
-from stayline.sources.frames import small_frame
-from stayline.sources.schemas import FEED_NAMES, INPUTS
 from stayline.sources.scratch import materialise
 from tests.landing import Landing
-from tests.rows import NOON, by_first_column, diagnosis, encounter, reading, sources, tuples
-
-
-def feed(spark, table, *messages):
-    """Messages given as (update_id, is_deleted, record)."""
-    rows = [(update_id, NOON, deleted, *record) for update_id, deleted, record in messages]
-    return small_frame(spark, rows, INPUTS[FEED_NAMES[table]])
-
-
-def feeds(spark, **messages):
-    return Sources(*(feed(spark, table, *messages.get(table, [])) for table in Sources._fields))
+from tests.rows import (
+    NOON,
+    by_first_column,
+    diagnosis,
+    encounter,
+    feed,
+    feeds,
+    reading,
+    sources,
+    tuples,
+)
 
 
 def test_publishing_reports_repeats_and_replaces_in_full(spark, warehouse):
@@ -153,8 +151,26 @@ def test_a_delivery_is_published_despite_its_faults_and_reports_them(tmp_path, w
     delivery = process_delivery(landing.path, warehouse)
 
     assert tuples(delivery.mart.select("encounter_id", "is_readmitted")) == [("E1", False)]
-    assert tuples(delivery.encounter_id_report) == [("E1", 2, 1), ("E2", 2, 2)]
+    assert tuples(delivery.encounter_id_report) == [
+        ("E1", 2, 1, "merged", []),
+        ("E2", 2, 2, "excluded", ["admission_type"]),
+    ]
     assert delivery.load_report.where("NOT accepted").first().source_table == "diagnoses"
     failed = delivery.check_report.where("NOT passed")
     assert tuples(failed) == [("quality", "invalid_avg_heart_rate", 1, False)]
     assert delivery.check_report.count() == 9 and not delivery.checks_passed
+
+    refreshed = refresh.refresh_mart(loaded_sources(warehouse), warehouse)
+    assert tuples(refreshed.rows.drop("_loaded_at")) == tuples(delivery.mart.drop("_loaded_at"))
+    quarantined = warehouse.table("encounter_quarantine").read()
+    assert tuples(quarantined.select("admission_type")) == [("Elective",), ("Urgent",)]
+    assert warehouse.table("encounters").read().count() == 4
+
+
+def test_a_mart_with_a_doubled_stay_is_not_published(spark, warehouse, monkeypatch):
+    made, mart = sources(spark, encounters=[encounter("A", "P", NOON)]), warehouse.table("mart")
+    old = publish_mart(made, mart).rows
+    monkeypatch.setattr(refresh, "build_mart", lambda *_: old.union(old))
+    with pytest.raises(refresh.GrainViolation, match="holds A more than once"):
+        publish_mart(made, mart)
+    assert tuples(mart.read()) == tuples(old)

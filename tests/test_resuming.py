@@ -1,4 +1,7 @@
-"""Jobs that are stopped again and again still end with the right tables."""
+"""Jobs that are stopped again and again still end with the right tables.
+
+They run with broadcasts off, so their joins also take the ways that they take on large tables.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ import pytest
 
 from stayline import Warehouse
 from stayline.catalog import all_queries
+from stayline.operators import joins
 from stayline.sources.versions import Versions
 from tests.comparison import assert_query_matches_sql
 
@@ -18,6 +22,7 @@ RESUMABLE = [
     "mart_incremental_update",
     "csv_to_checked_mart",
     "load_all_sources",
+    "load_rejection_report",
     "mart_refresh",
     "mart_snapshot_backfill",
     "encounter_upsert",
@@ -30,6 +35,8 @@ STOP = "stopped on purpose"
 def interrupted_runs(request, spark, awkward_dir):
     """Each selected job, stopped before every snapshot and every table's first change."""
     publish, attempts = Versions.publish, Counter()
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def publish_or_stop(versions, previous, **description):
         if "snapshot" in versions.path or (previous and previous["number"] == 1):
@@ -51,6 +58,7 @@ def interrupted_runs(request, spark, awkward_dir):
     selected = {item.name for item in request.session.items}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Versions, "publish", publish_or_stop)
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         pool = ThreadPoolExecutor(6)
         yield {
             name: pool.submit(run_until_finished, name)

@@ -12,6 +12,7 @@ from stayline.functions.times import DAY, HOUR
 from stayline.sources.frames import small_frame
 from stayline.sources.inputs import read_input
 from stayline.sources.schemas import INPUTS
+from stayline.sources.tables import by_day
 from stayline.streaming import intake, live_stays, live_vitals
 from stayline.streaming.csv_files import ingest_files
 from stayline.streaming.runner import file_stream, replay_input, run_stream
@@ -31,6 +32,14 @@ def arrive(spark, tmp_path):
     return add
 
 
+def make_unreadable(table, partition):
+    """Corrupt a partition's files on purpose, so that any job that opens them fails."""
+    files = list(Path(table.path).glob(f"*/*={partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_brings_every_row_once_in_several_batches(
     spark, awkward_dir, warehouse, tmp_path, files
@@ -81,8 +90,7 @@ def test_a_late_reading_corrects_its_sliding_windows(arrive, warehouse):
     table = live_vitals.maintain_sliding_statistics(late, warehouse)
     means = by_first_column(table.read().select("window_start", "avg_heart_rate"))
     assert [means[NOON - hours * HOUR][0] for hours in (24, 18, 12, 6, 0)] == [80, 70, 70, 70, 60]
-    assert "RocksDB" in Path(warehouse.folder("sliding_vitals_checkpoint/offsets/0")).read_text()
-    assert warehouse.spark.conf.get(live_vitals.STATE_STORE_SETTING, None) is None
+    assert not Path(warehouse.folder("sliding_vitals_checkpoint/state")).exists()
 
 
 def test_a_newer_reading_moves_an_open_stays_window(spark, arrive, warehouse):
@@ -145,3 +153,47 @@ def test_files_are_ingested_once_and_a_bad_one_stops_nothing(tmp_path, warehouse
         "first one.csv": (2, 0, 2),
         "second.csv.gz": (1, 0, 1),
     }
+
+
+def test_a_file_and_its_entry_may_come_in_either_order(tmp_path, warehouse):
+    landing = Landing(tmp_path / "landing")
+    contents = "header\nV1,E1,P1,2024-01-01,70,98\n"
+    Path(landing.path, "early.csv").write_text(contents)
+    Path(landing.path, "empty.csv").touch()
+    Path(landing.path, "large.1").write_text(contents)
+    for name in ("late.csv", "empty.csv"):
+        landing.announce(name, "vitals", 1)
+    for volume in (1, 2):
+        landing.announce("large.csv", "vitals", 1, stored_as=f"large.{volume}", volume=volume)
+    assert tuples(ingest_files(landing.path, warehouse)) == [("empty.csv", "vitals", 1, 0, 0, 0)]
+
+    landing.announce("early.csv", "vitals", 1)
+    Path(landing.path, "late.csv").write_text(contents)
+    Path(landing.path, "large.2").write_text("header\nmade-up corrupt line\n")
+    for _ in range(2):
+        report = ingest_files(landing.path, warehouse).drop("source_table", "load_no")
+        assert by_first_column(report) == {
+            "early.csv": (1, 0, 1),
+            "late.csv": (1, 0, 1),
+            "empty.csv": (0, 0, 0),
+            "large.csv": (2, 1, 0),
+        }
+
+
+def test_a_day_of_readings_opens_no_other_day(arrive, warehouse):
+    daily, first = by_day("recorded_day", "recorded_at"), reading("E", NOON)
+    stream = arrive("vitals", first, reading("E", NOON + DAY))
+    make_unreadable(intake.deduplicate_readings(stream, warehouse, partitioning=daily), "2023-03-02")
+    stream = arrive("vitals", first, reading("E", NOON + HOUR))
+    table = intake.deduplicate_readings(stream, warehouse, partitioning=daily)
+    assert table.read(["2023-03-01"]).count() == 2
+
+
+def test_an_arriving_stay_opens_no_distant_month(spark, arrive, warehouse):
+    distant, index = encounter("old", "P", NOON - 90 * DAY), encounter("index", "P", NOON, NOON)
+    diagnoses = sources(spark).diagnoses
+    live_stays.raise_alerts(arrive("encounters", distant, index), diagnoses, warehouse)
+    make_unreadable(warehouse.table("arrived_stays"), "2022-12-01")
+    stream = arrive("encounters", encounter("back", "P", NOON + DAY))
+    alerts = live_stays.raise_alerts(stream, diagnoses, warehouse).read()
+    assert tuples(alerts) == [("back", "P", NOON + DAY, "index", 1)]
