@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from stayline.sources.scratch import materialise
 
-LEARNING_RATE = 0.1
 INITIAL_SPREAD = 0.01
-# Each step shrinks the weights that it touches by this share of the learning rate.
-WEIGHT_DECAY = 0.002
+WEIGHT_DECAY = 1e-5
+
+# AdaGrad gives every parameter a rate of its own, so rare words learn as fast as common features.
+LINEAR_RATE = 0.3
+FACTOR_RATE = 0.05
+INITIAL_SQUARES = 1e-3
 
 MAX_SHARDS = 16
 ROWS_PER_SHARD = 2_500
@@ -51,27 +54,30 @@ class FactorisationMachine(NamedTuple):
         pairs = (np.square(sums[1:]).sum() - np.square(terms[:, 1:]).sum()) / 2
         return (1 + math.tanh((sums[0] + pairs) / 2)) / 2
 
-    def learn(self, indices: np.ndarray, values: np.ndarray, label: int, rate: float) -> None:
-        """Take one step down the gradient of the example's logistic loss."""
+    def gradient(self, indices: np.ndarray, values: np.ndarray, label: int) -> np.ndarray:
+        """The slopes of the example's logistic loss, for the parameters of its features."""
         rows = self.parameters[indices]
         terms = rows * values[:, None]
         slopes = (terms.sum(axis=0) - terms) * values[:, None]
         slopes[:, 0] = values
-        error = self.probability(indices, values) - label
-        self.parameters[indices] = rows - rate * (error * slopes + WEIGHT_DECAY * rows)
+        return (self.probability(indices, values) - label) * slopes + WEIGHT_DECAY * rows
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: FactorisationMachine, rate: float, walks: int
+    batches: Iterator[pa.RecordBatch], start: FactorisationMachine, epoch: int, walks: int
 ) -> Iterator[pa.RecordBatch]:
     machine, seen = FactorisationMachine(start.parameters.copy()), 0
+    squares = np.full_like(machine.parameters, INITIAL_SQUARES)
+    rates = np.float32([LINEAR_RATE] + [FACTOR_RATE] * (squares.shape[1] - 1)) / (1 + epoch)
     for batch in batches:
         examples = [
             (indices.values.to_numpy(), values.values.to_numpy(), label.as_py())
             for indices, values, label in zip(batch["indices"], batch["values"], batch["label"])
         ]
-        for example in examples * walks:
-            machine.learn(*example, rate)
+        for indices, values, label in examples * walks:
+            gradient = machine.gradient(indices, values, label)
+            squares[indices] += np.square(gradient)
+            machine.parameters[indices] -= rates * gradient / np.sqrt(squares[indices])
         seen += len(examples)
     if seen:
         yield pa.record_batch({"seen": [seen], "parameters": [machine.parameters.tobytes()]})
@@ -91,7 +97,7 @@ def train(
     machine = FactorisationMachine.untrained(features, rank)
     walks = math.ceil(MIN_STEPS_PER_EPOCH / row_count)
     for epoch in range(epochs):
-        step = partial(_train_shard, start=machine, rate=LEARNING_RATE / (1 + epoch), walks=walks)
+        step = partial(_train_shard, start=machine, epoch=epoch, walks=walks)
         copies = dealt.mapInArrow(step, "seen long, parameters binary").collect()
         total = sum(copy.seen * np.frombuffer(copy.parameters, np.float32) for copy in copies)
         average = total / sum(copy.seen for copy in copies)
