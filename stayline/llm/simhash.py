@@ -152,7 +152,9 @@ def fingerprint_classes(
     fingerprints = materialise(fingerprints)
     buckets = _small_buckets(fingerprints.select("fingerprint"), max_distance, max_bucket)
     links = buckets.mapInArrow(partial(_link_members, max_distance=max_distance), "a long, b long")
-    roots = connected_components(links).selectExpr("node AS fingerprint", "component AS root")
+    # A retried task may span its classes with other edges, which must not mix with the first ones.
+    components = connected_components(materialise(links))
+    roots = components.selectExpr("node AS fingerprint", "component AS root")
     linked = fingerprints.join(roots, "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 

@@ -93,7 +93,11 @@ def _hot_anchors(texts: DataFrame, cutter: Cutter, layout: Layout) -> np.ndarray
 
 
 def _parcels(texts: DataFrame, cutter: Cutter, layout: Layout, n_buckets: int) -> DataFrame:
-    """Deal the fragments of all texts into ``n_buckets``."""
+    """Deal the fragments of all texts into ``n_buckets``.
+
+    What a parcel holds depends on the order of a task's input. That is sorted, so that a task that
+    is run again after a loss sends the very same parcels.
+    """
     passes = [n_buckets]
     while passes[0] > layout.fan_out:
         passes.insert(0, math.ceil(passes[0] / layout.fan_out))
@@ -104,12 +108,13 @@ def _parcels(texts: DataFrame, cutter: Cutter, layout: Layout, n_buckets: int) -
 
     def deal_again(parcels: DataFrame, coarse: int, fine: int) -> DataFrame:
         def subdivide(share: pa.Table) -> pa.Table:
-            return pa.table(cutter.deal(Fragments.from_parcels(share), fine))
+            in_order = share.sort_by([(name, "ascending") for name in share.column_names])
+            return pa.table(cutter.deal(Fragments.from_parcels(in_order), fine))
 
         salt = F.pmod(F.xxhash64("places"), F.lit(math.ceil(n_buckets / coarse)))
         return parcels.groupBy("bucket", salt).applyInArrow(subdivide, PARCEL_SCHEMA)
 
-    parcels = texts.mapInArrow(deal, PARCEL_SCHEMA)
+    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, PARCEL_SCHEMA)
     for coarse, fine in zip(passes, passes[1:]):
         parcels = deal_again(parcels, coarse, fine)
     return parcels
