@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stayline.functions.times import day_number
+from stayline.operators.pruning import sieve
 from stayline.operators.skew import hot_keys, with_parts
 from stayline.sources.scratch import materialise
 
@@ -61,10 +62,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 def lookup_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A broadcast join if ``few`` proves small, and otherwise a ``salted_join``."""
+    """A broadcast join if ``few`` proves small, and otherwise a ``salted_join``.
+
+    If the join drops rows without a partner, most of them are then sifted out before the shuffle.
+    The keys must have the same types on both sides.
+    """
     few = materialise(few)
     if fits_broadcast(few):
         return many.join(F.broadcast(few), list(keys), how)
+    if how in ("inner", "left_semi"):
+        many = sieve(few, *keys)(many)
     return salted_join(many, few, keys, how)
 
 
