@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit for training a language model.
 
-Each stage takes the session, all documents that the one before has kept, and the data folder. That
-folder supplies the quality labels and the benchmark. All stages but the last return rows of ``docs``
-unchanged, with all their columns; the operators in ``stayline.llm`` say how they treat odd rows.
+Each stage takes the session, all documents that the one before has kept, and the data folder, which
+supplies the quality labels and the benchmark. All stages but the last return their rows unchanged,
+with all columns; the operators in ``stayline.llm`` say how they treat odd rows.
 
     spark-submit corpus_pipeline.py /data/tables /data/tokens
 """
