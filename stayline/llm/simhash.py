@@ -86,27 +86,30 @@ def covering_masks(max_distance: int, agreed: int = 0) -> list[int]:
 
 def _small_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Lists of at most ``max_bucket`` ``members``; any two near fingerprints share a list."""
-    spark, bucket = fingerprints.sparkSession, ["mask", "masked"]
-    pending, agreed, finished = fingerprints.withColumn("agreed", F.lit(0).cast("long")), [0], []
-    while agreed:
-        masks = [(old, new) for old in agreed for new in covering_masks(max_distance, old)]
-        tables = F.broadcast(small_frame(spark, masks, "agreed long, mask long"))
-        entries = pending.join(tables, "agreed").selectExpr(
-            "fingerprint", "mask", "fingerprint & mask AS masked"
-        )
+    bucket, finished = ["mask", "masked"], []
+    first_masks = F.lit(covering_masks(max_distance)).cast("array<long>")
+    pending = fingerprints.withColumn("mask", F.explode(first_masks))
+    while True:
+        entries = pending.selectExpr("fingerprint", "mask", "fingerprint & mask AS masked")
         crowded, n_crowded = materialise_counting(
             entries.groupBy(*bucket).count().where(F.col("count") > max_bucket).select(*bucket)
         )
-        agreed = []
-        if n_crowded:
-            agreed = [row.mask for row in crowded.select("mask").distinct().collect()]
-            crowded = broadcast_if_small(crowded, n_crowded)
-            inside = entries.join(crowded, bucket, "left_semi")
-            pending = materialise(inside.selectExpr("fingerprint", "mask AS agreed").distinct())
-            entries = entries.join(crowded, bucket, "left_anti")
-        finished.append(entries)
-    members = union_all(finished).groupBy(*bucket).agg(F.collect_set("fingerprint").alias("members"))
-    return members.where("size(members) > 1").select("members")
+        if not n_crowded:
+            finished.append(entries)
+            break
+        listed = broadcast_if_small(crowded, n_crowded)
+        finished.append(entries.join(listed, bucket, "left_anti"))
+        inside = entries.join(listed, bucket, "left_semi").selectExpr("fingerprint", "mask agreed")
+        finer = [
+            (agreed, mask)
+            for (agreed,) in crowded.select("mask").distinct().collect()
+            for mask in covering_masks(max_distance, agreed)
+        ]
+        masks = small_frame(fingerprints.sparkSession, finer, "agreed long, mask long")
+        pending = materialise(inside.distinct()).join(F.broadcast(masks), "agreed")
+    members = F.collect_set("fingerprint").alias("members")
+    buckets = union_all(finished).groupBy(*bucket).agg(members)
+    return buckets.where("size(members) > 1").select("members")
 
 
 def _spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
