@@ -88,10 +88,11 @@ class ChatTemplate:
         pattern = F.lit(self._turn_pattern)
         markers = sum(map(len, self.controls[:3]))
 
+        def add_length(total: Column, turn: Column) -> Column:
+            return total + markers + F.length(turn.role) + F.length(turn.text)
+
         def checked(turns: Column) -> Column:
-            consumed = F.aggregate(
-                turns, F.lit(0), lambda n, turn: n + markers + F.length(turn.role) + F.length(turn.text)
-            )
+            consumed = F.aggregate(turns, F.lit(0), add_length)
             recovered = F.transform(turns, lambda turn: _turn(*map(self.unescape, _parts(turn))))
             return F.when(consumed == F.length(formatted), recovered)
 

@@ -114,7 +114,7 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         lookup_join(everywhere, known, ["hash"])
         .groupBy("row_key", "size")
         .agg(F.sort_array(F.collect_set("at")).alias("hits"))
-        .select("row_key", "size", F.explode(_promising_starts(matching.min_similarity)).alias("at"))
+        .withColumn("at", F.explode(_promising_starts(matching.min_similarity)))
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("size", "at")).alias("windows"))
     )
@@ -137,7 +137,7 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Every verified window: ``row_key``, ``item_id``, ``first_word``, ``distance``, ``similarity``.
+    """Every match: ``row_key``, ``item_id``, ``first_word``, ``distance`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same words go by their smallest id.
     An item too short for one shingle matches nothing. A window may run past the end of its text,
@@ -163,7 +163,11 @@ def benchmark_matches(
 
     similarity = let(_shingles(F.col("passage"), matching.shingle_words), weighted_jaccard)
     scored = lookup_join(candidates, _weighted(items), ["item"]).select(
-        "row_key", "item_id", F.col("at").alias("first_word"), "distance", similarity.alias("similarity")
+        "row_key",
+        "item_id",
+        F.col("at").alias("first_word"),
+        "distance",
+        similarity.alias("similarity"),
     )
     return materialise(scored).where(F.col("similarity") >= matching.min_similarity)
 

@@ -49,7 +49,8 @@ def hamming_join(
         return F.expr(f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in chosen)})")
 
     def by_block(rows: DataFrame, fingerprint: str) -> DataFrame:
-        return rows.select("*", F.posexplode(block_values(F.col(fingerprint))).alias("block", "bits"))
+        values = block_values(F.col(fingerprint))
+        return rows.select("*", F.posexplode(values).alias("block", "bits"))
 
     index = (
         by_block(targets, "target_fingerprint")

@@ -1,4 +1,4 @@
-"""Finding e-mail addresses, IP addresses, card numbers and phone numbers with built-in functions."""
+"""Finding e-mail and IP addresses, card numbers and phone numbers with built-in functions."""
 
 from __future__ import annotations
 

@@ -78,8 +78,9 @@ def _subjects(exposed: DataFrame, policy: Policy) -> DataFrame:
 def _revealing_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     """For each document that has any, the sorted terms ``revealing`` one of its entities."""
     subjects = exposed.join(_subjects(exposed, policy), "row_key")
+    terms = policy.terms(F.col("text"))
     pairs = (
-        materialise(subjects.select("row_key", "subjects", policy.terms(F.col("text")).alias("terms")))
+        materialise(subjects.select("row_key", "subjects", terms.alias("terms")))
         .select("row_key", "terms", F.inline("subjects"))
         .select("row_key", "subject", "with_subject", F.explode("terms").alias("term"))
     )
@@ -88,7 +89,7 @@ def _revealing_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> Da
         .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= policy.min_documents)
     )
-    everywhere = texts.select(F.explode(policy.terms(F.col("text"))).alias("term"))
+    everywhere = texts.select(F.explode(terms).alias("term"))
     spread = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
     spread = spread.join(together.select("term").distinct(), "term", "left_semi")
 
@@ -168,13 +169,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     # A generator keeps the filters below from repeating the search.
     identifiers = F.explode(F.array(find_identifiers(F.col("text"))))
-    searched = texts.withColumn("identifiers", identifiers)
-    exposed = store(searched.where("size(identifiers) > 0").select(row_key(), "text", "identifiers"))
+    searched = texts.select("*", row_key(), identifiers.alias("identifiers"))
+    exposed = store(searched.where("size(identifiers) > 0"))
 
     spans = let(F.sort_array(F.concat("identifiers", _term_spans(policy))), _with_replacements)
     changed = (
         exposed.join(_revealing_terms(texts, exposed, policy), "row_key", "left")
-        .select("row_key.doc_id", "text", spans.alias("spans"))
+        .select("doc_id", "text", spans.alias("spans"))
         .withColumn("text", _rewritten(F.col("text"), F.col("spans")))
     )
     clean = searched.where("size(identifiers) = 0").selectExpr("doc_id", "text", "array() AS spans")

@@ -29,7 +29,8 @@ def _multikey_quicksort(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray
         order[ranges(starts[done], sizes[done])] = members[placed]
         if done.all():
             return order, is_first[:-1]
-        members, starts, sizes, depths = members[~placed], starts[~done], sizes[~done], depths[~done]
+        members = members[~placed]
+        starts, sizes, depths = starts[~done], sizes[~done], depths[~done]
 
         firsts = bounds_of(sizes)[:-1]
         current = keys.take(members * n_keys + np.repeat(depths, sizes))

@@ -157,4 +157,5 @@ def decode_documents(encoded: DataFrame, model: Transducer) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
 
     token_ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
-    return encoded.select(doc_id(), token_ids).mapInArrow(decode_batches, "doc_id long, text string")
+    rows = encoded.select(doc_id(), token_ids)
+    return rows.mapInArrow(decode_batches, "doc_id long, text string")

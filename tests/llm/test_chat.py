@@ -49,18 +49,19 @@ def test_text_that_forms_a_marker_with_the_next_one_is_escaped_further(spark):
 )
 def test_hostile_turns_are_read_back_unchanged(spark, template):
     draw = random.Random(4)
-    pieces = [*template.controls, *"<[&#;/\n\\$ 🙂", "&#60;", "&#38;", "&#91;", "&#10;", "s>", "60;"]
+    pieces = [*template.controls, *"<[&#;/\n\\$ 🙂", *"&#60; &#38; &#91; &#10; s> 60;".split()]
 
     def noise():
         return "".join(draw.choices(pieces, k=draw.randrange(7)))
 
     rows = [(i % 40, i, draw.choice(["user", "assistant", noise()]), noise()) for i in range(800)]
-    assert_read_back(format_conversations(small_frame(spark, rows, TURNS), template), rows, template)
+    segments = format_conversations(small_frame(spark, rows, TURNS), template)
+    assert_read_back(segments, rows, template)
 
 
 def test_odd_rows_and_long_conversations(spark):
-    rows = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "user", "b"), (None, 0, "", "")]
-    rows += [(1, 1, "user", "<s>"), (1, 1, "user", "b"), (1, -200, "assistant", "")]
+    rows = [(1, None, "assistant", "last"), (1, 0, None, None), (None, 0, "", "")]
+    rows += [(1, 1, "user", "<s>"), *[(1, 1, "user", "b")] * 2, (1, -200, "assistant", "")]
     rows += [(2, turn, "assistant", str(turn)) for turn in range(1000)]
     rows += [(3, 0, "assistant", "<[x" * 200_000 + "</s>")]
     segments = format_conversations(with_clashing_columns(small_frame(spark, rows, TURNS)))

@@ -82,11 +82,12 @@ def test_matches_equal_a_comparison_of_all_windows(spark, no_broadcasts, matchin
     found = benchmark_matches(documents(spark, docs), small_frame(spark, items, ITEMS), matching)
     expected = Counter(plain_matches(docs, items, matching))
     assert 10 < len({match[0] for match in expected}) < 60
-    assert bag(found, "row_key.doc_id", "item_id", "first_word", "distance", "similarity") == expected
+    assert bag(found, "row_key.doc_id", *found.columns[1:]) == expected
 
 
 def test_sample_documents_that_quote_an_item_are_caught_and_no_others(spark, sample_dir):
-    items = [f" {' '.join(words_of(text))} " for (text,) in sample_rows(sample_dir, "benchmark", "text")]
+    benchmark = sample_rows(sample_dir, "benchmark", "text")
+    items = [f" {' '.join(words_of(text))} " for (text,) in benchmark]
     expected = Counter(
         (doc_id, any(map(f" {' '.join(words_of(text))} ".__contains__, items)))
         for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")

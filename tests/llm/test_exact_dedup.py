@@ -22,7 +22,8 @@ def test_a_summary_undercounts_by_at_most_its_share(batches, counters):
     truth = Counter(item for batch in batches for item in batch)
     summary = misra_gries(batches, counters)
     assert len(summary) <= counters
-    assert all(0 <= n - summary[item] <= truth.total() / (counters + 1) for item, n in truth.items())
+    share = truth.total() / (counters + 1)
+    assert all(0 <= n - summary[item] <= share for item, n in truth.items())
 
 
 def test_only_ascii_case_is_ignored_and_null_equals_empty(spark):
@@ -36,7 +37,8 @@ def test_only_ascii_case_is_ignored_and_null_equals_empty(spark):
         (5, 5, 2, True),
         (6, 6, 1, True),
     ]
-    assert found.where("doc_id = 2").first().text_sha256 == hashlib.sha256("Äb".encode()).hexdigest()
+    digest = hashlib.sha256("Äb".encode()).hexdigest()
+    assert found.where("doc_id = 2").first().text_sha256 == digest
 
 
 def _skewed_rows():

@@ -39,7 +39,8 @@ def test_distances_equal_a_plain_out_of_place_count(spark, samples):
             (sum(abs(rank - ranks[g]) if g in ranks else size for g, rank in own.items()), name)
             for name, ranks in known.items()
         )
-        assert (row.lang_pred, row.score) == (nearest, pytest.approx(1 - distance / size / len(own)))
+        assert row.lang_pred == nearest
+        assert row.score == pytest.approx(1 - distance / size / len(own))
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):

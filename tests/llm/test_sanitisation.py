@@ -69,7 +69,8 @@ def plain_spans(texts):
 
 def test_identifiers_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(8)
-    pieces = [*"0159..  -+()@_a🙂\n", "255.", "256.", "0001.", "a@b.c", "4111 1111 1111 1111", "+1 555"]
+    pieces = [*"0159..  -+()@_a🙂\n", "255.", "256.", "0001.", "a@b.c", "+1 555"]
+    pieces.append("4111 1111 1111 1111")
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(4000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3.99999999999", "000000000000"]
     found = documents(spark, list(enumerate(texts))).select("text", find_identifiers(F.col("text")))
@@ -108,7 +109,7 @@ def test_revealing_words_are_generalised_or_removed(spark, no_broadcasts):
 
 def test_overlaps_odd_rows_and_long_runs(spark):
     runs = "a" * 200_000 + " @ " + "1" * 200_000 + "x" + "2 " * 100_000
-    rows = [(1, None), (2, ""), (None, "x@y.z"), (3, "a"), (3, "a"), (4, "call +1 000 000 000 009!")]
+    rows = [(1, None), (2, ""), (None, "x@y.z"), *[(3, "a")] * 2, (4, "call +1 000 000 000 009!")]
     rows += [(5, runs), (6, "n 1.1.1.1, " * 20_000), (7, "u@v" + ".w" * 100_000)]
     result = sanitise(documents(spark, rows))
     assert bag(result.select("doc_id", "text", F.size("spans"))) == {

@@ -45,14 +45,16 @@ def test_some_mask_avoids_any_few_bits(distance):
 def test_sample_classes_equal_a_comparison_of_all_pairs(spark, sample_dir):
     ids, texts = zip(*sample_rows(sample_dir, "documents", "doc_id", "text"))
     fingerprints = list(map(plain_fingerprint, texts))
-    expected = zip(ids, (f"{one:016x}" for one in fingerprints), plain_classes(ids, fingerprints, 2))
-    assert sorted(bag(queries.near_duplicate_classes(spark, sample_dir)).elements()) == sorted(expected)
+    in_hex = [f"{one:016x}" for one in fingerprints]
+    expected = zip(ids, in_hex, plain_classes(ids, fingerprints, 2))
+    assert sorted(queries.near_duplicate_classes(spark, sample_dir).collect()) == sorted(expected)
 
 
 def test_crowded_buckets_lose_no_link(spark, no_broadcasts):
     draw = random.Random(5)
     centre, shaky = draw.getrandbits(63), draw.sample(range(63), 18)
-    cloud = {centre ^ sum(1 << b for b in draw.sample(shaky, draw.randint(1, 7))) for _ in range(1500)}
+    flips = (draw.sample(shaky, draw.randint(1, 7)) for _ in range(1500))
+    cloud = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     fingerprints = sorted(cloud | {-1, -2, -8, 2**63 - 1, 0})
     rows = small_frame(spark, [(one,) for one in fingerprints], "fingerprint long")
     found = fingerprint_classes(rows, max_bucket=64)

@@ -37,7 +37,7 @@ def assert_removed_right(spark, rows, width=50, layout=Layout()):
 
 
 @given(
-    st.lists(st.sampled_from([b"\0" * 9, b"abababab", b"a", b"\xff", b"\0"]), min_size=60, max_size=99),
+    st.lists(st.sampled_from([b"\0" * 9, b"abababab", b"a", b"\xff", b"\0"]), min_size=60),
     st.sampled_from([9, 16, 17, 50]),
 )
 def test_suffixes_are_sorted_within_their_groups(pieces, depth):
@@ -45,7 +45,8 @@ def test_suffixes_are_sorted_within_their_groups(pieces, depth):
     windows = [data[i : i + depth] for i in range(len(data) - depth + 1)]
     sizes = np.array([1, 4, len(windows) - 5])
     keyed = list(zip(np.repeat([0, 1, 2], sizes), windows))
-    order, is_first = sort_suffixes(np.frombuffer(data, np.uint8), np.arange(len(keyed)), sizes, depth)
+    suffixes = np.arange(len(windows))
+    order, is_first = sort_suffixes(np.frombuffer(data, np.uint8), suffixes, sizes, depth)
     expected = sorted(keyed)
     assert [keyed[i] for i in order] == expected and len(set(order)) == len(keyed)
     assert is_first.tolist() == [a != b for a, b in zip([None, *expected], expected)]
@@ -61,7 +62,7 @@ def test_the_sample_equals_a_dictionary_of_all_windows(spark, sample_dir):
 
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     passage = prose(1, 30)[:50]
-    rows = [(1, passage), (2, f"<{passage}>"), (3, passage[:49]), (4, passage[:25]), (5, passage[25:])]
+    rows = list(enumerate([passage, f"<{passage}>", passage[:49], passage[:25], passage[25:]]))
     found = remove_repeated_passages(documents(spark, rows, 1)).orderBy("doc_id").collect()
     assert [row.kept.decode() for row in found] == [passage, "<>", *(text for _, text in rows[2:])]
     assert found[1].removed == [(1, 51)]
@@ -70,7 +71,8 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
 def test_odd_rows(spark):
     a, b, c = (prose(seed, 40) for seed in range(3))
     rows = [(None, a), (9, None), (8, ""), (5, a + a), (5, a + a), (5, b + a), (-3, b), (7, c + a)]
-    rows += [(2**62, "é" * 40), (2**62 + 1, "x" + "é" * 30 + "è"), (20, "a" * 300_000), (21, "a" * 60)]
+    rows += [(2**62, "é" * 40), (2**62 + 1, "x" + "é" * 30 + "è")]
+    rows += [(20, "a" * 300_000), (21, "a" * 60)]
     assert_removed_right(spark, [*rows, (30, prose(9, 40_000)), (31, "x" + prose(9, 40_000))])
 
 

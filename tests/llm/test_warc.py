@@ -44,8 +44,8 @@ def test_a_changed_payload_fails_its_digest():
 def test_odd_pages_come_back_whole(spark, archive, no_broadcasts):
     # A made-up page and address that imitate a record's framing.
     forged, long = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\né", prose(1, 200_000)
-    rows = [(5, "u5", forged), (3, "u3\r\nWARC-Type: x", forged), (None, "u", forged), (1, None, None)]
-    rows += [(2, "u2", ""), (2, "u2", ""), (7, "u7", long), (7, "u7", long), (8, "u8", long)]
+    rows = [(5, "u5", forged), (3, "u3\r\nWARC-Type: x", forged), (None, "u", forged)]
+    rows += [(1, None, None), *[(2, "u2", ""), (7, "u7", long)] * 2, (8, "u8", long)]
     archive.write(with_clashing_columns(small_frame(spark, rows, PAGES)).repartition(3))
     restored = resolve_revisits(archive.records()).selectExpr(
         "page_id", "url", "record_type", "refers_to", "string(payload)"

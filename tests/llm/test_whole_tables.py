@@ -65,7 +65,8 @@ def test_a_stage_takes_odd_rows_and_hands_other_columns_on(spark, small_dir, nam
     )
     good = labelled.orderBy("doc_id").first().text
     rows = [(1, good), (1, good), (None, good), (2, None), (3, ""), (None, None)]
-    docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")))
+    unmeasured = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = with_clashing_columns(unmeasured)
     result = stage(spark, docs, small_dir)
     if stage is corpus_pipeline.encode:
         assert bag(result, "doc_id") == bag(docs, "doc_id")
@@ -86,19 +87,29 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     def ids(rows):
         return {row.doc_id for row in rows.select("doc_id").collect()}
 
-    def only(kept, name):
-        """A data folder in which just these documents are left."""
-        docs = read_table(spark, sample_dir, "documents").where(F.col("doc_id").isin(kept))
+    def folder(name, docs):
         docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        for table in ("labels.parquet", "benchmark.parquet"):
+            (tmp_path / name / table).symlink_to(f"{sample_dir}/{table}")
         return f"{tmp_path}/{name}"
 
-    texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
-    good = ids(queries.quality_scores(spark, sample_dir).where("predicted = 1"))
+    sample = read_table(spark, sample_dir, "documents")
+    near_copies = sample.where("doc_id < 20").withColumns(
+        {"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" "))}
+    )
+    docs = sample.unionByName(near_copies)
+    data_dir, texts = folder("all", docs), dict(docs.select("doc_id", "text").collect())
+
+    def only(kept, name):
+        return folder(name, docs.where(F.col("doc_id").isin(kept)))
+
+    good = ids(queries.quality_scores(spark, data_dir).where("predicted = 1"))
     distinct = ids(queries.exact_duplicate_groups(spark, only(good, "good")).where("kept"))
     classes = queries.near_duplicate_classes(spark, only(distinct, "distinct"))
     apart = ids(classes.where("doc_id = component_id"))
-    clean = apart - ids(queries.benchmark_contamination(spark, sample_dir).where("contaminated"))
+    clean = apart - ids(queries.benchmark_contamination(spark, data_dir).where("contaminated"))
     assert len(texts) > len(good) > len(distinct) > len(apart) > len(clean) > len(texts) / 2
 
-    decoded = decode_documents(corpus_pipeline.run(spark, sample_dir), queries.default_tokenizer(spark))
+    encoded = corpus_pipeline.run(spark, data_dir)
+    decoded = decode_documents(encoded, queries.default_tokenizer(spark))
     assert bag(decoded) == {(doc_id, texts[doc_id]): 1 for doc_id in clean}
