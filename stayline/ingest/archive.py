@@ -53,11 +53,8 @@ def restore_landing(
     landing = Folder(spark, new_scratch_folder(spark))
     volume = F.expr(f"(line_no - 1) div {lines_per_file}") if lines_per_file else F.lit(0)
     lines = lines.withColumn("volume", volume)
-    volumes = materialise(
-        lines.groupBy(*VOLUME).agg(
-            F.expr(f"collect_list((line_no, line_text)) FILTER (WHERE line_no <= {header_lines}) own")
-        )
-    )
+    own = F.expr(f"collect_list((line_no, line_text)) FILTER (WHERE line_no <= {header_lines})")
+    volumes = materialise(lines.groupBy(*VOLUME).agg(own.alias("own")))
     headers = (
         volumes.withColumn("line_no", F.explode(F.lit([*range(1, header_lines + 1)])))
         .withColumn("line_text", F.expr("coalesce(map_from_entries(own)[line_no], 'header')"))

@@ -67,9 +67,10 @@ def load_sources(
             outcomes = small_frame(spark, loads, LOAD_LOG_SCHEMA)
             newest = {load.source_table: load for load in loads if load.accepted}
             rejected = files.join(outcomes.where("NOT accepted"), LOAD, "left_semi")
+            explained = rejected.select(*rejections.read().columns)
             run_side_by_side(
                 spark,
-                partial(rejections.upsert, rejected.select(*rejections.read().columns), LOAD, outcomes),
+                partial(rejections.upsert, explained, LOAD, removing=outcomes),
                 *(partial(_publish, records, load, warehouse) for load in newest.values()),
             )
         log.upsert(outcomes, LOAD)

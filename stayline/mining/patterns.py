@@ -7,7 +7,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import ROWS_PER_PAIRING_TASK, as_lookup, broadcast_if_small, salted_join
+from stayline.operators.joins import (
+    ROWS_PER_PAIRING_TASK,
+    as_lookup,
+    broadcast_if_small,
+    salted_join,
+)
 from stayline.operators.scans import after, as_of
 from stayline.operators.unions import union_all
 from stayline.plans.codes import category_of, code_sets, distinct_codes, lead_codes

@@ -33,7 +33,8 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     elif isinstance(data_type, StructType):
         contents = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
     elif isinstance(data_type, ArrayType):
-        contents = F.aggregate(value, slot, lambda n, one: n + _bytes_of(one, data_type.elementType))
+        element = data_type.elementType
+        contents = F.aggregate(value, slot, lambda total, one: total + _bytes_of(one, element))
     else:
         return slot
     return F.coalesce(slot + contents, slot)

@@ -131,7 +131,7 @@ def with_first_return(
 def with_outcome(
     stays: DataFrame, coded: DataFrame, horizon: timedelta, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """``with_first_return``, given the stays with their ``codes``; also adds the columns carried."""
+    """``with_first_return``, given the stays with their ``codes``, plus the columns carried."""
     found = next_other_stay(
         on_tracks_of_codes(coded),
         hot_patients(stays),

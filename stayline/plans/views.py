@@ -116,7 +116,9 @@ def _definitions(namespace: str, relations: Mapping[str, str], rules: Rules) ->
         "excluded": ", ".join(map(text_literal, rules.excluded_types)),
         "lookback": interval_literal(rules.lookback),
         "horizon": interval_literal(rules.horizon),
-        "statistics": ", ".join(f"{sql} {name}_final_24h" for name, sql in VITALS_STATISTICS.items()),
+        "statistics": ", ".join(
+            f"{sql} AS {name}_final_24h" for name, sql in VITALS_STATISTICS.items()
+        ),
     }
     staging = {
         f"stg_{name}": f"SELECT {', '.join(schema.names)} FROM {relations[name]}"

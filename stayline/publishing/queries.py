@@ -117,7 +117,8 @@ def vitals_compaction(
 ) -> DataFrame:
     """Store the vitals by appends, compact them by month, free the rest and give control totals."""
     table = (warehouse or Warehouse.scratch(spark)).table("appended_vitals", BY_RECORDED_MONTH)
-    vitals, share = read_input(spark, data_dir, "vitals"), F.pmod(F.hash("vital_id"), F.lit(appends))
+    vitals = read_input(spark, data_dir, "vitals")
+    share = F.pmod(F.hash("vital_id"), F.lit(appends))
     for number in range(appends):
         table.append(vitals.where(share == number), Batch("appends", number))
     table.compact(max_rows_per_file)

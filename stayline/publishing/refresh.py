@@ -51,7 +51,7 @@ def publish_mart(
 ) -> PublishedMart:
     """Build the mart and replace the target with it. The first build and a refresh are the same.
 
-    Copies of an encounter count once. An id with differing records cannot be trusted, and is neither
+    Copies of an encounter count once. An id with differing records is not trusted, and is neither
     a stay nor a return. Readers see the whole old mart until the whole new one is there and has
     proved unique, so a scheduler can call this as often as it likes, and again after a failure.
     """

@@ -86,15 +86,14 @@ class MartUpkeep:
         run_concurrently(self._spark, lambda name: self._ledgers[name].record(news[name]), SOURCES)
 
     def _recompute(self, news: News) -> DataFrame:
-        """All stays of the affected patients. Those whose window cannot change keep their vitals."""
+        """All stays of the affected patients. Those with an unchanged window keep their vitals."""
         touched = materialise(self._touched(news))
         of_touched = sieve(touched, "encounter_id")
         owners = [*self._earlier_versions("encounters", of_touched), news["encounters"].rows]
         of_patients = sieve(union_all(owners), "patient_key")
         encounters = self._current("encounters", news, of_patients)
-        stays = materialise(
-            select_stays(encounters, self._rules.excluded_types).join(touched, "encounter_id", "left")
-        )
+        stays = select_stays(encounters, self._rules.excluded_types)
+        stays = materialise(stays.join(touched, "encounter_id", "left"))
         remeasure = F.col("remeasure").eqNullSafe(True)
 
         remeasured, diagnoses = run_side_by_side(
@@ -121,7 +120,8 @@ class MartUpkeep:
                     versions += self._earlier_versions(name, sieve(changes.rows, RECORD_IDS[name]))
                 remeasure = F.lit(name != "diagnoses").alias("remeasure")
                 mentions += [rows.select("encounter_id", remeasure) for rows in versions]
-        return union_all(mentions).groupBy("encounter_id").agg(F.max("remeasure").alias("remeasure"))
+        per_encounter = union_all(mentions).groupBy("encounter_id")
+        return per_encounter.agg(F.max("remeasure").alias("remeasure"))
 
     def _final_vitals(self, stays: DataFrame, news: News) -> DataFrame:
         """The stays' vitals features after the batch.
@@ -159,7 +159,8 @@ class MartUpkeep:
         """Some of the rows that a table has from its feed after the batch."""
         record_id, changes = RECORD_IDS[name], news[name].rows
         earlier = self._ledgers[name].read(pick).join(changes, record_id, "left_anti")
-        return earlier.unionByName(pick(changes)).where("NOT is_deleted").select(*SOURCES[name].names)
+        live = earlier.unionByName(pick(changes)).where("NOT is_deleted")
+        return live.select(*SOURCES[name].names)
 
     def _current(self, name: str, news: News, pick: Sieve) -> DataFrame:
         """Some rows of a source table after the batch."""

@@ -29,7 +29,7 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 def repeated_encounters(encounters: DataFrame) -> DataFrame:
     """The ids with several ``records``, their different ``versions`` and the ``differing_columns``.
 
-    Their ``action`` is ``merged`` if they are copies, of this ``admission_type``, else ``excluded``.
+    Their ``action`` is ``excluded``, or ``merged`` if they are copies, of this ``admission_type``.
     """
     differing = (
         f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"

@@ -35,7 +35,7 @@ class Batch(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """Rows that are written and can be read, but are not the table's until ``publish`` is called."""
+    """Rows that are written and can be read, but become the table's only with ``publish``."""
 
     rows: DataFrame
     publish: Callable[[], None]
@@ -68,7 +68,7 @@ def _partition_of(folder: str) -> str:
 
 
 def _kind_of(folder: str) -> str:
-    """How a folder came about: ``data`` if written, ``tier<n>`` if merged, ``rows<n>`` if compacted."""
+    """A folder is ``data`` as written, ``tier<n>`` once merged and ``rows<n>`` once compacted."""
     return folder.partition("-")[0]
 
 
@@ -161,7 +161,7 @@ class Table:
             self._publish(previous, rows.schema, self._write(rows), batch=batch)
 
     def draft(self, rows: DataFrame) -> Draft:
-        """The first half of ``replace``, for rows that are to be checked before readers get them."""
+        """The first half of ``replace``, for rows that are checked before readers get them."""
         previous, folders = self._versions.latest(), self._write(rows)
         written = self._scan(folders, rows.schema)
         return Draft(written, lambda: self._publish(previous, rows.schema, folders))
@@ -221,7 +221,7 @@ class Table:
             rows = self.read()
         else:
             partitions = _by_partition(version["folders"])
-            kept = [first for first, *others in partitions if not others and _kind_of(first) == kind]
+            kept = [first for first, *more in partitions if not more and _kind_of(first) == kind]
             if len(kept) == len(version["folders"]):
                 return
             rows = self._scan([name for name in version["folders"] if name not in kept], schema)
@@ -245,17 +245,20 @@ class Table:
         if states < 1:
             raise ValueError("At least the current state must be kept")
         kept, left = self._versions.retain(states)
-        used = {name.partition("/")[0] for state in kept for name in state["folders"] + state["patches"]}
-        unused = [name for name in self._folder.names() if _FOLDER.fullmatch(name) and name not in used]
+        folders = (name for version in kept for name in version["folders"] + version["patches"])
+        used = {name.partition("/")[0] for name in folders}
+        unused = sorted(set(filter(_FOLDER.fullmatch, self._folder.names())) - used)
         return left + [f"{self.path}/{name}" for name in unused if not self._folder.discard(name)]
 
     def _merge_tiers(self, folders: list[str], schema: StructType, tier: int = 0) -> list[str]:
-        of_tier = [name for name in folders if _kind_of(name) == (f"tier{tier}" if tier else "data")]
-        due = [name for same in _by_partition(of_tier) if len(same) >= MERGE_FACTOR for name in same]
+        kind = f"tier{tier}" if tier else "data"
+        partitions = _by_partition([name for name in folders if _kind_of(name) == kind])
+        due = [name for same in partitions if len(same) >= MERGE_FACTOR for name in same]
         if not due:
             return folders
         merged = self._write(self._scan(due, schema), f"tier{tier + 1}")
-        return self._merge_tiers([name for name in folders if name not in due] + merged, schema, tier + 1)
+        others = [name for name in folders if name not in due]
+        return self._merge_tiers(others + merged, schema, tier + 1)
 
     def _extendable_by(self, rows: DataFrame) -> dict[str, Any]:
         """The current version, created if missing, after checking that the rows fit it."""
@@ -349,7 +352,8 @@ class Warehouse:
             if not namespace.isidentifier():
                 raise ValueError(f"Not a valid namespace: {namespace!r}")
             location = Folder(spark, self.folder("_catalog")).uri()
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION :path", {"path": location})
+            create = f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION :path"
+            spark.sql(create, {"path": location})
 
     @classmethod
     def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:

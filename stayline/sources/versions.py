@@ -52,7 +52,8 @@ class Versions:
         Returns the newest ``count`` versions, and the paths of the older ones that are still there.
         """
         names = self._log.names()
-        left = [f"{self._log.path}/{name}" for name in names[:-count] if not self._log.discard(name)]
+        older = [name for name in names[:-count] if not self._log.discard(name)]
+        left = [f"{self._log.path}/{name}" for name in older]
         return [self._read(name) for name in names[-count:]], left
 
     def current(self) -> dict[str, Any]:

@@ -61,7 +61,7 @@ class FileIntake:
 
     def report(self) -> DataFrame:
         """Every logged file, with its rows in the history as ``loaded_rows``."""
-        loaded = union_all(history.read().select("file_name") for history in self._histories.values())
+        loaded = union_all(table.read().select("file_name") for table in self._histories.values())
         counts = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
         files = self._log.read().drop("empty_volumes")
         return files.join(counts, "file_name", "left").fillna({"loaded_rows": 0})
@@ -69,7 +69,8 @@ class FileIntake:
     def _due(self, among: DataFrame | None) -> DataFrame:
         names = [(name,) for name in Folder(self._spark, self._landing).names()]
         present = small_frame(self._spark, names, "stored_as string")
-        waiting = read_manifest(self._spark, self._landing).join(self._log.read(), FILE, "left_anti")
+        entries = read_manifest(self._spark, self._landing)
+        waiting = entries.join(self._log.read(), FILE, "left_anti")
         due = waiting.join(waiting.join(present, "stored_as", "left_anti"), FILE, "left_anti")
         if among is None:
             return due
@@ -105,7 +106,8 @@ def ingest_files(
     With ``every``, this polls at that interval until it is stopped.
     """
     intake = FileIntake(landing, warehouse, csv_format)
-    listing = file_stream(warehouse.spark, files_per_batch).load(landing, "binaryFile", LISTING_SCHEMA)
+    reader = file_stream(warehouse.spark, files_per_batch)
+    listing = reader.load(landing, "binaryFile", LISTING_SCHEMA)
 
     def take_batch(landed: DataFrame, _: Batch) -> None:
         intake.take_due(landed)

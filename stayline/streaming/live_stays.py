@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from stayline.functions.times import month_of, wall_clock
 from stayline.operators.changes import apply_changes
@@ -42,7 +42,7 @@ def raise_alerts(
     batch opens only the months within a horizon of its own times, and reads its patients from them.
     """
     known = warehouse.table("arrived_stays", Partitioning("listed_in", "month"))
-    known.create(StructType([*ENCOUNTERS]).add("codes", ArrayType(StringType())).add("month", "date"))
+    known.create(StructType([*ENCOUNTERS, *StructType.fromDDL("codes array<string>, month date")]))
     alerts = warehouse.table("readmission_alerts")
     if not alerts.exists():
         alerts.create(trace_returns(known.read()).schema)
@@ -56,7 +56,8 @@ def raise_alerts(
         id_range = rows.agg(F.min("encounter_id"), F.max("encounter_id")).first()
         in_range = diagnoses.where(F.col("encounter_id").between(*id_range))
         own_diagnoses = sieve(rows, "encounter_id")(in_range)
-        arrived = materialise(with_code_set(select_stays(rows, rules.excluded_types), own_diagnoses))
+        stays = select_stays(rows, rules.excluded_types)
+        arrived = materialise(with_code_set(stays, own_diagnoses))
         known.append(arrived.withColumn("month", F.explode(own_months)), batch)
 
         wanted = arrived.select("patient_key", F.explode(near_months).alias("month"))

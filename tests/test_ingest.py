@@ -161,7 +161,8 @@ def test_a_declared_format_replaces_every_default(landing, warehouse, csv_format
     landing.announce("other.txt", "vitals", 1)
     Path(landing.path, "other.txt").write_text("\n".join(lines))
     load_sources(landing.path, warehouse, csv_format=csv_format)
-    assert tuples(warehouse.table("vitals").read()) == [(vital_id, "NULL", "", MIDNIGHT, None, None)]
+    loaded = tuples(warehouse.table("vitals").read())
+    assert loaded == [(vital_id, "NULL", "", MIDNIGHT, None, None)]
 
 
 def test_a_rejected_load_is_explained_until_it_is_mended(landing, warehouse, caplog):

@@ -22,10 +22,11 @@ def test_a_sieve_keeps_all_wanted_keys_and_few_others(spark, monkeypatch):
 def test_a_covering_filter_skips_the_longest_gaps_at_the_scan(spark, monkeypatch, capsys):
     monkeypatch.setattr(pruning, "MAX_RANGES", 2)
     spans = [(NOON + day * DAY, NOON + day * DAY + HOUR) for day in (0, 2, 50)]
-    keeps = covering_filter(small_frame(spark, spans, "a timestamp_ntz, z timestamp_ntz"), "a", "z", "t")
+    wanted = small_frame(spark, spans, "since timestamp_ntz, until timestamp_ntz")
     inside = [NOON, NOON + DAY, spans[1][1], *spans[2]]
     outside = [NOON - MICROSECOND, spans[1][1] + MICROSECOND, spans[2][1] + MICROSECOND]
-    kept = store(small_frame(spark, [(t,) for t in inside + outside], "t timestamp_ntz")).where(keeps)
+    stored = store(small_frame(spark, [(t,) for t in inside + outside], "t timestamp_ntz"))
+    kept = stored.where(covering_filter(wanted, "since", "until", "t"))
     assert sorted(tuples(kept)) == [(t,) for t in inside]
     kept.explain("formatted")
     assert "Or(LessThanOrEqual(t,2023-03-03T13:00)" in capsys.readouterr().out

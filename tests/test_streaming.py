@@ -183,7 +183,8 @@ def test_a_file_and_its_entry_may_come_in_either_order(tmp_path, warehouse):
 def test_a_day_of_readings_opens_no_other_day(arrive, warehouse):
     daily, first = by_day("recorded_day", "recorded_at"), reading("E", NOON)
     stream = arrive("vitals", first, reading("E", NOON + DAY))
-    make_unreadable(intake.deduplicate_readings(stream, warehouse, partitioning=daily), "2023-03-02")
+    table = intake.deduplicate_readings(stream, warehouse, partitioning=daily)
+    make_unreadable(table, "2023-03-02")
     stream = arrive("vitals", first, reading("E", NOON + HOUR))
     table = intake.deduplicate_readings(stream, warehouse, partitioning=daily)
     assert table.read(["2023-03-01"]).count() == 2

@@ -27,7 +27,8 @@ def test_each_view_has_the_rows_of_its_step(spark, request, data):
 
 
 def test_views_follow_loads_in_another_session_and_survive_a_new_deployment(spark, tmp_path):
-    warehouse, landing = Warehouse(spark, f"{tmp_path}/w", "following"), Landing(tmp_path / "landing")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", "following")
+    landing = Landing(tmp_path / "landing")
     deploy_views(warehouse)
     analyst = spark.newSession()
 

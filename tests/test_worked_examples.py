@@ -75,7 +75,7 @@ WARD = {
 
 
 class Example(NamedTuple):
-    """The ``expected`` rows, or some columns of those that meet a condition, with rows ``added``."""
+    """The ``expected`` rows, or some columns of some of them, once rows are ``added``."""
 
     expected: list[tuple]
     where: str = "true"
@@ -318,9 +318,9 @@ MONITORING = {
         ]
     ),
     "final_24h_hourly_grid": Example(
-        [("A", 13, t(0, 11), 60.0, 88.0), ("A", 12, t(0, 12), 60.0, 89.0), ("A", 0, t(1), 90.0, 94.0)]
+        [("A", 13, t(0, 11), 60.0, 88.0), ("A", 12, t(0, 12), 60.0, 89.0)]
         + [("D", 13, t(1, 11), 260.0, 50.0), ("D", 12, t(1, 12), 30.0, 50.0)]
-        + [("D", 0, t(2), 30.0, 50.0)],
+        + [("A", 0, t(1), 90.0, 94.0), ("D", 0, t(2), 30.0, 50.0)],
         among("hours_before_end", 0, 12, 13),
     ),
     "low_spo2_episodes": Example(
@@ -331,7 +331,8 @@ MONITORING = {
         + [("F", 0, 0, 24.0, None)]
     ),
     "approx_vitals_quantiles": Example(
-        [(1, 9, 20), (5, 9, 20), (25, 9, 60), (50, 9, 100), (75, 9, 260), (95, 9, 300), (99, 9, 300)],
+        [(1, 9, 20), (5, 9, 20), (25, 9, 60), (50, 9, 100)]
+        + [(75, 9, 260), (95, 9, 300), (99, 9, 300)],
         "measure = 'heart_rate' AND recorded_month IS NULL",
         "percent, value_count, estimate",
     ),
@@ -356,7 +357,9 @@ QUALITY = {
     ),
     "unaccepted_encounter_types": Example(
         [("inpatient", 3, 2, t(1), t(2))],
-        added={"encounters": [(f"I{n}", "S", "inpatient", "Elective", t(n), None) for n in (1, 1, 2)]},
+        added={
+            "encounters": [(f"I{n}", "S", "inpatient", "Elective", t(n), None) for n in (1, 1, 2)]
+        },
     ),
     "patient_key_mismatches": Example(
         [("vitals", "A", "p", "P", 2, 8), ("vitals", "D", "P", "Q", 5, 5)],
