@@ -2,7 +2,8 @@
 
 A turn is rendered, parsed again and compared with its source. If it comes back different, its
 content has clashed with the template, and it is rendered again with more escaped. So text that
-needs no escaping stays as it is, and no text can forge or end a turn.
+needs no escaping stays as it is, and no text can forge or end a turn. The joined turns are parsed
+and compared once more.
 """
 
 from __future__ import annotations
@@ -156,17 +157,26 @@ def format_conversations(
         F.struct("turn", template.escaped(F.col("source")).alias("escaped")).alias("numbered"),
     )
 
-    def with_sort_key(numbered: Column) -> Column:
+    def with_source(numbered: Column) -> Column:
         recovered = _turn(*map(template.unescape, _parts(numbered.escaped)))
-        return F.struct(numbered.turn, recovered, numbered.escaped.alias("escaped"))
-
-    in_order = F.sort_array(F.transform(F.collect_list("numbered"), with_sort_key)).escaped
-    segments = turns.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
-    return segments.select(
-        "conv_id",
-        "segment",
-        F.array_join(F.transform("turns", template.render), "").alias("formatted"),
-        template.loss_spans(F.col("turns")).alias("loss_spans"),
+        return F.struct(numbered.turn, recovered.alias("source"), numbered.escaped.alias("escaped"))
+
+    def proved(formatted: Column) -> Column:
+        failure = F.raise_error("Turns of this chat template run into each other")
+        faithful = template.parse(formatted) == F.col("turns.source")
+        return F.when(faithful, formatted).otherwise(failure)
+
+    in_order = F.sort_array(F.transform(F.collect_list("numbered"), with_source))
+    rendered = F.array_join(F.transform("turns.escaped", template.render), "")
+    return (
+        turns.groupBy("conv_id", "segment")
+        .agg(in_order.alias("turns"))
+        .select(
+            "conv_id",
+            "segment",
+            let(rendered, proved).alias("formatted"),
+            template.loss_spans(F.col("turns.escaped")).alias("loss_spans"),
+        )
     )
 
 
