@@ -22,6 +22,8 @@ from stayline.llm.identifiers import KINDS, find_identifiers, located
 from stayline.operators.joins import lookup_join
 from stayline.sources.scratch import materialise, store
 
+_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -149,14 +151,19 @@ def _reaches(spans: Column) -> Column:
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
-    def splice(characters: Column) -> Column:
+    """The text is cut into blocks first, since ``substr`` always counts from its very start."""
+
+    def splice(blocks: Column) -> Column:
         def piece(span: Column, reach: Column) -> Column:
-            gap = F.greatest(F.lit(0), F.coalesce(span.start, F.size(characters)) - reach)
-            return F.concat_ws("", F.slice(characters, reach + 1, gap), span.replacement)
+            stop = F.coalesce(span.start, F.size(blocks) * _BLOCK)
+            length = F.greatest(F.lit(0), stop - reach)
+            covering = F.slice(blocks, F.floor(reach / _BLOCK) + 1, F.floor(length / _BLOCK) + 2)
+            before = F.substr(F.array_join(covering, ""), reach % _BLOCK + 1, length)
+            return F.concat_ws("", before, span.replacement)
 
         return F.array_join(F.zip_with(spans, _reaches(spans), piece), "")
 
-    return let(F.split(text, ""), splice)
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), splice)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
