@@ -35,6 +35,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``data[ranges(starts, sizes)]``, without an index for every item."""
+    return pa.LargeListViewArray.from_arrays(starts, sizes, data).flatten().to_numpy()
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """True for the first value and for each that differs from the one before."""
     changed = np.ones(len(values), bool)

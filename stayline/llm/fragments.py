@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from stayline.llm.buffers import binary_array, bounds_of, changes, flat_bytes, runs
+from stayline.llm.buffers import binary_array, bounds_of, changes, flat_bytes, gather, runs
 
 # A stretch of a document. ``variant`` tells different texts with the same id apart.
 PLACE = np.dtype(
@@ -180,8 +180,7 @@ class Cutter:
             places["doc_id"], places["variant"] = doc_ids[rows], variants[rows]
             places["start"], places["length"] = starts + offset - bounds[rows], lengths
             places["anchor_at"] = anchors - starts
-            views = pa.LargeListViewArray.from_arrays(starts, lengths, stretch)
-            texts = binary_array(views.flatten().to_numpy(), bounds_of(lengths))
+            texts = binary_array(gather(stretch, starts, lengths), bounds_of(lengths))
             yield Fragments(texts, places, np.arange(len(rows)), places[:0])
 
     def _cut_stretch(self, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, ...]:

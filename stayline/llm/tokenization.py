@@ -18,7 +18,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from stayline.llm.buffers import binary_array, bounded_slices, bounds_of, flat_bytes, text_slices
 from stayline.llm.corpus import doc_id, whole_text
-from stayline.llm.transducer import WORD_MARKER, Lexicon, MergeFilter, Normaliser, Transducer
+from stayline.llm.normaliser import WORD_MARKER, CharacterMap, Normaliser
+from stayline.llm.transducer import Lexicon, MergeFilter, Transducer
 from stayline.sources.files import Folder
 
 # What SentencePiece adds to the cost of the rarest piece for a character that it does not know.
@@ -37,7 +38,7 @@ def _check_supported(model: ModelProto, ids: dict[str, int]) -> None:
         "is neither unigram nor BPE": trainer.model_type
         not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
         "has no byte fallback": not trainer.byte_fallback,
-        "maps characters to others": bool(normaliser.precompiled_charsmap),
+        "maps characters when decoding": bool(model.denormalizer_spec.precompiled_charsmap),
         "does not mark the starts of words": trainer.treat_whitespace_as_suffix
         or not normaliser.escape_whitespaces,
         "has user-defined or unused pieces": any(
@@ -51,7 +52,7 @@ def _check_supported(model: ModelProto, ids: dict[str, int]) -> None:
 
 @lru_cache(maxsize=4)
 def compile_model(serialised: bytes) -> Transducer:
-    """Compile a unigram or BPE model with byte fallback and no character mapping.
+    """Compile a unigram or BPE model with byte fallback and no user-defined pieces.
 
     Raises ``ValueError`` for any other, rather than encoding it differently from SentencePiece.
     """
@@ -79,8 +80,9 @@ def compile_model(serialised: bytes) -> Transducer:
         merge_filter, unreachable = MergeFilter.compile(ids, by_text, len(costs))
         ids = {text: number for text, number in ids.items() if number not in unreachable}
     spec = model.normalizer_spec
+    rules = CharacterMap.compile(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
     return Transducer(
-        Normaliser(spec.remove_extra_whitespaces, spec.add_dummy_prefix),
+        Normaliser(rules, spec.remove_extra_whitespaces, spec.add_dummy_prefix),
         Lexicon.compile(ids, byte_pieces, len(costs)),
         merge_filter,
         costs,
@@ -122,7 +124,7 @@ def encode_documents(docs: DataFrame, model: Transducer) -> DataFrame:
 
     Rows are encoded one by one, whatever their ids, and an empty text has no tokens. The names of
     control pieces are ordinary text. ``round_trip`` says whether decoding gives the text back. It
-    does unless the normaliser loses something: a word marker (U+2581) comes back as a space.
+    does unless the normaliser loses something, as when a word marker (U+2581) becomes a space.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,6 @@ That alone would be wrong for a byte-pair model, whose scores only order its mer
 of pieces is a byte-pair encoding exactly if each two neighbours are the encoding of their own text.
 So such a model gets a third machine, the *merge filter*, whose state is the last piece and which
 charges an infinite cost for any other neighbour.
-
-Inside the machines, the word marker is written as a plain space.
 """
 
 from __future__ import annotations
@@ -22,11 +20,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from stayline.llm.buffers import flat_bytes
-
-WORD_MARKER = "▁"
+from stayline.llm.normaliser import Normaliser
 
 _MEMO_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -39,29 +35,6 @@ class Arcs(NamedTuple):
     pieces: np.ndarray
 
 
-@dataclass(frozen=True)
-class Normaliser:
-    """A deterministic transducer, so composing it with a text is rewriting the text."""
-
-    trims_spaces: bool
-    adds_space: bool
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """The texts as the lexicon reads them."""
-        if self.trims_spaces:
-            texts = pc.ascii_ltrim(pc.replace_substring_regex(texts, " +", " "), " ")
-            texts = pc.utf8_rtrim(texts, f" {WORD_MARKER}")
-        texts = pc.replace_substring(texts, WORD_MARKER, " ")
-        if self.adds_space:
-            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, spaced)
-        return texts
-
-    def undo(self, spelled: bytes) -> str:
-        """The text that pieces spell. Bytes that are no UTF-8 become U+FFFD."""
-        return (spelled.removeprefix(b" ") if self.adds_space else spelled).decode(errors="replace")
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """A prefix tree of the pieces as a double array, with byte fallback.

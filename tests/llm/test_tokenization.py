@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from stayline.llm import queries
@@ -75,6 +75,21 @@ def test_other_models_with_tied_scores(kind, seed):
     assert token_ids.to_pylist() == SentencePieceProcessor(model_proto=serialised).encode(texts)
 
 
+@pytest.mark.parametrize(("rules", "trims_spaces"), [("nmt_nfkc", True), ("nfkc_cf", False)])
+def test_a_character_map_is_applied_as_by_the_library(model_bytes, rules, trims_spaces):
+    model, draw = ModelProto.FromString(model_bytes), random.Random(0)
+    mapping = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    spec = model.normalizer_spec
+    spec.precompiled_charsmap = ModelProto.FromString(mapping).normalizer_spec.precompiled_charsmap
+    spec.remove_extra_whitespaces = trims_spaces
+    alphabet = "  \n\t\0\x01AeéﬁＡ㈱ｶﾞ½▁¨\u0301\u0323\u0302\u1100\u1161\u11a8\u200b\xa0"
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(3000)]
+    serialised = model.SerializeToString()
+    token_ids = encode(compile_model(serialised), pa.array(texts), MEMO)
+    assert token_ids.to_pylist() == SentencePieceProcessor(model_proto=serialised).encode(texts)
+    assert encode(compile_model(serialised), pa.array([""]), MEMO).to_pylist() == [[]]
+
+
 def test_a_model_that_cannot_be_matched_is_refused():
     model = made_up_model(TrainerSpec.BPE, 0)
     model.trainer_spec.byte_fallback = False

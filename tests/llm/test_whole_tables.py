@@ -14,7 +14,7 @@ from stayline.llm.substring_dedup import remove_repeated_passages
 from stayline.llm.tokenization import decode_documents
 from stayline.plain_sql import plain_sql
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import CLASHING_NAMES, bag, documents, sample_rows, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, bag, documents, with_clashing_columns
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 QUERIES = (
