@@ -17,13 +17,25 @@ def is_stay(excluded_types: Sequence[str] = DEFAULT_RULES.excluded_types) -> Col
     return ~F.col("admission_type").isin(*excluded_types)
 
 
+def trusted_encounters(encounters: DataFrame) -> DataFrame:
+    """Each encounter once, leaving out every id whose records differ from one another."""
+    record = F.struct(*ENCOUNTERS.names[1:])
+    return (
+        encounters.where("encounter_id IS NOT NULL")
+        .groupBy("encounter_id")
+        .agg(F.min(record).alias("lowest"), F.max(record).alias("highest"))
+        .where("lowest = highest")
+        .select("encounter_id", "lowest.*")
+    )
+
+
 def select_stays(
     encounters: DataFrame, excluded_types: Sequence[str] = DEFAULT_RULES.excluded_types
 ) -> DataFrame:
     """The stays: distinct encounters whose admission type is not excluded.
 
     Only stays are followed up, and only stays count as returns. Rows that share an encounter_id
-    must be copies of one another; ``quality.keys`` finds those that are not.
+    must be copies of one another; ``trusted_encounters`` sees to that.
     """
     return encounters.where(is_stay(excluded_types)).select(*ENCOUNTERS.names).distinct()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.joins import lookup_join
-from stayline.plans.cohort import is_stay
+from stayline.plans.cohort import is_stay, trusted_encounters
 from stayline.plans.mart import MART_TABLE, build_mart
 from stayline.quality.keys import repeated_encounters
 from stayline.quality.mart_checks import UNIQUE_STAY
@@ -18,7 +18,7 @@ from stayline.rules import DEFAULT_RULES, Rules
 from stayline.session import run_side_by_side
 from stayline.sources.inputs import Sources
 from stayline.sources.scratch import materialise
-from stayline.sources.tables import Table, Warehouse
+from stayline.sources.tables import Draft, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -38,11 +38,6 @@ class PublishedMart(NamedTuple):
     repeated_ids: DataFrame
 
 
-def _excluded(encounters: DataFrame, repeated_ids: DataFrame, how: str) -> DataFrame:
-    conflicting = repeated_ids.where("action = 'excluded'").select("encounter_id")
-    return lookup_join(encounters, conflicting, ["encounter_id"], how)
-
-
 def publish_mart(
     sources: Sources,
     target: Table,
@@ -55,19 +50,22 @@ def publish_mart(
     a stay nor a return. Readers see the whole old mart until the whole new one is there and has
     proved unique, so a scheduler can call this as often as it likes, and again after a failure.
     """
-    repeats = materialise(repeated_encounters(sources.encounters))
-    merged_stay = (F.col("action") == "merged") & is_stay(rules.excluded_types)
-    dropped, excluded = repeats.agg(
-        F.zeroifnull(F.sum(F.when(merged_stay, F.col("records") - 1))),
-        F.count_if(F.col("action") == "excluded"),
-    ).first()
-    if excluded:
-        sources = sources._replace(encounters=_excluded(sources.encounters, repeats, "left_anti"))
-
-    draft = target.draft(build_mart(sources, loaded_at, rules))
-    doubled = UNIQUE_STAY.repeated_values(draft.rows).first()
-    if doubled:
-        raise GrainViolation(f"The new mart holds {doubled.encounter_id} more than once")
+
+    def build() -> Draft:
+        guarded = sources._replace(encounters=trusted_encounters(sources.encounters))
+        draft = target.draft(build_mart(guarded, loaded_at, rules))
+        doubled = UNIQUE_STAY.repeated_values(draft.rows).first()
+        if doubled:
+            raise GrainViolation(f"The new mart holds {doubled.encounter_id} more than once")
+        return draft
+
+    def report() -> tuple[DataFrame, int, int]:
+        repeats = materialise(repeated_encounters(sources.encounters))
+        merged = F.col("action") == "merged"
+        surplus = F.when(merged & is_stay(rules.excluded_types), F.col("records") - 1)
+        return repeats, *repeats.agg(F.zeroifnull(F.sum(surplus)), F.count_if(~merged)).first()
+
+    draft, (repeats, dropped, excluded) = run_side_by_side(target.spark, build, report)
     draft.publish()
     logger.log(
         logging.WARNING if dropped or excluded else logging.INFO,
@@ -87,7 +85,8 @@ def refresh_mart(
 ) -> PublishedMart:
     """``publish_mart`` in a warehouse, which also keeps the repeated ids and excluded records."""
     mart = publish_mart(sources, warehouse.table(MART_TABLE), loaded_at, rules)
-    set_aside = _excluded(sources.encounters, mart.repeated_ids, "left_semi")
+    conflicting = mart.repeated_ids.where("action = 'excluded'").select("encounter_id")
+    set_aside = lookup_join(sources.encounters, conflicting, ["encounter_id"], "left_semi")
     report, _ = run_side_by_side(
         warehouse.spark,
         lambda: warehouse.store(ID_REPORT, mart.repeated_ids),
