@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stayline.functions.times import day_number
-from stayline.operators.pruning import sieve
+from stayline.operators.pruning import Sieve
 from stayline.operators.skew import hot_keys, with_parts
 from stayline.sources.scratch import materialise
 
@@ -72,7 +72,7 @@ def lookup_join(
     if fits_broadcast(few):
         return many.join(F.broadcast(few), list(keys), how)
     if how in ("inner", "left_semi"):
-        many = sieve(few, *keys)(many)
+        many = Sieve(few, *keys)(many)
     return salted_join(many, few, keys, how)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import MICROSECOND, period_of, period_start
 
-Sieve = Callable[[DataFrame], DataFrame]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 # A sieve has at most 2^20 words of 64 bits, and passes under a tenth of other keys for ten million
 # wanted ones.
@@ -25,17 +25,23 @@ BITS_PER_KEY = 4
 MAX_RANGES = 16
 
 
-def sieve(wanted: DataFrame, *keys: str) -> Sieve:
+class Sieve:
     """A Bloom filter that keeps the rows whose keys occur in ``wanted``.
 
     It decides by the keys alone, so it keeps all the rows of a key or none, in any table.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = f"shiftrightunsigned({hashed}, {64 - SIEVE_WORD_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {6 * i} & 63))" for i in range(BITS_PER_KEY))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return lambda rows: rows.join(F.broadcast(words), passes, "left_semi")
+
+    def __init__(self, wanted: DataFrame, *keys: str) -> None:
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = f"shiftrightunsigned({hashed}, {64 - SIEVE_WORD_BITS})"
+        places = (f"int({hashed} >> {6 * i} & 63)" for i in range(BITS_PER_KEY))
+        bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+        self.keys = keys
+        self._words = wanted.groupBy(F.expr(f"{word} _word")).agg(F.expr(f"bit_or({bits}) _bits"))
+        self._passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._words), self._passes, "left_semi")
 
 
 def covering_filter(spans: DataFrame, start: str, end: str, column: str) -> Column:

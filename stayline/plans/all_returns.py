@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import midnights_between
 from stayline.operators.joins import ROWS_PER_PAIRING_TASK, salted_join
-from stayline.operators.pruning import sieve
+from stayline.operators.pruning import Sieve
 from stayline.operators.scans import before, scan
 from stayline.operators.unions import union_all
 from stayline.plans.codes import with_code_set
@@ -132,7 +132,7 @@ def count_returns(
     ]
     crowded = undischarged.where(by_subsets)
     if not crowded.isEmpty():
-        theirs = sieve(crowded, "patient_key")(numbered)
+        theirs = Sieve(crowded, "patient_key")(numbered)
         among_wide = materialise(_number_stays(theirs.drop(*NUMBERS), horizon, counted=wide))
         renumbered = among_wide.join(crowded, "encounter_id", "left_semi")
         terms.append(_terms_by_subsets(crowded, theirs.where(f"NOT {wide}")))

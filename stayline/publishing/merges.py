@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.changes import apply_changes, latest_changes
-from stayline.operators.pruning import Sieve, sieve
+from stayline.operators.pruning import RowFilter, Sieve
 from stayline.sources.schemas import ENCOUNTERS, FEED_NAMES, INPUTS, RECORD_IDS
 from stayline.sources.scratch import materialise_counting
 from stayline.sources.tables import Warehouse, by_month
@@ -35,13 +35,13 @@ class Ledger:
         self._table = warehouse.table(f"{job}_{source_table}_ledger")
         self._table.create(INPUTS[FEED_NAMES[source_table]])
 
-    def read(self, narrow: Sieve = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: RowFilter = lambda rows: rows) -> DataFrame:
         """The changes taken so far, or some of them."""
         return self._table.read(narrow=narrow)
 
     def news_in(self, updates: DataFrame) -> Changes:
         """The deciding messages of a batch that are newer than those already taken."""
-        known = self.read(sieve(updates, self.record_id))
+        known = self.read(Sieve(updates, self.record_id))
         taken = known.selectExpr(f"{self.record_id} AS taken_id", "update_id AS taken_update")
         stale = F.expr(f"{self.record_id} = taken_id AND update_id <= taken_update")
         news = latest_changes(updates, self.record_id).join(taken, stale, "left_anti")
@@ -95,7 +95,7 @@ class StoredVitals:
         """
         changes = self._ledger.news_in(updates)
         if changes.size:
-            suspects = self.table.read(narrow=sieve(changes.rows, "vital_id"))
+            suspects = self.table.read(narrow=Sieve(changes.rows, "vital_id"))
             months = BY_RECORDED_MONTH.values_in(suspects.join(changes.rows, "vital_id", "semi"))
             merged = apply_changes(self.table.read(months), changes.rows, "vital_id")
             self.table.append(merged, replacing=months)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.times import day_number
 from stayline.operators.changes import split_by_arrival
-from stayline.operators.pruning import Sieve, covering_filter, sieve
+from stayline.operators.pruning import RowFilter, Sieve, covering_filter
 from stayline.operators.unions import union_all
 from stayline.plans.cohort import select_stays
 from stayline.plans.mart import MART_TABLE, as_mart, build_mart, with_features
@@ -88,9 +88,9 @@ class MartUpkeep:
     def _recompute(self, news: News) -> DataFrame:
         """All stays of the affected patients. Those with an unchanged window keep their vitals."""
         touched = materialise(self._touched(news))
-        of_touched = sieve(touched, "encounter_id")
+        of_touched = Sieve(touched, "encounter_id")
         owners = [*self._earlier_versions("encounters", of_touched), news["encounters"].rows]
-        of_patients = sieve(union_all(owners), "patient_key")
+        of_patients = Sieve(union_all(owners), "patient_key")
         encounters = self._current("encounters", news, of_patients)
         stays = select_stays(encounters, self._rules.excluded_types)
         stays = materialise(stays.join(touched, "encounter_id", "left"))
@@ -99,10 +99,10 @@ class MartUpkeep:
         remeasured, diagnoses = run_side_by_side(
             self._spark,
             lambda: self._final_vitals(stays.where(remeasure), news),
-            lambda: materialise(self._current("diagnoses", news, sieve(stays, "encounter_id"))),
+            lambda: materialise(self._current("diagnoses", news, Sieve(stays, "encounter_id"))),
         )
         others = stays.where(~remeasure)
-        kept = self.mart.read(narrow=sieve(others, "encounter_id")).select(*remeasured.columns)
+        kept = self.mart.read(narrow=Sieve(others, "encounter_id")).select(*remeasured.columns)
         final_vitals = remeasured.unionByName(kept.join(others, "encounter_id", "left_semi"))
         return with_features(stays, diagnoses, final_vitals, self._rules.horizon)
 
@@ -117,7 +117,7 @@ class MartUpkeep:
             if changes.size:
                 versions = [changes.rows]
                 if name != "encounters":
-                    versions += self._earlier_versions(name, sieve(changes.rows, RECORD_IDS[name]))
+                    versions += self._earlier_versions(name, Sieve(changes.rows, RECORD_IDS[name]))
                 remeasure = F.lit(name != "diagnoses").alias("remeasure")
                 mentions += [rows.select("encounter_id", remeasure) for rows in versions]
         per_encounter = union_all(mentions).groupBy("encounter_id")
@@ -130,7 +130,7 @@ class MartUpkeep:
         bound spares a long-running stay, such as a placeholder, nearly all of its readings. One
         that the feed has brought none for needs the days of all its original readings.
         """
-        of_stays, end = sieve(stays, "encounter_id"), F.col("end_of_encounter")
+        of_stays, end = Sieve(stays, "encounter_id"), F.col("end_of_encounter")
         spans = materialise(
             with_stay_end(stays, self._sent("vitals", news, of_stays))
             .join(self._extents.read(narrow=of_stays), "encounter_id", "left")
@@ -143,7 +143,7 @@ class MartUpkeep:
         )
         in_spans = covering_filter(spans, "since", "until", "recorded_at")
         days = F.explode(F.sequence(day_number("since"), day_number("until")))
-        on_days = sieve(spans.withColumn("day", days), "encounter_id", "day")
+        on_days = Sieve(spans.withColumn("day", days), "encounter_id", "day")
 
         def pick(readings: DataFrame) -> DataFrame:
             dated = readings.where(in_spans).withColumn("day", day_number("recorded_at"))
@@ -152,19 +152,19 @@ class MartUpkeep:
         vitals = materialise(self._current("vitals", news, pick))
         return summarise_final_vitals(stays, vitals, self._rules.lookback)
 
-    def _earlier_versions(self, name: str, pick: Sieve) -> list[DataFrame]:
+    def _earlier_versions(self, name: str, pick: RowFilter) -> list[DataFrame]:
         return [pick(self._start[name]), self._ledgers[name].read(pick)]
 
-    def _sent(self, name: str, news: News, pick: Sieve) -> DataFrame:
+    def _sent(self, name: str, news: News, pick: RowFilter) -> DataFrame:
         """Some of the rows that a table has from its feed after the batch."""
         record_id, changes = RECORD_IDS[name], news[name].rows
         earlier = self._ledgers[name].read(pick).join(changes, record_id, "left_anti")
         live = earlier.unionByName(pick(changes)).where("NOT is_deleted")
         return live.select(*SOURCES[name].names)
 
-    def _current(self, name: str, news: News, pick: Sieve) -> DataFrame:
+    def _current(self, name: str, news: News, pick: RowFilter) -> DataFrame:
         """Some rows of a source table after the batch."""
         record_id, original = RECORD_IDS[name], materialise(pick(self._start[name]))
-        changed = self._ledgers[name].read(sieve(original, record_id)).unionByName(news[name].rows)
+        changed = self._ledgers[name].read(Sieve(original, record_id)).unionByName(news[name].rows)
         untouched = original.join(changed, record_id, "left_anti")
         return self._sent(name, news, pick).unionByName(untouched)

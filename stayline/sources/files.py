@@ -39,6 +39,10 @@ class Folder:
         """Whether the folder has a file or subfolder of this name."""
         return self._file_system.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does."""
         matches = self._file_system.globStatus(self._child(pattern))
@@ -69,10 +73,10 @@ class Folder:
 
     def discard(self, name: str) -> bool:
         """Remove a file or subfolder if this very object made it, and say whether it did."""
-        if name not in self._own_names:
+        if name.partition("/")[0] not in self._own_names:
             return False
         self._file_system.delete(self._child(name), True)
-        self._own_names.remove(name)
+        self._own_names.discard(name)
         return True
 
     @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
@@ -13,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from stayline.functions.sql import parquet_relation
 from stayline.operators.joins import lookup_join
+from stayline.operators.pruning import RowFilter, Sieve
 from stayline.sources.files import Folder
 from stayline.sources.scratch import new_scratch_folder
 from stayline.sources.versions import Versions
 
-# After this many upserts, the next one folds them all into the table.
+# With this many patches, an upsert first merges the newest of them, or folds all into the table.
 MAX_PATCHES = 16
 # This many folders of one tier and partition are merged into one of the next tier, so appended rows
 # are rewritten once each time that their partition grows by this factor.
@@ -79,6 +81,13 @@ def _by_partition(folders: Sequence[str]) -> list[list[str]]:
     return list(grouped.values())
 
 
+def _not_superseded(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    same_key = " AND ".join(f"older.`{name}` = newer.`{name}`" for name in key)
+    superseded = F.expr(f"{same_key} AND older._patch < newer._patch")
+    newer = patches.groupBy(*key).agg(F.max("_patch").alias("_patch"))
+    return rows.alias("older").join(newer.alias("newer"), superseded, "left_anti")
+
+
 def _partitioning_of(version: dict[str, Any] | None) -> Partitioning | None:
     return Partitioning(*version["partitioning"]) if version and version["partitioning"] else None
 
@@ -119,9 +128,7 @@ class Table:
         return batch.writer in taken and taken[batch.writer] >= batch.number
 
     def read(
-        self,
-        partitions: Collection[str] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, partitions: Collection[str] | None = None, narrow: RowFilter = lambda rows: rows
     ) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result.
 
@@ -136,16 +143,13 @@ class Table:
         if not version["patches"]:
             return narrow(rows)
 
-        patch_schema = StructType([*schema]).add("_patch", "integer").add("_removed", "boolean")
-        patches = self._scan(version["patches"], patch_schema)
+        patches = self._scan_patches(version["patches"], schema)
         written = rows.withColumn("_patch", F.lit(0)).unionByName(
             patches.where("NOT _removed").drop("_removed")
         )
-        same_key = " AND ".join(f"older.`{name}` = newer.`{name}`" for name in version["key"])
-        superseded = F.expr(f"{same_key} AND older._patch < newer._patch")
-        newer = patches.groupBy(*version["key"]).agg(F.max("_patch").alias("_patch"))
-        current = narrow(written).alias("older").join(newer.alias("newer"), superseded, "left_anti")
-        return current.select(*schema.names)
+        if isinstance(narrow, Sieve) and set(narrow.keys) <= set(version["key"]):
+            patches = narrow(patches)
+        return _not_superseded(narrow(written), patches, version["key"]).select(*schema.names)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows. If it exists, only its catalog view is renewed."""
@@ -198,9 +202,11 @@ class Table:
         if not previous["folders"]:
             self.replace(rows, batch)
             return
-        if len(previous["patches"]) >= MAX_PATCHES or previous["key"] not in ([], list(key)):
+        if previous["key"] not in ([], list(key)):
             self.replace(self.read())
-            previous = self._versions.current()
+        elif len(previous["patches"]) >= MAX_PATCHES:
+            self._merge_patches(previous, rows.schema)
+        previous = self._versions.current()
         patch = rows.withColumn("_removed", F.lit(False))
         if removing is not None:
             removals = removing.select(*key, F.lit(True).alias("_removed"))
@@ -225,15 +231,7 @@ class Table:
             if len(kept) == len(version["folders"]):
                 return
             rows = self._scan([name for name in version["folders"] if name not in kept], schema)
-
-        name, value = self.partitioning or Partitioning("_whole", "true")
-        rows = rows.withColumn(name, F.expr(value))
-        files = rows.groupBy(name).agg(F.ceil(F.count("*") / max_rows_per_file).alias("_files"))
-        dealt = (
-            lookup_join(rows, files, [name], "left")
-            .repartition(name, F.pmod(F.xxhash64(*schema.names), "_files"))
-            .drop("_files", "_whole")
-        )
+        dealt = self._deal_into_files(rows, max_rows_per_file)
         self._publish(version, schema, kept + self._save(dealt, kind, max_rows_per_file))
 
     def retain(self, states: int = 1) -> list[str]:
@@ -245,11 +243,41 @@ class Table:
         if states < 1:
             raise ValueError("At least the current state must be kept")
         kept, left = self._versions.retain(states)
-        folders = (name for version in kept for name in version["folders"] + version["patches"])
-        used = {name.partition("/")[0] for name in folders}
-        unused = sorted(set(filter(_FOLDER.fullmatch, self._folder.names())) - used)
+        used = {name for version in kept for name in version["folders"] + version["patches"]}
+        partitioned = {name.partition("/")[0] for name in used if "/" in name}
+        present = set(filter(_FOLDER.fullmatch, self._folder.names())) - partitioned
+        present |= {f"{name}/{child}" for name in partitioned for child in self._folder.names(name)}
+        unused = sorted(present - used)
         return left + [f"{self.path}/{name}" for name in unused if not self._folder.discard(name)]
 
+    def _deal_into_files(self, rows: DataFrame, max_rows: int) -> DataFrame:
+        row_hash = F.xxhash64(*rows.columns)
+        if self.partitioning is None:
+            return rows.repartition(max(1, math.ceil(rows.count() / max_rows)), row_hash)
+        name, value = self.partitioning
+        rows = rows.withColumn(name, F.expr(value))
+        files = rows.groupBy(name).agg(F.ceil(F.count("*") / max_rows).alias("_files"))
+        sized = lookup_join(rows, files, [name], "left")
+        return sized.repartition(name, F.pmod(row_hash, "_files")).drop("_files")
+
+    def _merge_patches(self, version: dict[str, Any], schema: StructType) -> None:
+        """Merge all layers from the oldest one on that is no larger than those above it together.
+
+        A row is so rewritten only when its layer at least doubles, not with every few batches.
+        """
+        layers = [version["folders"], *([name] for name in version["patches"])]
+        sizes = [sum(map(self._folder.size, layer)) for layer in layers]
+        outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+        first = next(outgrown, len(layers) - 2)
+        if first == 0:
+            self.replace(self.read())
+            return
+        kept, due = version["patches"][: first - 1], version["patches"][first - 1 :]
+        patches = self._scan_patches(due, schema)
+        merged = _not_superseded(patches, patches, version["key"])
+        kept += self._write(merged.withColumn("_patch", F.lit(first)))
+        self._publish(version, schema, version["folders"], kept, version["key"])
+
     def _merge_tiers(self, folders: list[str], schema: StructType, tier: int = 0) -> list[str]:
         kind = f"tier{tier}" if tier else "data"
         partitions = _by_partition([name for name in folders if _kind_of(name) == kind])
@@ -277,6 +305,10 @@ class Table:
             return self.spark.sql(_select_nothing(schema))
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
+    def _scan_patches(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        marked = StructType([*schema]).add("_patch", "integer").add("_removed", "boolean")
+        return self._scan(folders, marked)
+
     def _write(self, rows: DataFrame, kind: str = "data") -> list[str]:
         if self.partitioning:
             # Rebalancing gathers each partition into few files, yet splits one that is large.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.times import DAY, HOUR, floor_to
-from stayline.operators.pruning import covering_filter, sieve
+from stayline.operators.pruning import Sieve, covering_filter
 from stayline.publishing.merges import BY_RECORDED_MONTH
 from stayline.quality.plausibility import implausible_reading
 from stayline.sources.schemas import VITALS
@@ -35,7 +35,7 @@ def _unseen(rows: DataFrame, seen: Table, identity: Sequence[str], time: str) ->
     """
     rows = materialise(rows.distinct())
     stored = seen.read(seen.partitioning.values_in(rows))
-    suspects = sieve(rows, *identity)(stored.where(covering_filter(rows, time, time, time)))
+    suspects = Sieve(rows, *identity)(stored.where(covering_filter(rows, time, time, time)))
     same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
     return rows.alias("new").join(suspects.alias("old"), same, "left_anti")
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from stayline.functions.times import month_of, wall_clock
 from stayline.operators.changes import apply_changes
-from stayline.operators.pruning import sieve
+from stayline.operators.pruning import Sieve
 from stayline.operators.unions import union_all, union_labelled
 from stayline.plans.codes import with_code_set
 from stayline.plans.cohort import anchor, select_stays
@@ -55,13 +55,13 @@ def raise_alerts(
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         id_range = rows.agg(F.min("encounter_id"), F.max("encounter_id")).first()
         in_range = diagnoses.where(F.col("encounter_id").between(*id_range))
-        own_diagnoses = sieve(rows, "encounter_id")(in_range)
+        own_diagnoses = Sieve(rows, "encounter_id")(in_range)
         stays = select_stays(rows, rules.excluded_types)
         arrived = materialise(with_code_set(stays, own_diagnoses))
         known.append(arrived.withColumn("month", F.explode(own_months)), batch)
 
         wanted = arrived.select("patient_key", F.explode(near_months).alias("month"))
-        nearby = known.read(known.partitioning.values_in(wanted), sieve(wanted, *wanted.columns))
+        nearby = known.read(known.partitioning.values_in(wanted), Sieve(wanted, *wanted.columns))
         traced = trace_returns(materialise(nearby.drop("month").distinct()), rules.horizon)
         # Only an alert that names a new stay can have changed, and has had all its rivals read.
         changed = (
@@ -111,8 +111,8 @@ def maintain_watchlist(
         changes = ledger.news_in(rows)
         if not changes.size:
             return
-        replaced = recent.read(narrow=sieve(changes.rows, "encounter_id"))
-        of_patients = sieve(union_all([replaced, changes.rows]), "patient_key")
+        replaced = recent.read(narrow=Sieve(changes.rows, "encounter_id"))
+        of_patients = Sieve(union_all([replaced, changes.rows]), "patient_key")
         live = changes.rows.where(is_recent & ~F.col("is_deleted")).select(*ENCOUNTERS.names)
         recent.upsert(live, ["encounter_id"], removing=changes.rows)
         table.upsert(

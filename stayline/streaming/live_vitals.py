@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.times import period_of
-from stayline.operators.pruning import covering_filter, sieve
+from stayline.operators.pruning import Sieve, covering_filter
 from stayline.plans.totals import features_from_totals, mergeable_totals, totals_of_readings
 from stayline.plans.vitals import final_readings, vitals_statistics
 from stayline.rules import DEFAULT_RULES
@@ -49,7 +49,7 @@ def maintain_sliding_statistics(
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         added = materialise(totals_of(rows))
         at_its_times = covering_filter(added, "window_start", "window_start", "window_start")
-        stored = table.read(narrow=sieve(added, *key)).where(at_its_times).select(*added.columns)
+        stored = table.read(narrow=Sieve(added, *key)).where(at_its_times).select(*added.columns)
         merged = added.unionByName(stored).groupBy(*key).agg(*merges)
         table.upsert(merged.withColumns(features_from_totals()), key, batch=batch)
 
@@ -81,7 +81,7 @@ def maintain_final_statistics(
     stays = materialise(stays.select("encounter_id", "discharge_date"))
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        of_touched = sieve(rows, "encounter_id")
+        of_touched = Sieve(rows, "encounter_id")
         candidates = rows.unionByName(remembered.read(narrow=of_touched).select(*READING))
         in_window = materialise(final_readings(of_touched(stays), candidates, lookback))
         features.upsert(summarise(in_window), ["encounter_id"], batch=batch)
@@ -137,7 +137,7 @@ def maintain_sessions(
             )
             .drop("period")
         )
-        stored = table.read(narrow=sieve(pieces, "encounter_id"))
+        stored = table.read(narrow=Sieve(pieces, "encounter_id"))
         merged = _merge_sessions(pieces.unionByName(stored), gap)
         table.upsert(merged, ["encounter_id"], batch=batch)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from stayline.functions.times import DAY, HOUR, MICROSECOND
 from stayline.operators import pruning
 from stayline.operators.joins import fits_broadcast
-from stayline.operators.pruning import covering_filter, sieve
+from stayline.operators.pruning import Sieve, covering_filter
 from stayline.sources.frames import small_frame
 from stayline.sources.scratch import store
 from tests.rows import NOON, tuples
@@ -15,7 +15,7 @@ def test_a_sieve_keeps_all_wanted_keys_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(pruning, "SIEVE_WORD_BITS", 8)
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
     wanted = rows.where("key IS NULL OR key % 10 = 0")
-    kept = sieve(wanted, "key")(rows)
+    kept = Sieve(wanted, "key")(rows)
     assert wanted.exceptAll(kept).isEmpty() and 2000 < kept.count() < 3000
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline import Warehouse
+from stayline.operators.pruning import Sieve
 from stayline.sources import tables
 from stayline.sources.frames import small_frame
 from stayline.sources.scratch import shared_folder
@@ -79,6 +80,8 @@ def test_compacting_bounds_the_files_and_rewrites_only_what_has_grown(warehouse,
     table.append(rows(("c", 13)))
     table.compact(max_rows_per_file=20)
     assert table.read(["0"]).inputFiles() == untouched and len(table.read(["1"]).inputFiles()) == 1
+    table.retain()
+    assert len(list(Path(table.path).glob("*/tens=1"))) == 1 and table.read().count() == 53
 
 
 def test_appends_are_merged_tier_by_tier(warehouse, rows, monkeypatch):
@@ -133,6 +136,18 @@ def test_upserts_read_the_same_through_the_view_and_across_folding(
         assert tuples(table.read()) == tuples(spark.table("upserted.t")) == expected
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    table = warehouse.table("t")
+    table.replace(rows(*((str(n), n) for n in range(5000))))
+    base = set(table.read().inputFiles())
+    for step in range(1, 5):
+        table.upsert(rows(("0", -step)), ["key"], removing=rows((str(step), 0)))
+    assert base < set(table.read().inputFiles())
+    assert tuples(table.read().where("value < 6")) == [("0", -4), ("5", 5)]
+    assert tuples(table.read(narrow=Sieve(rows(("0", 0), ("1", 0)), "key"))) == [("0", -4)]
+
+
 def test_replacing_partitions_rewrites_no_others(warehouse, rows):
     table = warehouse.table("t", Partitioning("tens", "value div 10"))
     table.replace(rows(("a", 1), ("b", 12), ("c", 25)))
