@@ -26,7 +26,6 @@ from stayline.sources.files import Folder
 UNKNOWN_PENALTY = 10.0
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_LATTICE_BYTES_AT_ONCE = 1 << 17
 _TOKENS_AT_ONCE = 1 << 20
 
 _Piece = ModelProto.SentencePiece
@@ -103,11 +102,7 @@ def encode(model: Transducer, texts: pa.Array, memo: np.ndarray) -> pa.Array:
         return pa.array([[]] * len(texts), pa.list_(pa.int32()))
     bounds = model.lexicon.segment_bounds(data, text_bounds)
     segments = binary_array(data, bounds).dictionary_encode()
-    paths = [
-        model.shortest_paths(segments.dictionary[part], memo)
-        for part in text_slices(segments.dictionary, _LATTICE_BYTES_AT_ONCE)
-    ]
-    tokens = pa.concat_arrays(paths).take(segments.indices)
+    tokens = model.shortest_paths(segments.dictionary, memo).take(segments.indices)
     offsets = tokens.offsets.take(np.searchsorted(bounds, text_bounds))
     return pa.ListArray.from_arrays(offsets.cast(pa.int32()), tokens.values)
 

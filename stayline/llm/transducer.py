@@ -16,21 +16,24 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from stayline.llm.buffers import flat_bytes
+from stayline.llm.buffers import bounds_of, flat_bytes, ranges
 from stayline.llm.normaliser import Normaliser
 
+_CHARACTERS_AT_ONCE = 1 << 16
 _MEMO_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Arcs(NamedTuple):
-    """The arcs of a lattice: the byte at which each starts, and the piece that it writes."""
+    """Arcs of a lattice: the character and the byte at which each starts, and its piece."""
 
+    characters: np.ndarray
     starts: np.ndarray
     pieces: np.ndarray
 
@@ -91,25 +94,23 @@ class Lexicon:
         is_bound[text_bounds] = True
         return np.flatnonzero(is_bound)
 
-    def compose(self, data: np.ndarray, bounds: np.ndarray) -> Arcs:
-        """The lattices of some segments: the machine is run from every byte at once."""
-        room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-        starts_character = data & 0xC0 != 0x80
-        starts = np.flatnonzero(starts_character)
-        states, depth, found = np.zeros(len(starts), np.int32), 0, []
-        while len(starts):
-            targets = self.bases.take(states) + data.take(starts + depth, mode="clip")
-            alive = (self.parents.take(targets) == states) & (room.take(starts) > depth)
-            starts, states, depth = starts.compress(alive), targets.compress(alive), depth + 1
+    def compose(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> Arcs:
+        """Run the machine from each of the characters at ``starts``, up to its limit at most."""
+        running, states = np.arange(len(starts)), np.zeros(len(starts), np.int32)
+        unknown, found = np.ones(len(starts), bool), []
+        while len(running):
+            at = starts.take(running) + len(found)
+            targets = self.bases.take(states) + data.take(at, mode="clip")
+            alive = (self.parents.take(targets) == states) & (at < limits.take(running))
+            running, states = running.compress(alive), targets.compress(alive)
             pieces = self.outputs.take(states)
-            found.append(Arcs(starts.compress(pieces >= 0), pieces.compress(pieces >= 0)))
-
-        characters = np.cumsum(starts_character)
-        covered = np.zeros(characters[-1] + 1, bool)
-        for arcs in found[:4]:
-            covered[characters[arcs.starts.compress(self.is_character[arcs.pieces])]] = True
-        uncovered = np.flatnonzero(~covered[characters])
-        found.append(Arcs(uncovered, self.byte_pieces[data[uncovered]]))
+            writing, pieces = running.compress(pieces >= 0), pieces.compress(pieces >= 0)
+            unknown[writing.compress(self.is_character.take(pieces))] = False
+            found.append(Arcs(writing, starts.take(writing), pieces))
+
+        sizes = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], data[starts[unknown]], "right")
+        spelled, characters = ranges(starts[unknown], sizes), np.flatnonzero(unknown).repeat(sizes)
+        found.append(Arcs(characters, spelled, self.byte_pieces[data[spelled]]))
         return Arcs(*map(np.concatenate, zip(*found)))
 
 
@@ -208,33 +209,26 @@ class Transducer:
     def shortest_paths(self, segments: pa.Array, memo: np.ndarray) -> pa.Array:
         """The pieces on the cheapest path through each segment; ties go to the longer last piece.
 
-        All lattices are relaxed together, byte by byte. A node need only remember its best arc:
-        the merge filter lets just one path reach it, the encoding of the text up to there.
+        The lattices are built a block of characters at a time, and relaxed together byte by byte.
+        A node need only remember its best arc: the merge filter lets just one path reach it, the
+        encoding of the text up to there.
         """
         data, bounds = flat_bytes(segments)
-        lengths = np.diff(flat_bytes(self.spellings)[1])
-        starts, pieces = self.lexicon.compose(data, bounds)
-        owners = np.repeat(np.arange(len(segments)), np.diff(bounds)).take(starts)
-        reaches = starts - bounds.take(owners) + lengths.take(pieces)
-        order = np.argsort(reaches.astype(np.min_scalar_type(reaches.max())), kind="stable")
-        sources, pieces = (starts + owners).take(order), pieces.take(order)
-
+        lengths, no_piece = np.diff(flat_bytes(self.spellings)[1]), len(self.costs)
         first_nodes = bounds + np.arange(len(bounds))
         distances = np.full(first_nodes[-1], math.inf)
         distances[first_nodes[:-1]] = 0
-        no_piece = len(self.costs)
         best_pieces = np.full(first_nodes[-1], no_piece, np.int32)
-        level_ends = np.cumsum(np.bincount(reaches)).tolist()
-        for start, end in zip(level_ends, level_ends[1:]):
-            source, piece = sources[start:end], pieces[start:end]
+
+        for sources, pieces in self._arcs_by_level(data, bounds):
             if self.merge_filter:
-                finite = self.merge_filter.accepts(best_pieces.take(source), piece, memo)
-                source, piece = source.compress(finite), piece.compress(finite)
-            target = source + lengths.take(piece)
-            distance = distances.take(source) + self.costs.take(piece)
-            np.minimum.at(distances, target, distance)
-            best = distance == distances.take(target)
-            best_pieces[target[best]] = piece[best]
+                finite = self.merge_filter.accepts(best_pieces.take(sources), pieces, memo)
+                sources, pieces = sources.compress(finite), pieces.compress(finite)
+            targets = sources + lengths.take(pieces)
+            offers = distances.take(sources) + self.costs.take(pieces)
+            better = offers < distances.take(targets)
+            targets = targets.compress(better)
+            distances[targets], best_pieces[targets] = offers[better], pieces[better]
 
         on_path, nodes = np.zeros(first_nodes[-1], bool), first_nodes[1:] - 1
         while len(nodes):
@@ -243,3 +237,17 @@ class Transducer:
             nodes = nodes[best_pieces[nodes] != no_piece]
         offsets = np.append(0, np.cumsum(on_path)[first_nodes[1:] - 1])
         return pa.LargeListArray.from_arrays(offsets, best_pieces.compress(on_path))
+
+    def _arcs_by_level(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Source nodes and pieces, in groups that each leave at most one node of a segment."""
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        for first in range(0, len(characters), _CHARACTERS_AT_ONCE):
+            block = characters[first : first + _CHARACTERS_AT_ONCE]
+            segments = np.searchsorted(bounds, block, "right") - 1
+            arcs = self.lexicon.compose(data, block, bounds[segments + 1])
+            levels = arcs.starts - np.maximum(bounds[segments], block[0]).take(arcs.characters)
+            order = np.argsort(levels.astype(np.min_scalar_type(levels.max())), kind="stable")
+            sources = (arcs.starts + segments.take(arcs.characters)).take(order)
+            pieces = arcs.pieces.take(order)
+            for start, end in pairwise(np.unique(bounds_of(np.bincount(levels))).tolist()):
+                yield sources[start:end], pieces[start:end]
