@@ -66,9 +66,10 @@ def covering_masks(max_distance: int, agreed: int = 0) -> list[int]:
 
     Each other bit is given a non-zero vector of ``max_distance + 1`` binary digits, and the mask
     of a vector v holds the bits whose vector has an odd product with v. So few vectors as
-    ``max_distance`` cannot span the space, hence some v has an even product with them all.
+    ``max_distance`` cannot span the space, hence some v has an even product with them all. The
+    unit vectors are given out first, so that even a few other bits add to every mask.
     """
-    vectors = range(1, 2 ** (max_distance + 1))
+    vectors = sorted(range(1, 2 ** (max_distance + 1)), key=int.bit_count)
     bit_values = [*(1 << bit for bit in range(63)), -(1 << 63)]
     free = [value for value in bit_values if not agreed & value]
     return sorted(
@@ -147,11 +148,11 @@ def fingerprint_classes(
 ) -> DataFrame:
     """To rows with distinct ``fingerprint``, add ``root``: the smallest one that links reach.
 
-    ``max_bucket`` only decides how work is split. It must be at least ``4 ** (max_distance + 1)``,
-    because a bucket with fewer free bits than that implies cannot be split.
+    ``max_bucket`` only decides how work is split. It must be at least ``2 ** max_distance``, since
+    a bucket whose members differ in no more than ``max_distance`` bits cannot be split.
     """
-    if max_bucket < 4 ** (max_distance + 1):
-        raise ValueError(f"max_bucket must be at least {4 ** (max_distance + 1)}")
+    if max_bucket < 2**max_distance:
+        raise ValueError(f"max_bucket must be at least {2**max_distance}")
     fingerprints = materialise(fingerprints)
     buckets = _small_buckets(fingerprints.select("fingerprint"), max_distance, max_bucket)
     links = buckets.mapInArrow(partial(_link_members, max_distance=max_distance), "a long, b long")
