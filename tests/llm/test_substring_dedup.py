@@ -9,8 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stayline.llm import queries
-from stayline.llm.substring_dedup import Layout, remove_repeated_passages
+from stayline.llm.fragments import Cutter
+from stayline.llm.substring_dedup import Layout, _parcels, remove_repeated_passages
 from stayline.llm.suffix_sort import sort_suffixes
+from stayline.sources.scratch import materialise
 from tests.llm.corpora import bag, documents, prose, sample_rows
 
 
@@ -90,3 +92,14 @@ def test_hot_passages_under_any_layout(spark, width, layout):
     passages = [prose(seed, draw.randint(1, 14)) for seed in range(25)] + ["ab" * 40, "\0" * 70]
     rows = [(i, "".join(draw.choices(passages, k=4)) + passages[0] + str(i)) for i in range(200)]
     assert_removed_right(spark, rows, width, layout)
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark):
+    docs = documents(spark, [(i, prose(i % 7, 60) + prose(i, 20)) for i in range(40)], 1)
+    texts = docs.selectExpr("doc_id", "0L AS variant", "binary(text) AS text")
+    layout = Layout(bucket_bytes=4000, fan_out=3)
+    forwards, backwards = (
+        bag(_parcels(materialise(texts.sortWithinPartitions(order)), Cutter(50, 16), layout, 9))
+        for order in (texts.doc_id.asc(), texts.doc_id.desc())
+    )
+    assert forwards == backwards
