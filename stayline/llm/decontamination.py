@@ -32,12 +32,14 @@ class Matching:
     """When a window counts as an item.
 
     At a similarity of 0.8, fingerprints differ in about 10 bits, and in over 14 one time in twenty.
+    An item longer than ``max_item_words`` is cut into even parts, each of which is looked for.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
+    max_item_words: int = 200
 
 
 def _lower_words() -> Column:
@@ -66,11 +68,16 @@ def _shingles(passage: Column, width: int) -> Column:
     return let(F.sort_array(shingles), numbered)
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct items, each with its ``size`` in shingles."""
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct items or parts of items, each with its ``size`` in shingles."""
+    width, n_words = matching.shingle_words, F.size("words")
+    n_parts = F.ceil(n_words / matching.max_item_words)
+    start, end = (F.floor((F.col("part") + step) * n_words / n_parts) for step in (-1, 0))
     return materialise(
         benchmark.select("item_id", _lower_words())
-        .where(F.size("words") >= width)
+        .where(n_words >= width)
+        .withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
+        .withColumn("words", F.slice("words", start + 1, end - start))
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("words"), "shingles": _shingles(F.col("words"), width)})
@@ -110,7 +117,7 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     width = matching.shingle_words
     known = _shingle_hashes(items, width, "size").select("hash", "size").distinct()
     everywhere = _shingle_hashes(docs.select(row_key(), _lower_words()), width, "row_key")
-    suspects = materialise(
+    suspects = (
         lookup_join(everywhere, known, ["hash"])
         .groupBy("row_key", "size")
         .agg(F.sort_array(F.collect_set("at")).alias("hits"))
@@ -118,20 +125,15 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("size", "at")).alias("windows"))
     )
-
-    def cut(all_words: Column) -> Column:
-        def with_passage(window: Column) -> Column:
-            passage = F.slice(all_words, window.at + 1, window.size + width - 1)
-            return window.withField("passage", passage)
-
-        return F.transform("windows", with_passage)
-
-    return materialise(
+    passages = materialise(
         docs.select(row_key(), whole_text())
         .join(as_lookup(suspects), "row_key")
-        .select("row_key", F.inline(let(_lower_words(), cut)))
-        .withColumn("fingerprint", simhash(_shingles(F.col("passage"), width)))
+        .select("row_key", "windows", _lower_words())
+        .select("row_key", "words", F.inline("windows"))
+        .selectExpr("row_key", "size", "at", f"slice(words, at + 1, size + {width - 1}) AS passage")
     )
+    fingerprint = simhash(_shingles(F.col("passage"), width))
+    return materialise(passages.withColumn("fingerprint", fingerprint))
 
 
 def benchmark_matches(
@@ -143,7 +145,7 @@ def benchmark_matches(
     An item too short for one shingle matches nothing. A window may run past the end of its text,
     and what it lacks there counts as a mismatch.
     """
-    items = _items(benchmark, matching.shingle_words)
+    items = _items(benchmark, matching)
     candidates = hamming_join(
         _windows(docs, items, matching),
         items.select("item", "size", "target_fingerprint"),

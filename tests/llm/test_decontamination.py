@@ -109,3 +109,10 @@ def test_odd_documents_and_items(spark):
         (10, True, 4, 100_000, 0, 1.0): 1,
     }
     assert decontaminate(docs, small_frame(spark, [], ITEMS)).count() == 9
+
+
+def test_a_very_long_item_is_found_whole_and_in_part(spark):
+    item = prose(1, 3000)
+    rows = [(1, item), (2, " ".join(item.split()[1000:1400])), (3, prose(2, 3000))]
+    kept = decontaminate(documents(spark, rows), small_frame(spark, [(1, item)], ITEMS))
+    assert bag(kept, "doc_id") == {(3,): 1}
