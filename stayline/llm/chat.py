@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import let, running
 from stayline.llm.corpus import whole_text
+from stayline.operators.joins import lookup_join
 
 TURNS_PER_SEGMENT = 128
 
@@ -143,17 +144,29 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans`` (``start`` and ``end`` in
-    code points). A conversation's text is that of its segments in order. Each covers a range of
-    ``turns_per_segment`` turn numbers, so an endless conversation is spread over many tasks.
+    Returns ``conv_id``, ``segment``, ``is_whole``, ``formatted`` and ``loss_spans`` (``start`` and
+    ``end`` in code points). A conversation's text is that of its segments in order; most have just
+    one, which ``is_whole``. Each covers a range of ``turns_per_segment`` turn numbers, so an
+    endless conversation is spread over many tasks.
 
     A null role or text is empty. Rows without a turn come last, tied rows are ordered by role and
     text, and a repeated row is another turn. Rows without a ``conv_id`` form one conversation.
     """
     source = _turn(*(F.make_valid_utf8(whole_text(name)) for name in ("role", "text")))
-    turns = rows.select("conv_id", F.col("turn").cast("long"), source.alias("source")).select(
+    turns = rows.select("conv_id", F.col("turn").cast("long"), source.alias("source")).selectExpr(
+        "*",
+        "struct(conv_id) AS conversation",
+        f"coalesce(turn div {turns_per_segment}, {2**63 - 1}) AS segment",
+    )
+    divided = (
+        turns.groupBy("conversation")
+        .agg(F.expr("min(segment) = max(segment) AS is_whole"))
+        .where("NOT is_whole")
+    )
+    turns = lookup_join(turns, divided, ["conversation"], "left").select(
         "conv_id",
-        F.expr(f"coalesce(turn div {turns_per_segment}, {2**63 - 1}) AS segment"),
+        "segment",
+        F.expr("is_whole IS NULL AS is_whole"),
         F.struct("turn", template.escaped(F.col("source")).alias("escaped")).alias("numbered"),
     )
 
@@ -169,11 +182,12 @@ def format_conversations(
     in_order = F.sort_array(F.transform(F.collect_list("numbered"), with_source))
     rendered = F.array_join(F.transform("turns.escaped", template.render), "")
     return (
-        turns.groupBy("conv_id", "segment")
+        turns.groupBy("conv_id", "segment", "is_whole")
         .agg(in_order.alias("turns"))
         .select(
             "conv_id",
             "segment",
+            "is_whole",
             let(rendered, proved).alias("formatted"),
             template.loss_spans(F.col("turns.escaped")).alias("loss_spans"),
         )
@@ -199,14 +213,18 @@ def audit_formatting(segments: DataFrame, template: ChatTemplate = ChatTemplate(
         F.array_join(F.transform("turns", as_lines), "").alias("transcript"),
         F.array_join(F.transform("loss_spans", under), "").alias("trained"),
     )
+    parsed = segments.withColumn("turns", template.parse(F.col("formatted"))).withColumns(
+        {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted")}
+    )
+    totals = ["n_turns", "formatted_chars"]
     conversations = (
-        segments.withColumn("turns", template.parse(F.col("formatted")))
+        parsed.where("NOT is_whole")
         .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
+            *(F.sum(name).alias(name) for name in totals),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
+        .union(parsed.where("is_whole").select("conv_id", *totals, F.array(part)))
     )
     return conversations.selectExpr(
         "conv_id",

@@ -61,6 +61,7 @@ def test_hostile_turns_are_read_back_unchanged(spark, template):
 
 def test_odd_rows_and_long_conversations(spark):
     rows = [(1, None, "assistant", "last"), (1, 0, None, None), (None, 0, "", "")]
+    rows += [(None, 500, "user", "also without a conversation")]
     rows += [(1, 1, "user", "<s>"), *[(1, 1, "user", "b")] * 2, (1, -200, "assistant", "")]
     rows += [(2, turn, "assistant", str(turn)) for turn in range(1000)]
     rows += [(3, 0, "assistant", "<[x" * 200_000 + "</s>")]
