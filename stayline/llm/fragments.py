@@ -21,7 +21,7 @@ from stayline.llm.buffers import binary_array, bounds_of, changes, flat_bytes, g
 PLACE = np.dtype(
     [("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("length", "i4"), ("anchor_at", "i4")]
 )
-PARCEL_SCHEMA = "bucket long, texts binary, places binary, repeats binary"
+PARCEL_SCHEMA = "bucket int, texts binary, places binary, repeats binary"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -120,7 +120,7 @@ class Fragments(NamedTuple):
         texts = np.split(data, bounds_of(places["length"])[starts[1:]])
         return pa.record_batch(
             {
-                "bucket": buckets[numbers[starts]],
+                "bucket": buckets[numbers[starts]].astype(np.int32),
                 "texts": [compress(part) for part in texts],
                 "places": packed(np.split(places, starts[1:])),
                 "repeats": packed(np.array_split(self.repeats, len(starts))),

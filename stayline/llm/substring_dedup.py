@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +68,8 @@ def _loads(batches: Iterator[pa.RecordBatch], cutter: Cutter, limit: int) -> Ite
             held.append(part)
             size += int(part.places["length"].sum())
             if size >= limit:
-                load, held, size = Fragments.concatenate(held), [], 0
-                yield load
+                held, size = [Fragments.concatenate(held)], 0
+                yield held.pop()
     if size:
         yield Fragments.concatenate(held)
 
@@ -103,8 +104,10 @@ def _parcels(texts: DataFrame, cutter: Cutter, layout: Layout, n_buckets: int) -
         passes.insert(0, math.ceil(passes[0] / layout.fan_out))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for load in _loads(batches, cutter, layout.bucket_bytes):
-            yield cutter.deal(load, passes[0])
+        loads = _loads(batches, cutter, layout.bucket_bytes)
+        yield from map(partial(cutter.deal, n_buckets=passes[0]), loads)
+        # The worker outlives the task, and would hold on to this memory.
+        pa.default_memory_pool().release_unused()
 
     def deal_again(parcels: DataFrame, coarse: int, fine: int) -> DataFrame:
         def subdivide(share: pa.Table) -> pa.Table:
@@ -183,21 +186,24 @@ def _search_bucket(parcels: pa.Table, cutter: Cutter) -> pa.Table:
 
 def _repeated_stretches(texts: DataFrame, min_bytes: int, layout: Layout) -> DataFrame:
     """``doc_id``, ``variant`` and the overlapping ``stretches`` to remove, where there are any."""
-    cutter = Cutter(min_bytes, min(layout.anchor_bytes, min_bytes))
+    spark, cutter = texts.sparkSession, Cutter(min_bytes, min(layout.anchor_bytes, min_bytes))
     cutter = replace(cutter, hot=_hot_anchors(texts, cutter, layout))
     windows_per_fragment = (min_bytes - cutter.anchor_bytes + 2) / 2
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragment_bytes = text_bytes * (1 + (min_bytes - 1) / windows_per_fragment)
     n_buckets = max(
         math.ceil(fragment_bytes / layout.bucket_bytes),
-        min(layout.fan_out, 4 * texts.sparkSession.sparkContext.defaultParallelism),
+        min(layout.fan_out, 4 * spark.sparkContext.defaultParallelism),
     )
 
     def search(parcels: pa.Table) -> pa.Table:
         return _search_bucket(parcels, cutter)
 
+    # Buckets are alike in size, so numbering them off balances tasks better than hashing would.
+    tasks = max(layout.fan_out, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         _parcels(texts, cutter, layout, n_buckets)
+        .repartitionById(min(tasks, n_buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(search, "doc_id long, variant long, stretch long")
         .groupBy("doc_id", "variant")

@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from stayline.llm import queries
 from stayline.llm.fragments import Cutter
-from stayline.llm.substring_dedup import Layout, _parcels, remove_repeated_passages
+from stayline.llm.substring_dedup import (
+    Layout,
+    _parcels,
+    _repeated_stretches,
+    remove_repeated_passages,
+)
 from stayline.llm.suffix_sort import sort_suffixes
 from stayline.sources.scratch import materialise
 from tests.llm.corpora import bag, documents, prose, sample_rows
@@ -103,3 +108,9 @@ def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark
         for order in (texts.doc_id.asc(), texts.doc_id.desc())
     )
     assert forwards == backwards
+
+
+def test_fragments_are_shuffled_once_and_then_only_stretches(spark, capsys):
+    texts = spark.range(9).selectExpr("id AS doc_id", "0L AS variant", "binary('a') AS text")
+    _repeated_stretches(texts, 50, Layout()).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
