@@ -7,6 +7,10 @@ log p(c, t) / (p(c) p(t)) of that. The probabilities are shares of all documents
 In a document that mentions an entity, a word whose *disclosure* PMI / IC reaches the threshold is
 generalised to its first letters, or removed if even those reach it. Documents without identifiers
 are never changed, and never shuffled.
+
+A *directory*, a document with many entities, is not counted as each of them with each of its words.
+Entities in the same directories share one count of these words, to which each adds what it meets
+elsewhere. A word that they meet nowhere else discloses most of the rarest, so that one decides.
 """
 
 from __future__ import annotations
@@ -19,10 +23,13 @@ from pyspark.sql import functions as F
 from stayline.llm.arrays import let, running, search_steps, sorted_contains
 from stayline.llm.corpus import WORD, doc_id, row_key, whole_text, words
 from stayline.llm.identifiers import KINDS, find_identifiers, located
-from stayline.operators.joins import lookup_join
+from stayline.operators.joins import lookup_join, salted_join
 from stayline.sources.scratch import materialise, store
 
+DIRECTORY_SIZE = 8
+
 _BLOCK = 256
+_SUBJECT = ("subject", "listing", "with_subject")
 
 
 @dataclass(frozen=True)
@@ -56,53 +63,89 @@ class Policy:
         return let(F.array_distinct(words(text)), both)
 
 
-def _subjects(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """For each document, the ``subjects`` that it mentions, each with its number of documents.
+def _subjects(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFrame:
+    """For each document, the ``subjects`` that stand for its entities when words are counted.
 
-    Entities that occur in exactly the same documents have the same statistics, and are one subject.
-    So copies of a directory do not pair each of its addresses with each of its words.
+    In a directory, all entities with the same ``listing``, or set of directories, are one subject,
+    which has the number of documents of the rarest. Elsewhere, those with the same documents are.
     """
+
+    def set_of(documents: Column) -> Column:
+        total = F.sum(documents.cast("decimal(38, 0)"))
+        return F.when(total.isNotNull(), F.xxhash64(total))
+
     entities = F.transform("identifiers", lambda span: F.xxhash64(span.kind, span.value))
-    mentions = exposed.select("row_key", F.explode(F.array_distinct(entities)).alias("entity"))
-    documents = F.sum(F.xxhash64("row_key").cast("decimal(38, 0)"))
+    mentions = exposed.select("row_key", F.array_distinct(entities).alias("entities")).select(
+        "row_key",
+        (F.size("entities") >= directory_size).alias("in_directory"),
+        F.explode("entities").alias("entity"),
+    )
+    document = F.xxhash64("row_key")
     recurring = (
         mentions.groupBy("entity")
-        .agg(F.xxhash64(documents).alias("subject"), F.count("*").alias("with_subject"))
-        .where(F.col("with_subject") >= policy.min_documents)
+        .agg(
+            set_of(document).alias("documents"),
+            set_of(F.when(F.col("in_directory"), document)).alias("listing"),
+            F.count("*").alias("with_entity"),
+        )
+        .where(F.col("with_entity") >= policy.min_documents)
     )
     return (
         lookup_join(mentions, recurring, ["entity"])
+        .repartition("row_key")
+        .groupBy("row_key", "listing", F.expr("if(in_directory, listing, documents) AS subject"))
+        .agg(F.min("with_entity").alias("with_subject"))
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("subject", "with_subject")).alias("subjects"))
+        .agg(F.collect_list(F.struct(*_SUBJECT)).alias("subjects"))
     )
 
 
-def _revealing_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """For each document that has any, the sorted terms ``revealing`` one of its entities."""
-    subjects = exposed.join(_subjects(exposed, policy), "row_key")
-    terms = policy.terms(F.col("text"))
-    pairs = (
-        materialise(subjects.select("row_key", "subjects", terms.alias("terms")))
+def co_occurrences(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFrame:
+    """A row for each subject and ``term`` of each row with ``identifiers``."""
+    subjects = exposed.join(_subjects(exposed, policy, directory_size), "row_key")
+    terms = policy.terms(F.col("text")).alias("terms")
+    return (
+        materialise(subjects.select("row_key", "subjects", terms))
         .select("row_key", "terms", F.inline("subjects"))
-        .select("row_key", "subject", "with_subject", F.explode("terms").alias("term"))
+        .select("row_key", *_SUBJECT, F.explode("terms").alias("term"))
     )
-    together = materialise(
-        pairs.groupBy("subject", "with_subject", "term")
+
+
+def _together(pairs: DataFrame, policy: Policy) -> DataFrame:
+    """The subjects and terms that share enough documents, with that number as ``with_both``."""
+    enough = F.col("with_both") >= policy.min_documents
+    counts = materialise(
+        pairs.groupBy(*_SUBJECT, "term")
         .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_documents)
+        .where(enough | F.col("listing").isNotNull())
     )
-    everywhere = texts.select(F.explode(terms).alias("term"))
+    listed = counts.where("subject = listing").selectExpr("listing", "term", "with_both AS listed")
+    completed = (
+        salted_join(counts.where("subject <> listing"), listed, ["listing", "term"], "left")
+        .withColumn("with_both", F.expr("with_both + coalesce(listed, 0)"))
+        .drop("listed")
+    )
+    complete = counts.where("listing IS NULL OR subject = listing")
+    return materialise(complete.unionByName(completed).where(enough))
+
+
+def _revealing_terms(texts: DataFrame, pairs: DataFrame, policy: Policy) -> DataFrame:
+    """For each document that has any, the sorted terms ``revealing`` one of its entities."""
+    together = _together(pairs, policy)
+    everywhere = texts.select(F.explode(policy.terms(F.col("text"))).alias("term"))
     spread = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
     spread = spread.join(together.select("term").distinct(), "term", "left_semi")
 
     # An entity that every document mentions carries no information that a term could reveal.
     information = F.ln(texts.count() / F.col("with_subject"))
     revealed = information + F.ln(F.col("with_both") / F.col("with_term"))
-    revealing = lookup_join(together, spread, ["term"]).where(
-        F.try_divide(revealed, information) >= policy.max_disclosure
+    revealing = (
+        lookup_join(together, spread, ["term"])
+        .where(F.try_divide(revealed, information) >= policy.max_disclosure)
+        .selectExpr("explode(array_compact(array(subject, listing))) AS subject", "term")
     )
     return (
-        lookup_join(pairs, revealing.select("subject", "term"), ["subject", "term"])
+        lookup_join(pairs, revealing.distinct(), ["subject", "term"])
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("term")).alias("revealing"))
     )
@@ -166,22 +209,27 @@ def _rewritten(text: Column, spans: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), splice)
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def sanitise(
+    docs: DataFrame, policy: Policy = Policy(), directory_size: int = DIRECTORY_SIZE
+) -> DataFrame:
     """For every row: ``doc_id``, the sanitised ``text``, and the ``spans`` of the original.
 
     A span has a ``kind`` (that of an identifier, or ``term``), a ``start`` and ``end`` in code
     points, and the ``replacement`` that stands for it, which is empty if earlier spans cover it.
     Every row counts as a document, whatever its id, and so does each repeat of a row.
+
+    ``directory_size``, the number of entities that makes a directory, changes no result.
     """
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     # A generator keeps the filters below from repeating the search.
     identifiers = F.explode(F.array(find_identifiers(F.col("text"))))
     searched = texts.select("*", row_key(), identifiers.alias("identifiers"))
     exposed = store(searched.where("size(identifiers) > 0"))
+    pairs = co_occurrences(exposed, policy, directory_size)
 
     spans = let(F.sort_array(F.concat("identifiers", _term_spans(policy))), _with_replacements)
     changed = (
-        exposed.join(_revealing_terms(texts, exposed, policy), "row_key", "left")
+        exposed.join(_revealing_terms(texts, pairs, policy), "row_key", "left")
         .select("doc_id", "text", spans.alias("spans"))
         .withColumn("text", _rewritten(F.col("text"), F.col("spans")))
     )

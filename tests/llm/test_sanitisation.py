@@ -6,11 +6,13 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stayline.llm import queries
+from stayline.llm.corpus import row_key
 from stayline.llm.identifiers import find_identifiers
-from stayline.llm.sanitisation import sanitise
+from stayline.llm.sanitisation import DIRECTORY_SIZE, Policy, co_occurrences, sanitise
 from tests.llm.corpora import bag, documents, runs_python, sample_rows
 
 PATTERNS = {
@@ -107,6 +109,41 @@ def test_revealing_words_are_generalised_or_removed(spark, no_broadcasts):
     assert not runs_python(result)
 
 
+def directory(people):
+    return " ".join(f"name{person} box{person}@example.org" for person in people)
+
+
+@pytest.mark.parametrize("directory_size", [1, 3, DIRECTORY_SIZE, 1000])
+def test_overlapping_directories_equal_a_plain_count(spark, directory_size):
+    draw, texts = random.Random(3), []
+    for size in draw.choices([0, 1, 2, 4, 10, 30], [8, 8, 4, 2, 1, 1], k=150):
+        people = draw.sample(range(300), size)
+        towns = [f"town{person // 2}" for person in people if draw.random() < 0.6]
+        texts.append(" ".join([directory(people), *towns, f"word{draw.randrange(60)}"]))
+    rows = [*enumerate(texts), *enumerate(texts[:10]), *enumerate(texts[10:20], 1000)]
+    expected = Counter(
+        (doc_id, ",".join(spans))
+        for (doc_id, _), spans in zip(rows, plain_spans([text for _, text in rows]))
+    )
+    result = sanitise(documents(spark, rows), directory_size=directory_size).selectExpr(
+        "doc_id", "array_join(transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    )
+    assert bag(result) == expected
+    assert sum(spans.count("term") for _, spans in expected) > 100
+
+
+def test_the_work_on_a_directory_grows_only_with_its_length(spark):
+    def counted_rows(n_people):
+        editions = [directory(range(first, n_people)) for first in range(3)]
+        texts = editions + [directory([person]) for person in range(n_people)]
+        exposed = documents(spark, list(enumerate(texts))).select(
+            row_key(), "text", find_identifiers(F.col("text")).alias("identifiers")
+        )
+        return co_occurrences(exposed, Policy(), DIRECTORY_SIZE).count()
+
+    assert counted_rows(1000) <= 4.1 * counted_rows(250)
+
+
 def test_overlaps_odd_rows_and_long_runs(spark):
     runs = "a" * 200_000 + " @ " + "1" * 200_000 + "x" + "2 " * 100_000
     rows = [(1, None), (2, ""), (None, "x@y.z"), *[(3, "a")] * 2, (4, "call +1 000 000 000 009!")]
