@@ -36,7 +36,6 @@ def _check_supported(model: ModelProto, ids: dict[str, int]) -> None:
     faults = {
         "is neither unigram nor BPE": trainer.model_type
         not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
-        "has no byte fallback": not trainer.byte_fallback,
         "maps characters when decoding": bool(model.denormalizer_spec.precompiled_charsmap),
         "does not mark the starts of words": trainer.treat_whitespace_as_suffix
         or not normaliser.escape_whitespaces,
@@ -51,11 +50,14 @@ def _check_supported(model: ModelProto, ids: dict[str, int]) -> None:
 
 @lru_cache(maxsize=4)
 def compile_model(serialised: bytes) -> Transducer:
-    """Compile a unigram or BPE model with byte fallback and no user-defined pieces.
+    """Compile a unigram or BPE model that has no user-defined pieces.
 
     Raises ``ValueError`` for any other, rather than encoding it differently from SentencePiece.
     """
     model = ModelProto.FromString(serialised)
+    types = [piece.type for piece in model.pieces]
+    if not model.trainer_spec.byte_fallback:
+        model.pieces.extend(_Piece(piece=f"<0x{n:02X}>", type=_Piece.BYTE) for n in range(256))
     ids, byte_pieces, spellings = {}, [0] * 256, []
     for number, piece in enumerate(model.pieces):
         text = piece.piece.replace(WORD_MARKER, " ")
@@ -86,6 +88,8 @@ def compile_model(serialised: bytes) -> Transducer:
         merge_filter,
         costs,
         pa.array(spellings, pa.large_binary()),
+        len(types),
+        types.index(_Piece.UNKNOWN),
     )
 
 
@@ -104,12 +108,12 @@ def encode(model: Transducer, texts: pa.Array, memo: np.ndarray) -> pa.Array:
     segments = binary_array(data, bounds).dictionary_encode()
     tokens = model.shortest_paths(segments.dictionary, memo).take(segments.indices)
     offsets = tokens.offsets.take(np.searchsorted(bounds, text_bounds))
-    return pa.ListArray.from_arrays(offsets.cast(pa.int32()), tokens.values)
+    return model.output(tokens.values.to_numpy(), offsets.to_numpy())
 
 
 def decode(model: Transducer, token_ids: pa.Array) -> pa.Array:
     """The text that each of some lists of piece ids spells."""
-    data, bounds = flat_bytes(model.spellings.take(token_ids.flatten()))
+    data, bounds = flat_bytes(model.spellings[: model.n_pieces].take(token_ids.flatten()))
     spelled = binary_array(data, bounds[bounds_of(token_ids.value_lengths().to_numpy())])
     return pa.array(map(model.normaliser.undo, spelled.to_pylist()), pa.string())
 
@@ -119,7 +123,8 @@ def encode_documents(docs: DataFrame, model: Transducer) -> DataFrame:
 
     Rows are encoded one by one, whatever their ids, and an empty text has no tokens. The names of
     control pieces are ordinary text. ``round_trip`` says whether decoding gives the text back. It
-    does unless the normaliser loses something, as when a word marker (U+2581) becomes a space.
+    does unless the normaliser loses something, as when a word marker (U+2581) becomes a space, or
+    a model without byte fallback meets a character that it does not know.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -198,13 +198,29 @@ class MergeFilter:
 
 @dataclass(frozen=True)
 class Transducer:
-    """The cascade, with each piece's cost and the bytes that it spells."""
+    """The cascade, with each piece's cost and the bytes that it spells.
+
+    A model without byte fallback is given stand-in byte pieces after its ``n_pieces`` own ones.
+    """
 
     normaliser: Normaliser
     lexicon: Lexicon
     merge_filter: MergeFilter | None
     costs: np.ndarray
     spellings: pa.Array
+    n_pieces: int
+    unknown_piece: int
+
+    def output(self, pieces: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Each text's path as a list of ids, in which a run of stand-ins is one unknown piece."""
+        stands_in = pieces >= self.n_pieces
+        if stands_in.any():
+            follows_one = np.append(False, stands_in)
+            follows_one[bounds] = False
+            written = ~(stands_in & follows_one[:-1])
+            pieces = np.where(stands_in, self.unknown_piece, pieces)[written]
+            bounds = bounds_of(written)[bounds]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces)
 
     def shortest_paths(self, segments: pa.Array, memo: np.ndarray) -> pa.Array:
         """The pieces on the cheapest path through each segment; ties go to the longer last piece.

@@ -34,13 +34,13 @@ def library(model_bytes):
     return SentencePieceProcessor(model_proto=model_bytes)
 
 
-def made_up_model(kind, seed):
+def made_up_model(kind, seed, byte_fallback=True):
     """A model with random pieces over a tiny alphabet, so that many paths compete."""
     draw, model = random.Random(seed), ModelProto()
-    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = kind, True
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = kind, byte_fallback
     model.normalizer_spec.name = "identity"
     model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
-    for byte in range(256):
+    for byte in range(256 if byte_fallback else 0):
         model.pieces.add(piece=f"<0x{byte:02X}>", type=ModelProto.SentencePiece.BYTE)
     longer = {"".join(draw.choices("▁abé", k=draw.randint(2, 4))) for _ in range(80)}
     for text in [*"▁abé", *sorted(longer)]:
@@ -68,8 +68,10 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(model_bytes, library,
 
 @pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
 @pytest.mark.parametrize("seed", range(4))
-def test_other_models_with_tied_scores(kind, seed):
-    serialised, draw = made_up_model(kind, seed).SerializeToString(), random.Random(seed)
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_other_models_with_tied_scores(kind, seed, byte_fallback):
+    serialised = made_up_model(kind, seed, byte_fallback).SerializeToString()
+    draw = random.Random(seed)
     texts = ["".join(draw.choices("  aaabbé日", k=draw.randrange(25))) for _ in range(400)]
     token_ids = encode(compile_model(serialised), pa.array(texts), MergeFilter.new_memo())
     assert token_ids.to_pylist() == SentencePieceProcessor(model_proto=serialised).encode(texts)
@@ -90,10 +92,22 @@ def test_a_character_map_is_applied_as_by_the_library(model_bytes, rules, trims_
     assert encode(compile_model(serialised), pa.array([""]), MEMO).to_pylist() == [[]]
 
 
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece():
+    model = made_up_model(TrainerSpec.UNIGRAM, 0, byte_fallback=False)
+    model.normalizer_spec.add_dummy_prefix = False
+    serialised, texts = model.SerializeToString(), ["日本", "", "xyz", "a日x b🙂", "日"]
+    compiled, expected = compile_model(serialised), SentencePieceProcessor(model_proto=serialised)
+    token_ids = encode(compiled, pa.array(texts), MergeFilter.new_memo())
+    assert token_ids.to_pylist() == expected.encode(texts)
+    assert decode(compiled, token_ids).to_pylist() == expected.decode(expected.encode(texts))
+    with pytest.raises(IndexError):
+        decode(compiled, pa.array([[len(model.pieces)]]))
+
+
 def test_a_model_that_cannot_be_matched_is_refused():
     model = made_up_model(TrainerSpec.BPE, 0)
-    model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="no byte fallback"):
+    model.pieces.add(piece="<sep>", type=ModelProto.SentencePiece.USER_DEFINED)
+    with pytest.raises(ValueError, match="user-defined"):
         compile_model(model.SerializeToString())
 
 
