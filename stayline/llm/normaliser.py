@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from stayline.llm.buffers import binary_array, bounds_of, flat_bytes, gather
+from stayline.llm.symbols import Symbols, leftmost_matches
 
 WORD_MARKER = "▁"
 
@@ -56,14 +57,13 @@ class CharacterMap:
             outputs[starts[final]] = self.units[states[final]] & 0x7FFFFFFF
         return lengths, outputs
 
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """Rewrite from left to right, always by the longest rule."""
+    def apply(self, texts: pa.Array, protected: Symbols | None) -> pa.Array:
+        """Rewrite from left to right, always by the longest rule, passing over protected symbols."""
         data, bounds = flat_bytes(texts)
         lengths, outputs = self._longest_rules(data, bounds)
-        starts = np.flatnonzero(lengths)
-        for start in starts[:-1][starts[:-1] + lengths[starts[:-1]] > starts[1:]]:
-            lengths[start + 1 : start + lengths[start]] = 0
-        starts = np.flatnonzero(lengths)
+        passed_over = protected.lengths(data, bounds) if protected else np.zeros_like(lengths)
+        starts = leftmost_matches(np.where(passed_over, passed_over, lengths))
+        starts = starts[passed_over[starts] == 0]
 
         # The result alternates between stretches of the text and outputs of rules.
         cuts = np.unique(np.concatenate([bounds, starts, starts + lengths[starts]]))
@@ -80,12 +80,13 @@ class Normaliser:
     """A model's character map, if it has one, followed by its rules for spaces."""
 
     character_map: CharacterMap | None
+    protected: Symbols | None
     trims_spaces: bool
     adds_space: bool
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """The texts as the lexicon reads them."""
-        mapped = self.character_map.apply(texts) if self.character_map else texts
+        mapped = self.character_map.apply(texts, self.protected) if self.character_map else texts
         if self.trims_spaces:
             mapped = pc.ascii_ltrim(pc.replace_substring_regex(mapped, "  +", " "), " ")
         mapped = pc.replace_substring(mapped, WORD_MARKER, " ")

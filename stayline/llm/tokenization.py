@@ -19,11 +19,14 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from stayline.llm.buffers import binary_array, bounded_slices, bounds_of, flat_bytes, text_slices
 from stayline.llm.corpus import doc_id, whole_text
 from stayline.llm.normaliser import WORD_MARKER, CharacterMap, Normaliser
+from stayline.llm.symbols import Symbols
 from stayline.llm.transducer import Lexicon, MergeFilter, Transducer
 from stayline.sources.files import Folder
 
 # What SentencePiece adds to the cost of the rarest piece for a character that it does not know.
 UNKNOWN_PENALTY = 10.0
+# The score that a unigram model gives a user-defined piece for each byte after its first.
+USER_DEFINED_BONUS = 0.1
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 20
@@ -39,31 +42,57 @@ def _check_supported(model: ModelProto, ids: dict[str, int]) -> None:
         "maps characters when decoding": bool(model.denormalizer_spec.precompiled_charsmap),
         "does not mark the starts of words": trainer.treat_whitespace_as_suffix
         or not normaliser.escape_whitespaces,
-        "has user-defined or unused pieces": any(
-            piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces
-        ),
+        "has unused pieces": any(piece.type == _Piece.UNUSED for piece in model.pieces),
+        "has pieces with unmarked spaces": any(" " in piece.piece for piece in model.pieces),
         "has pieces whose characters are not pieces": not set("".join(ids)) <= ids.keys(),
     }
     if any(faults.values()):
         raise ValueError("The model " + " and ".join(text for text in faults if faults[text]))
 
 
+def _normaliser(model: ModelProto) -> Normaliser:
+    spec = model.normalizer_spec
+    rules = CharacterMap.compile(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
+    user_defined = (piece.piece for piece in model.pieces if piece.type == _Piece.USER_DEFINED)
+    protected = Symbols.compile(user_defined)
+    return Normaliser(rules, protected, spec.remove_extra_whitespaces, spec.add_dummy_prefix)
+
+
+def _costs(model: ModelProto, byte_pieces: list[int]) -> np.ndarray:
+    """Each piece's weight. A character that is spelled in bytes pays for its first byte only."""
+    is_unigram = model.trainer_spec.model_type == TrainerSpec.UNIGRAM
+    costs = np.array([-piece.score for piece in model.pieces])
+    if not is_unigram:
+        # Only the order matters. With no cost below zero, no path undercuts a user-defined piece.
+        costs -= costs.min()
+    costs[byte_pieces] = costs.max() + UNKNOWN_PENALTY
+    costs[byte_pieces[0x80:0xC0]] = 0
+    bonus = USER_DEFINED_BONUS if is_unigram else 0
+    for number, piece in enumerate(model.pieces):
+        if piece.type == _Piece.USER_DEFINED:
+            costs[number] = -bonus * (len(piece.piece.encode()) - 1)
+    return costs
+
+
 @lru_cache(maxsize=4)
 def compile_model(serialised: bytes) -> Transducer:
-    """Compile a unigram or BPE model that has no user-defined pieces.
+    """Compile a unigram or BPE model.
 
-    Raises ``ValueError`` for any other, rather than encoding it differently from SentencePiece.
+    Raises ``ValueError`` for one that would be encoded differently from SentencePiece.
     """
     model = ModelProto.FromString(serialised)
     types = [piece.type for piece in model.pieces]
     if not model.trainer_spec.byte_fallback:
         model.pieces.extend(_Piece(piece=f"<0x{n:02X}>", type=_Piece.BYTE) for n in range(256))
-    ids, byte_pieces, spellings = {}, [0] * 256, []
+    ids, user_defined, byte_pieces, spellings = {}, {}, [0] * 256, []
     for number, piece in enumerate(model.pieces):
         text = piece.piece.replace(WORD_MARKER, " ")
         if piece.type == _Piece.NORMAL:
             ids[text] = number
             spellings.append(text.encode())
+        elif piece.type == _Piece.USER_DEFINED:
+            user_defined[text] = number
+            spellings.append(text.encode())
         elif piece.type == _Piece.BYTE:
             spellings.append(bytes.fromhex(text.removeprefix("<0x").removesuffix(">")))
             byte_pieces[ord(spellings[-1])] = number
@@ -72,20 +101,17 @@ def compile_model(serialised: bytes) -> Transducer:
             spellings.append(model.trainer_spec.unk_surface.encode() if unknown else b"")
     _check_supported(model, ids)
 
-    costs = np.array([-piece.score for piece in model.pieces])
-    costs[byte_pieces] = costs.max() + UNKNOWN_PENALTY
-    costs[byte_pieces[0x80:0xC0]] = 0
-    merge_filter = None
+    costs, merge_filter, frozen = _costs(model, byte_pieces), None, None
     if model.trainer_spec.model_type == TrainerSpec.BPE:
         by_text = dict(zip(ids, costs[list(ids.values())].tolist()))
         merge_filter, unreachable = MergeFilter.compile(ids, by_text, len(costs))
         ids = {text: number for text, number in ids.items() if number not in unreachable}
-    spec = model.normalizer_spec
-    rules = CharacterMap.compile(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
+        frozen = Symbols.compile(user_defined)
     return Transducer(
-        Normaliser(rules, spec.remove_extra_whitespaces, spec.add_dummy_prefix),
-        Lexicon.compile(ids, byte_pieces, len(costs)),
+        _normaliser(model),
+        Lexicon.compile(ids | user_defined, byte_pieces, len(costs)),
         merge_filter,
+        frozen,
         costs,
         pa.array(spellings, pa.large_binary()),
         len(types),
@@ -104,7 +130,7 @@ def encode(model: Transducer, texts: pa.Array, memo: np.ndarray) -> pa.Array:
     data, text_bounds = flat_bytes(model.normaliser.apply(texts))
     if not len(data):
         return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-    bounds = model.lexicon.segment_bounds(data, text_bounds)
+    bounds = model.segment_bounds(data, text_bounds)
     segments = binary_array(data, bounds).dictionary_encode()
     tokens = model.shortest_paths(segments.dictionary, memo).take(segments.indices)
     offsets = tokens.offsets.take(np.searchsorted(bounds, text_bounds))

@@ -24,6 +24,7 @@ import pyarrow as pa
 
 from stayline.llm.buffers import bounds_of, flat_bytes, ranges
 from stayline.llm.normaliser import Normaliser
+from stayline.llm.symbols import Symbols, leftmost_matches
 
 _CHARACTERS_AT_ONCE = 1 << 16
 _MEMO_BITS = 20
@@ -201,16 +202,27 @@ class Transducer:
     """The cascade, with each piece's cost and the bytes that it spells.
 
     A model without byte fallback is given stand-in byte pieces after its ``n_pieces`` own ones.
+    The user-defined pieces of a byte-pair model are ``frozen``: they take part in no merge.
     """
 
     normaliser: Normaliser
     lexicon: Lexicon
     merge_filter: MergeFilter | None
+    frozen: Symbols | None
     costs: np.ndarray
     spellings: pa.Array
     n_pieces: int
     unknown_piece: int
 
+    def segment_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The lexicon's independent segments of some texts, with one for each frozen piece."""
+        if not self.frozen:
+            return self.lexicon.segment_bounds(data, text_bounds)
+        lengths = self.frozen.lengths(data, text_bounds)
+        starts = leftmost_matches(lengths)
+        forced = np.concatenate([text_bounds, starts, starts + lengths[starts]])
+        return self.lexicon.segment_bounds(data, forced)
+
     def output(self, pieces: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Each text's path as a list of ids, in which a run of stand-ins is one unknown piece."""
         stands_in = pieces >= self.n_pieces

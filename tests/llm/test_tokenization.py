@@ -104,10 +104,55 @@ def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece():
         decode(compiled, pa.array([[len(model.pieces)]]))
 
 
-def test_a_model_that_cannot_be_matched_is_refused():
+def with_user_defined(model, pieces):
+    """The serialised model, in which these pieces are user-defined."""
+    known = {piece.piece: piece for piece in model.pieces}
+    for text in pieces:
+        piece = known[text] if text in known else model.pieces.add(piece=text)
+        piece.type, piece.score = ModelProto.SentencePiece.USER_DEFINED, 0
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("maps_characters", [False, True])
+def test_user_defined_pieces_are_neither_normalised_nor_merged(model_bytes, maps_characters):
+    model, draw = ModelProto.FromString(model_bytes), random.Random(1)
+    if maps_characters:
+        mapping = SentencePieceNormalizer(rule_name="nfkc_cf").serialized_model_proto()
+        rules = ModelProto.FromString(mapping).normalizer_spec.precompiled_charsmap
+        model.normalizer_spec.precompiled_charsmap = rules
+    symbols = ["<MASK>", "<sep>", "<sep><sep>", "p><", "▁▁▁", "\n", "Ａe", "\u0301<", "he"]
+    serialised = with_user_defined(model, symbols)
+    parts = [*symbols, *" <>eＡ日\u0301", "  ", "the", "sep"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3000)]
+    compiled, expected = compile_model(serialised), SentencePieceProcessor(model_proto=serialised)
+    token_ids = encode(compiled, pa.array(texts), MergeFilter.new_memo())
+    assert token_ids.to_pylist() == expected.encode(texts)
+    decoded = [expected.decode(ids) for ids in token_ids.to_pylist()]
+    assert decode(compiled, token_ids).to_pylist() == decoded
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_user_defined_pieces_compete_in_a_unigram_model(seed):
+    model, draw = made_up_model(TrainerSpec.UNIGRAM, seed), random.Random(seed)
+    for piece in model.pieces:
+        piece.score *= draw.uniform(0.5, 1)
+    symbols = ["<sep>", "<sep>é", "p>ab", "\n", "▁<"]
+    serialised = with_user_defined(model, symbols)
+    texts = ["".join(draw.choices([*symbols, *" aabé<"], k=draw.randrange(9))) for _ in range(1000)]
+    token_ids = encode(compile_model(serialised), pa.array(texts), MergeFilter.new_memo())
+    expected = SentencePieceProcessor(model_proto=serialised).encode(texts)
+    # The same pieces in another order cost the same, and the library's rounding then decides.
+    assert list(map(sorted, token_ids.to_pylist())) == list(map(sorted, expected))
+
+
+@pytest.mark.parametrize(
+    ("piece", "piece_type", "fault"),
+    [("<sep>", "UNUSED", "unused pieces"), ("a b", "USER_DEFINED", "unmarked spaces")],
+)
+def test_a_model_that_cannot_be_matched_is_refused(piece, piece_type, fault):
     model = made_up_model(TrainerSpec.BPE, 0)
-    model.pieces.add(piece="<sep>", type=ModelProto.SentencePiece.USER_DEFINED)
-    with pytest.raises(ValueError, match="user-defined"):
+    model.pieces.add(piece=piece, type=piece_type)
+    with pytest.raises(ValueError, match=fault):
         compile_model(model.SerializeToString())
 
 
