@@ -33,7 +33,10 @@ def text_digest() -> Column:
 
 
 def misra_gries(batches: Iterable[Iterable[bytes]], counters: int) -> Counter[bytes]:
-    """At most ``counters`` counts, each short of the truth by at most n / (counters + 1)."""
+    """At most ``counters`` counts of n items.
+
+    If they add up to m, each is short of the truth by at most (n - m) / (counters + 1).
+    """
     summary: Counter[bytes] = Counter()
     for batch in batches:
         summary.update(batch)
@@ -52,16 +55,16 @@ def _summarise(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.
 def heavy_winners(digests: DataFrame, row_count: int, counters: int) -> DataFrame:
     """``digest``, ``keep_id`` and ``group_size`` of the digests on over n / (counters + 1) rows.
 
-    There are at most ``counters`` of them, so the result is marked for broadcast. Adding up the
-    partitions' summaries and keeping the largest counts preserves the summaries' guarantee.
+    By the bound on a summary's error, such a digest also holds more than that share of all the
+    summaries' counts. At most ``counters`` digests can, so candidates and result are broadcast.
     """
+    summarise, schema = partial(_summarise, counters=counters), "digest binary, at_least long"
+    summaries = materialise(digests.select("digest").mapInArrow(summarise, schema))
+    summarised = summaries.agg(F.sum("at_least")).first()[0] or 0
     candidates = (
-        digests.select("digest")
-        .mapInArrow(partial(_summarise, counters=counters), "digest binary, at_least long")
-        .groupBy("digest")
+        summaries.groupBy("digest")
         .agg(F.sum("at_least").alias("at_least"))
-        .orderBy(F.desc("at_least"), "digest")
-        .limit(counters)
+        .where(F.col("at_least") > summarised // (counters + 1))
     )
     verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")

@@ -22,10 +22,19 @@ def test_a_summary_undercounts_by_at_most_its_share(batches, counters):
     truth = Counter(item for batch in batches for item in batch)
     summary = misra_gries(batches, counters)
     assert len(summary) <= counters
-    share = truth.total() / (counters + 1)
+    share = (truth.total() - summary.total()) / (counters + 1)
     assert all(0 <= n - summary[item] <= share for item, n in truth.items())
 
 
+@given(st.lists(st.lists(st.integers(0, 8), max_size=30)), st.integers(1, 6))
+def test_a_frequent_item_keeps_its_share_of_the_added_summaries(partitions, counters):
+    def frequent(counts):
+        return {item for item, n in counts.items() if n > counts.total() // (counters + 1)}
+
+    added = sum((misra_gries([items[:9], items[9:]], counters) for items in partitions), Counter())
+    assert frequent(sum(map(Counter, partitions), Counter())) <= frequent(added)
+
+
 def test_only_ascii_case_is_ignored_and_null_equals_empty(spark):
     rows = [(1, "Äb"), (2, "ÄB"), (3, "äb"), (4, None), (5, ""), (6, "äb ")]
     found = exact_duplicates(documents(spark, rows))
