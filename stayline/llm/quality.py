@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -89,22 +89,26 @@ def train_quality_classifier(
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks 1 (good) or 0.
 
     Of more than ``max_training_rows`` labelled documents, that many are drawn by a hash of the id.
-    Other labels and null ids are ignored, and a document labelled both ways counts as bad.
+    Other labels and null ids are ignored, and a document labelled both ways counts as bad. Of the
+    rows that share an id only one is learned from, chosen by a hash of its text and metadata.
     """
     sample, row_count = materialise_counting(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy(doc_id())
         .agg(F.min("quality").cast("int").alias("label"))
-        .join(docs.select(doc_id()), "doc_id", "left_semi")
+        .join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
         .orderBy("draw", "doc_id")
         .limit(max_training_rows)
     )
     if not row_count:
         return QualityClassifier(None, tuple(metadata))
+    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text", "metadata"))
     examples = (
         docs.select(doc_id(), *_inputs(docs, metadata))
         .join(F.broadcast(sample), "doc_id")
+        .withColumn("place", F.row_number().over(same_id))
+        .where("place = 1")
         .mapInArrow(_examples, "draw long, label int, indices array<int>, values array<float>")
     )
     machine = factorisation.train(examples, row_count, FEATURES, rank, epochs)

@@ -79,6 +79,14 @@ def test_a_bounded_sample_and_odd_labels_still_teach(spark):
     assert bag(classifier.keep_good(documents(spark, new))) == {new[0]: 2}
 
 
+def test_rows_that_share_an_id_teach_only_once(spark):
+    rows = [(i, prose(i, 30)) for i in range(10)] + [(3, "another text with the same id")]
+    labels = small_frame(spark, [(i, i % 2) for i in range(10)], LABELS)
+    once = train_quality_classifier(documents(spark, rows), labels)
+    often = train_quality_classifier(documents(spark, rows[::-1] + rows[:4] * 50, 5), labels)
+    assert np.array_equal(once.machine.parameters, often.machine.parameters)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     classifier = train_quality_classifier(docs, small_frame(spark, [], LABELS))
