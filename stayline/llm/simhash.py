@@ -200,5 +200,6 @@ def drop_near_duplicates(
     )
     classes = fingerprint_classes(distinct, max_distance, max_bucket)
     winners = classes.groupBy("root").agg(F.min("first")["row_key"].alias("row_key"))
-    kept = boxed(docs, row_key()).join(winners, "row_key", "left_semi")
-    return unboxed(kept.dropDuplicates(["row_key"]))
+    # Repeats of a row go before the join, so that each task sends at most one to the shuffle.
+    unrepeated = boxed(docs, row_key()).dropDuplicates(["row_key"])
+    return unboxed(unrepeated.join(winners, "row_key", "left_semi"))
