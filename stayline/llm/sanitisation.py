@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stayline.llm.arrays import let, running, search_steps, sorted_contains
 from stayline.llm.corpus import WORD, doc_id, row_key, whole_text, words
 from stayline.llm.identifiers import KINDS, find_identifiers, located
-from stayline.operators.joins import lookup_join, salted_join
+from stayline.operators.joins import as_lookup, lookup_join, salted_join
 from stayline.sources.scratch import materialise, store
 
 DIRECTORY_SIZE = 8
@@ -92,7 +92,6 @@ def _subjects(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFr
     )
     return (
         lookup_join(mentions, recurring, ["entity"])
-        .repartition("row_key")
         .groupBy("row_key", "listing", F.expr("if(in_directory, listing, documents) AS subject"))
         .agg(F.min("with_entity").alias("with_subject"))
         .groupBy("row_key")
@@ -101,13 +100,14 @@ def _subjects(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFr
 
 
 def co_occurrences(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFrame:
-    """A row for each subject and ``term`` of each row with ``identifiers``."""
-    subjects = exposed.join(_subjects(exposed, policy, directory_size), "row_key")
+    """Each subject and ``term`` of each distinct row with ``identifiers``, and its ``copies``."""
+    subjects = exposed.join(as_lookup(_subjects(exposed, policy, directory_size)), "row_key")
+    distinct = subjects.groupBy("row_key", "subjects", "text").agg(F.count("*").alias("copies"))
     terms = policy.terms(F.col("text")).alias("terms")
     return (
-        materialise(subjects.select("row_key", "subjects", terms))
-        .select("row_key", "terms", F.inline("subjects"))
-        .select("row_key", *_SUBJECT, F.explode("terms").alias("term"))
+        materialise(distinct.select("row_key", "copies", "subjects", terms))
+        .select("row_key", "copies", "terms", F.inline("subjects"))
+        .select("row_key", "copies", *_SUBJECT, F.explode("terms").alias("term"))
     )
 
 
@@ -116,7 +116,7 @@ def _together(pairs: DataFrame, policy: Policy) -> DataFrame:
     enough = F.col("with_both") >= policy.min_documents
     counts = materialise(
         pairs.groupBy(*_SUBJECT, "term")
-        .agg(F.count("*").alias("with_both"))
+        .agg(F.sum("copies").alias("with_both"))
         .where(enough | F.col("listing").isNotNull())
     )
     listed = counts.where("subject = listing").selectExpr("listing", "term", "with_both AS listed")
@@ -229,7 +229,7 @@ def sanitise(
 
     spans = let(F.sort_array(F.concat("identifiers", _term_spans(policy))), _with_replacements)
     changed = (
-        exposed.join(_revealing_terms(texts, pairs, policy), "row_key", "left")
+        exposed.join(as_lookup(_revealing_terms(texts, pairs, policy)), "row_key", "left")
         .select("doc_id", "text", spans.alias("spans"))
         .withColumn("text", _rewritten(F.col("text"), F.col("spans")))
     )
