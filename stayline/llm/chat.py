@@ -20,6 +20,8 @@ from stayline.operators.joins import lookup_join
 
 TURNS_PER_SEGMENT = 128
 
+_UNNUMBERED = 2**63 - 1
+
 
 def _entity(character: str) -> str:
     return f"&#{ord(character)};"
@@ -137,6 +139,29 @@ def _parts(turn: Column) -> tuple[Column, Column]:
     return turn.role, turn.text
 
 
+def _segmented(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Add each turn's ``segment``, and whether its conversation ``is_whole`` or ``is_crowded``."""
+
+    def segment(width: Column | int) -> Column:
+        number = F.call_function("div", F.col("turn"), F.lit(width))
+        return F.coalesce(number, F.lit(_UNNUMBERED)).alias("segment")
+
+    turns = turns.withColumn("conversation", F.struct("conv_id"))
+    divided = (
+        turns.groupBy("conversation", segment(turns_per_segment))
+        .count()
+        .groupBy("conversation")
+        .agg((F.max("count") > turns_per_segment).alias("crowded"), F.count("*").alias("segments"))
+        .where("crowded OR segments > 1")
+    )
+    return lookup_join(turns, divided, ["conversation"], "left").select(
+        *turns.columns,
+        segment(F.when(F.col("crowded"), 1).otherwise(turns_per_segment)),
+        F.expr("segments IS NULL AS is_whole"),
+        F.expr("crowded IS TRUE AS is_crowded"),
+    )
+
+
 def format_conversations(
     rows: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -147,27 +172,16 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``is_whole``, ``formatted`` and ``loss_spans`` (``start`` and
     ``end`` in code points). A conversation's text is that of its segments in order; most have just
     one, which ``is_whole``. Each covers a range of ``turns_per_segment`` turn numbers, so an
-    endless conversation is spread over many tasks.
+    endless conversation is spread over many tasks. If ties crowd more rows than that into a range,
+    each row of the conversation is a segment of its own, numbered by its turn.
 
     A null role or text is empty. Rows without a turn come last, tied rows are ordered by role and
     text, and a repeated row is another turn. Rows without a ``conv_id`` form one conversation.
     """
     source = _turn(*(F.make_valid_utf8(whole_text(name)) for name in ("role", "text")))
-    turns = rows.select("conv_id", F.col("turn").cast("long"), source.alias("source")).selectExpr(
-        "*",
-        "struct(conv_id) AS conversation",
-        f"coalesce(turn div {turns_per_segment}, {2**63 - 1}) AS segment",
-    )
-    divided = (
-        turns.groupBy("conversation")
-        .agg(F.expr("min(segment) = max(segment) AS is_whole"))
-        .where("NOT is_whole")
-    )
-    turns = lookup_join(turns, divided, ["conversation"], "left").select(
-        "conv_id",
-        "segment",
-        F.expr("is_whole IS NULL AS is_whole"),
-        F.struct("turn", template.escaped(F.col("source")).alias("escaped")).alias("numbered"),
+    turns = rows.select("conv_id", F.col("turn").cast("long"), source.alias("source"))
+    turns = _segmented(turns, turns_per_segment).withColumn(
+        "numbered", F.struct("turn", template.escaped(F.col("source")).alias("escaped"))
     )
 
     def with_source(numbered: Column) -> Column:
@@ -179,15 +193,16 @@ def format_conversations(
         faithful = template.parse(formatted) == F.col("turns.source")
         return F.when(faithful, formatted).otherwise(failure)
 
+    keys = ["conv_id", "segment", "is_whole"]
+    gathered = turns.where("NOT is_crowded").groupBy(*keys)
+    alone = turns.where("is_crowded").select(*keys, F.array(with_source(F.col("numbered"))))
     in_order = F.sort_array(F.transform(F.collect_list("numbered"), with_source))
     rendered = F.array_join(F.transform("turns.escaped", template.render), "")
     return (
-        turns.groupBy("conv_id", "segment", "is_whole")
-        .agg(in_order.alias("turns"))
+        gathered.agg(in_order.alias("turns"))
+        .union(alone)
         .select(
-            "conv_id",
-            "segment",
-            "is_whole",
+            *keys,
             let(rendered, proved).alias("formatted"),
             template.loss_spans(F.col("turns.escaped")).alias("loss_spans"),
         )
@@ -210,6 +225,7 @@ def audit_formatting(segments: DataFrame, template: ChatTemplate = ChatTemplate(
 
     part = F.struct(
         "segment",
+        F.when(F.size("turns") == 1, F.col("turns")).alias("tie_break"),
         F.array_join(F.transform("turns", as_lines), "").alias("transcript"),
         F.array_join(F.transform("loss_spans", under), "").alias("trained"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayline.llm.chat import ChatTemplate, audit_formatting, format_conversations
 from stayline.llm.corpus import read_table
 from stayline.sources.frames import small_frame
+from tests.failures import losing_the_executor
 from tests.llm.corpora import bag, runs_python, sample_rows, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -71,6 +72,22 @@ def test_odd_rows_and_long_conversations(spark):
     assert_read_back(format_conversations(small_frame(spark, [], TURNS)), [])
 
 
+def test_tied_turns_never_crowd_a_segment(spark):
+    roles, texts = ["user", "assistant", "user\t", None], ["a", "a\tb", "<s>", "&", None]
+    rows = [(1, turn, role, text) for turn in (0, 1, None) for role in roles for text in texts] * 2
+    rows += [(2, turn, "assistant", "hi") for turn in (0, 0, 1)]
+    segments = format_conversations(small_frame(spark, rows, TURNS), turns_per_segment=4)
+    assert bag(segments, "conv_id", "is_whole") == {(1, False): 120, (2, True): 1}
+    assert_read_back(segments, rows)
+
+
+def test_formatting_survives_lost_executors(spark, sample_dir):
+    rows = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    with losing_the_executor(spark):
+        conversations = read_table(spark, sample_dir, "conversations")
+        assert_read_back(format_conversations(conversations, turns_per_segment=2), rows)
+
+
 def test_the_sample_is_read_back_unchanged(spark, sample_dir):
     rows = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     assert_read_back(format_conversations(read_table(spark, sample_dir, "conversations")), rows)
