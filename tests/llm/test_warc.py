@@ -1,16 +1,21 @@
 import io
+import os
 from datetime import datetime, timezone
+from functools import partial
 
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from stayline.llm import warc
 from stayline.llm.seekable import BundleReader, write_bundle
 from stayline.llm.warc import WebArchive, resolve_revisits
 from stayline.llm.warc_records import format_record, parse_record
 from stayline.sources.frames import small_frame
 from tests.llm.corpora import bag, prose, with_clashing_columns
+from tests.llm.trials import run_apart
 
 PAGES = "page_id long, url string, html string"
 
@@ -88,6 +93,29 @@ def test_records_are_fetched_by_id_from_their_frames_alone(spark, archive, tmp_p
         archive.records().collect()
 
 
+def write_with_dying_tasks(spark, path):
+    """Archive 200 pages in two tasks, whose first attempts end in the middle of a bundle."""
+    write_bundles = warc._write_bundles
+
+    def until_death(batches):
+        for number, batch in enumerate(batches):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            yield batch
+
+    warc._write_bundles = lambda batches, **options: write_bundles(until_death(batches), **options)
+    pages = spark.range(0, 200, 1, 2).selectExpr("id AS page_id", "'u' AS url", "string(id) html")
+    WebArchive(spark, path).write(pages, frame_bytes=1000, bundle_bytes=6000)
+
+
+def test_a_task_that_dies_while_writing_loses_and_repeats_no_record(archive, tmp_path):
+    retrying = {"spark.master": "local[2, 4]", "spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
+    run_apart(partial(write_with_dying_tasks, path=archive.path), retrying)
+    assert bag(archive.records(), "page_id", "payload") == {(i, b"%d" % i): 1 for i in range(200)}
+    written = {bundle.name for bundle in (tmp_path / "my archive" / "bundles").iterdir()}
+    assert {name for (name,) in bag(archive.index(), "bundle")} < written
+
+
 def test_no_pages_make_an_empty_archive(spark, archive):
     archive.write(small_frame(spark, [], PAGES))
     assert resolve_revisits(archive.records()).count() == 0
