@@ -58,7 +58,7 @@ class CharacterMap:
         return lengths, outputs
 
     def apply(self, texts: pa.Array, protected: Symbols | None) -> pa.Array:
-        """Rewrite from left to right, always by the longest rule, passing over protected symbols."""
+        """Rewrite from left to right, always by the longest rule, but spare protected symbols."""
         data, bounds = flat_bytes(texts)
         lengths, outputs = self._longest_rules(data, bounds)
         passed_over = protected.lengths(data, bounds) if protected else np.zeros_like(lengths)

@@ -33,7 +33,7 @@ class Symbols:
 
 
 def leftmost_matches(lengths: np.ndarray) -> np.ndarray:
-    """Given the length of the match at every byte, the starts of those that no earlier one hides."""
+    """Given each byte's match length, the starts of the matches that no earlier one hides."""
     taken = lengths > 0
     starts = np.flatnonzero(taken)
     overlaps_next = starts[:-1] + lengths[starts[:-1]] > starts[1:]
