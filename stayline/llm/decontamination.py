@@ -8,6 +8,9 @@ A shingle that many items share, such as a question's template, weighs less than
 in the item weighs 1. So a window's similarity is at most the share of its shingles that items of
 its size contain, and windows in which that share is too small are never fingerprinted. This loses
 no match, and spares nearly all the corpus both the fingerprints and any shuffle.
+
+Similar passages can still have distant fingerprints. Beyond the radius of the index, a window is
+therefore verified against each item of whose rarest shingles it holds one, which every match does.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ class Matching:
     """When a window counts as an item.
 
     At a similarity of 0.8, fingerprints differ in about 10 bits, and in over 14 one time in twenty.
+    ``radius`` and ``blocks`` only decide by which way a match is found, and change no result.
     An item longer than ``max_item_words`` is cut into even parts, each of which is looked for.
     """
 
@@ -100,10 +104,14 @@ def _weighted(items: DataFrame) -> DataFrame:
     )
 
 
+def _needed(min_similarity: float) -> Column:
+    """The fewest shingles that a matching window shares with an item of its ``size``."""
+    return F.greatest(F.lit(1), F.ceil(F.col("size") * min_similarity - 1e-9).cast("int"))
+
+
 def _promising_starts(min_similarity: float) -> Column:
     """From the sorted places of ``hits``, the starts of the windows that hold enough of them."""
-    hits, size = F.col("hits"), F.col("size")
-    needed = F.greatest(F.lit(1), F.ceil(size * min_similarity - 1e-9).cast("int"))
+    hits, size, needed = F.col("hits"), F.col("size"), _needed(min_similarity)
 
     def with_first_hit(i: Column) -> Column:
         earliest = F.greatest(F.lit(0), F.get(hits, i - 1) + 1, hits[i + needed - 1] - size + 1)
@@ -136,6 +144,37 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     return materialise(passages.withColumn("fingerprint", fingerprint))
 
 
+def _marked(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's ``marks``: its rarest shingles, one more of them than a match can lack."""
+    target = ["item", "size", "target_fingerprint"]
+    shingles = items.select(*target, F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("size", "shingle").count().where("count > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(1)), "shingle")))
+    n_marks = F.greatest(F.lit(1), F.col("size") - _needed(min_similarity) + 1)
+    return (
+        lookup_join(shingles, shared, ["size", "shingle"], "left")
+        .groupBy(*target)
+        .agg(F.slice(rarest_first["shingle"], 1, n_marks).alias("marks"))
+    )
+
+
+def _candidates(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each pair of a window and an item that could match, once, with its ``distance``."""
+    targets = items.select("item", "size", "target_fingerprint")
+    near = hamming_join(windows, targets, ["size"], matching.radius, matching.blocks)
+
+    shingled = windows.withColumn("shingles", _shingles(F.col("passage"), matching.shingle_words))
+    probes = shingled.withColumn("shingle", F.explode_outer("shingles"))
+    index = _marked(items, matching.min_similarity).withColumn("shingle", F.explode("marks"))
+    distant = (
+        lookup_join(probes, index, ["size", "shingle"])
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ target_fingerprint)"))
+        .where(F.col("distance") > matching.radius)
+        .where(F.col("shingle") == F.get(F.array_intersect("marks", "shingles"), 0))
+    )
+    return near.unionByName(distant.select(*near.columns))
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -146,13 +185,7 @@ def benchmark_matches(
     and what it lacks there counts as a mismatch.
     """
     items = _items(benchmark, matching)
-    candidates = hamming_join(
-        _windows(docs, items, matching),
-        items.select("item", "size", "target_fingerprint"),
-        ["size"],
-        matching.radius,
-        matching.blocks,
-    )
+    candidates = _candidates(_windows(docs, items, matching), items, matching)
 
     def weighted_jaccard(shingles: Column) -> Column:
         def add_level(sums: Column, level: Column) -> Column:

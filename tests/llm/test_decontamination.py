@@ -43,8 +43,7 @@ def plain_matches(docs, items, matching):
                 similarity = sum(map(weights.get, item & window)) / either
                 if similarity >= matching.min_similarity:
                     distance = (plain_simhash(item) ^ plain_simhash(window)).bit_count()
-                    if distance <= matching.radius:
-                        yield doc_id, item_id, start, distance, similarity
+                    yield doc_id, item_id, start, distance, similarity
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5)])
@@ -85,6 +84,21 @@ def test_matches_equal_a_comparison_of_all_windows(spark, no_broadcasts, matchin
     assert bag(found, "row_key.doc_id", *found.columns[1:]) == expected
 
 
+def test_edited_quotes_are_found_however_far_their_fingerprints_lie(spark):
+    items = [(i, prose(i, 50)) for i in range(3)]
+    quotes = [
+        " ".join([*words[:at], "edited", *words[at + 1 :]])
+        for words in (text.split() for _, text in items)
+        for at in range(5, 45)
+    ]
+    docs = list(enumerate(quotes))
+    expected = Counter(plain_matches(docs, items, Matching()))
+    assert len(expected) == len(docs)
+    assert any(distance > Matching().radius for *_, distance, _ in expected)
+    found = benchmark_matches(documents(spark, docs), small_frame(spark, items, ITEMS))
+    assert bag(found, "row_key.doc_id", *found.columns[1:]) == expected
+
+
 def test_sample_documents_that_quote_an_item_are_caught_and_no_others(spark, sample_dir):
     benchmark = sample_rows(sample_dir, "benchmark", "text")
     items = [f" {' '.join(words_of(text))} " for (text,) in benchmark]
