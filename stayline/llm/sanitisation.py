@@ -36,12 +36,11 @@ _SUBJECT = ("subject", "listing", "with_subject")
 class Policy:
     """How much a term may reveal.
 
-    At a disclosure of 1, the term never occurs without the entity. Fewer than ``min_documents``
-    that hold both are taken for chance. A generalised word keeps ``stem_letters``.
+    At a disclosure of 1, the term never occurs without the entity, be that in a single document.
+    A generalised word keeps ``stem_letters``.
     """
 
     max_disclosure: float = 0.9
-    min_documents: int = 2
     stem_letters: int = 3
 
     def term(self, word: Column) -> Column:
@@ -63,7 +62,7 @@ class Policy:
         return let(F.array_distinct(words(text)), both)
 
 
-def _subjects(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFrame:
+def _subjects(exposed: DataFrame, directory_size: int) -> DataFrame:
     """For each document, the ``subjects`` that stand for its entities when words are counted.
 
     In a directory, all entities with the same ``listing``, or set of directories, are one subject,
@@ -81,17 +80,13 @@ def _subjects(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFr
         F.explode("entities").alias("entity"),
     )
     document = F.xxhash64("row_key")
-    recurring = (
-        mentions.groupBy("entity")
-        .agg(
-            set_of(document).alias("documents"),
-            set_of(F.when(F.col("in_directory"), document)).alias("listing"),
-            F.count("*").alias("with_entity"),
-        )
-        .where(F.col("with_entity") >= policy.min_documents)
+    spread = mentions.groupBy("entity").agg(
+        set_of(document).alias("documents"),
+        set_of(F.when(F.col("in_directory"), document)).alias("listing"),
+        F.count("*").alias("with_entity"),
     )
     return (
-        lookup_join(mentions, recurring, ["entity"])
+        lookup_join(mentions, spread, ["entity"])
         .groupBy("row_key", "listing", F.expr("if(in_directory, listing, documents) AS subject"))
         .agg(F.min("with_entity").alias("with_subject"))
         .groupBy("row_key")
@@ -101,7 +96,7 @@ def _subjects(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFr
 
 def co_occurrences(exposed: DataFrame, policy: Policy, directory_size: int) -> DataFrame:
     """Each subject and ``term`` of each distinct row with ``identifiers``, and its ``copies``."""
-    subjects = exposed.join(as_lookup(_subjects(exposed, policy, directory_size)), "row_key")
+    subjects = exposed.join(as_lookup(_subjects(exposed, directory_size)), "row_key")
     distinct = subjects.groupBy("row_key", "subjects", "text").agg(F.count("*").alias("copies"))
     terms = policy.terms(F.col("text")).alias("terms")
     return (
@@ -111,14 +106,9 @@ def co_occurrences(exposed: DataFrame, policy: Policy, directory_size: int) -> D
     )
 
 
-def _together(pairs: DataFrame, policy: Policy) -> DataFrame:
-    """The subjects and terms that share enough documents, with that number as ``with_both``."""
-    enough = F.col("with_both") >= policy.min_documents
-    counts = materialise(
-        pairs.groupBy(*_SUBJECT, "term")
-        .agg(F.sum("copies").alias("with_both"))
-        .where(enough | F.col("listing").isNotNull())
-    )
+def _together(pairs: DataFrame) -> DataFrame:
+    """The subjects and terms that share any documents, with that number as ``with_both``."""
+    counts = store(pairs.groupBy(*_SUBJECT, "term").agg(F.sum("copies").alias("with_both")))
     listed = counts.where("subject = listing").selectExpr("listing", "term", "with_both AS listed")
     completed = (
         salted_join(counts.where("subject <> listing"), listed, ["listing", "term"], "left")
@@ -126,12 +116,12 @@ def _together(pairs: DataFrame, policy: Policy) -> DataFrame:
         .drop("listed")
     )
     complete = counts.where("listing IS NULL OR subject = listing")
-    return materialise(complete.unionByName(completed).where(enough))
+    return complete.unionByName(materialise(completed))
 
 
 def _revealing_terms(texts: DataFrame, pairs: DataFrame, policy: Policy) -> DataFrame:
     """For each document that has any, the sorted terms ``revealing`` one of its entities."""
-    together = _together(pairs, policy)
+    together = _together(pairs)
     everywhere = texts.select(F.explode(policy.terms(F.col("text"))).alias("term"))
     spread = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
     spread = spread.join(together.select("term").distinct(), "term", "left_semi")

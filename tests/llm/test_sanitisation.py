@@ -57,7 +57,7 @@ def plain_spans(texts):
 
     def reveals(word, entity):
         both, information = len(word & entity), math.log(len(texts) / len(entity))
-        return both >= 2 and (information + math.log(both / len(word))) / information >= 0.9
+        return (information + math.log(both / len(word))) / information >= 0.9
 
     for text, spans in zip(texts, found):
         terms = [
@@ -103,12 +103,29 @@ def test_revealing_words_are_generalised_or_removed(spark, no_broadcasts):
     result = sanitise(documents(spark, rows))
     assert dict(bag(result, "doc_id", "text").keys()) == dict(rows) | {
         1: "the baker [TERM] of Mar*: [EMAIL] 🙂",
-        2: "[EMAIL] is the mail of [TERM] in Mar*, unique",
-        3: "the lone [IP] of Zyx",
+        2: "[EMAIL] is the [TERM] of [TERM] in Mar*, [TERM]",
+        3: "the [TERM] [IP] of [TERM]",
     }
     assert not runs_python(result)
 
 
+def test_a_name_beside_an_identifier_that_occurs_once_is_sanitised(spark):
+    # The names, addresses and numbers are made up for this test.
+    rows = [
+        (1, "ask Quorlen at q@example.org"),
+        (2, "ask Marvek at +1 555 010 0199"),
+        (3, "ask Zyxa at 10.0.0.1"),
+        (4, "ask Ulbrith at 4111 1111 1111 1111"),
+    ]
+    rows += [(i, "ask at the market") for i in range(5, 30)]
+    assert dict(bag(sanitise(documents(spark, rows)), "doc_id", "text").keys()) == dict(rows) | {
+        1: "ask [TERM] at [EMAIL]",
+        2: "ask Mar* at [PHONE]",
+        3: "ask [TERM] at [IP]",
+        4: "ask [TERM] at [CARD]",
+    }
+
+
 def directory(people):
     return " ".join(f"name{person} box{person}@example.org" for person in people)
 
@@ -154,9 +171,9 @@ def test_overlaps_odd_rows_and_long_runs(spark):
         (2, "", 0): 1,
         (None, "[EMAIL]", 1): 1,
         (3, "a", 0): 2,
-        (4, "call [PHONE]!", 2): 1,
+        (4, "[TERM] [PHONE]!", 3): 1,
         (5, runs, 0): 1,
-        (6, "n [IP], " * 20_000, 20_000): 1,
+        (6, "[TERM] [IP], " * 20_000, 40_000): 1,
         (7, "[EMAIL]", 1): 1,
     }
 
