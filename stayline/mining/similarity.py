@@ -6,9 +6,12 @@ stay is enough, which is what keeps the search away from comparing all pairs.
 * Narrow stays, nearly all of them, list every subset that could be their overlap with a
   neighbour. Stays that list the same subset are neighbours if they are small enough, so each one
   only has to meet a few delegates of that subset. None of their neighbours is missed.
-* Pairs with a wide stay meet in MinHash bands, again only through delegates. The more stays there
+* Pairs with a wide stay meet in MinHash bands, at first through delegates. The more stays there
   are, the longer the bands, so that strangers stay rare in a bucket. There are enough bands for the
   least similar neighbours to share none in only one case in a thousand.
+* Common codes can crowd a band's bucket with strangers, and so make its delegate one. For the stays
+  that are still unmatched, such buckets are split by the rarest code that a pair could share. This
+  parts no neighbours, so sharing no band is the only way to be missed.
 
 Every candidate is verified exactly.
 """
@@ -20,9 +23,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import salted_join
+from stayline.operators.joins import ROWS_PER_PAIRING_TASK, as_lookup, lookup_join, salted_join
 from stayline.plans.codes import code_sets
-from stayline.sources.scratch import materialise
+from stayline.sources.scratch import materialise, store
 
 MIN_CODES = 3
 MAX_NARROW_CODES = 8
@@ -99,6 +102,57 @@ def _meet_delegates(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _leading_codes(profiles: DataFrame) -> DataFrame:
+    """Stays, once per ``code`` that could be the rarest that they share with a neighbour.
+
+    The codes from that one on are all that the two can share, which bounds the neighbour's size.
+    """
+    codes = profiles.select("encounter_id", "size", F.explode("hashes").alias("code"))
+    return (
+        lookup_join(codes, codes.groupBy("code").count(), ["code"])
+        .groupBy("encounter_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"))
+        .select("encounter_id", "size", F.posexplode("ranked.code").alias("rarer", "code"))
+        .where("2 * rarer <= size")
+        .selectExpr("encounter_id", "code", "2 * size - 3 * rarer AS largest_neighbour")
+    )
+
+
+def _meet_in_crowds(bands: DataFrame, profiles: DataFrame, matched: DataFrame) -> DataFrame:
+    """Pair each unmatched stay with all in its crowded buckets whose codes could suffice."""
+    wide = F.max("size") > MAX_NARROW_CODES
+    done = matched.select("encounter_id", F.lit(True).alias("matched"))
+    entries = bands.drop("largest_neighbour").join(as_lookup(done), "encounter_id", "left")
+    crowded = (
+        entries.groupBy("bucket")
+        .agg((wide & F.expr("count(*) > greatest(2, count(matched))")).alias("crowded"))
+        .where("crowded")
+    )
+    members = store(
+        entries.join(as_lookup(crowded), "bucket", "left_semi").join(
+            as_lookup(_leading_codes(profiles)), "encounter_id"
+        )
+    )
+    others = members.selectExpr(
+        "bucket",
+        "code",
+        "size AS other_size",
+        "largest_neighbour AS other_largest",
+        "patient_key AS other_patient",
+        "encounter_id AS neighbour",
+    )
+    # Sizes are compared part by part, so that a common code alone never makes a pair.
+    part = ["bucket", "code", "other_size", "other_largest"]
+    possible = materialise(
+        salted_join(members.where("matched IS NULL"), others.select(*part).distinct(), part[:2])
+        .where("other_size <= largest_neighbour AND size <= other_largest")
+        .where(F.greatest("size", "other_size") > MAX_NARROW_CODES)
+        .select("encounter_id", "patient_key", *part)
+    )
+    pairs = salted_join(possible, others, part, max_rows=ROWS_PER_PAIRING_TASK)
+    return pairs.where("other_patient <> patient_key").select("encounter_id", "neighbour")
+
+
 def _best_neighbours(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     """Compare the candidates' codes and keep each stay's most similar true neighbour."""
     others = profiles.selectExpr("encounter_id AS neighbour", "codes AS other_codes")
@@ -122,5 +176,8 @@ def find_neighbours(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
         .where(F.col("size") >= MIN_CODES)
         .withColumn("hashes", F.expr("transform(codes, code -> xxhash64(code))"))
     )
-    buckets = _subset_buckets(profiles).unionByName(materialise(_band_buckets(profiles)))
-    return _best_neighbours(_meet_delegates(buckets), profiles)
+    bands = materialise(_band_buckets(profiles))
+    buckets = _subset_buckets(profiles).unionByName(bands)
+    matched = materialise(_best_neighbours(_meet_delegates(buckets), profiles))
+    in_crowds = _meet_in_crowds(bands, profiles, matched)
+    return matched.unionByName(_best_neighbours(in_crowds, profiles))

@@ -30,7 +30,18 @@ def wide_stays_dir(tmp_path):
     return write_tables(tmp_path, encounters=encounters, diagnoses=diagnoses)
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "wide_stays_dir"])
+@pytest.fixture
+def hot_codes_dir(tmp_path):
+    """Stays with 12 codes, of which all share seven, and only the two of a pair an eighth."""
+    encounters, diagnoses = [], []
+    for n in range(2000):
+        codes = [*"ABCDEFG", f"pair{n // 2}", *(f"own{n}-{i}" for i in range(4))]
+        encounters.append(encounter(f"E{n}", f"P{n}", NOON))
+        diagnoses += [diagnosis(f"E{n}", code) for code in codes]
+    return write_tables(tmp_path, encounters=encounters, diagnoses=diagnoses)
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "wide_stays_dir", "hot_codes_dir"])
 def test_every_stay_with_a_neighbour_gets_a_true_one(spark, request, data):
     data_dir = request.getfixturevalue(data)
     neighbours = run_sql(plain_sql("all_neighbours"), data_dir)
