@@ -21,14 +21,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.arrays import integers, let
-from stayline.llm.corpus import boxed, row_key, unboxed, whole_text, words
+from stayline.llm.corpus import boxed, row_key, unboxed, whole_text
 from stayline.llm.hamming import hamming_join, simhash
 from stayline.operators.joins import as_lookup, lookup_join
+from stayline.operators.unions import union_all
 from stayline.sources.scratch import materialise
 
 # Weights are whole numbers, so that no similarity depends on the order of a sum.
 _FULL_WEIGHT = 1000
 
+# Thai, Lao, Burmese, Khmer, kana and Han put no spaces around a quote, so each letter is a word.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿々-ヿ㐀-鿿"
+    r"豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -47,7 +56,7 @@ class Matching:
 
 
 def _lower_words() -> Column:
-    return words(F.lower(whole_text())).alias("words")
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words")
 
 
 def _shingle_hashes(rows: DataFrame, width: int, *carried: str) -> DataFrame:
@@ -175,14 +184,36 @@ def _candidates(windows: DataFrame, items: DataFrame, matching: Matching) -> Dat
     return near.unionByName(distant.select(*near.columns))
 
 
+def _short_matches(docs: DataFrame, benchmark: DataFrame, width: int) -> list[DataFrame]:
+    """The exact quotes of items with fewer than ``width`` words, for each length that occurs."""
+    items = materialise(
+        benchmark.select("item_id", _lower_words())
+        .where(F.size("words").between(1, width - 1))
+        .groupBy(F.size("words").alias("length"), F.array_join("words", " ").alias("shingle"))
+        .agg(F.min("item_id").alias("item_id"))
+    )
+
+    def quotes(length: int) -> DataFrame:
+        shingle = F.array_join(F.slice("words", F.col("first_word") + 1, length), " ")
+        everywhere = (
+            docs.select(row_key(), _lower_words())
+            .withColumn("first_word", F.explode(integers(0, F.size("words") - length + 1)))
+            .select("row_key", "first_word", shingle.alias("shingle"))
+        )
+        found = lookup_join(everywhere, items.where(F.col("length") == length), ["shingle"])
+        return found.selectExpr("row_key", "item_id", "first_word", "0 distance", "1D similarity")
+
+    return [quotes(length) for (length,) in items.select("length").distinct().collect()]
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Every match: ``row_key``, ``item_id``, ``first_word``, ``distance`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same words go by their smallest id.
-    An item too short for one shingle matches nothing. A window may run past the end of its text,
-    and what it lacks there counts as a mismatch.
+    An item with too few words for a shingle is its own only shingle, and one with none matches
+    nothing. A window may run past the end of its text, and what it lacks there is a mismatch.
     """
     items = _items(benchmark, matching)
     candidates = _candidates(_windows(docs, items, matching), items, matching)
@@ -204,7 +235,9 @@ def benchmark_matches(
         "distance",
         similarity.alias("similarity"),
     )
-    return materialise(scored).where(F.col("similarity") >= matching.min_similarity)
+    short = _short_matches(docs, benchmark, matching.shingle_words)
+    matches = materialise(union_all([scored, *short]))
+    return matches.where(F.col("similarity") >= matching.min_similarity)
 
 
 def contamination(

@@ -113,16 +113,34 @@ def test_sample_documents_that_quote_an_item_are_caught_and_no_others(spark, sam
 def test_odd_documents_and_items(spark):
     item, nameless, filler = prose(1, 12), prose(2, 5), prose(3, 100_000)
     items = [(7, item), (4, item.upper()), (None, nameless), (5, None), (6, ""), (8, "too short")]
-    clean = [(1, None), (2, ""), (3, "too short"), (None, "no id"), (9, "same id"), (9, "same id")]
+    clean = [(1, None), (2, ""), (3, "too long"), (None, "no id"), (9, "same id"), (9, "same id")]
     dirty = [(9, f"{item}. {item}"), (None, nameless), (10, f"{filler}\n{item.title()}!")]
+    dirty.append((11, "too short"))
     docs, benchmark = documents(spark, clean + dirty), small_frame(spark, items, ITEMS)
     assert bag(decontaminate(docs, benchmark)) == Counter(clean)
     assert bag(contamination(docs, benchmark).where("contaminated")) == {
         (9, True, 4, 0, 0, 1.0): 1,
         (None, True, None, 0, 0, 1.0): 1,
         (10, True, 4, 100_000, 0, 1.0): 1,
+        (11, True, 8, 0, 0, 1.0): 1,
+    }
+    assert decontaminate(docs, small_frame(spark, [], ITEMS)).count() == 10
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The items and their quotes are made up for this test.
+    items = [(1, "Quorlen"), (2, "name the blue moon"), (3, "Name the blue moon?"), (4, "?!")]
+    items += [(5, "蓝色的月亮叫什么名字"), (6, "红星")]
+    clean = [(1, "quorlens name the blue"), (2, "moon blue the name?!"), (3, "蓝色的星")]
+    dirty = [(4, "ask QUORLEN"), (5, "now name the blue moon, please")]
+    dirty += [(6, "请问蓝色的月亮叫什么名字呢"), (7, "看红星吧")]
+    found = contamination(documents(spark, clean + dirty), small_frame(spark, items, ITEMS))
+    assert bag(found.where("contaminated")) == {
+        (4, True, 1, 1, 0, 1.0): 1,
+        (5, True, 2, 1, 0, 1.0): 1,
+        (6, True, 5, 2, 0, 1.0): 1,
+        (7, True, 6, 1, 0, 1.0): 1,
     }
-    assert decontaminate(docs, small_frame(spark, [], ITEMS)).count() == 9
 
 
 def test_a_very_long_item_is_found_whole_and_in_part(spark):
