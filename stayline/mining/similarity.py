@@ -5,33 +5,55 @@ stay is enough, which is what keeps the search away from comparing all pairs.
 
 * Narrow stays, nearly all of them, list every subset that could be their overlap with a
   neighbour. Stays that list the same subset are neighbours if they are small enough, so each one
-  only has to meet a few delegates of that subset. None of their neighbours is missed.
-* Pairs with a wide stay meet in MinHash bands, at first through delegates. The more stays there
-  are, the longer the bands, so that strangers stay rare in a bucket. There are enough bands for the
-  least similar neighbours to share none in only one case in a thousand.
-* Common codes can crowd a band's bucket with strangers, and so make its delegate one. For the stays
-  that are still unmatched, such buckets are split by the rarest code that a pair could share. This
-  parts no neighbours, so sharing no band is the only way to be missed.
-
-Every candidate is verified exactly.
+  only has to meet a few delegates of that subset.
+* Pairs with a wide stay meet under a signature: the few rarest codes that they share. Each stay
+  lists all that could be one, and first meets a few delegates of each.
+* The stays that are still unmatched meet everyone under their signatures. Bitmaps of the codes
+  drop nearly all strangers within that join, so their pairs are never shuffled.
+
+How much a stay lists depends on its own codes alone, not on the number of stays. No stay that has a
+neighbour is missed, and every neighbour is verified exactly.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.operators.joins import ROWS_PER_PAIRING_TASK, as_lookup, lookup_join, salted_join
+from stayline.operators.joins import lookup_join, salted_join
+from stayline.operators.skew import tasks_for
 from stayline.plans.codes import code_sets
-from stayline.sources.scratch import materialise, store
+from stayline.sources.scratch import materialise, materialise_counting
 
 MIN_CODES = 3
 MAX_NARROW_CODES = 8
-MISS_CHANCE = 0.001
-# Stays that are typically more alike than this have neighbours enough among any delegates.
-MAX_TYPICAL_SIMILARITY = 0.125
+# The codes in a signature, by the fewest codes of a pair's larger stay. Wider stays have more
+# combinations to list, so theirs are shorter.
+SIGNATURE_CODES = {MAX_NARROW_CODES + 1: 4, 13: 3, 33: 2, 129: 1}
+SIGNATURE_DELEGATES = 8
+BITMAP_WORDS = 4
+STAYS_PER_TASK = 50_000
+SEEKERS_PER_TASK = 5_000
+
+
+def _profiles(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """The stays that take part. The numbers ``stay`` and ``patient`` travel in place of ids."""
+    coded, count = materialise_counting(
+        stays.join(code_sets(diagnoses), "encounter_id")
+        .selectExpr("encounter_id", "patient_key", "codes", "size(codes) AS size")
+        .where(F.col("size") >= MIN_CODES)
+    )
+    ids = ["patient_key", "encounter_id"]
+    numbered = materialise(
+        coded.repartitionByRange(tasks_for(stays.sparkSession, count, STAYS_PER_TASK), *ids)
+        .sortWithinPartitions(*ids)
+        .withColumn("stay", F.monotonically_increasing_id())
+    )
+    return numbered.selectExpr(
+        "*",
+        "if(patient_key IS NULL, NULL, xxhash64(patient_key)) AS patient",
+        "transform(codes, code -> xxhash64(code)) AS hashes",
+    )
 
 
 def _subset_buckets(profiles: DataFrame) -> DataFrame:
@@ -40,144 +62,127 @@ def _subset_buckets(profiles: DataFrame) -> DataFrame:
     return (
         profiles.where(F.col("size") <= MAX_NARROW_CODES)
         .withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
-        .where("2 * bit_count(subset) >= size")
-        .selectExpr(
-            "encounter_id",
-            "patient_key",
-            "size",
-            f"{' ^ '.join(chosen)} AS bucket",
-            "3 * bit_count(subset) - size AS largest_neighbour",
-        )
+        .withColumn("shared", F.bit_count("subset"))
+        .where("2 * shared >= size")
+        .selectExpr("stay", "patient", "size", "shared", f"{' ^ '.join(chosen)} AS bucket")
     )
 
 
-def _band_length(profiles: DataFrame) -> int:
-    """How many MinHashes leave a stay about one stranger in its bucket.
-
-    Two stays agree in a MinHash as often as they are similar, which counting shows without pairs.
-    """
-    trials = 16
-    first = "array_min(transform(hashes, code -> xxhash64(code, trial))) AS first"
-    entries, agreeing = (
-        profiles.withColumn("trial", F.expr(f"explode(sequence(1, {trials}))"))
-        .groupBy("trial", F.expr(first))
-        .count()
-        .agg(F.sum("count"), F.expr("sum(double(count) * (count - 1))"))
-        .first()
-    )
-    if not agreeing:
-        return 1
-    stays = entries / trials
-    typical = min(MAX_TYPICAL_SIMILARITY, agreeing / (entries * (stays - 1)))
-    return math.ceil(math.log(stays) / -math.log(typical))
-
-
-def _band_buckets(profiles: DataFrame) -> DataFrame:
-    """Stays that are wide or could neighbour a wide one, once per band of MinHashes."""
-    taking_part = profiles.where(2 * F.col("size") > MAX_NARROW_CODES)
-    length = _band_length(taking_part)
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - 0.5**length))
-    minima = (f"array_min(transform(hashes, h -> xxhash64(h, band, {i})))" for i in range(length))
-    return taking_part.withColumn("band", F.expr(f"explode(sequence(1, {bands}))")).selectExpr(
-        "encounter_id",
-        "patient_key",
-        "size",
-        f"xxhash64({', '.join(minima)}) AS bucket",
-        "2 * size AS largest_neighbour",
-    )
-
-
-def _meet_delegates(buckets: DataFrame) -> DataFrame:
-    """Pair each stay with a stay of another patient, per bucket and size that could match."""
-    member = F.struct("patient_key", "encounter_id")
+def _meet_by_subset(buckets: DataFrame) -> DataFrame:
+    """Pair each stay with the closest of the other patients' delegates, one per bucket and size."""
     delegates = buckets.groupBy("bucket", F.col("size").alias("other_size")).agg(
-        F.min(member).alias("low"), F.max(member).alias("high")
+        F.min("stay").alias("low"),
+        F.min_by("patient", "stay").alias("low_patient"),
+        F.max("stay").alias("high"),
+        F.max_by("patient", "stay").alias("high_patient"),
     )
+    delegates = delegates.withColumn("high", F.expr("if(high_patient <> low_patient, high, NULL)"))
+    closest = Window.partitionBy("stay").orderBy(F.expr("shared / (size + other_size)").desc())
     return (
         salted_join(buckets, delegates, ["bucket"])
-        .withColumn("other", F.expr("if(low.patient_key = patient_key, high, low)"))
-        .where("other.patient_key <> patient_key")
-        .where("other_size BETWEEN size / 2 AND largest_neighbour")
-        .selectExpr("encounter_id", "other.encounter_id AS neighbour")
+        .where("other_size <= 3 * shared - size")
+        .where("patient IS NOT NULL AND low_patient IS NOT NULL")
+        .withColumn("other_stay", F.expr("if(low_patient = patient, high, low)"))
+        .where("other_stay IS NOT NULL")
+        .withColumn("place", F.rank().over(closest))
+        .where("place = 1")
+        .select("stay", "other_stay")
     )
 
 
-def _leading_codes(profiles: DataFrame) -> DataFrame:
-    """Stays, once per ``code`` that could be the rarest that they share with a neighbour.
-
-    The codes from that one on are all that the two can share, which bounds the neighbour's size.
-    """
-    codes = profiles.select("encounter_id", "size", F.explode("hashes").alias("code"))
+def _ranked_codes(profiles: DataFrame) -> DataFrame:
+    """Stays that are wide or could neighbour a wide one: codes from the rarest on, and a bitmap."""
+    codes = profiles.where(2 * F.col("size") > MAX_NARROW_CODES).select(
+        "stay", "patient", "size", F.explode("hashes").alias("code")
+    )
+    word, bit = f"pmod(code >> 6, {BITMAP_WORDS})", "shiftleft(1L, int(code & 63))"
+    bitmap = (f"bit_or(if({word} = {i}, {bit}, 0)) AS bits{i}" for i in range(BITMAP_WORDS))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "code")))["code"]
     return (
         lookup_join(codes, codes.groupBy("code").count(), ["code"])
-        .groupBy("encounter_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"))
-        .select("encounter_id", "size", F.posexplode("ranked.code").alias("rarer", "code"))
-        .where("2 * rarer <= size")
-        .selectExpr("encounter_id", "code", "2 * size - 3 * rarer AS largest_neighbour")
+        .repartition(tasks_for(profiles.sparkSession, profiles.count(), STAYS_PER_TASK), "stay")
+        .groupBy("stay", "patient", "size")
+        .agg(ranked.alias("ranked"), *map(F.expr, bitmap))
     )
 
 
-def _meet_in_crowds(bands: DataFrame, profiles: DataFrame, matched: DataFrame) -> DataFrame:
-    """Pair each unmatched stay with all in its crowded buckets whose codes could suffice."""
-    wide = F.max("size") > MAX_NARROW_CODES
-    done = matched.select("encounter_id", F.lit(True).alias("matched"))
-    entries = bands.drop("largest_neighbour").join(as_lookup(done), "encounter_id", "left")
-    crowded = (
-        entries.groupBy("bucket")
-        .agg((wide & F.expr("count(*) > greatest(2, count(matched))")).alias("crowded"))
-        .where("crowded")
+def _signatures(ranked: DataFrame) -> DataFrame:
+    """Stays, once per signature that they could have as the ``larger`` or the smaller of a pair.
+
+    Neighbours share a third of their two sizes' sum, and the smaller has half the larger's size.
+    All further shared codes follow the signature, so only ``spare`` codes can be skipped in it.
+    """
+    fewest = list(SIGNATURE_CODES)
+    most = [*(size - 1 for size in fewest[1:]), "2 * size"]
+    roles = ", ".join(
+        f"{larger}, {low}, {high}, {SIGNATURE_CODES[low]}"
+        for low, high in zip(fewest, most)
+        for larger in (True, False)
     )
-    members = store(
-        entries.join(as_lookup(crowded), "bucket", "left_semi").join(
-            as_lookup(_leading_codes(profiles)), "encounter_id"
-        )
+    overlap = "if(larger, ceil(size / 2), ceil((size + greatest(size, fewest)) / 3))"
+    listed = (
+        ranked.selectExpr("*", f"stack({2 * len(fewest)}, {roles}) AS (larger, fewest, most, n)")
+        .where("size <= most AND if(larger, size, 2 * size) >= fewest")
+        .selectExpr("*", f"int(size - {overlap}) AS spare", "0 AS skipped", "0L AS bucket")
     )
-    others = members.selectExpr(
-        "bucket",
-        "code",
-        "size AS other_size",
-        "largest_neighbour AS other_largest",
-        "patient_key AS other_patient",
-        "encounter_id AS neighbour",
+    for i in range(max(SIGNATURE_CODES.values())):
+        skips = f"explode(sequence(skipped, if({i} < n, spare, skipped)))"
+        listed = listed.withColumn("skipped", F.expr(skips)).withColumn(
+            "bucket", F.expr(f"if({i} < n, bucket ^ ranked[{i} + skipped], bucket)")
+        )
+    return listed.select(*ranked.drop("ranked").columns, "bucket", "larger")
+
+
+def _signature_delegates(signatures: DataFrame) -> DataFrame:
+    """The smallest stays under each signature. Ties fall differently from one to the next."""
+    smallest = Window.partitionBy("bucket", "larger").orderBy("size", F.xxhash64("bucket", "stay"))
+    placed = signatures.withColumn("place", F.row_number().over(smallest))
+    return placed.where(F.col("place") <= SIGNATURE_DELEGATES).drop("place")
+
+
+def _meet_by_signature(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    """Pair larger and smaller stays of a signature, unless their bitmaps differ too much.
+
+    Each differing bit stands for a code that only one of the two has.
+    """
+    key = ["bucket", "larger"]
+    others = others.withColumn("larger", ~F.col("larger")).withColumnsRenamed(
+        {name: f"other_{name}" for name in others.columns if name not in key}
     )
-    # Sizes are compared part by part, so that a common code alone never makes a pair.
-    part = ["bucket", "code", "other_size", "other_largest"]
-    possible = materialise(
-        salted_join(members.where("matched IS NULL"), others.select(*part).distinct(), part[:2])
-        .where("other_size <= largest_neighbour AND size <= other_largest")
-        .where(F.greatest("size", "other_size") > MAX_NARROW_CODES)
-        .select("encounter_id", "patient_key", *part)
+    unshared = " + ".join(f"bit_count(bits{i} ^ other_bits{i})" for i in range(BITMAP_WORDS))
+    return (
+        salted_join(seekers, others, key, max_rows=SEEKERS_PER_TASK)
+        .where(f"other_patient <> patient AND 3 * ({unshared}) <= size + other_size")
+        .select("stay", "other_stay")
     )
-    pairs = salted_join(possible, others, part, max_rows=ROWS_PER_PAIRING_TASK)
-    return pairs.where("other_patient <> patient_key").select("encounter_id", "neighbour")
 
 
 def _best_neighbours(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     """Compare the candidates' codes and keep each stay's most similar true neighbour."""
-    others = profiles.selectExpr("encounter_id AS neighbour", "codes AS other_codes")
+    others = profiles.selectExpr(
+        "stay AS other_stay", "encounter_id AS neighbour", "codes AS other_codes"
+    )
     return (
-        salted_join(materialise(candidates.distinct()), others, ["neighbour"])
-        .join(profiles, "encounter_id")
+        salted_join(materialise(candidates.distinct()), others, ["other_stay"])
+        .join(profiles, "stay")
         .withColumn("shared", F.size(F.array_intersect("codes", "other_codes")))
         .withColumn("similarity", F.expr("shared / (size + size(other_codes) - shared)"))
+        .where("similarity >= 0.5")
         .groupBy("encounter_id")
         .agg(F.expr("max((similarity, neighbour)) AS best"))
-        .where("best.similarity >= 0.5")
         .selectExpr("encounter_id", "best.neighbour AS neighbour_encounter_id", "best.similarity")
     )
 
 
 def find_neighbours(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """One neighbour and the exact similarity, for each stay with enough codes that has one."""
-    profiles = materialise(
-        stays.join(code_sets(diagnoses), "encounter_id")
-        .selectExpr("encounter_id", "patient_key", "codes", "size(codes) AS size")
-        .where(F.col("size") >= MIN_CODES)
-        .withColumn("hashes", F.expr("transform(codes, code -> xxhash64(code))"))
+    profiles = _profiles(stays, diagnoses)
+    ranked = materialise(_ranked_codes(profiles))
+    signatures = _signatures(ranked)
+    delegates = _meet_by_subset(_subset_buckets(profiles)).unionByName(
+        _meet_by_signature(signatures, _signature_delegates(signatures))
     )
-    bands = materialise(_band_buckets(profiles))
-    buckets = _subset_buckets(profiles).unionByName(bands)
-    matched = materialise(_best_neighbours(_meet_delegates(buckets), profiles))
-    in_crowds = _meet_in_crowds(bands, profiles, matched)
-    return matched.unionByName(_best_neighbours(in_crowds, profiles))
+    matched = materialise(_best_neighbours(delegates, profiles))
+    unmatched = profiles.join(matched, "encounter_id", "left_anti")
+    seekers = _signatures(materialise(ranked.join(unmatched, "stay", "left_semi")))
+    return matched.unionByName(_best_neighbours(_meet_by_signature(seekers, signatures), profiles))
