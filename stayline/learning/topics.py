@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.learning.mixtures import fit_weights, infer_mixes
+from stayline.operators.skew import tasks_for
 from stayline.plans.codes import code_sets
 from stayline.sources.frames import small_frame
 from stayline.sources.scratch import materialise, materialise_counting
@@ -17,6 +17,7 @@ from stayline.sources.scratch import materialise, materialise_counting
 # Codes are hashed into this many features, which bounds the model however dirty the codes are.
 FEATURES = 1 << 17
 CODES_PER_THEME = 10
+SETS_PER_TASK = 200_000
 
 # Encounters have few codes. Under MLlib's sparser default, a code sticks to the first topic that
 # it lands in, and held-out pairs of codes are predicted worse.
@@ -45,54 +46,46 @@ def learn_topics(diagnoses: DataFrame, topics: int = 20, steps: int = 25, seed:
     one, the commonest names it.
     """
     spark = diagnoses.sparkSession
-    feature = F.pmod(F.xxhash64("diagnosis_code"), F.lit(FEATURES)).cast("string")
-    hashed = code_sets(diagnoses.withColumn("diagnosis_code", feature))
-    # Inference costs far more per row than its size suggests, so every core gets a share.
-    coded = hashed.repartition(spark.sparkContext.defaultParallelism, "encounter_id")
-    coded, encounters = materialise_counting(coded)
-    if not encounters:
+    feature = F.pmod(F.xxhash64("diagnosis_code"), F.lit(FEATURES))
+    hashed = diagnoses.select("encounter_id", feature.alias("feature"))
+    vocabulary = sorted(value for (value,) in hashed.select("feature").distinct().collect())
+    if not vocabulary:
         return Topics(*(small_frame(spark, [], ddl) for ddl in (MIX_SCHEMA, THEME_SCHEMA)))
 
-    counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=FEATURES)
-    vectorizer = counter.fit(coded)
-    documents = materialise(vectorizer.transform(coded).drop("codes"))
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=steps,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        topicConcentration=CODE_SMOOTHING,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-
-    leading = sorted(model.describeTopics(CODES_PER_THEME).collect())
-    vocabulary = vectorizer.vocabulary
+    numbers = small_frame(spark, list(enumerate(vocabulary)), "diagnosis_code int, feature bigint")
+    coded = code_sets(hashed.join(F.broadcast(numbers), "feature"))
+    documents, encounters = materialise_counting(coded.withColumnRenamed("codes", "features"))
+    # Inference costs far more per row than its size suggests, so every core gets a share. It is
+    # fastest on runs of equally long sets.
+    tasks, length = tasks_for(spark, encounters, SETS_PER_TASK), F.size("features")
+    sets = documents.groupBy("features").agg(F.count("*").alias("copies"))
+    sets = materialise(sets.repartition(tasks, F.xxhash64("features")).sortWithinPartitions(length))
+    weights = fit_weights(sets, len(vocabulary), topics, steps, CODE_SMOOTHING, seed)
+
+    shares = (weights / weights.sum(axis=0)).T
+    leading = np.argsort(-shares, axis=1, kind="stable")[:, :CODES_PER_THEME]
     commonest_code = dict(
-        diagnoses.where(feature.isin({vocabulary[i] for _, indices, _ in leading for i in indices}))
+        diagnoses.where(feature.isin({vocabulary[index] for index in leading.flat}))
         .groupBy(feature)
         .agg(F.mode("diagnosis_code", deterministic=True))
         .collect()
     )
     themes = [
-        (topic + 1, place, commonest_code[vocabulary[index]], weight)
-        for topic, indices, weights in leading
-        for place, (index, weight) in enumerate(zip(indices, weights), start=1)
+        (topic + 1, place, commonest_code[vocabulary[index]], float(shares[topic, index]))
+        for topic, indices in enumerate(leading)
+        for place, index in enumerate(indices, start=1)
     ]
     names = [
         [code for topic, place, code, _ in themes if topic == number and place <= 3]
         for number in range(1, topics + 1)
     ]
     main_topic = F.expr("array_position(topic_mix, array_max(topic_mix))")
-    mixes = (
-        model.transform(documents)
-        .withColumn("topic_mix", vector_to_array(F.col("topicDistribution")))
-        .select(
-            "encounter_id",
-            main_topic.alias("main_topic"),
-            F.array_max("topic_mix").alias("main_topic_share"),
-            F.element_at(F.lit(names), main_topic.cast("int")).alias("main_topic_codes"),
-            "topic_mix",
-        )
+    dealt = documents.repartition(tasks, "encounter_id").sortWithinPartitions(length)
+    mixes = infer_mixes(dealt, weights).select(
+        "encounter_id",
+        main_topic.alias("main_topic"),
+        F.array_max("topic_mix").alias("main_topic_share"),
+        F.element_at(F.lit(names), main_topic.cast("int")).alias("main_topic_codes"),
+        "topic_mix",
     )
     return Topics(mixes, small_frame(spark, themes, THEME_SCHEMA))
