@@ -8,15 +8,14 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.functions.sql import parquet_relation
-from stayline.operators.joins import lookup_join
 from stayline.operators.pruning import RowFilter, Sieve
 from stayline.sources.files import Folder
-from stayline.sources.scratch import new_scratch_folder
+from stayline.sources.scratch import materialise, new_scratch_folder
 from stayline.sources.versions import Versions
 
 # With this many patches, an upsert first merges the newest of them, or folds all into the table.
@@ -251,14 +250,22 @@ class Table:
         return left + [f"{self.path}/{name}" for name in unused if not self._folder.discard(name)]
 
     def _deal_into_files(self, rows: DataFrame, max_rows: int) -> DataFrame:
+        """One task per file. A task sorts all that it writes, so files must not share one."""
         row_hash = F.xxhash64(*rows.columns)
         if self.partitioning is None:
             return rows.repartition(max(1, math.ceil(rows.count() / max_rows)), row_hash)
         name, value = self.partitioning
         rows = rows.withColumn(name, F.expr(value))
-        files = rows.groupBy(name).agg(F.ceil(F.count("*") / max_rows).alias("_files"))
-        sized = lookup_join(rows, files, [name], "left")
-        return sized.repartition(name, F.pmod(row_hash, "_files")).drop("_files")
+        counted = rows.groupBy(F.col(name).alias("_partition"))
+        files = materialise(
+            counted.agg(F.ceil(F.count("*") / max_rows).alias("_files")).withColumn(
+                "_first", F.sum("_files").over(Window.orderBy("_partition")) - F.col("_files")
+            )
+        )
+        tasks = files.agg(F.sum("_files")).first()[0] or 1
+        sized = rows.join(F.broadcast(files), F.col(name).eqNullSafe(F.col("_partition")))
+        number = (F.col("_first") + F.pmod(row_hash, "_files")).cast("int")
+        return sized.repartitionById(tasks, number).drop(*files.columns)
 
     def _merge_patches(self, version: dict[str, Any], schema: StructType) -> None:
         """Merge all layers from the oldest one on that is no larger than those above it together.
