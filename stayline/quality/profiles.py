@@ -2,33 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stayline.functions.times import HOUR, MICROSECOND, hours_between, wall_clock, whole_periods
+from stayline.operators.skew import tasks_for
 from stayline.operators.unions import union_labelled
 from stayline.rules import MAX_AGE
 
+CELLS_PER_TASK = 3_000_000
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Completeness, exact cardinality, skew and text length of every column, in one scan."""
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    """Each column's ``position`` and values, with their ``frequency`` in one batch of rows.
+
+    A value stands in the slot of its type, so nothing is cast to text. Counting by batch thins out
+    frequent values as a partial aggregate would, without holding all values of an input split.
+    """
     types = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
-    slots = [f"slot{i}" for i in range(len(types))]
+    slot_of = [f"slot{types.index(field.dataType)}" for field in rows.schema]
+    schema = StructType([StructField(f"slot{i}", kind) for i, kind in enumerate(types)])
 
-    # Each cell becomes a row with its value in the slot of its type, so nothing is cast to text.
-    cells = ", ".join(
-        f"{position}, "
-        + ", ".join(f"`{field.name}`" if kind == field.dataType else "NULL" for kind in types)
-        for position, field in enumerate(rows.schema)
-    )
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = {"slot0": pa.string(), **dict(zip(slot_of, batch.schema.types))}
+            for position, values in enumerate(batch.columns):
+                if pa.types.is_nested(values.type):
+                    frequency = pa.repeat(1, len(values))
+                else:
+                    values, frequency = values.value_counts().flatten()
+                cells = {slot: pa.nulls(len(values), kind) for slot, kind in kinds.items()}
+                cells[slot_of[position]] = values
+                positions = pa.repeat(position, len(values))
+                yield pa.record_batch({**cells, "position": positions, "frequency": frequency})
+
+    return rows.mapInArrow(tally, schema.add("position", "long").add("frequency", "long"))
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Completeness, exact cardinality, skew and text length of every column.
+
+    The rows are counted first, so that no task has to hold more than a fixed number of values.
+    """
+    tallies = _tallies(rows)
+    slots = tallies.drop("position", "frequency").columns
+    tasks = tasks_for(rows.sparkSession, rows.count() * len(rows.columns), CELLS_PER_TASK)
     frequencies = (
-        rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (position, {', '.join(slots)})")
+        tallies.repartition(tasks, "position", *slots)
         .groupBy("position", *slots)
-        .agg(F.count("*").alias("frequency"))
+        .agg(F.sum("frequency").alias("frequency"))
         .withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots)))
     )
     counts = {
