@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.times import wall_clock
+from stayline.operators.pruning import Sieve
 
 
 def latest_changes(updates: DataFrame, record_id: str) -> DataFrame:
@@ -19,8 +20,14 @@ def latest_changes(updates: DataFrame, record_id: str) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, record_id: str) -> DataFrame:
-    """Let each of ``latest_changes`` replace or remove all rows of its id; new ids are added."""
-    untouched = rows.join(changes.select(record_id), record_id, "left_anti")
+    """Let each of ``latest_changes`` replace or remove all rows of its id; new ids are added.
+
+    The rows are read twice, so that only those whose id may have changed are shuffled. The id must
+    have the same type on both sides.
+    """
+    changed = Sieve(changes, record_id)
+    cleared = changed(rows).join(changes.select(record_id), record_id, "left_anti")
+    untouched = changed.rejected(rows).unionByName(cleared)
     return changes.where("NOT is_deleted").select(*rows.columns).unionByName(untouched)
 
 
