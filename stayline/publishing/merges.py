@@ -39,9 +39,13 @@ class Ledger:
         """The changes taken so far, or some of them."""
         return self._table.read(narrow=narrow)
 
+    def history(self) -> DataFrame:
+        """The changes taken so far, and some older ones of their records. Cheaper than ``read``."""
+        return self._table.history()
+
     def news_in(self, updates: DataFrame) -> Changes:
         """The deciding messages of a batch that are newer than those already taken."""
-        known = self.read(Sieve(updates, self.record_id))
+        known = Sieve(updates, self.record_id)(self.history())
         taken = known.selectExpr(f"{self.record_id} AS taken_id", "update_id AS taken_update")
         stale = F.expr(f"{self.record_id} = taken_id AND update_id <= taken_update")
         news = latest_changes(updates, self.record_id).join(taken, stale, "left_anti")

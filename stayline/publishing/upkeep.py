@@ -26,6 +26,12 @@ from stayline.sources.versions import Versions
 
 News = Mapping[str, Changes]
 
+_UNUSED_COLUMNS = {
+    "encounters": (),
+    "diagnoses": ("patient_key", "diagnosis_seq", "diagnosis_date"),
+    "vitals": ("patient_key",),
+}
+
 
 class MartUpkeep:
     """A mart that follows the three update feeds.
@@ -130,10 +136,12 @@ class MartUpkeep:
         bound spares a long-running stay, such as a placeholder, nearly all of its readings. One
         that the feed has brought none for needs the days of all its original readings.
         """
-        of_stays, end = Sieve(stays, "encounter_id"), F.col("end_of_encounter")
+        of_open = Sieve(stays.where("discharge_date IS NULL"), "encounter_id")
+        sent = self._in_force("vitals", news, of_open(self._messages("vitals", news)))
+        end = F.col("end_of_encounter")
         spans = materialise(
-            with_stay_end(stays, self._sent("vitals", news, of_stays))
-            .join(self._extents.read(narrow=of_stays), "encounter_id", "left")
+            with_stay_end(stays, sent)
+            .join(self._extents.read(narrow=of_open), "encounter_id", "left")
             .select(
                 "encounter_id",
                 F.coalesce(end - self._rules.lookback, "first_reading").alias("since"),
@@ -153,18 +161,28 @@ class MartUpkeep:
         return summarise_final_vitals(stays, vitals, self._rules.lookback)
 
     def _earlier_versions(self, name: str, pick: RowFilter) -> list[DataFrame]:
-        return [pick(self._start[name]), self._ledgers[name].read(pick)]
+        return [pick(self._start[name]), pick(self._ledgers[name].history())]
+
+    def _messages(self, name: str, news: News) -> DataFrame:
+        """What a table has had from its feed after the batch, superseded messages included."""
+        return self._ledgers[name].history().unionByName(news[name].rows)
+
+    def _in_force(self, name: str, news: News, versions: DataFrame) -> DataFrame:
+        """Those of some versions of records that no later message replaces or withdraws.
 
-    def _sent(self, name: str, news: News, pick: RowFilter) -> DataFrame:
-        """Some of the rows that a table has from its feed after the batch."""
-        record_id, changes = RECORD_IDS[name], news[name].rows
-        earlier = self._ledgers[name].read(pick).join(changes, record_id, "left_anti")
-        live = earlier.unionByName(pick(changes)).where("NOT is_deleted")
-        return live.select(*SOURCES[name].names)
+        A version of the starting state has a null ``update_id``.
+        """
+        record_id = RECORD_IDS[name]
+        columns = [column for column in SOURCES[name].names if column not in _UNUSED_COLUMNS[name]]
+        live = materialise(versions.where("NOT is_deleted").select(*columns, "update_id"))
+        rivals = Sieve(live, record_id)(self._messages(name, news)).selectExpr(
+            f"{record_id} AS rival_id", "update_id AS rival_update"
+        )
+        loses = f"{record_id} = rival_id AND (update_id IS NULL OR update_id < rival_update)"
+        return live.join(rivals, F.expr(loses), "left_anti").select(*columns)
 
     def _current(self, name: str, news: News, pick: RowFilter) -> DataFrame:
-        """Some rows of a source table after the batch."""
-        record_id, original = RECORD_IDS[name], materialise(pick(self._start[name]))
-        changed = self._ledgers[name].read(Sieve(original, record_id)).unionByName(news[name].rows)
-        untouched = original.join(changed, record_id, "left_anti")
-        return self._sent(name, news, pick).unionByName(untouched)
+        """Some rows of a source table after the batch, in the columns that the mart uses."""
+        original = self._start[name].withColumn("is_deleted", F.lit(False))
+        versions = self._messages(name, news).unionByName(original, allowMissingColumns=True)
+        return self._in_force(name, news, pick(versions))

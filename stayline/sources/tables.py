@@ -150,6 +150,13 @@ class Table:
             patches = narrow(patches)
         return _not_superseded(narrow(written), patches, version["key"]).select(*schema.names)
 
+    def history(self) -> DataFrame:
+        """The current rows and any superseded ones that are still stored. This needs no join."""
+        version = self._versions.current()
+        schema = StructType.fromJson(version["schema"])
+        written = self._scan_patches(version["folders"] + version["patches"], schema)
+        return written.where("_removed IS NOT TRUE").select(*schema.names)
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows. If it exists, only its catalog view is renewed."""
         if self.exists():
