@@ -4,60 +4,103 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.times import hours_between, period_of
 from stayline.operators.joins import salted_join
 from stayline.operators.scans import after, before, scan, up_to
-from stayline.operators.skew import hot_keys
+from stayline.operators.skew import hot_keys, tasks_for, with_parts
 from stayline.plans.totals import features_from_totals, mergeable_totals, totals_of_readings
-from stayline.plans.vitals import VITALS_STATISTICS
+from stayline.plans.vitals import MEASURES, VITALS_STATISTICS
 from stayline.rules import DEFAULT_RULES, SPO2_RANGE
+from stayline.sources.scratch import materialise
 
+READINGS_PER_TASK = 250_000
 
-def rolling_statistics(
-    vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
-) -> DataFrame:
-    """The vitals features over the trailing lookback, at every time at which there is a reading.
-
-    A sliding frame would re-read its rows for every row, in one task per encounter. Here time is
-    cut into blocks as long as the lookback, so that every window is the tail of one block plus the
-    head of the next. Both are running totals within a block.
-    """
-    totals = mergeable_totals()
 
-    # Each point appears again in the next block, at the moment when it expires from the window.
-    points = (
-        vitals.groupBy("encounter_id", "recorded_at")
-        .agg(*totals_of_readings())
-        .withColumn("expiring", F.explode(F.lit([False, True])))
+def _in_blocks(rows: DataFrame, lookback: timedelta) -> DataFrame:
+    """Each row in its own block, and in the next at the moment when it expires from the window."""
+    return (
+        rows.withColumn("expiring", F.explode(F.lit([False, True])))
         .withColumn("at", F.col("recorded_at") + F.lit(lookback) * F.expr("int(expiring)"))
         .withColumn("block", period_of("at", lookback))
+        .drop("recorded_at")
     )
-    blocks = vitals.withColumn("block", period_of("recorded_at", lookback)).selectExpr(
-        "encounter_id", "explode(array(block, block + 1)) AS block"
+
+
+def _parts_by_encounter(readings: DataFrame, lookback: timedelta, tasks: int) -> DataFrame:
+    """Head and tail totals at each time. Only bare readings are shuffled, and only once."""
+    totals, measures = mergeable_totals(), MEASURES.values()
+    block = Window.partitionBy("block_hash", "encounter_id", "block")
+    backwards = block.orderBy(F.desc("at"), F.desc("expiring"))
+    later, so_far = backwards.rowsBetween(Window.unboundedPreceding, -1), block.orderBy("at")
+    heads = {f"head_{name}": F.expr(sql).over(so_far) for name, (_, sql) in totals.items()}
+    tails = {f"tail_{name}": F.expr(sql).over(later) for name, (_, sql) in totals.items()}
+    tails["tail_readings"] = F.sum(F.col("expiring").cast("int")).over(later)
+    return (
+        _in_blocks(readings.repartition(tasks, "encounter_id"), lookback)
+        .withColumn("block_hash", F.xxhash64("encounter_id", "block"))
+        .withColumns({f"own_{name}": F.col(name) for name in measures})
+        .withColumns({name: F.expr(f"if(expiring, {name}, NULL)") for name in measures})
+        .withColumns(tails)
+        .where("NOT expiring")
+        .withColumns({name: F.col(f"own_{name}") for name in measures})
+        .withColumns({**heads, "place": F.row_number().over(so_far)})
+        .where("place = head_readings")
+        .select("encounter_id", "at", *heads, *tails)
     )
 
-    parts, whole = {}, {}
-    for name, (merge, _) in totals.items():
+
+def _parts_by_block(readings: DataFrame, lookback: timedelta) -> DataFrame:
+    """Head and tail totals at each time, for encounters that are too large for one task."""
+    points = readings.groupBy("encounter_id", "recorded_at").agg(*totals_of_readings())
+    blocks = _in_blocks(readings, lookback).select("encounter_id", "block")
+    parts = {}
+    for name, (merge, _) in mergeable_totals().items():
+        parts[f"head_{name}"] = up_to(merge, F.expr(f"if(expiring, NULL, {name})"))
+        parts[f"tail_{name}"] = after(merge, F.expr(f"if(expiring, {name}, NULL)"))
+    entries, hot = _in_blocks(points, lookback), hot_keys(blocks, blocks.columns)
+    scanned = scan(entries, blocks.columns, ["at", "expiring"], hot=hot, **parts)
+    return scanned.where("NOT expiring").select("encounter_id", "at", *parts)
+
+
+def _whole_totals() -> dict[str, Column]:
+    """Each total of a window, from its head and its tail."""
+    whole = {}
+    for name, (merge, _) in mergeable_totals().items():
         head, tail = f"head_{name}", f"tail_{name}"
-        parts[head] = up_to(merge, F.expr(f"if(expiring, NULL, {name})"))
-        parts[tail] = after(merge, F.expr(f"if(expiring, {name}, NULL)"))
         together = {
             F.sum: f"coalesce({head} + {tail}, {head}, {tail})",
             F.min: f"least({head}, {tail})",
             F.max: f"greatest({head}, {tail})",
         }
         whole[name] = F.expr(together[merge])
+    return whole
+
+
+def rolling_statistics(
+    vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
+) -> DataFrame:
+    """The vitals features over the trailing lookback, at every time at which there is a reading.
 
-    hot = hot_keys(blocks, blocks.columns)
+    A sliding frame would re-read its rows for every row, in one task per encounter. Here time is
+    cut into blocks as long as the lookback, so that every window is the tail of one block plus the
+    head of the next. Both are running totals within a block. Totals are much wider than readings,
+    so they are shuffled only for hot encounters.
+    """
+    hot = F.broadcast(materialise(hot_keys(vitals, ["encounter_id"])))
+    readings = with_parts(vitals.select("encounter_id", "recorded_at", *MEASURES.values()), hot)
+    tasks = tasks_for(vitals.sparkSession, vitals.count(), READINGS_PER_TASK)
+    ordinary, crowded = (
+        readings.where(f"_parts IS {state}").drop("_parts") for state in ("NULL", "NOT NULL")
+    )
     return (
-        scan(points, blocks.columns, ["at", "expiring"], hot=hot, **parts)
-        .where("NOT expiring")
-        .withColumns(whole)
+        _parts_by_encounter(ordinary, lookback, tasks)
+        .unionByName(_parts_by_block(crowded, lookback))
+        .withColumns(_whole_totals())
         .withColumns(features_from_totals())
-        .select("encounter_id", "recorded_at", "readings", *VITALS_STATISTICS)
+        .selectExpr("encounter_id", "at AS recorded_at", "readings", *VITALS_STATISTICS)
     )
 
 
