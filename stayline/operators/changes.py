@@ -25,7 +25,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, record_id: str) -> DataFr
     The rows are read twice, so that only those whose id may have changed are shuffled. The id must
     have the same type on both sides.
     """
-    changed = Sieve(changes, record_id)
+    changed = Sieve(changes, record_id, wide=True)
     cleared = changed(rows).join(changes.select(record_id), record_id, "left_anti")
     untouched = changed.rejected(rows).unionByName(cleared)
     return changes.where("NOT is_deleted").select(*rows.columns).unionByName(untouched)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.joins import as_lookup, salted_join
+from stayline.operators.pruning import Sieve
 from stayline.quality.checks import AcceptedValues
 from stayline.rules import ENCOUNTER_TYPES
 from stayline.sources.inputs import Sources
@@ -30,13 +31,16 @@ def repeated_encounters(encounters: DataFrame) -> DataFrame:
     """The ids with several ``records``, their different ``versions`` and the ``differing_columns``.
 
     Their ``action`` is ``excluded``, or ``merged`` if they are copies, of this ``admission_type``.
+    The ids are counted first, so that the records of the others need not be shuffled.
     """
     differing = (
         f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in ENCOUNTERS.names[1:]
     )
+    repeated = encounters.groupBy("encounter_id").count().where("count > 1")
+    suspects = Sieve(repeated, "encounter_id")(encounters)
     return (
-        encounters.groupBy(*ENCOUNTERS.names)
+        suspects.groupBy(*ENCOUNTERS.names)
         .agg(F.count("*").alias("copies"))
         .groupBy("encounter_id")
         .agg(

@@ -13,6 +13,7 @@ from stayline.session import run_concurrently
 from stayline.sources.inputs import Sources, read_input
 from stayline.sources.schemas import FEED_NAMES, RECORD_IDS
 from stayline.sources.scratch import materialise
+from stayline.sources.tables import Warehouse
 
 
 def read_updated(
@@ -29,9 +30,14 @@ def read_updated(
 def read_updated_sources(
     spark: SparkSession, data_dir: str, received_by: datetime | None = None
 ) -> Sources:
-    """``read_updated`` for all three tables."""
+    """``read_updated`` for all three tables.
+
+    The two smaller ones are stored, or the mart's plan would repeat their merges in many branches.
+    """
+    scratch = Warehouse.scratch(spark)
 
     def read(name: str) -> DataFrame:
-        return read_updated(spark, data_dir, name, received_by)
+        rows = read_updated(spark, data_dir, name, received_by)
+        return rows if name == "vitals" else scratch.store(name, rows)
 
     return Sources(*run_concurrently(spark, read, Sources._fields))

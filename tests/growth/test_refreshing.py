@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from stayline.functions.times import DAY
+from stayline.functions.times import DAY, HOUR
+from stayline.operators import pruning
+from stayline.operators.changes import apply_changes
+from stayline.operators.joins import interval_join
+from stayline.plans.cohort import select_stays
+from stayline.plans.returns import flag_readmissions
+from stayline.publishing.queries import mart_refresh
 from stayline.publishing.refresh import publish_mart
+from stayline.quality.keys import repeated_encounters
 from stayline.sources.updated import read_updated_sources
 from tests.awkward_data import write_tables
-from tests.growth.metrics import rows_shuffled
-from tests.rows import NOON, encounter, reading
+from tests.growth.metrics import as_messages, compute, readings, rows_shuffled
+from tests.rows import NOON, diagnosis, encounter, reading, sources, tuples
 
 
 def test_a_refresh_shuffles_unchanged_readings_once(spark, tmp_path, warehouse, no_broadcasts):
@@ -25,3 +32,60 @@ def test_a_refresh_shuffles_unchanged_readings_once(spark, tmp_path, warehouse,
 
     assert rows_shuffled(spark, refresh) < 11_000
     assert mart.read().first().min_spo2_final_24h == 95
+
+
+def test_readings_far_from_a_stays_end_are_not_shuffled(spark, tmp_path, warehouse, no_broadcasts):
+    vitals = [reading("E", NOON + hour * HOUR, hour, 95) for hour in range(5000)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        encounters=[encounter("E", "P", NOON)],
+        vitals=vitals,
+        encounter_updates=[(1, NOON, False, *encounter("E", "P", NOON, NOON + 2 * DAY))],
+    )
+    assert rows_shuffled(spark, lambda: mart_refresh(spark, data_dir, warehouse)) < 300
+    assert warehouse.table("readmission_mart").read().first().avg_heart_rate_final_24h == 36
+
+
+def test_code_tracks_that_nobody_searches_are_not_shuffled(spark, no_broadcasts):
+    closed = [encounter(f"E{n}", f"P{n}", NOON, NOON + DAY) for n in range(50)]
+    codes = [diagnosis(stay[0], f"C{n}") for stay in closed for n in range(100)]
+    made = sources(
+        spark,
+        encounters=[*closed, encounter("open", "P7", NOON - 3 * DAY)],
+        diagnoses=[*codes, diagnosis("open", "C42")],
+    )
+    flags = flag_readmissions(made.encounters, made.diagnoses)
+    assert rows_shuffled(spark, lambda: compute(flags)) < 1000
+    assert tuples(flags.where("is_readmitted")) == [("open", True, 3)]
+
+
+def test_encounters_that_do_not_repeat_are_only_counted(spark, no_broadcasts):
+    single = [encounter(f"E{n}", "P", NOON) for n in range(2000)]
+    repeats = [single[0], encounter("E1", "Q", NOON), *[encounter(None, "P", NOON)] * 2]
+    report = repeated_encounters(sources(spark, encounters=single + repeats).encounters)
+    assert rows_shuffled(spark, lambda: compute(report)) < 2100
+    assert tuples(report.select("encounter_id", "records", "action")) == [
+        ("E0", 2, "merged"),
+        ("E1", 2, "excluded"),
+        (None, 2, "merged"),
+    ]
+
+
+def test_a_large_feed_leaves_most_unchanged_rows_unshuffled(spark, monkeypatch, no_broadcasts):
+    # With 16 words, 320 changes crowd the sieve as twenty million do at its real size.
+    monkeypatch.setattr(pruning, "SIEVE_WORD_BITS", 4)
+    updated = apply_changes(readings(spark, 20_000), as_messages(readings(spark, 320)), "vital_id")
+    assert rows_shuffled(spark, lambda: compute(updated)) < 1500
+    assert updated.count() == 20_000
+
+
+def test_stays_partitioned_by_id_are_the_same_stays(spark):
+    records = [encounter(key, patient, NOON) for key in ("E", None) for patient in ("P", None)]
+    made = sources(spark, encounters=[*records * 2, encounter("F", "P", NOON, None, "Elective")])
+    assert tuples(select_stays(made.encounters, by_id=True)) == sorted(records, key=repr)
+
+
+def test_sifting_loses_no_point_whose_key_has_another_type(spark):
+    points = readings(spark, 100).selectExpr("int(vital_id) AS key", "recorded_at")
+    spans = points.selectExpr("bigint(key) AS key", "recorded_at AS since", "recorded_at AS until")
+    assert interval_join(points, spans, ["key"], "recorded_at", "since", "until").count() == 100
