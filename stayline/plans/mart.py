stream_mart_upsert: scan the vitals once per batch, not twice

Symptom: Every batch scanned all vitals a second time just to find the former encounter of each changed reading, and the first build scanned them three times.
Evidence: At sf0.1 the job had read 6,331,262 rows when it ran out of driver memory in its last batch; nine scans of the 543,679 vitals made up three quarters of them.
Fix: Keep what the first build learns: store the readings that count in the mart, found from the stored reading extents, and look changed ids up only there.
Effect: at 1 GB of input CPU 1974 -> 1981 s, shuffle 3.76 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 282 -> 282 MB; at 6 GB of input CPU 9285 -> 6874 s, shuffle 42.75 -> 29.74 GB, spill 0.00 -> 0.00 GB, read 32.90 -> 29.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 629 -> 554 MB; with hot keys, at 1 GB of input CPU 2069 -> 2067 s, shuffle 4.33 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 6.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -30,10 +30,16 @@ def with_features(
     return outcomes.join(final_vitals, "encounter_id", "left")
 
 
-def describe_stays(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every stay with all its encounter columns, its first return and its features."""
+def describe_stays(
+    sources: Sources, rules: Rules = DEFAULT_RULES, *, final_vitals: DataFrame | None = None
+) -> DataFrame:
+    """Every stay with all its encounter columns, its first return and its features.
+
+    A caller that has already summarised the stays' ``final_vitals`` can hand them in.
+    """
     stays = select_stays(sources.encounters, rules.excluded_types, by_id=True)
-    final_vitals = summarise_final_vitals(stays, sources.vitals, rules.lookback)
+    if final_vitals is None:
+        final_vitals = summarise_final_vitals(stays, sources.vitals, rules.lookback)
     return with_features(stays, sources.diagnoses, final_vitals, rules.horizon)
 
 
@@ -43,7 +49,11 @@ def as_mart(described: DataFrame, loaded_at: datetime | None = None) -> DataFram
 
 
 def build_mart(
-    sources: Sources, loaded_at: datetime | None = None, rules: Rules = DEFAULT_RULES
+    sources: Sources,
+    loaded_at: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    final_vitals: DataFrame | None = None,
 ) -> DataFrame:
     """The analyst table: one row per stay with its readmission outcome and its features."""
-    return as_mart(describe_stays(sources, rules), loaded_at)
+    return as_mart(describe_stays(sources, rules, final_vitals=final_vitals), loaded_at)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -52,22 +53,36 @@ def readings_before(ends: DataFrame, end: str, vitals: DataFrame, lookback: time
 
 
 def final_readings(
-    stays: DataFrame, vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
+    stays: DataFrame,
+    vitals: DataFrame,
+    lookback: timedelta = DEFAULT_RULES.lookback,
+    *,
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """The readings from ``lookback`` before their stay's end up to that end, both included.
 
     Each comes with ``end_of_encounter`` and ``end_is_discharge``. The window is not cut at
-    admission, and repeated readings stay repeated.
+    admission, and repeated readings stay repeated. The vitals are scanned twice, or only once if
+    their ``reading_extents`` are given.
     """
-    ends = with_stay_end(stays, vitals).selectExpr(
+    latest = vitals if extents is None else extents.withColumnRenamed("last_reading", "recorded_at")
+    ends = with_stay_end(stays, latest).selectExpr(
         "encounter_id", "end_of_encounter", "discharge_date IS NOT NULL AS end_is_discharge"
     )
     return readings_before(ends, "end_of_encounter", vitals, lookback)
 
 
 def summarise_final_vitals(
-    stays: DataFrame, vitals: DataFrame, lookback: timedelta = DEFAULT_RULES.lookback
+    stays: DataFrame,
+    vitals: DataFrame,
+    lookback: timedelta = DEFAULT_RULES.lookback,
+    *,
+    extents: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda readings: readings,
 ) -> DataFrame:
-    """The mart's five vitals features, for each stay that has a reading in its final window."""
-    readings = final_readings(stays, vitals, lookback)
+    """The mart's five vitals features, for each stay that has a reading in its final window.
+
+    ``keep`` may store the ``final_readings`` on the way, and returns them as stored.
+    """
+    readings = keep(final_readings(stays, vitals, lookback, extents=extents))
     return readings.groupBy("encounter_id").agg(*vitals_statistics("_final_24h"))

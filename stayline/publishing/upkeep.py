@@ -7,19 +7,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayline.functions.times import day_number
-from stayline.operators.changes import split_by_arrival
+from stayline.operators.changes import apply_changes, split_by_arrival
 from stayline.operators.pruning import RowFilter, Sieve, covering_filter
 from stayline.operators.unions import union_all
 from stayline.plans.cohort import select_stays
 from stayline.plans.mart import MART_TABLE, as_mart, build_mart, with_features
-from stayline.plans.vitals import reading_extents, summarise_final_vitals, with_stay_end
+from stayline.plans.vitals import (
+    final_readings,
+    reading_extents,
+    summarise_final_vitals,
+    with_stay_end,
+)
 from stayline.publishing.merges import Changes, Ledger
 from stayline.rules import DEFAULT_RULES, Rules
 from stayline.session import run_concurrently, run_side_by_side
 from stayline.sources.inputs import Sources
-from stayline.sources.schemas import RECORD_IDS, SOURCES
+from stayline.sources.schemas import RECORD_IDS, SOURCES, VITALS
 from stayline.sources.scratch import materialise
 from stayline.sources.tables import Warehouse
 from stayline.sources.versions import Versions
@@ -31,6 +37,13 @@ _UNUSED_COLUMNS = {
     "diagnoses": ("patient_key", "diagnosis_seq", "diagnosis_date"),
     "vitals": ("patient_key",),
 }
+_COUNTED_READING = StructType(
+    [VITALS[name] for name in ("vital_id", "encounter_id", "heart_rate", "sp_02")]
+).toNullable()
+
+
+def _used_columns(name: str) -> list[str]:
+    return [column for column in SOURCES[name].names if column not in _UNUSED_COLUMNS[name]]
 
 
 class MartUpkeep:
@@ -41,6 +54,9 @@ class MartUpkeep:
     shuffles and writes only what belongs to its own patients. Readings are fetched only for the
     days of the windows that may have changed, and no join has a patient or encounter as its whole
     key unless both sides have one row for it.
+
+    The readings that have counted in a stay's features are kept in a table of their own. Replacing
+    or withdrawing any other takes nothing from the mart, so changed ids are looked up only there.
     """
 
     def __init__(
@@ -58,10 +74,13 @@ class MartUpkeep:
         self._ledgers = {name: Ledger(warehouse, "mart", name) for name in SOURCES}
         self._progress = Versions(warehouse.spark, warehouse.folder("mart_batches"))
         self._extents = warehouse.table("mart_reading_extents")
+        self._counted = warehouse.table("mart_counted_readings")
         if not self._extents.exists():
             self._extents.replace(reading_extents(starting_state.vitals))
         if not self.mart.exists():
-            self.mart.replace(build_mart(starting_state, loaded_at, rules))
+            self._publish_first(starting_state, loaded_at)
+        elif not self._counted.exists():
+            self._adopt_published()
 
     def catch_up(self, feeds: Sources, cuts: Sequence[datetime]) -> None:
         """Take the messages received before each cut as one batch, and then the rest.
@@ -91,6 +110,32 @@ class MartUpkeep:
             self.mart.upsert(rows, ["encounter_id"], removing=news["encounters"].rows)
         run_concurrently(self._spark, lambda name: self._ledgers[name].record(news[name]), SOURCES)
 
+    def _publish_first(self, start: Sources, loaded_at: datetime | None) -> None:
+        """Build the mart from the starting state, and store the readings that it counts."""
+
+        def keep(readings: DataFrame) -> DataFrame:
+            self._counted.replace(readings.to(_COUNTED_READING))
+            return self._counted.read()
+
+        # Spark would infer this filter in only one of two branches, and then scan for each.
+        encounters = start.encounters.where("encounter_id IS NOT NULL")
+        stays = select_stays(encounters, self._rules.excluded_types, by_id=True)
+        final_vitals = summarise_final_vitals(
+            stays, start.vitals, self._rules.lookback, extents=self._extents.read(), keep=keep
+        )
+        self.mart.replace(build_mart(start, loaded_at, self._rules, final_vitals=final_vitals))
+
+    def _adopt_published(self) -> None:
+        """Store the readings that count in a mart that was published without them."""
+
+        def updated(name: str) -> DataFrame:
+            original = self._start[name].select(*_used_columns(name))
+            return apply_changes(original, self._ledgers[name].read(), RECORD_IDS[name])
+
+        stays = select_stays(updated("encounters"), self._rules.excluded_types)
+        readings = final_readings(stays, updated("vitals"), self._rules.lookback)
+        self._counted.replace(readings.to(_COUNTED_READING))
+
     def _recompute(self, news: News) -> DataFrame:
         """All stays of the affected patients. Those with an unchanged window keep their vitals."""
         touched = materialise(self._touched(news))
@@ -115,8 +160,8 @@ class MartUpkeep:
     def _touched(self, news: News) -> DataFrame:
         """The encounters that a changed record belongs or belonged to, and which to ``remeasure``.
 
-        Finding a changed record's former encounter is the one step that scans all of a table, in
-        two columns. A feed without news is spared it.
+        Finding a changed record's former encounter scans two columns of all diagnoses, or of the
+        counted readings. A feed without news is spared it.
         """
         mentions = []
         for name, changes in news.items():
@@ -158,9 +203,18 @@ class MartUpkeep:
             return on_days(dated).drop("day")
 
         vitals = materialise(self._current("vitals", news, pick))
-        return summarise_final_vitals(stays, vitals, self._rules.lookback)
+        return summarise_final_vitals(stays, vitals, self._rules.lookback, keep=self._add_counted)
+
+    def _add_counted(self, readings: DataFrame) -> DataFrame:
+        """A moved reading stays listed under its former encounter, where a rerun must find it."""
+        readings = materialise(readings.to(_COUNTED_READING))
+        self._counted.upsert(readings, ["vital_id", "encounter_id"])
+        return readings
 
     def _earlier_versions(self, name: str, pick: RowFilter) -> list[DataFrame]:
+        """Some records as they were before the batch, in every version that the mart may use."""
+        if name == "vitals":
+            return [pick(self._counted.history())]
         return [pick(self._start[name]), pick(self._ledgers[name].history())]
 
     def _messages(self, name: str, news: News) -> DataFrame:
@@ -172,8 +226,7 @@ class MartUpkeep:
 
         A version of the starting state has a null ``update_id``.
         """
-        record_id = RECORD_IDS[name]
-        columns = [column for column in SOURCES[name].names if column not in _UNUSED_COLUMNS[name]]
+        record_id, columns = RECORD_IDS[name], _used_columns(name)
         live = materialise(versions.where("NOT is_deleted").select(*columns, "update_id"))
         rivals = Sieve(live, record_id)(self._messages(name, news)).selectExpr(
             f"{record_id} AS rival_id", "update_id AS rival_update"

@@ -28,6 +28,11 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows a job reads from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
 def compute(rows: DataFrame) -> None:
     """Compute every column of the rows, and keep nothing."""
     rows.write.format("noop").mode("overwrite").save()

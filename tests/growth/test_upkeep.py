@@ -1,4 +1,4 @@
-"""A batch of mart upkeep does not shuffle what earlier batches brought."""
+"""Mart upkeep does not shuffle what earlier batches brought, nor scan more than it must."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from stayline import Warehouse
 from stayline.functions.times import DAY
 from stayline.publishing.merges import Ledger
 from stayline.publishing.upkeep import MartUpkeep
-from tests.growth.metrics import as_messages, readings, rows_shuffled
+from tests.growth.metrics import as_messages, readings, rows_read, rows_shuffled
 from tests.rows import NOON, encounter, feeds, reading, sources
 
 
@@ -19,3 +19,15 @@ def test_a_small_batch_stays_small_after_large_ones(spark, no_broadcasts):
     batch = feeds(spark, vitals=[(10_000, False, reading("E", NOON, 70))])
     assert rows_shuffled(spark, lambda: upkeep.apply(batch)) < 300
     assert upkeep.mart.read().first().avg_heart_rate_final_24h == 70
+
+
+def test_the_vitals_are_scanned_twice_to_start_and_once_per_batch(spark, warehouse, no_broadcasts):
+    size = 20_000
+    start = sources(spark, encounters=[encounter("0", "Q", NOON, NOON + DAY)])
+    start = start._replace(vitals=warehouse.store("vitals", readings(spark, size)))
+    assert rows_read(spark, lambda: MartUpkeep(warehouse, start)) // size == 2
+
+    upkeep = MartUpkeep(warehouse, start)
+    batch = feeds(spark, vitals=[(1, False, ("3", "0", "P", NOON, 70, 50))])
+    assert rows_read(spark, lambda: upkeep.apply(batch)) // size == 1
+    assert upkeep.mart.read().first().min_spo2_final_24h == 50
